@@ -1,13 +1,15 @@
 """Members' affinity for subclasses, learned from their purchases.
 
-A logistic model learns how a member's history up to a month before the cutoff predicted their purchases in that
-last month. It is then applied to the history up to the cutoff, and each subclass's members are cut into fifths.
+A logistic model learns how a member's history up to a month before the cutoff predicted what they bought in that
+last month. It learns only from members who did shop in it, so it measures taste rather than attendance, and a
+lapsed member can still score high. It is then applied to the whole history, and each subclass's members are cut
+into fifths.
 """
 
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import log_size, total, truncated_ratio
@@ -25,58 +27,53 @@ from aislewise.sources.warehouse import Warehouse
 
 PAIR = ["member_id", "subclass_id"]
 
-# A purchase's weight halves in this many days. Weights are whole thousandths, so that their sums are exact.
-HALF_LIFE_DAYS = 45
-FULL_WEIGHT = 1000
+# Purchases are counted twice: as they stood "then", for learning, and as they stand "now", for scoring.
+MOMENTS = ("then", "now")
 
-# History is summed up twice: as it stood "then", for learning, and as it stands "now", for scoring.
-MEASURES = [f"{measure}_{moment}" for moment in ("then", "now") for measure in ("count", "recent")]
+# A member's taste starts out as the chain's, with the weight of this many purchases.
+PRIOR_PURCHASES = 10
 
 
 def _history(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Per member and subclass: purchases before each of the two moments, and whether any followed."""
+    """Per member and subclass: the purchases before each of the two moments, and whether any followed."""
     day = F.col("move_day")
-    moments = {"then": months_before(cutoff, 1), "now": cutoff}
-    measures = []
-    for name, moment in moments.items():
-        weight = F.round(F.pow(0.5, F.datediff(F.lit(moment), day) / HALF_LIFE_DAYS) * FULL_WEIGHT).cast("long")
-        measures.append(F.count_if(day < moment).alias(f"count_{name}"))
-        measures.append(total(F.when(day < moment, weight)).alias(f"recent_{name}"))
     lines = warehouse.ticket_lines.join(article_subclasses(warehouse), "item_id")
     bought = purchases(movements(warehouse).select("ticket_id", "member_id", "move_day"), lines, "subclass_id")
-    return bought.groupBy(*PAIR).agg(*measures, F.bool_or(day >= cutoff).alias("bought_later"))
+    return bought.groupBy(*PAIR).agg(
+        F.count_if(day < months_before(cutoff, 1)).alias("then"),
+        F.count_if(day < cutoff).alias("now"),
+        F.bool_or(day >= cutoff).alias("bought_later"),
+    )
 
 
 def _candidates(history: DataFrame, subclasses: DataFrame) -> DataFrame:
-    """Every member with a history and every subclass to score, with the pair's, member's and subclass's measures."""
+    """Each member with a history and each subclass to score, with the purchases of pair, member, subclass and chain."""
 
-    def totals(key: str, prefix: str) -> DataFrame:
-        return history.groupBy(key).agg(*(F.sum(name).alias(f"{prefix}_{name}") for name in MEASURES))
+    def totals(level: str) -> DataFrame:
+        return history.groupBy(f"{level}_id").agg(*(F.sum(moment).alias(f"{level}_{moment}") for moment in MOMENTS))
 
-    members = totals("member_id", "member").where("member_count_now > 0")
-    pairs = members.withColumn("subclass_id", subclass_list(subclasses)).withColumn("subclass_id", F.explode("subclass_id"))
-    described = join_groups(pairs.join(history, PAIR, "left"), totals("subclass_id", "subclass"), ["subclass_id"], "left")
-    return described.fillna(0).fillna({"bought_later": False})
+    pairs = (
+        totals("member")
+        .where("member_now > 0")
+        .withColumn("subclass_id", subclass_list(subclasses))
+        .withColumn("subclass_id", F.explode("subclass_id"))
+        .join(history, PAIR, "left")
+    )
+    described = join_groups(pairs, totals("subclass"), ["subclass_id"], "left").fillna(0).fillna(False)
+    return described.withColumns({f"chain_{moment}": history.agg(total(moment)).scalar() for moment in MOMENTS})
 
 
 def _features(moment: str) -> Features:
-    def recent(prefix: str) -> Column:
-        return log_size(F.col(f"{prefix}recent_{moment}") / FULL_WEIGHT)
+    popularity = (F.col(f"subclass_{moment}") + 1) / (F.col(f"chain_{moment}") + 1)
+    taste = (F.col(moment) + popularity * PRIOR_PURCHASES) / (F.col(f"member_{moment}") + PRIOR_PURCHASES)
+    return {"taste": F.log(taste), "popularity": F.log(popularity), "purchases": log_size(moment)}
 
-    return {
-        "purchases": log_size(f"count_{moment}"),
-        "recent_purchases": recent(""),
-        "member_purchases": log_size(f"member_count_{moment}"),
-        "member_recent_purchases": recent("member_"),
-        "subclass_popularity": recent("subclass_"),
-    }
 
-
-def _fifths(ranked: DataFrame, keep: Keep) -> DataFrame:
+def _fifths(rated: DataFrame, keep: Keep) -> DataFrame:
     """Scores from 1 to 5 in equal shares per subclass. Members whom the model can't tell apart are ordered by hash."""
     order = [F.col("propensity"), F.xxhash64(*PAIR), F.col("member_id")]
-    numbered = number_rows(ranked, order, {"place": "subclass_id"}, keep)
-    sized = join_groups(numbered, ranked.groupBy("subclass_id").count(), ["subclass_id"])
+    numbered = number_rows(rated, order, {"place": "subclass_id"}, keep)
+    sized = join_groups(numbered, rated.groupBy("subclass_id").count(), ["subclass_id"])
     return sized.withColumn("score", (truncated_ratio((F.col("place") - 1) * TOP_SCORE, "count") + 1).cast("int"))
 
 
@@ -89,9 +86,10 @@ def train_affinity_model(warehouse: Warehouse, cutoff: date, out: str) -> Editio
     subclasses = listed_articles(classified_articles(warehouse), warehouse.campaign_items.select("sku"), "sku")
     with scratch_tables(warehouse.spark) as keep, new_edition(warehouse.spark, out) as edition:
         candidates = keep(_candidates(keep(_history(warehouse, cutoff)), subclasses))
-        bought_in_last_month = F.col("count_now") > F.col("count_then")
-        model = fit(candidates.where("member_count_then > 0"), _features("then"), bought_in_last_month, logistic=True)
-        propensity = model.predict(_features("now")) if model.weights else F.col("recent_now")
+        came_back = candidates.where("member_then > 0 AND member_now > member_then")
+        model = fit(came_back, _features("then"), F.col("now") > F.col("then"), logistic=True)
+        features = _features("now")
+        propensity = model.predict(features) if model.weights else features["taste"]
         scored = _fifths(candidates.select(*PAIR, "bought_later", propensity.alias("propensity")), keep)
         edition.notes["model"] = asdict(model)
         edition.add({"outcomes": scored.select(*PAIR, "bought_later", "score")})

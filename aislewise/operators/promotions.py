@@ -158,9 +158,10 @@ def promo_catalog(promos: PromoMonth) -> DataFrame:
 def published_items(promos: PromoMonth) -> DataFrame:
     """How many articles each event offered, per store and subclass."""
     keys = ["offer_type", "event_name", "start_date", "end_date", "store_code", "class_id", "subclass_id"]
-    counts = promos.rows.groupBy(*keys).agg(F.count_distinct("item_id").alias("article_count"))
-    store_names = promos.warehouse.stores.groupBy("store_code").agg(F.min("store_name").alias("store_name"))
-    named = with_subclass_name(promos.warehouse, counts.join(store_names, "store_code"))
+    counts = promos.rows.groupBy(*keys).agg(
+        F.min("store_name").alias("store_name"), F.count_distinct("item_id").alias("article_count")
+    )
+    named = with_subclass_name(promos.warehouse, counts)
     return named.select(*keys, "store_name", "subclass_name", "article_count")
 
 

@@ -30,7 +30,10 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
+WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
+
+# Null is written as nothing and empty text as "". Spark reads the two apart only if null has a marker of its own.
+READ_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT | {"nullValue": "\0null\0"}}
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class Edition:
         """One table, with the columns and types it was written with."""
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        rows = self.spark.read.load(self.path(name), table["format"], schema, **FORMAT_OPTIONS[table["format"]])
+        rows = self.spark.read.load(self.path(name), table["format"], schema, **READ_OPTIONS[table["format"]])
         return rows.select(*schema.names)
 
     def add(self, tables: Mapping[str, DataFrame | Output]) -> None:
@@ -75,7 +78,7 @@ class Edition:
         output = table if isinstance(table, Output) else Output(table)
         counter = Observation()
         writer = output.frame.observe(counter, F.count("*").alias("rows")).write.partitionBy(*output.partition_by)
-        writer.save(self.path(name), output.format, **FORMAT_OPTIONS[output.format])
+        writer.save(self.path(name), output.format, **WRITE_OPTIONS[output.format])
         self.tables[name] = {
             "format": output.format,
             "rows": counter.get["rows"],

@@ -23,6 +23,12 @@ class Pace:
     files_per_batch: int = 1000
     interval: str | None = None
 
+    @classmethod
+    def parse(cls, text: str) -> "Pace":
+        """Read `files` or `files,interval`."""
+        files, _, interval = text.partition(",")
+        return cls(int(files), interval or None)
+
 
 DEFAULT_PACE = Pace()
 
