@@ -40,14 +40,10 @@ def runs_on(day: str = "sale_day") -> Column:
     return F.col(day).between(F.col("start_date"), F.col("end_date"))
 
 
-def collect_runs() -> Column:
-    """An aggregate, `runs`: the few distinct intervals of one offer. Joined to sales, it matches each at most once."""
-    return F.collect_set(F.struct("start_date", "end_date")).alias("runs")
-
-
-def in_any_run(day: str = "sale_day") -> Column:
-    """Whether one of the `runs` includes the day."""
-    return F.exists("runs", lambda run: F.col(day).between(run["start_date"], run["end_date"]))
+def overlaps(first: Column | date, last: Column | date) -> Column:
+    """Whether `start_date` to `end_date` includes a day from `first` through `last`."""
+    start, end = F.col("start_date"), F.col("end_date")
+    return (start <= last) & (end >= first) & (start <= end)
 
 
 def includes_day(days: Column | str, day: Column | str = "sale_day") -> Column:
@@ -89,8 +85,7 @@ class Month:
 
     def overlaps(self) -> Column:
         """Whether `start_date` to `end_date` includes a day of this month."""
-        start, end = F.col("start_date"), F.col("end_date")
-        return (start <= self.last) & (end >= self.first) & (start <= end)
+        return overlaps(self.first, self.last)
 
     def days_between(self) -> Column:
         """This month's days from `start_date` to `end_date`, as a set with one bit per day.

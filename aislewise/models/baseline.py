@@ -79,7 +79,9 @@ def train_baseline_model(warehouse: Warehouse, month: Month, out: str) -> Editio
         effect = F.round(F.sum(weight * (target - F.col("fitted"))) / (F.sum(weight) + PRIOR_WEIGHT), 9)
         for factor in FACTORS:
             effects = cells.groupBy(factor).agg(effect.alias("effect"))
-            edition.add({f"{factor}_effects": _with_new_articles(warehouse, effects) if factor == "item_id" else effects})
+            if factor == "item_id":
+                effects = _with_new_articles(warehouse, effects)
+            edition.add({f"{factor}_effects": effects})
             cells = _add_effect(cells, edition, factor)
 
         sold = lines_sold(warehouse, month.first, month.last).select(*CELL).distinct()

@@ -65,7 +65,8 @@ def fit_clusters(members: DataFrame, clusters: int, seed: int = 1) -> ClusterMod
     scaling = ClusterModel(means, spreads, [origin])
     points = members.select(array_to_vector(F.array(*scaling.point())).alias("features"))
     fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=SETTLED).fit(points)
-    return replace(scaling, centres=sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda c: c[-1]))
+    centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    return replace(scaling, centres=sorted(centres, key=lambda centre: centre[MEASURES.index("spend")]))
 
 
 def train_member_clusters(warehouse: Warehouse, year: int, out: str, clusters: int = 5) -> Edition:

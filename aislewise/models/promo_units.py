@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.arithmetic import UNITS_TOTAL, log_size, or_zero, share, total
-from aislewise.functions.dates import collect_runs, in_any_run
+from aislewise.functions.arithmetic import UNITS_TOTAL, fixed_point_total, log_size, or_zero, share
 from aislewise.models.linear import Features, LinearModel, fit
+from aislewise.operators.dimensions import with_article
 from aislewise.operators.joins import join_groups
-from aislewise.operators.sales import CELL
+from aislewise.operators.sales import CELL, cells_by_event, daily_cells
 from aislewise.policy import REPORTED_OFFER_TYPES
 from aislewise.sources.editions import Edition, new_edition
 from aislewise.sources.scratch import Keep, lazily, scratch_tables
@@ -22,8 +22,8 @@ from aislewise.sources.warehouse import Warehouse
 
 OFFER = ["event_id", "item_id"]
 
-# The article's rate of sale is taken over these numbers of days.
-LOOK_BACKS = (28, 91, 364)
+# The article's rate of sale is taken over these numbers of whole weeks.
+LOOK_BACKS = (4, 13, 52)
 
 # Predictions are kept below e to this power, so that no input can make them infinite.
 LARGEST_LOG_UNITS = 50.0
@@ -31,51 +31,50 @@ LARGEST_LOG_UNITS = 50.0
 
 def _features() -> Features:
     expected = {
-        f"expected_{days}": log_size(F.col(f"units_{days}") / days * F.col("chain_days")) for days in LOOK_BACKS
+        f"expected_{weeks}": log_size(share(f"units_{weeks}", 7 * weeks) * F.col("chain_days")) for weeks in LOOK_BACKS
     }
     types = {f"type_{code}": F.col("offer_type").eqNullSafe(code).cast("int") for code in REPORTED_OFFER_TYPES}
     discount = F.least(F.greatest(1 - share("offer_price", "usual_price"), F.lit(0.0)), F.lit(1.0))
     return {**expected, **types, "chain_days": log_size("chain_days"), "discount": discount}
 
 
-def describe_offers(warehouse: Warehouse, cutoff: date, keep: Keep = lazily) -> DataFrame:
-    """Each event and article with its `actual_units`, and what was known before both its start and `cutoff`."""
-    cells = keep(
-        warehouse.ticket_lines.groupBy(*CELL).agg(
-            total("units").alias("units"), F.sum("gross_amount").alias("gross"), F.count("*").alias("lines")
-        )
-    )
-    known = cells.where(F.col("sale_day") < cutoff)
-    store_lines = known.groupBy("store_id").agg(F.sum("lines").alias("store_lines"))
-    store_shares = store_lines.select("store_id", share("store_lines", known.agg(F.sum("lines")).scalar()).alias("share"))
-
-    terms = [
+def _offers(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each event and article with its terms, and its reach in `chain_days`: days times share of the chain's trade."""
+    days = F.datediff("end_date", "start_date") + 1
+    offers = join_groups(rows, stores, ["store_id"], "left").groupBy(*OFFER)
+    return offers.agg(
         F.min("start_date").alias("start_date"),
         F.max("end_date").alias("end_date"),
         F.min("offer_price").alias("offer_price"),
         F.min("offer_type").alias("offer_type"),
-    ]
-    rows = warehouse.promotions.where("start_date <= end_date").join(warehouse.articles, "item_id", "left_semi")
-    in_store = keep(rows.groupBy(*OFFER, "store_id").agg(*terms, collect_runs()))
-    chain_days = total(F.col("share") * (F.datediff("end_date", "start_date") + 1))
-    offers = join_groups(in_store, store_shares, ["store_id"], "left").groupBy(*OFFER)
-    offers = offers.agg(*terms, F.round(chain_days, 9).alias("chain_days"))
-
-    sold = cells.join(in_store, ["item_id", "store_id"]).where(in_any_run())
-    actuals = sold.groupBy(*OFFER).agg(F.sum("units").cast(UNITS_TOTAL).alias("actual_units"))
+        F.sum(F.col("store_lines").cast("double") * days).alias("reach"),
+    ).withColumn("chain_days", share("reach", stores.agg(F.sum("store_lines")).scalar()))
 
-    age = F.datediff(F.least("start_date", F.lit(cutoff)), "sale_day")
+
+def describe_offers(warehouse: Warehouse, cutoff: date, keep: Keep = lazily) -> DataFrame:
+    """Each event and article with its `actual_units`, and what was known before both its start and `cutoff`."""
+    rows = warehouse.promotions.where("start_date <= end_date")
+    known = warehouse.ticket_lines.where(F.col("sale_day") < cutoff)
+    stores = keep(known.groupBy("store_id").agg(F.count("*").alias("store_lines")))
+    offers = keep(with_article(warehouse, _offers(rows, stores)))
+
+    def week(day: Column | str) -> Column:
+        return F.floor(F.datediff(day, F.lit(cutoff)) / 7)
+
+    age = week(F.least("start_date", F.lit(cutoff))) - F.col("week")
     history = (
-        known.groupBy("item_id", "sale_day")
-        .agg(F.sum("units").alias("units"), F.sum("gross").alias("gross"))
+        known.groupBy("item_id", week("sale_day").alias("week"))
+        .agg(fixed_point_total("units", 3).alias("units"), fixed_point_total("gross_amount", 2).alias("gross"))
         .join(offers, "item_id")
         .where(age.between(1, max(LOOK_BACKS)))
         .groupBy(*OFFER)
         .agg(
-            *(F.sum(F.when(age <= days, F.col("units"))).cast("double").alias(f"units_{days}") for days in LOOK_BACKS),
+            *(F.sum(F.when(age <= weeks, F.col("units"))).alias(f"units_{weeks}") for weeks in LOOK_BACKS),
             share(F.sum("gross"), F.sum("units")).alias("usual_price"),
         )
     )
+    sold = cells_by_event(daily_cells(warehouse.ticket_lines).select(*CELL, "units"), rows)
+    actuals = sold.groupBy(*OFFER).agg(F.sum("units").cast(UNITS_TOTAL).alias("actual_units"))
     described = offers.join(actuals, OFFER, "left").join(history, OFFER, "left")
     return described.withColumn("actual_units", or_zero("actual_units"))
 

@@ -82,7 +82,8 @@ def train_response_model(warehouse: Warehouse, cutoff: date, out: str) -> Editio
 
         outcomes = edition.read("predictions").select("probability", F.col("returned").cast("double").alias("label"))
         expected, observed = outcomes.agg(F.avg("probability"), F.avg("label")).first()
-        both_outcomes = observed is not None and 0 < observed < 1
-        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes) if both_outcomes else None
-        edition.notes.update(model=asdict(model), area_under_roc=area, mean_probability=expected, returned_share=observed)
+        edition.notes.update(model=asdict(model), mean_probability=expected, returned_share=observed)
+        if observed is not None and 0 < observed < 1:
+            evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+            edition.notes["area_under_roc"] = evaluator.evaluate(outcomes)
     return edition

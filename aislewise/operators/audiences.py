@@ -20,7 +20,7 @@ from aislewise.operators.dimensions import (
     listed_articles,
 )
 from aislewise.operators.joins import subclass_list
-from aislewise.operators.loyalty import bought, recent_visitors, region_members, scored_pairs, visits
+from aislewise.operators.loyalty import bought, lines_for, recent_visitors, region_members, scored_pairs, visits
 from aislewise.policy import ACTIVE, HIGH_SCORE, LAPSED, TOP_SCORE, UNSPECIFIED_SUBCLASS
 from aislewise.sources.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def _one_subclass_each(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
 
 def _unbought_favourites(warehouse: Warehouse, subclasses: DataFrame, moves: DataFrame) -> DataFrame:
     """The top-scored member and subclass pairs that weren't bought under the movements."""
-    purchased = bought(warehouse, moves, article_subclasses(warehouse, subclasses), "subclass_id")
+    purchased = bought(moves, lines_for(warehouse, moves), article_subclasses(warehouse, subclasses), "subclass_id")
     favourites = in_subclasses(scored_pairs(warehouse, TOP_SCORE, TOP_SCORE), subclasses)
     return favourites.join(purchased, ["member_id", "subclass_id"], "left_anti")
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import MONEY_TOTAL, cost_times, margin_of, or_zero, rounded_ratio
-from aislewise.functions.dates import collect_runs, in_any_run, runs_on
+from aislewise.functions.dates import runs_on
 from aislewise.operators.dimensions import article_subclasses, listed_articles
-from aislewise.operators.joins import within_span
+from aislewise.operators.joins import join_groups, within_span
 from aislewise.operators.loyalty import movements, purchases
 from aislewise.operators.ranking import exact_median
 from aislewise.operators.sales import baskets
@@ -27,9 +27,10 @@ def featured_tickets(warehouse: Warehouse, campaigns: DataFrame) -> DataFrame:
     lines, `ticket_net` is the whole ticket's value, and `movements` its number of loyalty movements.
     """
     articles = listed_articles(warehouse.articles, campaigns.select("sku"), "sku").select("item_id", "sku")
-    runs = campaigns.groupBy("campaign", "sku").agg(collect_runs())
+    runs = campaigns.groupBy("campaign", "sku").agg(F.collect_set(F.struct("start_date", "end_date")).alias("runs"))
+    in_a_run = F.exists("runs", lambda run: F.col("sale_day").between(run["start_date"], run["end_date"]))
     during = _lines_during(warehouse, campaigns)
-    featured = during.join(articles, "item_id").join(runs, "sku").where(in_any_run())
+    featured = during.join(articles, "item_id").join(runs, "sku").where(in_a_run)
     nearby = within_span("ticket_id", during, "ticket_id")
     values = warehouse.ticket_lines.where(nearby).groupBy("ticket_id").agg(F.sum("net_amount").alias("ticket_net"))
     moves = warehouse.loyalty_moves.where(nearby).groupBy("ticket_id").agg(F.count("*").alias("movements"))
@@ -87,11 +88,9 @@ def audience_comparison(
     during = _lines_during(warehouse, calendar)
     lines = during.join(article_subclasses(warehouse, audiences), "item_id")
     moves = movements(warehouse).where(within_span("ticket_id", during, "ticket_id")).select("ticket_id", "member_id")
+    bought = purchases(moves, lines, "subclass_id", "sale_day").join(wanted, "subclass_id").where(runs_on())
     totals = (
-        purchases(moves, lines, "subclass_id", "sale_day")
-        .join(wanted, "subclass_id")
-        .where(runs_on())
-        .join(audiences.select(*MATCH_KEYS[match]).distinct(), MATCH_KEYS[match], "left_semi")
+        join_groups(bought, audiences.select(*MATCH_KEYS[match]).distinct(), MATCH_KEYS[match])
         .groupBy("campaign")
         .agg(
             F.sum("net").alias("net"),

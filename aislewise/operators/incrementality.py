@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import or_zero, total
-from aislewise.operators.dimensions import chain_stores, in_stores
 from aislewise.operators.joins import within_span
-from aislewise.operators.loyalty import movements, scored_pairs
+from aislewise.operators.loyalty import scored_pairs, visits
 from aislewise.operators.measurement import daily_purchases, in_window, treated_and_controls
 from aislewise.policy import CAMPAIGN_DAYS
 from aislewise.sources.warehouse import Warehouse
@@ -36,10 +35,10 @@ def _described_offers(warehouse: Warehouse, days: int) -> DataFrame:
     log = warehouse.audience_log
     first_messages = log.groupBy("campaign", *PAIR).agg(F.min("launch_date").alias("launch_date"))
     earliest, latest = F.add_months("launch_date", -PURCHASE_MONTHS - 1), F.date_add("launch_date", days)
-    visits = in_stores(movements(warehouse), chain_stores(warehouse)).where(within_span("move_day", log, earliest, latest))
+    moves = visits(warehouse).where(within_span("move_day", log, earliest, latest))
 
-    visit_days = visits.groupBy("member_id").agg(F.collect_set("move_day").alias("days"))
-    by_day = daily_purchases(warehouse, visits, log).withColumn("net", F.col("net").cast("double"))
+    visit_days = moves.groupBy("member_id").agg(F.collect_set("move_day").alias("days"))
+    by_day = daily_purchases(warehouse, moves, log).withColumn("net", F.col("net").cast("double"))
     purchases = by_day.groupBy(*PAIR).agg(F.collect_list(F.struct("move_day", "net")).alias("purchases"))
 
     recent_visits = F.array_size(F.filter("days", lambda day: _before_launch(day, 1)))

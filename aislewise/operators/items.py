@@ -116,7 +116,7 @@ def item_scorecard(
         flagged_store_count(warehouse, as_of),
         item_promo_frequency(warehouse, Month(since.year, since.month), month, by="item_id"),
     ):
-        # Spark moves a semi join below an aggregate, so only the listed articles' rows are added up.
+        # Spark applies a short list before the aggregate, so only the listed articles' rows are added up.
         card = card.join(part.join(listed, "item_id", "left_semi"), "item_id", "left")
     ranks = item_sales_rank(warehouse, skus, as_of, keep).select("item_id", *RANK_SCOPES)
     card = card.fillna(0, ["active_stores", "promo_events"]).join(ranks, "item_id", "left")

@@ -14,21 +14,31 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
 
     This takes the place of a window over the keys, which would put a whole group into one task. A null-safe
     join shuffles both sides afresh, and that is what lets adaptive execution split a hot group over many
-    tasks. It cannot do so in a plain join to an aggregate on the same keys.
+    tasks. It cannot split a plain join that shares its shuffle with an aggregate before or after it.
     """
     theirs = {key: f"{key}_of_group" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(groups.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
 
 
+def span_of(frame: DataFrame, low: Column | str, high: Column | str | None = None) -> tuple[Column, Column]:
+    """The least `low` and the greatest `high` of a frame as literals, which are null if it has no values.
+
+    This runs a one-row aggregate at once. A pair of subqueries would stay lazy, but Spark merges them into
+    one, and the Parquet reader can then no longer use them to skip data.
+    """
+    bounds = frame.agg(F.min(low).alias("low"), F.max(low if high is None else high).alias("high"))
+    least, greatest = bounds.selectExpr("string(low)", "string(high)").collect()[0]
+    kind = bounds.schema["low"].dataType
+    return F.lit(least).cast(kind), F.lit(greatest).cast(kind)
+
+
 def within_span(column: str, other: DataFrame, low: Column | str, high: Column | str | None = None) -> Column:
-    """Whether `column` lies between the least `low` and the greatest `high` of another frame.
+    """Whether `column` lies in the span of another frame.
 
-    Rows outside the span have no partner there. Spark works the bounds out first and hands them to the
-    Parquet reader, so a large table that is stored roughly in that order is mostly never read.
+    Rows outside it have no partner there, and in a table that is stored roughly in that order they are never read.
     """
-    high = low if high is None else high
-    return F.col(column).between(other.agg(F.min(low)).scalar(), other.agg(F.max(high)).scalar())
+    return F.col(column).between(*span_of(other, low, high))
 
 
 def subclass_list(subclasses: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import MONEY_TOTAL, cost_times
 from aislewise.functions.dates import months_before
 from aislewise.operators.dimensions import StoreCodes, chain_stores, in_stores, store_code_in, with_chain_flag
-from aislewise.operators.joins import within_span
+from aislewise.operators.joins import join_groups, within_span
 from aislewise.operators.sales import baskets, lines_sold
 from aislewise.policy import SPEND_MOVEMENT, UNCOUNTED_SECTION
 from aislewise.sources.warehouse import Warehouse
@@ -75,10 +75,10 @@ def purchases(moves: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def bought(warehouse: Warehouse, moves: DataFrame, articles: DataFrame, *labels: str) -> DataFrame:
+def bought(moves: DataFrame, lines: DataFrame, articles: DataFrame, *labels: str) -> DataFrame:
     """Who bought which of the articles under the movements: distinct `member_id` and article `labels`."""
-    lines = lines_for(warehouse, moves).join(articles, "item_id")
-    return purchases(moves.select("ticket_id", "member_id"), lines, *labels).select("member_id", *labels).distinct()
+    paired = purchases(moves.select("ticket_id", "member_id"), join_groups(lines, articles, ["item_id"]), *labels)
+    return paired.select("member_id", *labels).distinct()
 
 
 def member_purchases(warehouse: Warehouse, as_of: date, months: int = 1) -> DataFrame:

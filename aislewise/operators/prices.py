@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import share, truncated_ratio
 from aislewise.operators.dimensions import in_stores, with_article
-from aislewise.operators.joins import join_groups
+from aislewise.operators.joins import join_groups, span_of
 from aislewise.operators.stock import stock_yesterday
 from aislewise.policy import PRICE_MEMORY_DAYS
 from aislewise.sources.warehouse import Warehouse
@@ -94,7 +94,7 @@ def prior_offers(
         .select("campaign", F.col("start_date").alias("campaign_start"), F.col("end_date").alias("campaign_end"))
         .distinct()
     )
-    first_start, last_start = (calendar.agg(bound("start_date")).scalar() for bound in (F.min, F.max))
+    first_start, last_start = span_of(calendar, "start_date")
     offers = (
         typed_promotions(warehouse, offer_types)
         .where((F.col("start_date") >= F.date_sub(first_start, days)) & (F.col("end_date") < last_start))
@@ -106,8 +106,7 @@ def prior_offers(
     latest = F.least(F.date_add("start_date", days), last_start)
     return (
         with_article(warehouse, offers, "sku", "stat_code")
-        .withColumn("slot", F.sequence(slot(earliest), slot(latest)))
-        .withColumn("slot", F.explode("slot"))
+        .withColumn("slot", F.explode(F.sequence(slot(earliest), slot(latest))))
         .join(entries.withColumn("slot", slot("campaign_start")), "slot")
         .where(_ran_shortly_before("campaign_start", days))
         .drop("slot")

@@ -60,8 +60,11 @@ class PromoMonth:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The qualifying promotions rows of known stores and classified articles, with all their labels."""
-        rows = self.warehouse.promotions.where(self.qualifies())
+        """The promotions rows that qualify."""
+        return self.warehouse.promotions.where(self.qualifies())
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that have a known store and a classified article, with the columns of both."""
         return rows.join(self.warehouse.stores, "store_id").join(classified_articles(self.warehouse), "item_id")
 
     @cached_property
@@ -72,13 +75,14 @@ class PromoMonth:
     @cached_property
     def offers(self) -> DataFrame:
         """Each distinct offer of an article in a store, and how many `copies` of it `rows` holds."""
-        offers = self.rows.groupBy(*SHELF, "subclass_id", "offer_type", "start_date", "end_date")
-        return self.keep(offers.agg(F.count("*").alias("copies")))
+        offers = self.rows.groupBy(*SHELF, "offer_type", "start_date", "end_date").agg(F.count("*").alias("copies"))
+        return self.keep(self.labelled(offers).select(*offers.columns, "subclass_id"))
 
     @cached_property
     def cells(self) -> DataFrame:
         """Sales per day, store and classified article."""
-        return self.keep(daily_cells(self.lines).join(article_subclasses(self.warehouse), "item_id"))
+        cells = daily_cells(self.lines).select(*CELL, "units", "net", "margin", "tickets")
+        return self.keep(cells.join(article_subclasses(self.warehouse), "item_id"))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -136,7 +140,7 @@ def margin_columns() -> list[Column]:
 
 def promo_catalog(promos: PromoMonth) -> DataFrame:
     """The month's promotions rows with their event, article and store labels and their length in days."""
-    return promos.rows.select(
+    return promos.labelled(promos.rows).select(
         "offer_type",
         "offer_type_name",
         "event_name",
@@ -157,8 +161,10 @@ def promo_catalog(promos: PromoMonth) -> DataFrame:
 
 def published_items(promos: PromoMonth) -> DataFrame:
     """How many articles each event offered, per store and subclass."""
-    keys = ["offer_type", "event_name", "start_date", "end_date", "store_code", "class_id", "subclass_id"]
-    counts = promos.rows.groupBy(*keys).agg(
+    event = ["offer_type", "event_name", "start_date", "end_date"]
+    keys = [*event, "store_code", "class_id", "subclass_id"]
+    offered = promos.labelled(promos.rows.select(*event, *SHELF).distinct())
+    counts = offered.groupBy(*keys).agg(
         F.min("store_name").alias("store_name"), F.count_distinct("item_id").alias("article_count")
     )
     named = with_subclass_name(promos.warehouse, counts)
@@ -168,7 +174,7 @@ def published_items(promos: PromoMonth) -> DataFrame:
 def promo_sales_lines(promos: PromoMonth) -> DataFrame:
     """Each of the month's ticket lines once per promotions row that covers it, with its cost and margin."""
     labels = ["store_code", "sku", "class_id", "subclass_id", "offer_type", "start_date", "end_date"]
-    matched = promos.lines.join(promos.rows.select(*SHELF, *labels), SHELF).where(runs_on())
+    matched = promos.lines.join(promos.labelled(promos.rows).select(*SHELF, *labels), SHELF).where(runs_on())
     return matched.select(
         "ticket_id", "sale_day", *labels, "net_amount", line_cost().alias("cost"), line_margin().alias("margin")
     )

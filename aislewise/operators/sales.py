@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.arithmetic import line_cost, line_margin, total
+from aislewise.functions.arithmetic import fixed_point_total, line_cost, line_margin, total
+from aislewise.functions.dates import runs_on
 from aislewise.sources.warehouse import Warehouse
 
 CELL = ["sale_day", "store_id", "item_id"]
@@ -22,15 +23,23 @@ def lines_sold(warehouse: Warehouse, first: date, last: date | None = None) -> D
 
 
 def daily_cells(lines: DataFrame) -> DataFrame:
-    """Per day, store and article: units, net, margin and distinct tickets. Spark computes only those that are used."""
+    """Sums and counts per day, store and article. Spark computes only those that a plan goes on to use."""
     return lines.groupBy(*CELL).agg(
-        total("units").alias("units"),
-        total("net_amount").alias("net"),
+        fixed_point_total("units", 3).alias("units"),
+        fixed_point_total("net_amount", 2).alias("net"),
         total(line_margin()).alias("margin"),
+        F.count("*").alias("line_count"),
+        F.count_if(F.to_date("loaded_at") > F.col("sale_day")).alias("late_lines"),
         F.count_distinct("ticket_id").alias("tickets"),
     )
 
 
+def cells_by_event(cells: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Each cell with the `event_id` of each event that covers it: once, however many of the event's rows do."""
+    runs = promotions.select("event_id", "item_id", "store_id", "start_date", "end_date").distinct()
+    return cells.join(runs, ["item_id", "store_id"]).where(runs_on()).select("event_id", *cells.columns).distinct()
+
+
 def baskets(lines: DataFrame, *by: str) -> DataFrame:
     """Net, gross and cost per ticket, or per ticket and further columns of the lines."""
     return lines.groupBy("ticket_id", *by).agg(

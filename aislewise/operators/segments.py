@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.contacts import has_contact, has_usable_name, masked_document, takes_chat
 from aislewise.functions.dates import months_before
 from aislewise.operators.dimensions import article_subclasses, in_subclasses
-from aislewise.operators.loyalty import bought, movements, recent_visitors, scored_pairs
+from aislewise.operators.loyalty import bought, lines_for, movements, recent_visitors, scored_pairs
 from aislewise.policy import HIGH_SCORE, TOP_SCORE
 from aislewise.sources.scratch import Keep, lazily
 from aislewise.sources.warehouse import Warehouse
@@ -58,9 +58,18 @@ class FeaturedShoppers:
     as_of: date
     keep: Keep = lazily
 
+    @cached_property
+    def moves(self) -> DataFrame:
+        """Last month's movements."""
+        return movements(self.warehouse, months_before(self.as_of, 1))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The ticket lines that can belong to them."""
+        return lines_for(self.warehouse, self.moves)
+
     def _bought(self, articles: DataFrame, *labels: str) -> DataFrame:
-        moves = movements(self.warehouse, months_before(self.as_of, 1))
-        return self.keep(bought(self.warehouse, moves, articles, *labels))
+        return self.keep(bought(self.moves, self.lines, articles, *labels))
 
     @cached_property
     def subclasses(self) -> DataFrame:
@@ -168,7 +177,8 @@ def subclass_reach_funnel(warehouse: Warehouse, as_of: date) -> DataFrame:
     channels = warehouse.members.where(~F.col("opted_out")).select(
         "member_id", F.col("email").isNotNull().alias("by_email"), F.col("phone").isNotNull().alias("by_phone")
     )
-    buying = bought(warehouse, movements(warehouse, months_before(as_of, 1)), subclasses, "subclass_id")
+    moves = movements(warehouse, months_before(as_of, 1))
+    buying = bought(moves, lines_for(warehouse, moves), subclasses, "subclass_id")
     prospect = F.col("buys").isNull()
     counts = (
         buying.withColumn("buys", F.lit(True))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import UNITS_TOTAL, cost_times, total
-from aislewise.functions.dates import Month, period_of, runs_on
+from aislewise.functions.dates import Month, overlaps, period_of, runs_on
 from aislewise.operators.dimensions import in_stores
 from aislewise.operators.prices import typed_promotions
 from aislewise.operators.promotions import end_months, margin_columns
@@ -24,8 +24,7 @@ def _class_labels(warehouse: Warehouse) -> DataFrame:
 
 def _promotions_by_month(warehouse: Warehouse, first: Month, last: Month, offer_types: Sequence[int]) -> DataFrame:
     """Promotions rows of known stores, once for each `month` of the range in which they start or end."""
-    rows = typed_promotions(warehouse, offer_types)
-    running = rows.where((F.col("start_date") <= last.last) & (F.col("end_date") >= first.first))
+    running = typed_promotions(warehouse, offer_types).where(overlaps(first.first, last.last))
     by_month = in_stores(running, warehouse.stores).withColumn("month", end_months())
     return by_month.where(F.col("month").between(first.first, last.first))
 

@@ -139,7 +139,7 @@ def compare_with_shadow(
 def study_regional_cohort(
     warehouse: Warehouse, as_of: date, since: date, out: str, store_codes: StoreCodes = BORDER_REGION_STORES
 ) -> Edition:
-    """Publish a region's targeted members, how they shopped the year before `since`, and what they have bought since."""
+    """Publish a region's targeted members, how they shopped the year before `since`, and what they bought later."""
     spark = warehouse.spark
     with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
         edition.add({"cohort": cohorts.regional_cohort(warehouse, store_codes, as_of)})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import MONEY_TOTAL, UNITS_TOTAL, total
 from aislewise.functions.dates import Month, local_time, month_number, period_of
 from aislewise.operators.quality import LOADED, with_line_status
-from aislewise.operators.sales import CELL
+from aislewise.operators.sales import CELL, daily_cells
 from aislewise.operators.sketches import buyer_sketches
 from aislewise.sources.editions import Edition, Output, new_edition, report_bundle
 from aislewise.sources.schemas import TICKET_LINES
@@ -76,16 +76,8 @@ def merge_daily_sales(warehouse: Warehouse, table_folder: str, before: datetime
             return table
         before = last_arrival + TICK
 
-    load = (
-        lines.where(F.col("loaded_at") < local_time(before))
-        .groupBy(*CELL)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.to_date("loaded_at") > F.col("sale_day")).alias("late_lines"),
-            total("units").alias("units"),
-            total("net_amount").alias("net_sales"),
-        )
-    )
+    cells = daily_cells(lines.where(F.col("loaded_at") < local_time(before)))
+    load = cells.withColumnRenamed("net", "net_sales").select(*table.schema.names)
     table.accumulate(load, CELL, position=(before - EPOCH) // TICK)
     return table
 

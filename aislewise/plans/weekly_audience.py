@@ -71,8 +71,8 @@ def build_weekly_audience(
         listed = list_input(spark, stat_codes, STAT_CODE_FILE)
         edition.add({"subclasses": audiences.campaign_subclasses(warehouse, listed, exclude_names=exclude_names)})
         subclasses = edition.read("subclasses")
-        members = audiences.campaign_audience(warehouse, campaign, subclasses, store_codes, as_of)
-        concurrently(spark, [lambda: edition.add({"audience": members}), lambda: log.start_from(warehouse.audience_log)])
+        tiers = audiences.campaign_audience(warehouse, campaign, subclasses, store_codes, as_of)
+        concurrently(spark, [lambda: edition.add({"audience": tiers}), lambda: log.start_from(warehouse.audience_log)])
 
         members = edition.read("audience")
         offers = members.withColumn("subclass_id", F.explode("subclass_ids"))

@@ -143,7 +143,8 @@ SELECT *, if(member_id IN (SELECT member_id FROM visits WHERE move_day BETWEEN '
              'ACTIVE', 'LAPSED') AS profile
 FROM (SELECT member_id, subclass_id FROM affinity_scores
       WHERE score = 5
-        AND subclass_id IN (SELECT subclass_id FROM articles JOIN campaign_items USING (sku) WHERE campaign = 'Flyer 02')
+        AND subclass_id IN (SELECT subclass_id FROM articles JOIN campaign_items USING (sku)
+                            WHERE campaign = 'Flyer 02')
       EXCEPT
       SELECT member_id, subclass_id FROM purchases WHERE in_chain AND move_day BETWEEN '2023-12-10' AND '2024-01-10')
 """

@@ -91,7 +91,9 @@ JOIN (SELECT audience, subclass_id, count(DISTINCT member_id) AS buyers FROM res
 JOIN logged USING (audience) JOIN subclass_names USING (subclass_id)
 """
 
-SAME_AUDIENCE = "{0}.campaign = a.campaign AND {0}.launch_date = a.launch_date AND {0}.profile IS NOT DISTINCT FROM a.profile"
+SAME_AUDIENCE = (
+    "{0}.campaign = a.campaign AND {0}.launch_date = a.launch_date AND {0}.profile IS NOT DISTINCT FROM a.profile"
+)
 
 
 def conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +287,7 @@ FROM ({_audience_totals(FIRST_FLYER, "sent")} UNION ALL {_audience_totals(SECOND
 COHORT = f"""{PURCHASES}, {dominant_stores("2023-09-20")}, cohort AS (
     SELECT * FROM audience_log WHERE member_id IN (SELECT member_id FROM dominant WHERE {IN_BORDER_REGION})
 ), cohort_purchases AS (
-    SELECT * FROM purchases WHERE in_chain AND movement_type ILIKE '%RP%' AND member_id IN (SELECT member_id FROM cohort)
+    SELECT * FROM purchases SEMI JOIN cohort USING (member_id) WHERE in_chain AND movement_type ILIKE '%RP%'
 )"""
 
 

@@ -77,8 +77,8 @@ WITH competing AS (
     SELECT item_id, sku, coalesce(sku IN (SELECT sku FROM campaign_items), false) AS listed,
            dept_name, class_id, subclass_id, net_sales
     FROM articles
-    JOIN (SELECT item_id, {money("net_amount")} AS net_sales FROM ticket_lines WHERE sale_day >= '2024-02-20' GROUP BY 1)
-        USING (item_id)
+    JOIN (SELECT item_id, {money("net_amount")} AS net_sales
+          FROM ticket_lines WHERE sale_day >= '2024-02-20' GROUP BY 1) USING (item_id)
     WHERE subclass_id IN (SELECT subclass_id FROM articles JOIN campaign_items USING (sku))
 )
 SELECT *, (row_number() OVER (PARTITION BY dept_name ORDER BY net_sales DESC, item_id))::INTEGER AS dept_rank,

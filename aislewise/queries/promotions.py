@@ -325,6 +325,7 @@ def class_units_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASS_UNITS_TREND_SQL = f"""
 WITH {PROMO_MONTH}
 SELECT {TREND_KEYS}, {quantity("units")} AS class_units
-FROM ticket_lines l JOIN articles a USING (item_id) JOIN reported r ON r.class_id = a.class_id AND r.store_id = l.store_id
+FROM ticket_lines l JOIN articles a USING (item_id)
+JOIN reported r ON r.class_id = a.class_id AND r.store_id = l.store_id
 WHERE year(sale_day) = 2023 AND {IN_AN_END_MONTH} GROUP BY ALL
 """

@@ -36,3 +36,14 @@ def latest_commit(spark: SparkSession, folder: str) -> Commit:
 def commit_after(spark: SparkSession, folder: str, previous: Commit, record: dict[str, Any]) -> None:
     """Make `record` the current state. Raises `FileExistsError` if another run has committed since `previous`."""
     create_text(spark, _record_file(folder, previous.number + 1), json.dumps(record, indent=1, default=str))
+
+
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The editions and loads under `folder` that its current state doesn't use, for a retention job to expire.
+
+    Ask while nothing is writing there, since data that is about to be committed looks the same.
+    """
+    record = latest_commit(spark, folder).record
+    in_use = {record.get("edition"), *record.get("parts", ())}
+    written = (name for name in list_names(spark, folder) if name.startswith(("edition-", "load-")))
+    return sorted(f"{folder}/{name}" for name in written if name not in in_use)

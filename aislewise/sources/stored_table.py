@@ -54,7 +54,7 @@ class StoredTable:
         state = latest_commit(self.spark, self.folder)
         if self._has_passed(state, position):
             return False
-        self._commit(state, rows, set(), position)
+        self._commit(state, self._with_part(rows), set(), position)
         return True
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], position: int | None = None) -> bool:
@@ -64,27 +64,35 @@ class StoredTable:
         """
         return self.rewrite(rows, lambda stored: combine(stored.unionByName(rows)), position)
 
-    def accumulate(self, rows: DataFrame, keys: Sequence[str], position: int) -> bool:
-        """A merge that adds up all columns other than the keys."""
+    def accumulate(self, totals: DataFrame, keys: Sequence[str], position: int) -> bool:
+        """Merge totals, one row per key, by adding all their other columns to the stored ones."""
+        if not self.exists():
+            return self.rewrite(totals, lambda _: totals, position)
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
-        return self.merge(rows, lambda both: both.groupBy(*keys).agg(*sums), position)
+        return self.merge(totals, lambda both: both.groupBy(*keys).agg(*sums), position)
 
     def rewrite(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame], position: int | None = None) -> bool:
-        """Replace the partitions that `rows` belong to by what `revise` makes of their stored rows."""
+        """Replace the partitions that `rows` belong to by what `revise` makes of their stored rows.
+
+        Finding those partitions takes a pass over the rows, so costly ones should be `cached`.
+        """
         state = latest_commit(self.spark, self.folder)
         if self._has_passed(state, position):
             return False
-        if not state.record.get("parts"):
-            self._commit(state, revise(self._read(state, set())), set(), position)
-            return True
-        rows.persist()
-        try:
-            touched = self.parts_of(rows)
-            self._commit(state, revise(self._read(state, touched)), touched, position)
-        finally:
-            rows.unpersist()
+        touched = self.parts_of(rows) if state.record.get("parts") else set()
+        # Rebalancing gathers a partition into few files, and still spreads a very large one over many tasks.
+        revised = self._with_part(revise(self._read(state, touched))).hint("rebalance", PART)
+        self._commit(state, revised, touched, position)
         return True
 
+    def compact(self) -> None:
+        """Rewrite the table into few files, after many small appends."""
+        self.rewrite(self.read(), lambda stored: stored)
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return typed.withColumn(PART, self.partition)
+
     @staticmethod
     def _has_passed(state: Commit, position: int | None) -> bool:
         reached = state.record.get("position")
@@ -103,10 +111,7 @@ class StoredTable:
 
     def _commit(self, state: Commit, rows: DataFrame, replaced: set[int], position: int | None) -> None:
         load = unique_name("load")
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        spread = typed.withColumn(PART, self.partition).hint("rebalance", PART)
-        spread.write.partitionBy(PART).parquet(f"{self.folder}/{load}")
-
+        rows.write.partitionBy(PART).parquet(f"{self.folder}/{load}")
         written = list_names(self.spark, f"{self.folder}/{load}")
         parts = {old: sorted(set(old_parts) - replaced) for old, old_parts in state.record.get("parts", {}).items()}
         parts[load] = sorted(int(name.removeprefix(f"{PART}=")) for name in written if name.startswith(PART))

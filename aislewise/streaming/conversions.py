@@ -16,6 +16,7 @@ from aislewise.operators.joins import within_span
 from aislewise.operators.measurement import in_window
 from aislewise.policy import CAMPAIGN_DAYS
 from aislewise.sources.schemas import LOYALTY_MOVES, TICKET_LINES
+from aislewise.sources.scratch import cached
 from aislewise.sources.stored_table import StoredTable
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.arrivals import DEFAULT_PACE, Pace, read_arrivals, start_applying
@@ -56,21 +57,19 @@ def ledger_entries(warehouse: Warehouse, arrivals: DataFrame, days: int) -> Data
 def conversion_changes(ledger: DataFrame, batch: int) -> DataFrame:
     """Per offer, what one batch of the ledger adds: the pairings with it, less the pairings before it."""
     fresh = ledger.where(F.col("batch") == batch).select(*BASKET)
-    entries = ledger.where(within_span("ticket_id", fresh, "ticket_id")).join(fresh.distinct(), BASKET, "left_semi")
+    nearby = ledger.where(within_span("ticket_id", fresh, "ticket_id"))
+    touched_claims = nearby.where("moves IS NOT NULL").join(fresh, BASKET, "left_semi")
     earlier = F.col("batch") < batch
     baskets = (
-        entries.where("net IS NOT NULL")
+        nearby.where("net IS NOT NULL")
+        .join(touched_claims, BASKET, "left_semi")
         .groupBy(*BASKET)
         .agg(F.sum("net").alias("net"), F.sum(F.when(earlier, F.col("net"))).alias("net_before"))
     )
-    claims = (
-        entries.where("moves IS NOT NULL")
-        .groupBy("ticket_id", *OFFER)
-        .agg(
-            F.min("move_day").alias("first_purchase"),
-            F.sum("moves").alias("moves"),
-            F.sum(F.when(earlier, F.col("moves"))).alias("moves_before"),
-        )
+    claims = touched_claims.groupBy("ticket_id", *OFFER).agg(
+        F.min("move_day").alias("first_purchase"),
+        F.sum("moves").alias("moves"),
+        F.sum(F.when(earlier, F.col("moves"))).alias("moves_before"),
     )
     counted_before = F.col("net_before") * F.col("moves_before")
     return claims.join(baskets, BASKET).select(
@@ -100,11 +99,12 @@ def follow_conversions(
     """Match arriving lines and movements to the logged offers, and upsert the conversions within `days` of launch."""
     spark = warehouse.spark
     table = conversions_table(spark, table_folder)
-    ledger = StoredTable(spark, f"{table_folder}/_ledger", LEDGER, F.lit(0))
+    ledger = StoredTable(spark, f"{table_folder}/_ledger", LEDGER, F.isnull("net").cast("int"))
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         ledger.append(ledger_entries(warehouse, arrivals, days).withColumn("batch", F.lit(batch)), position=batch)
-        table.merge(conversion_changes(ledger.read(), batch), _combine, position=batch)
+        with cached(conversion_changes(ledger.read(), batch)) as changes:
+            table.merge(changes, _combine, position=batch)
 
     lines = read_arrivals(spark, lines_folder, TICKET_LINES, pace).select("ticket_id", "item_id", "net_amount")
     moves = read_arrivals(spark, moves_folder, LOYALTY_MOVES, pace).drop("movement_type", "loaded_at")

@@ -29,7 +29,9 @@ def latest_stock(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SHELF).agg(F.max(F.struct(*PRECEDENCE)).alias("latest")).select(*SHELF, "latest.*")
 
 
-def follow_stock(warehouse: Warehouse, stock_folder: str, table_folder: str, pace: Pace = DEFAULT_PACE) -> StreamingQuery:
+def follow_stock(
+    warehouse: Warehouse, stock_folder: str, table_folder: str, pace: Pace = DEFAULT_PACE
+) -> StreamingQuery:
     """Upsert arriving stock rows. A late row of an older day never replaces a newer one."""
     table = latest_stock_table(warehouse.spark, table_folder)
 

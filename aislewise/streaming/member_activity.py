@@ -10,6 +10,7 @@ from aislewise.functions.dates import months_before
 from aislewise.operators.dimensions import chain_stores, in_stores
 from aislewise.policy import ACTIVE, LAPSED
 from aislewise.sources.schemas import LOYALTY_MOVES
+from aislewise.sources.scratch import cached
 from aislewise.sources.stored_table import StoredTable, hash_bucket
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.arrivals import DEFAULT_PACE, Pace, read_arrivals, start_applying
@@ -40,6 +41,13 @@ def summarize_visits(visit_days: DataFrame) -> DataFrame:
     )
 
 
+def add_visits(activity: DataFrame, visit_days: DataFrame) -> DataFrame:
+    """The activity with new (member_id, move_day) rows worked in. Members without any pass through untouched."""
+    changed = visit_days.select("member_id").distinct()
+    known_days = activity.join(changed, "member_id", "left_semi").select("member_id", F.explode("days"))
+    return activity.join(changed, "member_id", "left_anti").unionByName(summarize_visits(visit_days.union(known_days)))
+
+
 def member_status(activity: DataFrame, as_of: date) -> DataFrame:
     """The stored activity with each member's `status` on a day. It isn't stored, as members lapse without any event."""
     status = F.when(F.col("last_visit") >= months_before(as_of, 1), ACTIVE).otherwise(LAPSED)
@@ -53,15 +61,8 @@ def follow_member_activity(
     table = member_activity_table(warehouse.spark, table_folder)
 
     def apply(moves: DataFrame, batch: int) -> None:
-        new_days = in_stores(moves, chain_stores(warehouse)).select("member_id", "move_day").distinct()
-        changed = new_days.select("member_id").distinct()
-
-        def revise(stored: DataFrame) -> DataFrame:
-            known = stored.join(changed, "member_id", "left_semi")
-            all_days = known.select("member_id", F.explode("days").alias("move_day")).unionByName(new_days)
-            return stored.join(changed, "member_id", "left_anti").unionByName(summarize_visits(all_days))
-
-        table.rewrite(new_days, revise, position=batch)
+        with cached(in_stores(moves, chain_stores(warehouse)).select("member_id", "move_day").distinct()) as days:
+            table.rewrite(days, lambda stored: add_visits(stored, days), position=batch)
 
     stream = read_arrivals(warehouse.spark, moves_folder, LOYALTY_MOVES, pace).where("member_id IS NOT NULL")
     return start_applying(stream.select("member_id", "move_day", "store_id"), apply, table_folder, pace)

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.functions.arithmetic import COST_TOTAL, MONEY_TOTAL, UNITS_TOTAL, line_margin, total
-from aislewise.functions.dates import collect_runs, in_any_run, month_number
+from aislewise.functions.arithmetic import COST_TOTAL, MONEY_TOTAL, UNITS_TOTAL
+from aislewise.functions.dates import month_number, overlaps
+from aislewise.operators.joins import span_of
 from aislewise.operators.prices import typed_promotions
-from aislewise.operators.sales import CELL
+from aislewise.operators.sales import CELL, cells_by_event, daily_cells
 from aislewise.policy import REPORTED_OFFER_TYPES
 from aislewise.sources.schemas import TICKET_LINES
+from aislewise.sources.scratch import cached
 from aislewise.sources.stored_table import StoredTable
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.arrivals import DEFAULT_PACE, Pace, read_arrivals, start_applying
 
 EVENT_DAY = ["event_id", "sale_day"]
+MEASURES = ["line_count", "units", "net_sales", "margin"]
 EVENT_SALES = (
     "event_id bigint, sale_day date, "
     f"line_count bigint, units {UNITS_TOTAL}, net_sales {MONEY_TOTAL}, margin {COST_TOTAL}"
@@ -30,17 +33,9 @@ def event_sales_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def event_sales(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """The lines' sales per event and day. A line counts once for each event, however many of its rows cover it."""
-    measures = {
-        "line_count": F.count("*"),
-        "units": total("units"),
-        "net_sales": total("net_amount"),
-        "margin": total(line_margin()),
-    }
-    cells = lines.groupBy(*CELL).agg(*(measure.alias(name) for name, measure in measures.items()))
-    current = promotions.where(F.col("end_date") >= lines.agg(F.min("sale_day")).scalar())
-    events = current.groupBy("event_id", "item_id", "store_id").agg(collect_runs())
-    matched = cells.join(events, ["item_id", "store_id"]).where(in_any_run())
-    return matched.groupBy(*EVENT_DAY).agg(*(F.sum(name).alias(name) for name in measures))
+    current = promotions.where(overlaps(*span_of(lines, "sale_day")))
+    cells = daily_cells(lines).withColumnRenamed("net", "net_sales").select(*CELL, *MEASURES)
+    return cells_by_event(cells, current).groupBy(*EVENT_DAY).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
 
 def follow_promo_sales(
@@ -55,6 +50,7 @@ def follow_promo_sales(
     promotions = typed_promotions(warehouse, offer_types)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        table.accumulate(event_sales(lines, promotions), EVENT_DAY, position=batch)
+        with cached(event_sales(lines, promotions)) as sales:
+            table.accumulate(sales, EVENT_DAY, position=batch)
 
     return start_applying(read_arrivals(warehouse.spark, lines_folder, TICKET_LINES, pace), apply, table_folder, pace)

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("aislewise tests", "local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("aislewise tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

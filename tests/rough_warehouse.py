@@ -34,6 +34,7 @@ ARTICLES, MEMBERS, SUBCLASSES = 30, 240, 6
 
 OLD_HEADER = "subclass_name,subclass_id,brand_name,member_id,doc_type,doc_number,masked_doc,phone,email"
 NEW_HEADER = "member_id,subclass_id,email,phone,subclass_name"
+UNUSABLE_IDS = ["1.23E+04", "", "9" * 19, " 7", "٧"]
 FILES = {
     "Flyer 01": ["Segm 5.csv", "Segm 3.1 - RICE, LONG.csv", "Segm 4.csv", "Segm 5.csv.bak", "Segm 3.1.CSV"],
     "Flyer 04": ["Flyer 4, S3 - 0% FAT.csv", "Flyer 4, S5 - A, B - C.csv", "Flyer 4, s5 - A.csv", "no tag.csv"],
@@ -225,7 +226,7 @@ class _Maker(random.Random):
                 for line_no in range(2, 30):
                     member = self.member()
                     values = {
-                        "member_id": self.pick(*[str(member)] * 8, f'"00{member}"', "1.23E+04", "", "9" * 19, " 7", "٧"),
+                        "member_id": self.pick(*[str(member)] * 8, f'"00{member}"', *UNUSABLE_IDS),
                         "subclass_id": self.pick("1", "1", "2", "03", "4", "-1"),
                         "phone": self.pick("0099", '""', " 1 "),
                         "email": self.pick("a@x.test", "", '"a,""b""@x.test"', "a\\"),

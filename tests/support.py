@@ -144,12 +144,6 @@ def ready_made_queries() -> dict[str, tuple[Callable, str | None]]:
     return found
 
 
-def executed_plan(frame: DataFrame) -> str:
-    """Run the frame and return the plan that Spark ended up using."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -13,7 +13,7 @@ from tests.support import TODAY, rows
 
 
 def test_a_month_back_from_the_31st_ends_with_february(build):
-    warehouse = build(loyalty_moves=[dict(member_id=1, move_day="2024-02-29"), dict(member_id=2, move_day="2024-02-28")])
+    warehouse = build(loyalty_moves=[dict(move_day="2024-02-29"), dict(member_id=2, move_day="2024-02-28")])
     assert rows(loyalty.active_members(warehouse, date(2024, 3, 31))) == [(1, True), (2, False)]
 
 
@@ -32,7 +32,8 @@ def test_a_member_who_refuses_chat_is_reached_without_their_phone(build):
 
 
 def test_one_placeholder_name_passes_with_the_placeholder_birth_date(build):
-    people = [("No Disponible", "1919-01-01"), ("No Disponible", None), ("N A", "1919-01-01"), (None, None), ("n a", None)]
+    people = [("No Disponible", "1919-01-01"), ("No Disponible", None), ("N A", "1919-01-01")]
+    people += [(None, None), ("n a", None)]
     members = [dict(member_id=n, first_name=name, birth_date=born) for n, (name, born) in enumerate(people)]
     assert rows(segments.reachable_members(build(members=members)), "member_id") == [0, 4]
 
@@ -108,8 +109,8 @@ def test_the_audience_does_not_depend_on_how_rows_are_partitioned(small):
         subclasses = audiences.campaign_subclasses(warehouse, warehouse.campaign_items)
         return rows(audiences.campaign_audience(warehouse, "Flyer", subclasses, [(100, 199)], TODAY))
 
-    tables = ["ticket_lines", "loyalty_moves", "affinity_scores"]
-    assert audience(small) == audience(small.replacing(**{name: getattr(small, name).repartition(7) for name in tables}))
+    scattered = {name: getattr(small, name).repartition(7) for name in ("loyalty_moves", "affinity_scores")}
+    assert audience(small) == audience(small.replacing(ticket_lines=small.ticket_lines.repartition(5), **scattered))
 
 
 def test_a_long_chain_of_shared_contacts_is_one_household(build):

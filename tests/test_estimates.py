@@ -113,7 +113,8 @@ def test_learned_baselines_beat_a_constant_and_close_the_gaps(spark, medium, exa
     baseline.train_baseline_model(medium, FEBRUARY, f"{tmp_path}/full")
     edition = current_edition(spark, f"{tmp_path}/full")
     predictions = edition.read("predictions")
-    stored = "(SELECT baseline_at::DATE AS sale_day, store_id, item_id, sum(baseline_units) u FROM baselines GROUP BY ALL)"
+    stored = """(SELECT baseline_at::DATE AS sale_day, store_id, item_id, sum(baseline_units) AS u
+                 FROM baselines GROUP BY ALL)"""
     cells = exact(f"""
         SELECT DISTINCT sale_day, store_id, item_id, u
         FROM ticket_lines LEFT JOIN {stored} USING (sale_day, store_id, item_id)

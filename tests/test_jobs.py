@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from aislewise import Month, cli
@@ -27,7 +28,7 @@ from aislewise.queries import promotions as promotion_queries
 from aislewise.queries.settings import campaign_codes
 from aislewise.sources.audience_log import AudienceLog
 from aislewise.sources.contact_lists import read_lists
-from aislewise.sources.editions import current_edition
+from aislewise.sources.editions import current_edition, report_bundle
 from aislewise.sources.warehouse import SchemaMismatch
 from tests.support import TODAY, bag, duck, rows, stopping_at_commit
 
@@ -108,8 +109,8 @@ def test_article_lists_can_be_csv_files(small, calendar_file, tmp_path):
     card = from_file.read("item_scorecard")
     conflicting = card.groupBy("item_id").agg(F.count("basket").alias("labels")).where("labels > 1")
     assert rows(from_file.read("basket_label_conflicts"), "item_id", "label_count") == rows(conflicting) != []
-    looked_up = [rows(item_reports.look_up_featured_lists(small, lists)) for lists in (calendar_file, small.campaign_items)]
-    assert looked_up[0] == looked_up[1]
+    looked_up = item_reports.look_up_featured_lists(small, calendar_file)
+    assert rows(looked_up) == rows(item_reports.look_up_featured_lists(small, small.campaign_items))
 
 
 def test_the_weekly_job_logs_every_exported_offer_once_whatever_stops_it(spark, small, tmp_path):
@@ -231,6 +232,20 @@ def test_daily_sales_end_up_the_same_however_the_loads_are_cut_or_repeated(small
     assert agrees(table.read(), loads.DAILY_SALES_LATE_MERGE_SQL)
 
 
+def test_tasks_that_die_half_way_and_run_again_add_no_rows(spark, small, agrees, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    flaky_lines = small.ticket_lines.mapInArrow(die_once, small.ticket_lines.schema)
+    edition = report_bundle(spark, f"{tmp_path}/report", {"lines": flaky_lines})
+    assert edition.row_counts["lines"] == edition.read("lines").count() == small.ticket_lines.count()
+    for cutoff in (datetime(2024, 1, 1), None):
+        table = sales_loads.merge_daily_sales(small.replacing(ticket_lines=flaky_lines), f"{tmp_path}/daily", cutoff)
+    assert agrees(table.read(), loads.DAILY_SALES_LATE_MERGE_SQL)
+
+
 def test_the_command_line_runs_a_job_and_reports_on_it(spark, small, data_root, tmp_path, capsys):
     options = ["--month", "2024-02", "--as-of", "2024-03-20", "--offer-types", "10", "11", "--count-once"]
     cli.main(["monthly-pack", "--warehouse", f"{data_root}/sf0.001", "--out", str(tmp_path), *options])

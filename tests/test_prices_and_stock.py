@@ -10,8 +10,8 @@ def test_days_on_hand_rules(build):
         "ordinary": (100, 60, 2, 50),
         "never sells": (5, 0, 0, 999999),
         "negative and never sells": (-5, 0, 0, -999999),
-        "half rounds down to even": (5, 60, 2, 2),
-        "half rounds up to even": (7, 60, 2, 4),
+        "a tie goes down to even": (5, 60, 2, 2),
+        "a tie goes up to even": (7, 60, 2, 4),
         "rate is rounded last": (10, 6, 0, 50),
         "capped": (100_000, 1, 0, 999999),
         "absurd stock": (10**14, "0.001", 0, 999999),

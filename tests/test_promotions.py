@@ -23,7 +23,8 @@ def test_a_promotion_belongs_to_the_months_of_its_ends(build):
     warehouse = build(promotions=[dict(start_date="2024-01-15", end_date="2024-03-15")])
 
     def counts(overlap):
-        return [promotions.promo_catalog(PromoMonth(warehouse, Month(2024, n), overlap=overlap)).count() for n in (1, 2, 3)]
+        months = [PromoMonth(warehouse, Month(2024, number), overlap=overlap) for number in (1, 2, 3)]
+        return [promotions.promo_catalog(month).count() for month in months]
 
     assert counts(overlap=False) == [1, 0, 1]
     assert counts(overlap=True) == [1, 1, 1]
@@ -96,8 +97,8 @@ def test_both_ways_of_counting_once_agree(medium):
     promos = PromoMonth(medium, FEBRUARY, overlap=True, count_once=True)
     promoted = promos.promoted.groupBy("subclass_id").agg(F.sum("net").alias("promo_net"))
     by_weight = promos.categories.join(promoted, "subclass_id", "left").fillna(0)
-    by_line = promotions.promo_share_counted_once(promos)
-    assert rows(by_weight, "subclass_id", "promo_net", "net") == rows(by_line, "subclass_id", "promo_net", "category_net")
+    by_line = promotions.promo_share_counted_once(promos).select("subclass_id", "promo_net", "category_net")
+    assert rows(by_weight, "subclass_id", "promo_net", "net") == rows(by_line)
 
 
 def test_a_trend_is_its_months_put_together(small):

@@ -19,10 +19,16 @@ def test_row_counts_of_lookups_and_expansions(spark):
 
 
 def test_a_line_gets_the_first_status_that_fits(build):
-    lines = [dict(store_id=9, item_id=9), dict(item_id=9), dict(item_id=2, units=None), dict(units=None), dict(units=-1)]
+    lines = {
+        "unknown_store": dict(store_id=9, item_id=9),
+        "unknown_article": dict(item_id=9),
+        "no_hierarchy": dict(item_id=2, units=None),
+        "missing_measure": dict(units=None),
+        "loaded": dict(units=-1),
+    }
     warehouse = build(
         articles=[{}, dict(item_id=2, subclass_id=None)],
-        ticket_lines=[dict(line, ticket_id=number) for number, line in enumerate(lines)],
+        ticket_lines=[dict(line, ticket_id=number) for number, line in enumerate(lines.values())],
     )
-    statuses = rows(quality.with_line_status(warehouse, warehouse.ticket_lines), "ticket_id", "status")
-    assert statuses == list(enumerate(["unknown_store", "unknown_article", "no_hierarchy", "missing_measure", "loaded"]))
+    statuses = quality.with_line_status(warehouse, warehouse.ticket_lines)
+    assert rows(statuses, "ticket_id", "status") == list(enumerate(lines))

@@ -81,14 +81,17 @@ def test_an_edition_replaces_the_last_one_whole_or_not_at_all(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_edition(spark, folder)
     report_bundle(spark, folder, {"kept": spark.range(2), "dropped": spark.range(1)})
+    failing = spark.sql("SELECT raise_error('lost a table')::int")
     with pytest.raises(Exception, match="lost a table"):
-        report_bundle(spark, folder, {"kept": spark.range(9), "bad": spark.sql("SELECT raise_error('lost a table')::int")})
+        report_bundle(spark, folder, {"kept": spark.range(9), "bad": failing})
     assert current_edition(spark, folder).row_counts == {"dropped": 1, "kept": 2}
 
     report_bundle(spark, folder, {"kept": Output(spark.range(3), "csv")})
     edition = current_edition(spark, folder)
     assert edition.row_counts == {"kept": 3}
     assert rows(edition.read("kept")) == [0, 1, 2]
+    expired = commits.superseded(spark, folder)
+    assert len(expired) == 2 and edition.folder not in expired
 
 
 def test_two_writers_cannot_both_follow_the_same_commit(spark, tmp_path):
@@ -144,6 +147,15 @@ def test_a_load_is_applied_exactly_once_across_a_stop(spark, totals):
     assert rows(totals.read()) == [(1, 2)]
 
 
+def test_compacting_keeps_rows_and_position(spark, totals):
+    for position in range(3):
+        totals.append(amounts(spark, 1, 2), position)
+    totals.compact()
+    assert (rows(totals.read(), "id"), totals.position()) == ([1, 1, 1, 2, 2, 2], 2)
+    assert len(totals.read().inputFiles()) == 2
+    assert len(commits.superseded(spark, totals.folder)) == 3
+
+
 def test_uploads_give_the_same_log_in_any_order_and_any_number_of_times(spark, build, tmp_path):
     first = build(audience_log=[dict(profile=None, phone="old"), dict(member_id=2), dict(member_id=2)]).audience_log
     fixed = build(audience_log=[dict(campaign="FLYER 12", launch_date="2024-02-23", profile=None)]).audience_log
@@ -169,7 +181,8 @@ def test_writes_leave_other_campaigns_alone_even_in_the_same_partition(spark, bu
 
 def test_a_cluster_must_name_a_shared_scratch_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
