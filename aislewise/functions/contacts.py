@@ -3,7 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislewise.policy import PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_NAMES
+from aislewise.policy import (
+    IDENTITY_CARD,
+    IDENTITY_CARD_LABEL,
+    OTHER_DOCUMENT_LABEL,
+    PLACEHOLDER_BIRTH_DATE,
+    PLACEHOLDER_NAMES,
+)
 
 
 def has_contact() -> Column:
@@ -25,7 +31,7 @@ def has_usable_name() -> Column:
 
 def masked_document() -> Column:
     """The kind of document and the last four characters of its number; null without a number."""
-    kind = F.when(F.col("doc_type") == "C", "CI:").otherwise("Doc.")
+    kind = F.when(F.col("doc_type") == IDENTITY_CARD, IDENTITY_CARD_LABEL).otherwise(OTHER_DOCUMENT_LABEL)
     return F.concat(kind, F.right("doc_number", F.lit(4)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import log_size, or_zero
 from aislewise.models.linear import Features, LinearModel, fit
-from aislewise.operators.loyalty import scored_pairs, visits
+from aislewise.operators.loyalty import scored_pairs, visit_days, visits
 from aislewise.operators.measurement import in_window
 from aislewise.policy import CAMPAIGN_DAYS
 from aislewise.sources.editions import Edition, new_edition
@@ -43,11 +43,10 @@ def describe_exposures(warehouse: Warehouse, audience: DataFrame) -> DataFrame:
         .groupBy(*EXPOSURE)
         .agg(F.max("score").alias("score"))
     )
-    visit_days = visits(warehouse).groupBy("member_id").agg(F.collect_set("move_day").alias("days"))
     ages = F.filter(F.transform("days", lambda day: F.datediff("launch_date", day)), lambda age: age > 0)
     returned = F.exists("days", lambda day: in_window(day, "launch_date", CAMPAIGN_DAYS))
     return (
-        exposures.join(visit_days, "member_id", "left")
+        exposures.join(visit_days(visits(warehouse)), "member_id", "left")
         .withColumn("ages", ages)
         .select(
             *EXPOSURE,

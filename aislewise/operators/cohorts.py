@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import MONEY_TOTAL, margin_of, percent, total, truncated_percent
 from aislewise.operators.dimensions import StoreCodes, article_subclasses
 from aislewise.operators.joins import join_groups
-from aislewise.operators.loyalty import lines_for, purchases, region_members, spending_visits
+from aislewise.operators.loyalty import lines_for, purchases, region_members, spending_visits, visit_days
 from aislewise.operators.ranking import exact_median
 from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
@@ -56,11 +56,7 @@ def post_exposure_conversion(warehouse: Warehouse, cohort: DataFrame, since: dat
     moves = spending_visits(warehouse, since)
     lines = lines_for(warehouse, moves).join(article_subclasses(warehouse), "item_id")
     own = _of_cohort(moves, cohort).select("ticket_id", "member_id", "move_day")
-    purchase_days = (
-        purchases(own, lines, "subclass_id")
-        .groupBy("member_id", "subclass_id")
-        .agg(F.collect_set("move_day").alias("days"))
-    )
+    purchase_days = visit_days(purchases(own, lines, "subclass_id"), "subclass_id")
     last_purchases = purchase_days.groupBy("member_id").agg(F.max(F.array_max("days")).alias("last_purchase"))
     later_days = F.array_size(F.filter("days", lambda day: day > F.col("launch_date")))
     members = (

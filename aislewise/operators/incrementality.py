@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import or_zero, total
 from aislewise.operators.joins import within_span
-from aislewise.operators.loyalty import scored_pairs, visits
+from aislewise.operators.loyalty import scored_pairs, visit_days, visits
 from aislewise.operators.measurement import daily_purchases, in_window, treated_and_controls
 from aislewise.policy import CAMPAIGN_DAYS
 from aislewise.sources.warehouse import Warehouse
@@ -37,7 +37,6 @@ def _described_offers(warehouse: Warehouse, days: int) -> DataFrame:
     earliest, latest = F.add_months("launch_date", -PURCHASE_MONTHS - 1), F.date_add("launch_date", days)
     moves = visits(warehouse).where(within_span("move_day", log, earliest, latest))
 
-    visit_days = moves.groupBy("member_id").agg(F.collect_set("move_day").alias("days"))
     by_day = daily_purchases(warehouse, moves, log).withColumn("net", F.col("net").cast("double"))
     purchases = by_day.groupBy(*PAIR).agg(F.collect_list(F.struct("move_day", "net")).alias("purchases"))
 
@@ -48,7 +47,7 @@ def _described_offers(warehouse: Warehouse, days: int) -> DataFrame:
         treated_and_controls(warehouse, first_messages, min_score=1)
         .join(scored_pairs(warehouse, 1), PAIR, "left")
         .join(purchases, PAIR, "left")
-        .join(visit_days, "member_id", "left")
+        .join(visit_days(moves), "member_id", "left")
         .withColumns(
             {
                 "visit_band": or_zero(sum((recent_visits >= least).cast("int") for least in VISIT_BANDS)),

@@ -34,6 +34,11 @@ def spending_visits(warehouse: Warehouse, first: date | None = None, last: date
     return visits(warehouse, first, last).where(F.col("movement_type").ilike(f"%{SPEND_MOVEMENT}%"))
 
 
+def visit_days(moves: DataFrame, *by: str) -> DataFrame:
+    """Per member, or per member and further columns, the sorted `days` with a movement. The calendar bounds them."""
+    return moves.groupBy("member_id", *by).agg(F.sort_array(F.collect_set("move_day")).alias("days"))
+
+
 def recent_visitors(warehouse: Warehouse, as_of: date, months: int) -> DataFrame:
     """The members who have visited the chain since `months` before `as_of`."""
     return visits(warehouse, months_before(as_of, months)).select("member_id").distinct()

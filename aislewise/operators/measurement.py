@@ -28,7 +28,7 @@ from aislewise.operators.dimensions import (
     with_subclass_name,
 )
 from aislewise.operators.joins import join_groups, within_span
-from aislewise.operators.loyalty import lines_for, movements, purchases, scored_pairs
+from aislewise.operators.loyalty import lines_for, movements, purchases, scored_pairs, visit_days
 from aislewise.policy import CAMPAIGN_DAYS, HIGH_SCORE
 from aislewise.sources.scratch import Keep, lazily
 from aislewise.sources.warehouse import Warehouse
@@ -120,10 +120,9 @@ class Measurement:
     def returns(self) -> DataFrame:
         """Per audience, its `members` and how many of them `returned` to a chain store in the window."""
         visits = in_stores(self.moves, chain_stores(self.warehouse))
-        visit_days = visits.groupBy("member_id").agg(F.collect_set("move_day").alias("days"))
         came = F.exists("days", lambda day: in_window(day, "audience.launch_date", self.days))
         return self.keep(
-            self.members.join(visit_days, "member_id", "left")
+            self.members.join(visit_days(visits), "member_id", "left")
             .groupBy("audience")
             .agg(F.count("*").alias("members"), F.count_if(came).alias("returned"))
         )
@@ -222,11 +221,10 @@ def treated_and_controls(warehouse: Warehouse, pairs: DataFrame, min_score: int
 def campaign_lift_vs_untargeted(measurement: Measurement, min_score: int = HIGH_SCORE) -> DataFrame:
     """Per campaign, launch date and subclass: how much likelier messaged members were to buy than comparable ones."""
     bought = daily_purchases(measurement.warehouse, measurement.moves, measurement.pairs)
-    purchase_days = bought.groupBy("member_id", "subclass_id").agg(F.collect_set("move_day").alias("days"))
     messaged, converted = F.col("messaged"), F.col("converted")
     counts = (
         treated_and_controls(measurement.warehouse, measurement.pairs, min_score)
-        .join(purchase_days, ["member_id", "subclass_id"], "left")
+        .join(visit_days(bought, "subclass_id"), ["member_id", "subclass_id"], "left")
         .withColumn("converted", F.exists("days", lambda day: in_window(day, "launch_date", measurement.days)))
         .groupBy("campaign", "launch_date", "subclass_id")
         .agg(

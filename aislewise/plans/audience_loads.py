@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from aislewise.functions.contacts import filled
 from aislewise.operators import audience_files
 from aislewise.operators.audience_files import UNLOGGED_GENERATIONS, FileGeneration
+from aislewise.parallel import concurrently
 from aislewise.sources.audience_log import AudienceLog
 from aislewise.sources.contact_lists import partitioned_export, read_lists
 from aislewise.sources.csv_files import CSV_NAME, folder_source, matching_files
-from aislewise.sources.editions import Edition, concurrently, new_edition, report_bundle
+from aislewise.sources.editions import Edition, new_edition, report_bundle
 from aislewise.sources.scratch import scratch_tables
 from aislewise.sources.warehouse import Warehouse
 
@@ -42,11 +43,9 @@ def backfill_audiences(
     log = AudienceLog(spark, log_folder)
     lines = matching_files(audience_lines(warehouse, folders))
     lines = lines.where(F.col("folder").isin([generation.folder for generation in generations]))
+    parsed = audience_files.parse_audience_lines(lines)
     with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
-        records, _ = concurrently(
-            spark,
-            [lambda: keep(audience_files.parse_audience_lines(lines)), lambda: log.start_from(warehouse.audience_log)],
-        )
+        records, _ = concurrently(spark, lambda: keep(parsed), lambda: log.start_from(warehouse.audience_log))
         edition.add({"rejected_lines": audience_files.rejected(records)})
         log.append_files(audience_files.backfill_rows(records, warehouse.members, generations))
     return edition

@@ -15,12 +15,13 @@ from aislewise.operators.audiences import shadow_audience
 from aislewise.operators.dimensions import StoreCodes, classified_articles, listed_articles
 from aislewise.operators.measurement import Measurement
 from aislewise.operators.quality import value_profile
+from aislewise.parallel import concurrently, prepare
 from aislewise.plans.audience_loads import audience_lines
 from aislewise.policy import ACTIVE, BORDER_REGION_STORES, CAMPAIGN_DAYS, LAPSED
 from aislewise.sources.csv_files import ListInput, list_input, matching_files
-from aislewise.sources.editions import Edition, concurrently, new_edition
+from aislewise.sources.editions import Edition, new_edition
 from aislewise.sources.schemas import CAMPAIGN_DEFINITION_FILE
-from aislewise.sources.scratch import scratch_tables
+from aislewise.sources.scratch import Keep, scratch_tables
 from aislewise.sources.warehouse import Warehouse
 
 # The names of the first campaign's exported files, per segment.
@@ -47,13 +48,20 @@ def _calendar(spark: SparkSession, campaigns: Sequence[Campaign]) -> DataFrame:
     return spark.tvf.inline(F.array(*rows)).toDF("campaign", "start_date", "end_date")
 
 
+def _measure(warehouse: Warehouse, pairs: DataFrame, days: int | None, keep: Keep) -> Measurement:
+    measured = Measurement(warehouse, pairs, days, keep)
+    prepare(warehouse.spark, measured, "members", "moves")
+    prepare(warehouse.spark, measured, "returns", "responses")
+    return measured
+
+
 def measure_campaigns(
     warehouse: Warehouse, out: str, pattern: str | None = None, days: int | None = CAMPAIGN_DAYS
 ) -> Edition:
     """Publish returns, buyers, sales and the best subclasses of every logged audience, or of matching campaigns."""
     spark = warehouse.spark
     with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
-        measured = Measurement(warehouse, measurement.logged_rows(warehouse.audience_log, pattern=pattern), days, keep)
+        measured = _measure(warehouse, measurement.logged_rows(warehouse.audience_log, pattern=pattern), days, keep)
         edition.add(
             {
                 "campaign_results": measurement.campaign_results(measured),
@@ -84,7 +92,7 @@ def measure_file_audience(
         "subclass_id",
     )
     with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
-        measured = Measurement(warehouse, keep(pairs), (date(year + 1, 1, 1) - date(year, 1, 1)).days, keep)
+        measured = _measure(warehouse, keep(pairs), (date(year + 1, 1, 1) - date(year, 1, 1)).days, keep)
         credited = F.col("as_offered") | (F.col("audience.profile") == LAPSED)
         segment = F.col("profile").alias("segment")
         results = measurement.campaign_results(measured, sales_match=credited).select(
@@ -146,9 +154,7 @@ def study_regional_cohort(
         cohort = edition.read("cohort")
         concurrently(
             spark,
-            [
-                lambda: edition.add({"conversion": cohorts.post_exposure_conversion(warehouse, cohort, since)}),
-                lambda: edition.add({"behaviour": cohorts.cohort_behaviour(warehouse, cohort, since.year - 1, keep)}),
-            ],
+            lambda: edition.add({"conversion": cohorts.post_exposure_conversion(warehouse, cohort, since)}),
+            lambda: edition.add({"behaviour": cohorts.cohort_behaviour(warehouse, cohort, since.year - 1, keep)}),
         )
     return edition

@@ -11,9 +11,10 @@ from aislewise.operators import segments
 from aislewise.operators.items import item_lookup
 from aislewise.operators.quality import repeated_key_count
 from aislewise.operators.segments import BRAND_SEGMENT, CHAT_DETAILS, FeaturedShoppers
+from aislewise.parallel import prepare
 from aislewise.sources.contact_lists import partitioned_export
 from aislewise.sources.csv_files import ListInput, list_input
-from aislewise.sources.editions import Edition, concurrently, new_edition
+from aislewise.sources.editions import Edition, new_edition
 from aislewise.sources.schemas import SKU_FILE
 from aislewise.sources.scratch import scratch_tables
 from aislewise.sources.warehouse import Warehouse
@@ -63,10 +64,8 @@ def build_featured_audiences(warehouse: Warehouse, skus: ListInput, as_of: date,
     with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
         featured = _add_featured_articles(edition, warehouse, list_input(spark, skus, SKU_FILE))
         shoppers = FeaturedShoppers(warehouse, featured, as_of, keep)
-        concurrently(
-            spark,
-            [lambda: shoppers.item_purchases, lambda: shoppers.subclass_purchases, lambda: shoppers.brand_purchases],
-        )
+        prepare(spark, shoppers, "lines")
+        prepare(spark, shoppers, "item_purchases", "subclass_purchases", "brand_purchases")
         planned = {"item_id": article_segments(shoppers), "subclass_id": subclass_segments(shoppers)}
         edition.add(planned["item_id"] | planned["subclass_id"])
 

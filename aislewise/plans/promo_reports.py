@@ -2,50 +2,56 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from aislewise.functions.dates import Month
 from aislewise.operators import prices, promotions, stock, trends, uplift
 from aislewise.operators.promotions import PromoMonth
+from aislewise.parallel import concurrently, prepare
 from aislewise.plans.price_reports import checked_latest_offers
 from aislewise.policy import MONTHLY_REPORT_EXCLUDED_STORES, REPORTED_OFFER_TYPES
-from aislewise.sources.editions import Edition, concurrently, new_edition, report_bundle
+from aislewise.sources.editions import Edition, new_edition, report_bundle
 from aislewise.sources.scratch import scratch_tables
 from aislewise.sources.warehouse import Warehouse
 
 
-def _add_promotion_tables(edition: Edition, promos: PromoMonth) -> None:
-    """The tables on the month's sales. Each step stores what the next one reads, so nothing is computed twice."""
-    concurrently(edition.spark, [lambda: promos.offers, lambda: promos.cells])
-    from_cells = {
-        "uplift_daily": uplift.uplift_daily(promos),
-        "subclass_coverage": promotions.subclass_coverage(promos),
-        "ticket_share": promotions.ticket_share(promos),
-    }
-    *_, coverage = concurrently(
-        edition.spark,
-        [
-            lambda: edition.add(from_cells),
-            lambda: promos.promoted,
-            lambda: promos.categories,
-            lambda: uplift.baseline_coverage(promos).first(),
-        ],
-    )
-    edition.notes["baseline_coverage"] = coverage.asDict()
-    daily = edition.read("uplift_daily")
+def _add_share_tables(edition: Edition, promos: PromoMonth) -> None:
+    prepare(edition.spark, promos, "promoted", "categories")
     edition.add(
         {
             "promo_margin": promotions.promo_margin(promos),
             "promo_sales_share": promotions.promo_sales_share(promos),
             "promo_share_total": promotions.promo_share_total(promos),
             "promo_unit_share": promotions.promo_unit_share(promos),
-            "uplift_by_subclass": uplift.uplift_by_subclass(daily),
-            "uplift_total": uplift.uplift_total(daily),
         }
     )
 
 
+def _add_reach_tables(edition: Edition, promos: PromoMonth) -> None:
+    edition.add(
+        {"subclass_coverage": promotions.subclass_coverage(promos), "ticket_share": promotions.ticket_share(promos)}
+    )
+
+
+def _add_uplift_tables(edition: Edition, promos: PromoMonth) -> None:
+    edition.add({"uplift_daily": uplift.uplift_daily(promos)})
+    daily = edition.read("uplift_daily")
+    edition.add({"uplift_by_subclass": uplift.uplift_by_subclass(daily), "uplift_total": uplift.uplift_total(daily)})
+
+
+def _note_baseline_coverage(edition: Edition, promos: PromoMonth) -> None:
+    edition.notes["baseline_coverage"] = uplift.baseline_coverage(promos).first().asDict()
+
+
+def _add_sales_tables(edition: Edition, promos: PromoMonth) -> None:
+    """The nine tables on the month's sales, which all start from the same stored offers and cells."""
+    prepare(edition.spark, promos, "offers", "cells")
+    steps = (_add_share_tables, _add_reach_tables, _add_uplift_tables, _note_baseline_coverage)
+    concurrently(edition.spark, *(partial(step, edition, promos) for step in steps))
+
+
 def _add_assortment_tables(edition: Edition, promos: PromoMonth, as_of: date) -> None:
-    """The tables on what was offered, and on prices and stock as of the report date."""
+    """The eight tables on what was offered, and on prices and stock as of the report date."""
     warehouse = promos.warehouse
     edition.add(
         {
@@ -77,8 +83,7 @@ def publish_monthly_pack(
         promos = PromoMonth(warehouse, month, offer_types, count_once=count_once, keep=keep)
         edition.notes.update(month=str(month), report_date=str(as_of), count_once=count_once)
         concurrently(
-            spark,
-            [lambda: _add_promotion_tables(edition, promos), lambda: _add_assortment_tables(edition, promos, as_of)],
+            spark, lambda: _add_sales_tables(edition, promos), lambda: _add_assortment_tables(edition, promos, as_of)
         )
     return edition
 

@@ -63,22 +63,21 @@ def daily_sales_table(spark: SparkSession, folder: str) -> StoredTable:
 def merge_daily_sales(warehouse: Warehouse, table_folder: str, before: datetime | None = None) -> StoredTable:
     """Merge the lines that arrived since the last load, and before `before` if given, into the daily sales table.
 
-    The table remembers how far it has got, so a load that is repeated changes nothing and one that was
-    interrupted is taken up again.
+    The table remembers the last arrival time it has seen, so a load that is repeated changes nothing and one that
+    was interrupted is taken up again. While lines are still being written, pass a `before` that is safely past.
     """
     table = daily_sales_table(warehouse.spark, table_folder)
     lines, reached = warehouse.ticket_lines, table.position()
     if reached is not None:
-        lines = lines.where(F.col("loaded_at") >= local_time(EPOCH + reached * TICK))
-    if before is None:
-        (last_arrival,) = lines.agg(F.max("loaded_at")).first()
-        if last_arrival is None:
-            return table
-        before = last_arrival + TICK
-
-    cells = daily_cells(lines.where(F.col("loaded_at") < local_time(before)))
-    load = cells.withColumnRenamed("net", "net_sales").select(*table.schema.names)
-    table.accumulate(load, CELL, position=(before - EPOCH) // TICK)
+        lines = lines.where(F.col("loaded_at") > local_time(EPOCH + reached * TICK))
+    if before is not None:
+        lines = lines.where(F.col("loaded_at") < local_time(before))
+    # Parquet can't skip by a timestamp without a zone. A pass over two columns finds the days, by which it can.
+    first_day, last_day, last_arrival = lines.agg(F.min("sale_day"), F.max("sale_day"), F.max("loaded_at")).first()
+    if last_arrival is not None:
+        cells = daily_cells(lines.where(F.col("sale_day").between(first_day, last_day)))
+        load = cells.withColumnRenamed("net", "net_sales").select(*table.schema.names)
+        table.accumulate(load, CELL, position=(last_arrival - EPOCH) // TICK)
     return table
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from aislewise.operators import audiences
 from aislewise.operators.dimensions import StoreCodes, with_subclass_name
 from aislewise.operators.quality import require_row_count
+from aislewise.parallel import concurrently
 from aislewise.policy import BORDER_REGION_STORES
 from aislewise.sources.audience_log import AudienceLog
 from aislewise.sources.contact_lists import partitioned_export
 from aislewise.sources.csv_files import ListInput, list_input
-from aislewise.sources.editions import Edition, concurrently, new_edition
+from aislewise.sources.editions import Edition, new_edition
 from aislewise.sources.schemas import STAT_CODE_FILE
 from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
@@ -72,7 +73,7 @@ def build_weekly_audience(
         edition.add({"subclasses": audiences.campaign_subclasses(warehouse, listed, exclude_names=exclude_names)})
         subclasses = edition.read("subclasses")
         tiers = audiences.campaign_audience(warehouse, campaign, subclasses, store_codes, as_of)
-        concurrently(spark, [lambda: edition.add({"audience": tiers}), lambda: log.start_from(warehouse.audience_log)])
+        concurrently(spark, lambda: edition.add({"audience": tiers}), lambda: log.start_from(warehouse.audience_log))
 
         members = edition.read("audience")
         offers = members.withColumn("subclass_id", F.explode("subclass_ids"))
@@ -81,6 +82,5 @@ def build_weekly_audience(
         named = with_subclass_name(warehouse, offers.where(~regional))
         lists = partitioned_export("contact_lists", named, LIST_KEYS, LIST_FIELDS)
         lists |= partitioned_export("regional_lists", offers.where(regional), LIST_KEYS, REGIONAL_LIST_FIELDS)
-        edition.add(lists)
-        log.append(offers)
+        concurrently(spark, lambda: edition.add(lists), lambda: log.append(offers))
     return edition

@@ -40,6 +40,11 @@ UNSPECIFIED_SUBCLASS = "%NO%ESPECIFICADO%"
 PLACEHOLDER_NAMES = ("No Disponible", "No disponible", "N A")
 PLACEHOLDER_BIRTH_DATE = "1919-01-01"
 
+# The document type of an identity card, and what a masked number starts with for such a card and for others.
+IDENTITY_CARD = "C"
+IDENTITY_CARD_LABEL = "CI:"
+OTHER_DOCUMENT_LABEL = "Doc."
+
 # Affinity scores that count as high, and the highest.
 HIGH_SCORE = 4
 TOP_SCORE = 5

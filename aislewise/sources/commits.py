@@ -33,9 +33,10 @@ def latest_commit(spark: SparkSession, folder: str) -> Commit:
     return Commit(number, json.loads(read_text(spark, _record_file(folder, number))) if number else {})
 
 
-def commit_after(spark: SparkSession, folder: str, previous: Commit, record: dict[str, Any]) -> None:
+def commit_after(spark: SparkSession, folder: str, previous: Commit, record: dict[str, Any]) -> Commit:
     """Make `record` the current state. Raises `FileExistsError` if another run has committed since `previous`."""
     create_text(spark, _record_file(folder, previous.number + 1), json.dumps(record, indent=1, default=str))
+    return Commit(previous.number + 1, record)
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:

@@ -1,26 +1,23 @@
 """Publishing a report: a named set of tables that replaces its previous edition in one step."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, StructField, StructType
 
+from aislewise.parallel import concurrently
 from aislewise.sources.commits import commit_after, latest_commit
 from aislewise.sources.folders import unique_name
 
 log = logging.getLogger(__name__)
 
-CONCURRENT_ACTIONS = 8
-
 # Standard quoting, and no trimming, so that every value reads back as it was written.
 CSV_DIALECT = {
     "header": True,
@@ -72,7 +69,7 @@ class Edition:
 
     def add(self, tables: Mapping[str, DataFrame | Output]) -> None:
         """Write tables into an edition that is being prepared. They can be read back at once."""
-        concurrently(self.spark, [partial(self._write, name, table) for name, table in tables.items()])
+        concurrently(self.spark, *(partial(self._write, name, table) for name, table in tables.items()))
 
     def _write(self, name: str, table: DataFrame | Output) -> None:
         output = table if isinstance(table, Output) else Output(table)
@@ -86,13 +83,6 @@ class Edition:
         }
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark actions side by side, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 @contextmanager
 def new_edition(spark: SparkSession, folder: str) -> Iterator[Edition]:
     """Prepare an edition under `folder`. It becomes the current one only if the block ends without an error."""

@@ -14,6 +14,7 @@ from aislewise.sources.folders import resolve, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How an operator holds on to a frame that it uses more than once: `materialize`, `lazily` or `scratch_tables`.
 Keep = Callable[[DataFrame], DataFrame]
 
 

@@ -1,5 +1,6 @@
-"""A Parquet table that loads can be appended to or merged into, exactly once."""
+"""Parquet tables that loads can be appended to, merged into or upserted into, exactly once."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,26 @@ from aislewise.sources.folders import list_names, unique_name
 
 PART = "part"
 
+# A partition that has been appended to this many times is rewritten as one load, to keep its files few.
+LOADS_PER_PART = 64
+
+Revise = Callable[[DataFrame], DataFrame]
+
 
 def hash_bucket(buckets: int, *keys: Column | str) -> Column:
-    """A partition number below `buckets`, for tables whose changes are spread over all keys."""
+    """A partition number below `buckets`, for keys that have no natural order."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
+def _has_passed(state: Commit, position: int | None) -> bool:
+    reached = state.record.get("position")
+    return position is not None and reached is not None and position <= reached
+
+
+def _parts_by_load(state: Commit) -> dict[str, list[int]]:
+    return state.record.get("parts", {})
+
+
 class StoredTable:
     """Rows in numbered partitions, of which a merge rewrites only those it touches.
 
@@ -24,44 +39,58 @@ class StoredTable:
     values and depend only on the key that merges go by. A partition may hold any number of rows and files.
 
     A load can name its `position` in the input, a number that grows from load to load. The position is
-    committed together with the rows, and a load that doesn't advance it is skipped.
+    committed together with the rows, and a load that doesn't advance it is skipped. The writing methods
+    return whether the load was applied.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, partition: Column):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, partition: Column | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition = partition
+        self._partition = F.lit(0) if partition is None else partition
+        self._spread_by = [] if partition is None else [PART]
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
-        return latest_commit(self.spark, self.folder).number > 0
+        return self._state().number > 0
 
     def position(self) -> int | None:
         """How far the input has been applied; None before the first load with a position."""
-        return latest_commit(self.spark, self.folder).record.get("position")
+        return self._state().record.get("position")
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later loads don't change the returned frame."""
-        return self._read(latest_commit(self.spark, self.folder), parts)
+        return self._read(self._state(), parts)
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The numbers of the partitions that the rows belong to."""
-        return {part for (part,) in rows.select(self.partition).distinct().collect()}
+        return {part for (part,) in rows.select(self._partition).distinct().collect()}
 
-    def append(self, rows: DataFrame, position: int | None = None) -> bool:
-        """Add rows without reading the stored ones. Returns whether the load was applied."""
-        state = latest_commit(self.spark, self.folder)
-        if self._has_passed(state, position):
+    def append(self, rows: DataFrame, position: int | None = None, fold: Revise = lambda stored: stored) -> bool:
+        """Add rows without a shuffle. When a partition is due to be rewritten, `fold` can thin it out."""
+        state = self._state()
+        if _has_passed(state, position):
             return False
-        self._commit(state, self._with_part(rows), set(), position)
+        state = self._commit(state, self._with_part(rows), set(), position)
+        loads = Counter(part for parts in _parts_by_load(state).values() for part in parts)
+        crowded = {part for part, count in loads.items() if count >= LOADS_PER_PART}
+        if crowded:
+            self._replace(state, crowded, fold, position)
         return True
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], position: int | None = None) -> bool:
-        """Update old keys and add new ones. Returns whether the load was applied.
+    def rewrite(self, rows: DataFrame, revise: Revise, position: int | None = None) -> bool:
+        """Replace the partitions that `rows` belong to by what `revise` makes of their stored rows.
 
-        `combine` gets the new rows together with the stored rows of their partitions, and returns one row per key.
+        Finding those partitions takes a pass over the rows, so costly ones should be `cached`.
         """
+        state = self._state()
+        if _has_passed(state, position):
+            return False
+        self._replace(state, self.parts_of(rows) if _parts_by_load(state) else set(), revise, position)
+        return True
+
+    def merge(self, rows: DataFrame, combine: Revise, position: int | None = None) -> bool:
+        """Update old keys and add new ones. `combine` reduces stored and new rows together to one row per key."""
         return self.rewrite(rows, lambda stored: combine(stored.unionByName(rows)), position)
 
     def accumulate(self, totals: DataFrame, keys: Sequence[str], position: int) -> bool:
@@ -71,37 +100,13 @@ class StoredTable:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
         return self.merge(totals, lambda both: both.groupBy(*keys).agg(*sums), position)
 
-    def rewrite(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame], position: int | None = None) -> bool:
-        """Replace the partitions that `rows` belong to by what `revise` makes of their stored rows.
-
-        Finding those partitions takes a pass over the rows, so costly ones should be `cached`.
-        """
-        state = latest_commit(self.spark, self.folder)
-        if self._has_passed(state, position):
-            return False
-        touched = self.parts_of(rows) if state.record.get("parts") else set()
-        # Rebalancing gathers a partition into few files, and still spreads a very large one over many tasks.
-        revised = self._with_part(revise(self._read(state, touched))).hint("rebalance", PART)
-        self._commit(state, revised, touched, position)
-        return True
-
-    def compact(self) -> None:
-        """Rewrite the table into few files, after many small appends."""
-        self.rewrite(self.read(), lambda stored: stored)
-
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        return typed.withColumn(PART, self.partition)
-
-    @staticmethod
-    def _has_passed(state: Commit, position: int | None) -> bool:
-        reached = state.record.get("position")
-        return position is not None and reached is not None and position <= reached
+    def _state(self) -> Commit:
+        return latest_commit(self.spark, self.folder)
 
     def _read(self, state: Commit, parts: Collection[int] | None) -> DataFrame:
         paths = [
             f"{self.folder}/{load}/{PART}={part}"
-            for load, load_parts in state.record.get("parts", {}).items()
+            for load, load_parts in _parts_by_load(state).items()
             for part in load_parts
             if parts is None or part in parts
         ]
@@ -109,14 +114,45 @@ class StoredTable:
             return self.spark.range(0).drop("id").to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, state: Commit, rows: DataFrame, replaced: set[int], position: int | None) -> None:
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return typed.withColumn(PART, self._partition)
+
+    def _replace(self, state: Commit, parts: set[int], revise: Revise, position: int | None) -> None:
+        # Rebalancing gathers a partition into few files, and still spreads a very large one over many tasks.
+        rows = self._with_part(revise(self._read(state, parts))).hint("rebalance", *self._spread_by)
+        self._commit(state, rows, parts, position)
+
+    def _commit(self, state: Commit, rows: DataFrame, replaced: set[int], position: int | None) -> Commit:
         load = unique_name("load")
         rows.write.partitionBy(PART).parquet(f"{self.folder}/{load}")
         written = list_names(self.spark, f"{self.folder}/{load}")
-        parts = {old: sorted(set(old_parts) - replaced) for old, old_parts in state.record.get("parts", {}).items()}
+        parts = {old: sorted(set(old_parts) - replaced) for old, old_parts in _parts_by_load(state).items()}
         parts[load] = sorted(int(name.removeprefix(f"{PART}=")) for name in written if name.startswith(PART))
         record = {
             "position": state.record.get("position") if position is None else position,
             "parts": {name: numbers for name, numbers in parts.items() if numbers},
         }
-        commit_after(self.spark, self.folder, state, record)
+        return commit_after(self.spark, self.folder, state, record)
+
+
+class UpsertTable:
+    """One row per key, for loads that change a few keys everywhere and so would have a merge rewrite everything.
+
+    An upsert writes only the changed rows. Reading takes each key's newest, and older ones are dropped now and then.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        self._versions = StoredTable(spark, folder, f"{schema}, version bigint")
+        self._keys = keys
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self._newest(self._versions.read()).drop("version")
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Let the rows replace those of earlier versions. Repeating an upsert changes nothing."""
+        self._versions.append(rows.withColumn("version", F.lit(version)), fold=self._newest)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(F.max_by(F.struct(*rows.columns), "version").alias("row")).select("row.*")

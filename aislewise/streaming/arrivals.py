@@ -1,8 +1,8 @@
 """Reading folders of arriving Parquet files as streams, and applying each batch to stored tables.
 
-Lines can arrive weeks late and must still count, so no stream has a watermark. Their state lives in stored
-tables, where a batch touches only the partitions it concerns, rather than in a state store that would never
-shrink. A table commits a batch's number with its rows, so a batch that is replayed after a stop is skipped.
+Rows can arrive weeks late and must still count, so no stream has a watermark. What grows with the sales
+history is therefore kept in stored tables, where a batch touches only the partitions it concerns, and not in
+a state store that could never shrink. Applying a batch again after a stop changes nothing.
 """
 
 from collections.abc import Callable
@@ -41,10 +41,10 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType, pace: Pa
 def start_applying(
     stream: DataFrame, apply: Callable[[DataFrame, int], object], table_folder: str, pace: Pace
 ) -> StreamingQuery:
-    """Call `apply` with each batch and its number.
+    """Call `apply` with the new or changed rows of each batch, and its number.
 
     The stream's progress is kept inside the table's folder, since batch numbers mean nothing apart from it.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{table_folder}/_progress")
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{table_folder}/_progress")

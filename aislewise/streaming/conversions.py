@@ -17,7 +17,7 @@ from aislewise.operators.measurement import in_window
 from aislewise.policy import CAMPAIGN_DAYS
 from aislewise.sources.schemas import LOYALTY_MOVES, TICKET_LINES
 from aislewise.sources.scratch import cached
-from aislewise.sources.stored_table import StoredTable
+from aislewise.sources.stored_table import LOADS_PER_PART, StoredTable
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.arrivals import DEFAULT_PACE, Pace, read_arrivals, start_applying
 
@@ -99,7 +99,7 @@ def follow_conversions(
     """Match arriving lines and movements to the logged offers, and upsert the conversions within `days` of launch."""
     spark = warehouse.spark
     table = conversions_table(spark, table_folder)
-    ledger = StoredTable(spark, f"{table_folder}/_ledger", LEDGER, F.isnull("net").cast("int"))
+    ledger = StoredTable(spark, f"{table_folder}/_ledger", LEDGER, F.floor(F.col("batch") / LOADS_PER_PART))
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         ledger.append(ledger_entries(warehouse, arrivals, days).withColumn("batch", F.lit(batch)), position=batch)

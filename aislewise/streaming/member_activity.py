@@ -1,4 +1,8 @@
-"""Each member's visits and comebacks, kept current as loyalty movements arrive."""
+"""Each member's visits and comebacks, kept current as loyalty movements arrive.
+
+A late movement can fall between any two visits, so Spark's state store keeps the set of each member's visit days.
+The calendar bounds that set, even for a house card. A batch costs only as much as the members it touches.
+"""
 
 from datetime import date
 
@@ -7,62 +11,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.functions.dates import months_before
-from aislewise.operators.dimensions import chain_stores, in_stores
+from aislewise.operators.loyalty import visit_days, visits
 from aislewise.policy import ACTIVE, LAPSED
 from aislewise.sources.schemas import LOYALTY_MOVES
-from aislewise.sources.scratch import cached
-from aislewise.sources.stored_table import StoredTable, hash_bucket
+from aislewise.sources.stored_table import UpsertTable
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.arrivals import DEFAULT_PACE, Pace, read_arrivals, start_applying
 
-# A late movement can fall between any two visits, so all visit days are kept. The calendar bounds their number.
-MEMBER_ACTIVITY = (
-    "member_id bigint, first_visit date, last_visit date, visit_days bigint, comebacks bigint, days array<date>"
-)
-MEMBER_BUCKETS = 16
+MEMBER_ACTIVITY = "member_id bigint, first_visit date, last_visit date, visit_days bigint, comebacks bigint"
 
 
-def member_activity_table(spark: SparkSession, folder: str) -> StoredTable:
+def member_activity_table(spark: SparkSession, folder: str) -> UpsertTable:
     """One row per member who has visited the chain."""
-    return StoredTable(spark, folder, MEMBER_ACTIVITY, hash_bucket(MEMBER_BUCKETS, "member_id"))
+    return UpsertTable(spark, folder, MEMBER_ACTIVITY, ["member_id"])
 
 
-def summarize_visits(visit_days: DataFrame) -> DataFrame:
-    """Per member, from (member_id, move_day) rows. A comeback is a visit after more than a month away."""
+def summarize_visits(moves: DataFrame) -> DataFrame:
+    """Each member's activity, from a table or a stream of visits. A comeback is a visit after over a month away."""
     comebacks = F.filter("days", lambda day, index: F.get("days", index - 1) < F.add_months(day, -1))
-    members = visit_days.groupBy("member_id").agg(F.sort_array(F.collect_set("move_day")).alias("days"))
-    return members.select(
+    return visit_days(moves).select(
         "member_id",
         F.array_min("days").alias("first_visit"),
         F.array_max("days").alias("last_visit"),
         F.size("days").alias("visit_days"),
         F.size(comebacks).alias("comebacks"),
-        "days",
     )
 
 
-def add_visits(activity: DataFrame, visit_days: DataFrame) -> DataFrame:
-    """The activity with new (member_id, move_day) rows worked in. Members without any pass through untouched."""
-    changed = visit_days.select("member_id").distinct()
-    known_days = activity.join(changed, "member_id", "left_semi").select("member_id", F.explode("days"))
-    return activity.join(changed, "member_id", "left_anti").unionByName(summarize_visits(visit_days.union(known_days)))
-
-
 def member_status(activity: DataFrame, as_of: date) -> DataFrame:
     """The stored activity with each member's `status` on a day. It isn't stored, as members lapse without any event."""
     status = F.when(F.col("last_visit") >= months_before(as_of, 1), ACTIVE).otherwise(LAPSED)
-    return activity.drop("days").withColumn("status", status)
+    return activity.withColumn("status", status)
 
 
 def follow_member_activity(
     warehouse: Warehouse, moves_folder: str, table_folder: str, pace: Pace = DEFAULT_PACE
 ) -> StreamingQuery:
     """Upsert the members who have new visits in the arriving loyalty movements."""
+    arriving = warehouse.replacing(loyalty_moves=read_arrivals(warehouse.spark, moves_folder, LOYALTY_MOVES, pace))
     table = member_activity_table(warehouse.spark, table_folder)
-
-    def apply(moves: DataFrame, batch: int) -> None:
-        with cached(in_stores(moves, chain_stores(warehouse)).select("member_id", "move_day").distinct()) as days:
-            table.rewrite(days, lambda stored: add_visits(stored, days), position=batch)
-
-    stream = read_arrivals(warehouse.spark, moves_folder, LOYALTY_MOVES, pace).where("member_id IS NOT NULL")
-    return start_applying(stream.select("member_id", "move_day", "store_id"), apply, table_folder, pace)
+    return start_applying(summarize_visits(visits(arriving)), table.upsert, table_folder, pace)

@@ -16,7 +16,7 @@ from aislewise.sources.csv_files import csv_source, folder_source, list_input, m
 from aislewise.sources.editions import Output, current_edition, export_sanitize, report_bundle
 from aislewise.sources.folders import list_names
 from aislewise.sources.scratch import scratch_folder, scratch_tables
-from aislewise.sources.stored_table import StoredTable
+from aislewise.sources.stored_table import StoredTable, UpsertTable
 from aislewise.sources.warehouse import SchemaMismatch, table_scan
 from tests.support import TODAY, rows, stopping_at_commit
 
@@ -147,15 +147,24 @@ def test_a_load_is_applied_exactly_once_across_a_stop(spark, totals):
     assert rows(totals.read()) == [(1, 2)]
 
 
-def test_compacting_keeps_rows_and_position(spark, totals):
+def test_a_partition_with_many_appends_is_rewritten_as_one(spark, totals, monkeypatch):
+    monkeypatch.setattr("aislewise.sources.stored_table.LOADS_PER_PART", 3)
     for position in range(3):
         totals.append(amounts(spark, 1, 2), position)
-    totals.compact()
     assert (rows(totals.read(), "id"), totals.position()) == ([1, 1, 1, 2, 2, 2], 2)
     assert len(totals.read().inputFiles()) == 2
     assert len(commits.superseded(spark, totals.folder)) == 3
 
 
+def test_upserts_leave_each_key_its_newest_row_before_and_after_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aislewise.sources.stored_table.LOADS_PER_PART", 3)
+    table, expected = UpsertTable(spark, str(tmp_path), "id bigint, amount bigint", ["id"]), {}
+    for version, ids in [(0, [1, 2]), (1, [2, 3]), (1, [2, 3]), (2, [1])]:
+        table.upsert(amounts(spark, *ids).withColumn("amount", F.lit(-version)), version)
+        expected |= dict.fromkeys(ids, -version)
+        assert rows(table.read()) == sorted(expected.items())
+
+
 def test_uploads_give_the_same_log_in_any_order_and_any_number_of_times(spark, build, tmp_path):
     first = build(audience_log=[dict(profile=None, phone="old"), dict(member_id=2), dict(member_id=2)]).audience_log
     fixed = build(audience_log=[dict(campaign="FLYER 12", launch_date="2024-02-23", profile=None)]).audience_log

@@ -1,5 +1,6 @@
 """The streams on hand-made arrivals: late rows, either side first, and restarts."""
 
+from functools import partial
 from itertools import count
 
 import pytest
@@ -16,7 +17,13 @@ def arrive(tmp_path):
     return lambda table, *given: write_table(tmp_path / table / f"{next(numbers)}.parquet", table, given)
 
 
-def test_late_lines_update_stored_days_exactly_once(spark, build, arrive, tmp_path):
+@pytest.fixture(params=["before the commit", "after the commit"])
+def stopping(request):
+    """Stop a stream at a commit to its table. Either way Spark replays the batch on the next start."""
+    return partial(stopping_at_commit, just_after=request.param == "after the commit")
+
+
+def test_late_lines_update_stored_days_exactly_once(spark, build, arrive, stopping, tmp_path):
     warehouse = build(promotions=[{}, dict(end_date="2024-03-05"), dict(event_id=2), dict(event_id=3, offer_type=9)])
     folder = f"{tmp_path}/table"
 
@@ -26,13 +33,13 @@ def test_late_lines_update_stored_days_exactly_once(spark, build, arrive, tmp_pa
 
     arrive("ticket_lines", {}, dict(unit_cost=None))
     arrive("ticket_lines", dict(sale_day="2024-03-05"))
-    with stopping_at_commit(folder, skip=1):
+    with stopping(folder, skip=1):
         catch_up()
     arrive("ticket_lines", dict(loaded_at="2025-01-01"))
     assert catch_up() == catch_up() == [(1, "2024-02-25", 3, 80), (1, "2024-03-05", 1, 40), (2, "2024-02-25", 3, 80)]
 
 
-def test_a_late_visit_can_undo_a_comeback(spark, build, arrive, tmp_path):
+def test_a_late_visit_can_undo_a_comeback(spark, build, arrive, stopping, tmp_path):
     warehouse, folder = build(), f"{tmp_path}/table"
 
     def catch_up():
@@ -44,12 +51,12 @@ def test_a_late_visit_can_undo_a_comeback(spark, build, arrive, tmp_path):
     assert catch_up() == [(1, "2024-01-10", "2024-02-25", 2, 1, "ACTIVE"), lapsed]
 
     arrive("loyalty_moves", dict(move_day="2024-01-25"), dict(member_id=None), dict(member_id=2, store_id=9))
-    with stopping_at_commit(folder):
+    with stopping(folder):
         catch_up()
     assert catch_up() == [(1, "2024-01-10", "2024-02-25", 3, 0, "ACTIVE"), lapsed]
 
 
-def test_a_recount_wins_and_an_older_day_does_not(spark, build, arrive, tmp_path):
+def test_a_recount_wins_and_an_older_day_does_not(spark, build, arrive, stopping, tmp_path):
     warehouse, folder = build(), f"{tmp_path}/table"
 
     def catch_up():
@@ -59,12 +66,12 @@ def test_a_recount_wins_and_an_older_day_does_not(spark, build, arrive, tmp_path
     arrive("stock_days", dict(units=9), dict(item_id=2, units=9))
     arrive("stock_days", dict(units=None, loaded_at="2024-03-20 08:00"))
     arrive("stock_days", dict(item_id=2, stock_day="2024-03-18", units=50, loaded_at="2024-03-21"))
-    with stopping_at_commit(folder, skip=2):
+    with stopping(folder, skip=2):
         catch_up()
     assert catch_up() == [(1, "2024-03-19", None), (2, "2024-03-19", 9)]
 
 
-def test_conversions_match_whichever_side_arrives_first(spark, build, arrive, tmp_path):
+def test_conversions_match_whichever_side_arrives_first(spark, build, arrive, stopping, tmp_path):
     warehouse, folder = build(audience_log=[{}, {}]), f"{tmp_path}/table"
 
     def catch_up():
@@ -78,7 +85,7 @@ def test_conversions_match_whichever_side_arrives_first(spark, build, arrive, tm
 
     arrive("ticket_lines", dict(ticket_id=2, net_amount=None))
     arrive("loyalty_moves", dict(ticket_id=1))
-    with stopping_at_commit(folder):
+    with stopping(folder):
         catch_up()
     assert catch_up() == [("2024-02-25", 2, 10)]
 
