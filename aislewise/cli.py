@@ -97,6 +97,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "exclude_names": {"nargs": "+", "metavar": "NAME", "help": "articles to leave out"},
     "count_once": {"action": "store_true", "help": "count each sale once, however many promotions cover it"},
     "skip_opt_outs": {"action": "store_true", "help": "leave out members on the do-not-contact list"},
+    "per_household": {"action": "store_true", "help": "message only one of the members who share contact details"},
     "clusters": {"type": int, "help": "the number of clusters"},
     "pace": {"type": Pace.parse, "metavar": "FILES[,INTERVAL]", "help": "batch size, and an interval to keep running"},
 }

@@ -50,7 +50,7 @@ def _with_contacts(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 def _one_subclass_each(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
     """Each contactable member with their best-liked subclass, the smaller id on a tie, out of `choices`."""
-    favourite = F.max_by("subclass_id", F.struct("score", -F.col("subclass_id")))
+    favourite = F.min_by("subclass_id", F.struct(-F.col("score"), "subclass_id"))
     picked = pairs.groupBy("member_id").agg(F.count("*").cast("int").alias("choices"), favourite.alias("subclass_id"))
     return _with_contacts(warehouse, picked).select("member_id", "choices", "email", "phone", "subclass_id")
 

@@ -72,3 +72,10 @@ def shared_contact_groups(members: DataFrame, max_holders: int = MAX_HOLDERS, ke
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def one_per_household(audience: DataFrame, groups: DataFrame) -> DataFrame:
+    """The audience rows of one member per household of `shared_contact_groups`: its smallest id in the audience."""
+    targeted = groups.join(audience, "member_id", "left_semi")
+    addressees = targeted.groupBy("group_id").agg(F.min("member_id").alias("member_id"))
+    return audience.join(addressees, "member_id", "left_semi")

@@ -18,10 +18,13 @@ from aislewise.sources.warehouse import Warehouse
 PAIR = ["member_id", "subclass_id"]
 STRATUM = ["campaign", "launch_date", "subclass_id", "score", "visit_band", "bought_before"]
 
-# Members are told apart by whether they had at least this many visit days in the month before the launch.
-VISIT_BANDS = (1, 2, 4)
+# Members are told apart by how many of these they reach: (months before the launch, visit days in them).
+VISIT_STEPS = ((3, 1), (1, 1), (1, 2), (1, 4))
 PURCHASE_MONTHS = 3
 
+# Members without a score for a subclass are compared with those who like it least.
+LOWEST_SCORE = 1
+
 # Standard errors on either side of the estimate that give a 95% interval.
 CONFIDENCE_WIDTH = 1.96
 
@@ -40,17 +43,20 @@ def _described_offers(warehouse: Warehouse, days: int) -> DataFrame:
     by_day = daily_purchases(warehouse, moves, log).withColumn("net", F.col("net").cast("double"))
     purchases = by_day.groupBy(*PAIR).agg(F.collect_list(F.struct("move_day", "net")).alias("purchases"))
 
-    recent_visits = F.array_size(F.filter("days", lambda day: _before_launch(day, 1)))
+    def reaches(months: int, least: int) -> Column:
+        return (F.array_size(F.filter("days", lambda day: _before_launch(day, months))) >= least).cast("int")
+
     bought_before = F.exists("purchases", lambda purchase: _before_launch(purchase["move_day"], PURCHASE_MONTHS))
     in_campaign = F.filter("purchases", lambda purchase: in_window(purchase["move_day"], "launch_date", days))
     return (
-        treated_and_controls(warehouse, first_messages, min_score=1)
-        .join(scored_pairs(warehouse, 1), PAIR, "left")
+        treated_and_controls(warehouse, first_messages, LOWEST_SCORE)
+        .join(scored_pairs(warehouse, LOWEST_SCORE), PAIR, "left")
         .join(purchases, PAIR, "left")
         .join(visit_days(moves), "member_id", "left")
         .withColumns(
             {
-                "visit_band": or_zero(sum((recent_visits >= least).cast("int") for least in VISIT_BANDS)),
+                "score": F.coalesce("score", F.lit(LOWEST_SCORE)),
+                "visit_band": or_zero(sum(reaches(*step) for step in VISIT_STEPS)),
                 "bought_before": bought_before.eqNullSafe(True),
                 "spend": or_zero(F.aggregate(in_campaign, F.lit(0.0), lambda so_far, each: so_far + each["net"])),
             }

@@ -116,8 +116,8 @@ def dominant_store(
         .groupBy("member_id", "store_id")
         .agg(F.sum("net").cast(MONEY_TOTAL).alias("net_spend"))
     )
-    precedence = F.struct("net_spend", -F.col("store_code"), -F.col("store_id"))
-    best = F.max_by(F.struct("store_code", "store_name", "net_spend"), precedence)
+    precedence = F.struct(-F.col("net_spend"), "store_code", "store_id")
+    best = F.min_by(F.struct("store_code", "store_name", "net_spend"), precedence)
     return spend.join(stores, "store_id").groupBy("member_id").agg(best.alias("best")).select("member_id", "best.*")
 
 

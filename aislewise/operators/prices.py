@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.arithmetic import share, truncated_ratio
+from aislewise.functions.arithmetic import MONEY_TOTAL, share, truncated_ratio
+from aislewise.functions.dates import Month, runs_on
 from aislewise.operators.dimensions import in_stores, with_article
 from aislewise.operators.joins import join_groups, span_of
+from aislewise.operators.sales import CELL, lines_sold
 from aislewise.operators.stock import stock_yesterday
 from aislewise.policy import PRICE_MEMORY_DAYS
 from aislewise.sources.warehouse import Warehouse
@@ -183,3 +186,34 @@ def upcoming_offer_price_check(warehouse: Warehouse, as_of: date, days: int = PR
             (F.col("offer_price") < F.col("median_price")).alias("below_shelf"),
         )
     )
+
+
+def with_best_offer(sales: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The distinct rows of daily sales that a priced offer covers, with the lowest such `offer_price`."""
+    offers = (
+        promotions.where("offer_price IS NOT NULL")
+        .groupBy("item_id", "store_id", "start_date", "end_date")
+        .agg(F.min("offer_price").alias("offer_price"))
+    )
+    covered = sales.join(offers, ["item_id", "store_id"]).where(runs_on())
+    return covered.groupBy(*sales.columns).agg(F.min("offer_price").alias("offer_price"))
+
+
+def offer_price_breaches(warehouse: Warehouse, month: Month) -> DataFrame:
+    """Per store and article, the month's lines that were charged more than the best offer running there.
+
+    They point to a price that never reached the tills. A cent is tolerated, since weighed lines are rounded.
+    """
+    charges = lines_sold(warehouse, month.first, month.last).where("units > 0").groupBy(*CELL, "units", "gross_amount")
+    excess = (F.col("gross_amount") - F.round(F.col("units") * F.col("offer_price"), 2)).cast(MONEY_TOTAL)
+    return (
+        with_best_offer(charges.count(), warehouse.promotions.where(month.overlaps()))
+        .where(excess > Decimal("0.01"))
+        .groupBy("store_id", "item_id")
+        .agg(
+            F.min("sale_day").alias("first_day"),
+            F.max("sale_day").alias("last_day"),
+            F.sum("count").alias("line_count"),
+            F.sum(excess * F.col("count")).cast(MONEY_TOTAL).alias("overcharged"),
+        )
+    )

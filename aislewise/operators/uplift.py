@@ -5,9 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.arithmetic import UNITS_TOTAL, percent, rounded_ratio, total, truncate
+from aislewise.functions.arithmetic import UNITS_TOTAL, percent, rounded_ratio, total, truncate, truncated_ratio
 from aislewise.functions.dates import local_time, runs_on
 from aislewise.operators.dimensions import chain_stores, in_stores, store_code_in
+from aislewise.operators.joins import join_groups
+from aislewise.operators.prices import shelf_medians, with_best_offer
 from aislewise.operators.promotions import SHELF, PromoMonth
 from aislewise.operators.sales import CELL
 from aislewise.policy import NO_BASELINE_STORES
@@ -90,3 +92,25 @@ def uplift_summary(daily: DataFrame) -> DataFrame:
     subclasses = uplift_by_subclass(daily)
     overall = uplift_total(subclasses).withColumn("scope", F.lit("total"))
     return subclasses.select(F.lit("subclass").alias("scope"), "*").unionByName(overall, allowMissingColumns=True)
+
+
+def uplift_by_discount(promos: PromoMonth, as_of: date, step: int = 10) -> DataFrame:
+    """Units against the baseline by depth of discount, to show what a deeper cut buys. Every cell counts once.
+
+    The discount is the cell's best offer against the article's median shelf price on the eve of `as_of`.
+    `discount_from` is its band's lower end in per cent; it is null where there is no discount to be seen.
+    """
+    sold = promos.cells.select(*CELL, "units").join(_usable_baselines(promos), CELL)
+    shelf = F.col("median_price").cast("decimal(19,3)")
+    saving = shelf - F.col("offer_price")
+    band = F.when((saving > 0) & (shelf > 0), truncated_ratio(saving * 100, shelf * step) * step)
+    return (
+        join_groups(with_best_offer(sold, promos.rows), shelf_medians(promos.warehouse, as_of), ["item_id"], "left")
+        .groupBy(band.alias("discount_from"))
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("units").cast(UNITS_TOTAL).alias("units"),
+            F.sum("baseline").cast(UNITS_TOTAL).alias("baseline_units"),
+        )
+        .withColumn("ratio", rounded_ratio("units", "baseline_units", 2))
+    )

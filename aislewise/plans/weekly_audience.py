@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import audiences
 from aislewise.operators.dimensions import StoreCodes, with_subclass_name
+from aislewise.operators.households import one_per_household, shared_contact_groups
 from aislewise.operators.quality import require_row_count
 from aislewise.parallel import concurrently
 from aislewise.policy import BORDER_REGION_STORES
@@ -16,7 +17,7 @@ from aislewise.sources.contact_lists import partitioned_export
 from aislewise.sources.csv_files import ListInput, list_input
 from aislewise.sources.editions import Edition, new_edition
 from aislewise.sources.schemas import STAT_CODE_FILE
-from aislewise.sources.scratch import Keep, materialize
+from aislewise.sources.scratch import Keep, materialize, scratch_tables
 from aislewise.sources.warehouse import Warehouse
 
 LIST_KEYS = ["tier", "subclass_id"]
@@ -58,21 +59,24 @@ def build_weekly_audience(
     store_codes: StoreCodes = BORDER_REGION_STORES,
     exclude_names: Sequence[str] = (),
     skip_opt_outs: bool = False,
+    per_household: bool = False,
 ) -> Edition:
     """Build the audience of the campaign that launches tomorrow, publish its contact lists and log its messages.
 
     The log under `log_folder` starts as a copy of the warehouse's. It is written before the lists become
     visible, so nobody is messaged without being logged, and running the job again logs nobody twice.
+    With `per_household`, members who share contact details get one message between them.
     """
     spark = warehouse.spark
-    if skip_opt_outs:
-        warehouse = audiences.without_opt_outs(warehouse)
+    eligible = audiences.without_opt_outs(warehouse) if skip_opt_outs else warehouse
     log = AudienceLog(spark, log_folder)
-    with new_edition(spark, out) as edition:
+    with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
         listed = list_input(spark, stat_codes, STAT_CODE_FILE)
         edition.add({"subclasses": audiences.campaign_subclasses(warehouse, listed, exclude_names=exclude_names)})
         subclasses = edition.read("subclasses")
-        tiers = audiences.campaign_audience(warehouse, campaign, subclasses, store_codes, as_of)
+        tiers = audiences.campaign_audience(eligible, campaign, subclasses, store_codes, as_of)
+        if per_household:
+            tiers = one_per_household(keep(tiers), shared_contact_groups(warehouse.members, keep=keep))
         concurrently(spark, lambda: edition.add({"audience": tiers}), lambda: log.start_from(warehouse.audience_log))
 
         members = edition.read("audience")

@@ -8,6 +8,7 @@ from aislewise.operators import audiences
 from aislewise.operators.dimensions import classified_articles, listed_articles
 from aislewise.plans import weekly_audience
 from aislewise.policy import BORDER_REGION_STORES
+from aislewise.queries.members import SHARED_CONTACT_GROUPS_SQL
 from aislewise.queries.settings import NEXT_CAMPAIGN, REPORT_DATE, campaign_codes
 from aislewise.queries.sql_parts import IN_BORDER_REGION, PURCHASES, VISITS, dominant_stores
 from aislewise.sources.scratch import scratch_folder
@@ -109,15 +110,20 @@ FROM (SELECT 1 AS tier, member_id FROM winback
 """
 
 
-def weekly_campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, export and log the next campaign's audience, and return it with one row per member."""
+def _run_weekly_job(spark: SparkSession, data_dir: str, **options: bool) -> DataFrame:
     warehouse, out = Warehouse.from_folder(spark, data_dir), scratch_folder(spark, "weekly_audience")
+    codes = campaign_codes(warehouse, "stat_code")
     edition = weekly_audience.build_weekly_audience(
-        warehouse, NEXT_CAMPAIGN, campaign_codes(warehouse, "stat_code"), REPORT_DATE, f"{out}/lists", f"{out}/log"
+        warehouse, NEXT_CAMPAIGN, codes, REPORT_DATE, f"{out}/lists", f"{out}/log", **options
     )
     return edition.read("audience")
 
 
+def weekly_campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, export and log the next campaign's audience, and return it with one row per member."""
+    return _run_weekly_job(spark, data_dir)
+
+
 WEEKLY_CAMPAIGN_AUDIENCE_SQL = f"""
 WITH {TIERS}
 SELECT member_id, 'FLYER 12' AS campaign, DATE '2024-03-21' AS launch_date, tier,
@@ -130,6 +136,18 @@ FROM (SELECT member_id, 'winback' AS tier, email, phone, [subclass_id] AS subcla
 """
 
 
+def household_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly job without those who opted out, and with one member per household."""
+    return _run_weekly_job(spark, data_dir, skip_opt_outs=True, per_household=True)
+
+
+HOUSEHOLD_AUDIENCE_SQL = f"""
+SELECT a.* FROM ({WEEKLY_CAMPAIGN_AUDIENCE_SQL}) a
+JOIN members USING (member_id) JOIN ({SHARED_CONTACT_GROUPS_SQL}) USING (member_id)
+WHERE NOT opted_out QUALIFY member_id = min(member_id) OVER (PARTITION BY group_id)
+"""
+
+
 def shadow_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience that the second flyer, which sent no messages, would have had on the eve of its launch."""
     warehouse = Warehouse.from_folder(spark, data_dir)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import cohorts, comparison, incrementality, measurement
+from aislewise.operators import cohorts, comparison, follow_up, incrementality, measurement
 from aislewise.operators.measurement import Measurement
 from aislewise.plans import campaign_reports
 from aislewise.plans.campaign_reports import Campaign
@@ -172,6 +172,43 @@ def campaign_incremental_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return incrementality.campaign_incremental_sales(Warehouse.from_folder(spark, data_dir))
 
 
+FIRST_MESSAGES = f"""{VISITS}, first_messages AS (
+    SELECT campaign, member_id, launch, bool_or(move_day - launch BETWEEN 0 AND 6) AS came,
+           bool_or(move_day - launch BETWEEN 7 AND 34) AS came_again
+    FROM (SELECT campaign, member_id, min(launch_date) AS launch FROM considered GROUP BY ALL)
+    LEFT JOIN visits USING (member_id) GROUP BY ALL
+)"""
+
+
+def contact_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the return rate changes with the number of campaigns that a member has been sent."""
+    return follow_up.contact_pressure(Warehouse.from_folder(spark, data_dir))
+
+
+CONTACT_PRESSURE_SQL = f"""
+WITH considered AS (FROM audience_log), {FIRST_MESSAGES}
+SELECT nth_campaign::INTEGER AS nth_campaign, count(*) AS members, count(*) FILTER (came) AS returned,
+       {percent("returned", "members")} AS return_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY launch, campaign) AS nth_campaign
+      FROM first_messages)
+GROUP BY 1
+"""
+
+
+def winback_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the lapsed members whom each campaign brought back, how many came again in the next four weeks."""
+    return follow_up.winback_retention(Warehouse.from_folder(spark, data_dir), REPORT_DATE)
+
+
+WINBACK_RETENTION_SQL = f"""
+WITH considered AS (FROM audience_log WHERE profile = 'LAPSED'), {FIRST_MESSAGES}
+SELECT campaign, count(*) AS members, count(*) FILTER (came) AS returned,
+       count(*) FILTER (came AND came_again) AS retained, max(launch) + 34 <= '2024-03-20' AS final,
+       {percent("retained", "returned")} AS retention_pct
+FROM first_messages GROUP BY 1
+"""
+
+
 def file_audience_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the first flyer over its calendar year from its exported files, and return the row per segment."""
     warehouse, out = Warehouse.from_folder(spark, data_dir), scratch_folder(spark, "file_measurement")

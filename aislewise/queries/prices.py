@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.operators import prices, stock
 from aislewise.plans import price_reports
 from aislewise.policy import DAILY_REPORT_STORES, REPORTED_OFFER_TYPES
-from aislewise.queries.settings import REPORT_DATE
+from aislewise.queries.settings import REPORT_DATE, REPORT_MONTH
 from aislewise.queries.sql_parts import SUBCLASS_NAMES, half_even
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.warehouse import Warehouse
@@ -206,3 +206,20 @@ WITH {SHELF_MEDIANS}, upcoming AS (
 )
 SELECT *, offer_price > prior_low AS above_prior, offer_price < shelf_median AS below_shelf FROM compared
 """
+
+
+def offer_price_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shoppers paid more than the offer price in the report month, and by how much."""
+    return prices.offer_price_breaches(Warehouse.from_folder(spark, data_dir), REPORT_MONTH)
+
+
+OFFER_PRICE_BREACHES_SQL = """
+SELECT store_id, item_id, min(sale_day) AS first_day, max(sale_day) AS last_day, count(*) AS line_count,
+       sum(excess)::DECIMAL(28, 2) AS overcharged
+FROM (SELECT *, (SELECT min(offer_price) FROM promotions p
+                 WHERE p.item_id = l.item_id AND p.store_id = l.store_id AND sale_day BETWEEN start_date AND end_date
+                ) AS best
+      FROM ticket_lines l WHERE strftime(sale_day, '%Y-%m') = '2024-02' AND units > 0),
+     LATERAL (SELECT gross_amount - round(units::DECIMAL(20, 3) * best, 2) AS excess)
+WHERE excess > 0.01 GROUP BY 1, 2
+"""

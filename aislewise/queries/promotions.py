@@ -6,6 +6,7 @@ from aislewise.functions.dates import Month
 from aislewise.operators import promotions, trends, uplift
 from aislewise.operators.promotions import PromoMonth
 from aislewise.plans import promo_reports
+from aislewise.queries.prices import SHELF_MEDIANS
 from aislewise.queries.settings import LAST_YEAR, REPORT_DATE, REPORT_MONTH
 from aislewise.queries.sql_parts import (
     LINE_COST,
@@ -291,6 +292,28 @@ SELECT 'subclass' AS scope, * FROM ({_uplift_sums("subclass_id,")})
 UNION ALL SELECT 'total', NULL, * FROM ({UPLIFT_TOTAL_SQL})
 """
 
+
+def uplift_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the uplift of all the month's running promotions grows with the depth of the discount."""
+    return uplift.uplift_by_discount(_report_month(spark, data_dir, overlap=True), REPORT_DATE)
+
+
+UPLIFT_BY_DISCOUNT_SQL = f"""
+WITH {PROMO_MONTH}, {USABLE_BASELINES}, {SHELF_MEDIANS}, cells AS (
+    SELECT *, round(median_price * 1000)::BIGINT AS shelf,
+           (SELECT (min(offer_price) * 1000)::BIGINT FROM reported r
+            WHERE r.item_id = c.item_id AND r.store_id = c.store_id AND sale_day BETWEEN start_date AND end_date
+           ) AS best
+    FROM (SELECT sale_day, store_id, item_id, sum(units) AS sold
+          FROM month_lines WHERE subclass_id IS NOT NULL GROUP BY ALL) c
+    JOIN usable_baselines USING (sale_day, store_id, item_id) LEFT JOIN shelf_medians USING (item_id)
+)
+SELECT *, {half_even("units", "baseline_units", 2)} AS ratio
+FROM (SELECT if(best < shelf AND shelf > 0, 10 * (shelf - best) // shelf * 10, NULL) AS discount_from,
+             count(*) AS cells, {quantity("sold")} AS units, {quantity("stored")} AS baseline_units
+      FROM cells WHERE best IS NOT NULL GROUP BY 1)
+"""
+
 TREND_KEYS = (
     "strftime(sale_day, '%Y-%m') AS period, offer_type, start_date, end_date, "
     "r.group_name, r.dept_name, r.class_id, r.class_name"

@@ -49,15 +49,6 @@ def lazily(frame: DataFrame) -> DataFrame:
     return frame
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame in the executors' memory and disks for a block. What an executor loses is computed again."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Provide a `materialize` whose tables last until the block ends.

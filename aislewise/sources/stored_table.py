@@ -81,7 +81,7 @@ class StoredTable:
     def rewrite(self, rows: DataFrame, revise: Revise, position: int | None = None) -> bool:
         """Replace the partitions that `rows` belong to by what `revise` makes of their stored rows.
 
-        Finding those partitions takes a pass over the rows, so costly ones should be `cached`.
+        Finding those partitions takes a pass over the rows, so costly ones should be kept in a scratch table.
         """
         state = self._state()
         if _has_passed(state, position):

@@ -16,7 +16,7 @@ from aislewise.operators.joins import within_span
 from aislewise.operators.measurement import in_window
 from aislewise.policy import CAMPAIGN_DAYS
 from aislewise.sources.schemas import LOYALTY_MOVES, TICKET_LINES
-from aislewise.sources.scratch import cached
+from aislewise.sources.scratch import scratch_tables
 from aislewise.sources.stored_table import LOADS_PER_PART, StoredTable
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.arrivals import DEFAULT_PACE, Pace, read_arrivals, start_applying
@@ -103,8 +103,8 @@ def follow_conversions(
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         ledger.append(ledger_entries(warehouse, arrivals, days).withColumn("batch", F.lit(batch)), position=batch)
-        with cached(conversion_changes(ledger.read(), batch)) as changes:
-            table.merge(changes, _combine, position=batch)
+        with scratch_tables(spark) as keep:
+            table.merge(keep(conversion_changes(ledger.read(), batch)), _combine, position=batch)
 
     lines = read_arrivals(spark, lines_folder, TICKET_LINES, pace).select("ticket_id", "item_id", "net_amount")
     moves = read_arrivals(spark, moves_folder, LOYALTY_MOVES, pace).drop("movement_type", "loaded_at")

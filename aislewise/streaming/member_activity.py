@@ -47,7 +47,10 @@ def member_status(activity: DataFrame, as_of: date) -> DataFrame:
 def follow_member_activity(
     warehouse: Warehouse, moves_folder: str, table_folder: str, pace: Pace = DEFAULT_PACE
 ) -> StreamingQuery:
-    """Upsert the members who have new visits in the arriving loyalty movements."""
+    """Upsert the members who have new visits in the arriving loyalty movements.
+
+    The state is split into as many partitions as `spark.sql.shuffle.partitions` says at the very first start.
+    """
     arriving = warehouse.replacing(loyalty_moves=read_arrivals(warehouse.spark, moves_folder, LOYALTY_MOVES, pace))
     table = member_activity_table(warehouse.spark, table_folder)
     return start_applying(summarize_visits(visits(arriving)), table.upsert, table_folder, pace)

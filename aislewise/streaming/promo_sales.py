@@ -13,7 +13,7 @@ from aislewise.operators.prices import typed_promotions
 from aislewise.operators.sales import CELL, cells_by_event, daily_cells
 from aislewise.policy import REPORTED_OFFER_TYPES
 from aislewise.sources.schemas import TICKET_LINES
-from aislewise.sources.scratch import cached
+from aislewise.sources.scratch import scratch_tables
 from aislewise.sources.stored_table import StoredTable
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.arrivals import DEFAULT_PACE, Pace, read_arrivals, start_applying
@@ -50,7 +50,8 @@ def follow_promo_sales(
     promotions = typed_promotions(warehouse, offer_types)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        with cached(event_sales(lines, promotions)) as sales:
-            table.accumulate(sales, EVENT_DAY, position=batch)
+        with scratch_tables(warehouse.spark) as keep:
+            table.accumulate(keep(event_sales(lines, promotions)), EVENT_DAY, position=batch)
 
-    return start_applying(read_arrivals(warehouse.spark, lines_folder, TICKET_LINES, pace), apply, table_folder, pace)
+    stream = read_arrivals(warehouse.spark, lines_folder, TICKET_LINES, pace).drop("gross_amount")
+    return start_applying(stream, apply, table_folder, pace)

@@ -66,6 +66,19 @@ def test_winback_picks_the_best_liked_subclass_and_can_honour_opt_outs(build):
     assert rows(willing, "member_id") == [1]
 
 
+def test_ties_are_broken_over_the_whole_range_of_ids(build):
+    ids = [-(2**63), 2**63 - 1]
+    warehouse = build(
+        stores=[dict(store_id=each, store_code=each) for each in ids],
+        articles=[dict(item_id=each, subclass_id=each) for each in ids],
+        affinity_scores=[dict(subclass_id=each) for each in ids],
+        ticket_lines=[dict(store_id=each, item_id=each) for each in ids],
+        loyalty_moves=[dict(move_day="2023-06-01")],
+    )
+    assert rows(audiences.winback_audience(warehouse, warehouse.articles, TODAY), "subclass_id") == ids[:1]
+    assert rows(loyalty.dominant_store(warehouse, TODAY), "store_code") == ids[:1]
+
+
 def test_a_purchase_two_months_ago_rules_out_cross_sell_but_not_the_scored_segment(build):
     warehouse = build(
         affinity_scores=[{}],

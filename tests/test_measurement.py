@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from aislewise.operators import cohorts, comparison, measurement
+from aislewise.operators import cohorts, comparison, follow_up, measurement
 from aislewise.operators.incrementality import campaign_incremental_sales
 from aislewise.operators.measurement import Measurement
 from tests.support import rows
@@ -83,6 +83,16 @@ def test_a_purchase_on_the_launch_day_is_no_conversion_of_the_cohort(build):
     assert rows(conversion, "matches", "buyers", "returners") == [(0, 0, 1)]
 
 
+def test_only_members_who_came_back_can_be_retained_and_a_resend_is_no_new_campaign(build):
+    visits = [(1, "2024-02-28"), (1, "2024-02-29"), (2, "2024-02-22"), (2, "2024-03-28"), (3, "2024-03-01")]
+    warehouse = build(
+        audience_log=[dict(member_id=n) for n in (1, 2, 3)] + [dict(launch_date="2024-02-23")],
+        loyalty_moves=[dict(member_id=member, move_day=day) for member, day in visits],
+    )
+    assert rows(follow_up.winback_retention(warehouse, date(2024, 3, 27))) == [("Flyer 12", 3, 2, 1, True, 50.0)]
+    assert rows(follow_up.contact_pressure(warehouse)) == [(1, 3, 2, 66.7)]
+
+
 @pytest.mark.parametrize("effect", [0, 20])
 def test_incremental_sales_recover_a_planted_effect_despite_biased_targeting(build, effect):
     draw = random.Random(5)

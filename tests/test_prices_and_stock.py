@@ -83,6 +83,15 @@ def test_an_article_with_two_latest_offers_keeps_the_cheaper(build):
     assert rows(prices.latest_prior_offer(offers), "offer_price") == [8]
 
 
+def test_a_line_is_overcharged_against_the_best_running_offer(build):
+    charged = [(2, 16), (2, 20), (2, 20), ("0.333", "2.67"), (-1, 20)]
+    warehouse = build(
+        promotions=[dict(offer_price=10), dict(offer_price=8), dict(offer_price=1, end_date="2024-02-24")],
+        ticket_lines=[dict(units=units, gross_amount=gross) for units, gross in charged],
+    )
+    assert rows(prices.offer_price_breaches(warehouse, Month(2024, 2)), "line_count", "overcharged") == [(2, 8)]
+
+
 def test_readiness_leaves_missing_events_and_forecasts_null(build):
     warehouse = build(
         articles=[dict(item_id=1), dict(item_id=2)],
