@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.functions.dates import Month
@@ -24,7 +25,8 @@ from aislewise.plans import (
 )
 from aislewise.plans.campaign_reports import Campaign
 from aislewise.session import build_session
-from aislewise.sources.editions import Edition
+from aislewise.sources.audience_log import AudienceLog
+from aislewise.sources.editions import Edition, current_edition
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming import conversions, latest_stock, member_activity, promo_sales
 from aislewise.streaming.arrivals import Pace
@@ -114,6 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--warehouse", metavar="FOLDER", help="folder with one Parquet table per source table")
         source.add_argument("--database", help="catalog database with the source tables")
         command.add_argument("--until", **DAY, help="ignore later sales and visits, to replay an earlier run")
+        command.add_argument("--stored-log", metavar="FOLDER", help="use this audience log instead of the warehouse's")
+        command.add_argument("--learned-scores", metavar="FOLDER", help="use the scores that train-affinity published")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in PYTHON_ONLY:
                 continue
@@ -126,15 +130,30 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The warehouse that the options describe. Its tables are checked against their schemas when first used."""
+    if options.warehouse:
+        warehouse = Warehouse.from_folder(spark, options.warehouse, check=True)
+    else:
+        warehouse = Warehouse.from_catalog(spark, options.database)
+    if options.stored_log:
+        log = AudienceLog(spark, options.stored_log)
+        if not log.table.exists():
+            raise FileNotFoundError(f"no audience log is stored under {options.stored_log}")
+        warehouse = warehouse.replacing(audience_log=log.read())
+    if options.learned_scores:
+        scores = current_edition(spark, options.learned_scores).read("affinity_scores")
+        warehouse = warehouse.replacing(affinity_scores=scores)
+    return warehouse.until(options.until) if options.until else warehouse
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. If it publishes an edition, print the edition's folder, row counts and notes as JSON."""
-    arguments = vars(build_parser().parse_args(argv))
-    name, folder, database, until = (arguments.pop(key) for key in ("job", "warehouse", "database", "until"))
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
 
-    spark = build_session(f"aislewise {name}")
-    warehouse = Warehouse.from_folder(spark, folder, check=True) if folder else Warehouse.from_catalog(spark, database)
-    result = JOBS[name](warehouse.until(until) if until else warehouse, **arguments)
+    warehouse = open_warehouse(build_session(f"aislewise {options.job}"), options)
+    result = JOBS[options.job](warehouse, **{name: value for name, value in vars(options).items() if name in OPTIONS})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, Edition):

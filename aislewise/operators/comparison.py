@@ -45,8 +45,12 @@ def _by_shoppers(tickets: DataFrame) -> DataFrame:
 
 
 def campaign_item_kpis(warehouse: Warehouse, tickets: DataFrame) -> DataFrame:
-    """Sales, margin, tickets and members of each campaign's `featured_tickets`, for all shoppers and for members."""
-    cards = movements(warehouse).select("ticket_id", "member_id").distinct()
+    """Sales, margin, tickets and members of each campaign, for all shoppers and for members.
+
+    `tickets` is the result of `featured_tickets`. It is read several times, so it should be materialized.
+    """
+    nearby = movements(warehouse).where(within_span("ticket_id", tickets, "ticket_id"))
+    cards = nearby.select("ticket_id", "member_id").distinct()
     members = tickets.join(cards, "ticket_id").groupBy("campaign").agg(F.count_distinct("member_id").alias("members"))
     net = F.sum(F.col("net") * F.col("weight")).cast(MONEY_TOTAL)
     margin = margin_of(net, F.sum(cost_times("cost", "weight")))

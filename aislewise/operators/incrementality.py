@@ -41,6 +41,7 @@ def _described_offers(warehouse: Warehouse, days: int) -> DataFrame:
     moves = visits(warehouse).where(within_span("move_day", log, earliest, latest))
 
     by_day = daily_purchases(warehouse, moves, log).withColumn("net", F.col("net").cast("double"))
+    # At most one entry per day, however much a member buys.
     purchases = by_day.groupBy(*PAIR).agg(F.collect_list(F.struct("move_day", "net")).alias("purchases"))
 
     def reaches(months: int, least: int) -> Column:
@@ -68,7 +69,8 @@ def campaign_incremental_sales(warehouse: Warehouse, days: int = CAMPAIGN_DAYS)
     """Per campaign, the chain sales of the offered subclasses against what comparable members bought unprompted.
 
     An offer is a member and subclass, dated by its first message. Those without any comparable member count in
-    `offers` only, and all other columns are on the `matched_offers`. `low` to `high` is a 95% interval.
+    `offers` only, and all other columns are on the `matched_offers`. `low` to `high` is a 95% interval
+    that takes the offers to be independent.
     """
     sides = {"treated": F.col("messaged"), "control": ~F.col("messaged")}
     statistics = {"count": F.count, "mean": F.avg, "variance": F.var_samp}
@@ -85,9 +87,8 @@ def campaign_incremental_sales(warehouse: Warehouse, days: int = CAMPAIGN_DAYS)
         .where("treated_count > 0")
     )
     matched = F.when(F.col("control_count") > 0, F.col("treated_count"))
-    variance = matched * or_zero("treated_variance") + matched**2 * or_zero(
-        F.try_divide("control_variance", "control_count")
-    )
+    control_mean_variance = or_zero(F.try_divide("control_variance", "control_count"))
+    variance = matched * or_zero("treated_variance") + matched**2 * control_mean_variance
     campaigns = strata.groupBy("campaign").agg(
         F.sum("treated_count").alias("offers"),
         total(matched).alias("matched_offers"),

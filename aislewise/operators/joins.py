@@ -21,6 +21,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
 
 
+def large(facts: DataFrame) -> DataFrame:
+    """Mark a join side that can span the whole history, so that it is sorted and merged, and never broadcast.
+
+    Spark would size it by its files, and well-compressed facts are many times larger in memory.
+    """
+    return facts.hint("merge")
+
+
 def span_of(frame: DataFrame, low: Column | str, high: Column | str | None = None) -> tuple[Column, Column]:
     """The least `low` and the greatest `high` of a frame as literals, which are null if it has no values.
 

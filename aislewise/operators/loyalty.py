@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import MONEY_TOTAL, cost_times
 from aislewise.functions.dates import months_before
 from aislewise.operators.dimensions import StoreCodes, chain_stores, in_stores, store_code_in, with_chain_flag
-from aislewise.operators.joins import join_groups, within_span
+from aislewise.operators.joins import join_groups, large, within_span
 from aislewise.operators.sales import baskets, lines_sold
 from aislewise.policy import SPEND_MOVEMENT, UNCOUNTED_SECTION
 from aislewise.sources.warehouse import Warehouse
@@ -69,7 +69,7 @@ def purchases(moves: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
     counted = moves.groupBy(*moves.columns).agg(F.count("*").alias("repeats"))
     return (
         baskets(lines, *by)
-        .join(counted, "ticket_id")
+        .join(large(counted), "ticket_id")
         .select(
             *moves.columns,
             *by,

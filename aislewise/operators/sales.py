@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import fixed_point_total, line_cost, line_margin, total
 from aislewise.functions.dates import runs_on
+from aislewise.operators.joins import large
 from aislewise.sources.warehouse import Warehouse
 
 CELL = ["sale_day", "store_id", "item_id"]
@@ -37,7 +38,8 @@ def daily_cells(lines: DataFrame) -> DataFrame:
 def cells_by_event(cells: DataFrame, promotions: DataFrame) -> DataFrame:
     """Each cell with the `event_id` of each event that covers it: once, however many of the event's rows do."""
     runs = promotions.select("event_id", "item_id", "store_id", "start_date", "end_date").distinct()
-    return cells.join(runs, ["item_id", "store_id"]).where(runs_on()).select("event_id", *cells.columns).distinct()
+    covered = cells.join(large(runs), ["item_id", "store_id"]).where(runs_on())
+    return covered.select("event_id", *cells.columns).distinct()
 
 
 def baskets(lines: DataFrame, *by: str) -> DataFrame:

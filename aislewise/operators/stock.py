@@ -20,6 +20,7 @@ from aislewise.operators.dimensions import (
 from aislewise.operators.joins import join_groups
 from aislewise.operators.sales import lines_sold
 from aislewise.policy import DAYS_ON_HAND_CAP, DAYS_PER_MONTH, ON_SALE_STATUS
+from aislewise.sources.scratch import Keep
 from aislewise.sources.warehouse import Warehouse
 
 
@@ -91,28 +92,45 @@ def _days_on_hand(totals: DataFrame, labels: list[str], cap: int, scale: int) ->
     )
 
 
+def _item_days(per_article: DataFrame, cap: int, scale: int) -> DataFrame:
+    return _days_on_hand(per_article, ["item_id", "sku", "subclass_id"], cap, scale)
+
+
 def _subclass_days(per_article: DataFrame, cap: int, scale: int) -> DataFrame:
     totals = per_article.groupBy("subclass_id").agg(F.sum("stock").alias("stock"), F.sum("sold").alias("sold"))
     return _days_on_hand(totals, ["subclass_id"], cap, scale)
 
 
+def _named(warehouse: Warehouse, subclass_days: DataFrame) -> DataFrame:
+    named = with_subclass_name(warehouse, subclass_days)
+    return named.select("subclass_id", "subclass_name", "units", "daily_units", "days_on_hand")
+
+
 def days_on_hand_item(warehouse: Warehouse, as_of: date, cap: int = DAYS_ON_HAND_CAP, scale: int = 0) -> DataFrame:
     """How many days each article's stock lasts at last month's rate of sale, with `scale` decimals.
 
     Articles without stock are left out. Stock that doesn't sell shows `cap`, with the sign of the stock.
     """
-    return _days_on_hand(_stock_and_sales(warehouse, as_of), ["item_id", "sku", "subclass_id"], cap, scale)
+    return _item_days(_stock_and_sales(warehouse, as_of), cap, scale)
 
 
 def days_on_hand_subclass(warehouse: Warehouse, as_of: date, cap: int = DAYS_ON_HAND_CAP, scale: int = 0) -> DataFrame:
     """Days of stock per subclass: total stock over total sales, which include those of sold-out articles."""
-    days = with_subclass_name(warehouse, _subclass_days(_stock_and_sales(warehouse, as_of), cap, scale))
-    return days.select("subclass_id", "subclass_name", "units", "daily_units", "days_on_hand")
+    return _named(warehouse, _subclass_days(_stock_and_sales(warehouse, as_of), cap, scale))
+
+
+def days_on_hand_tables(warehouse: Warehouse, as_of: date, keep: Keep, scale: int = 0) -> dict[str, DataFrame]:
+    """`days_on_hand_item` and `days_on_hand_subclass` for a report, from one pass over stock and sales."""
+    per_article = keep(_stock_and_sales(warehouse, as_of))
+    return {
+        "item_days_on_hand": _item_days(per_article, DAYS_ON_HAND_CAP, scale),
+        "subclass_days_on_hand": _named(warehouse, _subclass_days(per_article, DAYS_ON_HAND_CAP, scale)),
+    }
 
 
 def days_on_hand_report(warehouse: Warehouse, as_of: date, cap: int = DAYS_ON_HAND_CAP) -> DataFrame:
     """Each stocked article's whole days of stock beside those of its subclass."""
     per_article = _stock_and_sales(warehouse, as_of)
-    items = _days_on_hand(per_article, ["item_id", "sku", "subclass_id"], cap, 0)
+    items = _item_days(per_article, cap, 0).withColumnRenamed("days_on_hand", "item_days")
     subclasses = _subclass_days(per_article, cap, 0).select("subclass_id", F.col("days_on_hand").alias("subclass_days"))
-    return join_groups(items.withColumnRenamed("days_on_hand", "item_days"), subclasses, ["subclass_id"], "left")
+    return join_groups(items, subclasses, ["subclass_id"], "left")

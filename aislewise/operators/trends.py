@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import UNITS_TOTAL, cost_times, total
 from aislewise.functions.dates import Month, overlaps, period_of, runs_on
 from aislewise.operators.dimensions import in_stores
+from aislewise.operators.joins import large
 from aislewise.operators.prices import typed_promotions
 from aislewise.operators.promotions import end_months, margin_columns
 from aislewise.operators.sales import daily_cells, lines_sold
@@ -32,7 +33,7 @@ def _promotions_by_month(warehouse: Warehouse, first: Month, last: Month, offer_
 def _match(sold: DataFrame, offers: DataFrame, key: str) -> DataFrame:
     """Daily sales beside the offers that cover them. The month is a join key, so long histories stay cheap."""
     dated = sold.withColumn("month", F.trunc("sale_day", "month"))
-    return dated.join(offers, [key, "store_id", "month"]).where(runs_on())
+    return dated.join(large(offers), [key, "store_id", "month"]).where(runs_on())
 
 
 def promo_margin_trend(

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import prices, stock
 from aislewise.operators.quality import require_row_count
+from aislewise.parallel import concurrently
 from aislewise.policy import DAILY_REPORT_STORES, REPORTED_OFFER_TYPES
 from aislewise.sources.csv_files import ListInput, list_input
-from aislewise.sources.editions import Edition, export_sanitize, report_bundle
+from aislewise.sources.editions import Edition, export_sanitize, new_edition, report_bundle
 from aislewise.sources.schemas import CALENDAR_FILE
-from aislewise.sources.scratch import Keep, materialize
+from aislewise.sources.scratch import Keep, materialize, scratch_tables
 from aislewise.sources.warehouse import Warehouse
 
 
@@ -39,16 +40,20 @@ def publish_calendar_report(warehouse: Warehouse, as_of: date, calendar: ListInp
 
     Each report date keeps its own edition, so that a price decision can be traced to what was known that day.
     """
-    entries = list_input(warehouse.spark, calendar, CALENDAR_FILE)
-    prior = prices.prior_offer_prices(warehouse, entries, as_of)
-    tables = {
-        "prior_offers": prior.orderBy(F.desc("campaign_end"), "campaign", F.desc("offer_end")),
-        "item_days_on_hand": stock.days_on_hand_item(warehouse, as_of),
-        "subclass_days_on_hand": stock.days_on_hand_subclass(warehouse, as_of),
-        **_shelf_tables(warehouse, as_of),
-    }
-    stamped = {name: table.withColumn("refreshed_on", F.lit(as_of)) for name, table in tables.items()}
-    return report_bundle(warehouse.spark, f"{out}/{as_of}", stamped)
+    spark = warehouse.spark
+    prior = prices.prior_offer_prices(warehouse, list_input(spark, calendar, CALENDAR_FILE), as_of)
+    in_order = prior.orderBy(F.desc("campaign_end"), "campaign", F.desc("offer_end"))
+    with scratch_tables(spark) as keep, new_edition(spark, f"{out}/{as_of}") as edition:
+
+        def add_stamped(tables: dict[str, DataFrame]) -> None:
+            edition.add({name: table.withColumn("refreshed_on", F.lit(as_of)) for name, table in tables.items()})
+
+        concurrently(
+            spark,
+            lambda: add_stamped({"prior_offers": in_order, **_shelf_tables(warehouse, as_of)}),
+            lambda: add_stamped(stock.days_on_hand_tables(warehouse, as_of, keep)),
+        )
+    return edition
 
 
 def checked_latest_offers(
@@ -58,7 +63,8 @@ def checked_latest_offers(
     keep: Keep = materialize,
 ) -> DataFrame:
     """Each article's most recent offer before any campaign. Fails if an article with such an offer is missing."""
-    offers = keep(prices.prior_offers(warehouse, calendar, offer_types=offer_types))
+    paired = prices.prior_offers(warehouse, calendar, offer_types=offer_types)
+    offers = keep(paired.select("item_id", "sku", "offer_type", "start_date", "end_date", "offer_price"))
     latest = prices.latest_prior_offer(offers)
     require_row_count("latest prior offers", latest, offers.select("item_id").distinct())
     return latest

@@ -52,20 +52,20 @@ def _add_sales_tables(edition: Edition, promos: PromoMonth) -> None:
 
 def _add_assortment_tables(edition: Edition, promos: PromoMonth, as_of: date) -> None:
     """The eight tables on what was offered, and on prices and stock as of the report date."""
-    warehouse = promos.warehouse
-    edition.add(
-        {
-            "published_items": promotions.published_items(promos),
-            "event_count": promotions.event_count(warehouse, promos.month, promos.offer_types),
-            "latest_prior_offer": checked_latest_offers(
-                warehouse, warehouse.campaign_items, promos.offer_types, promos.keep
-            ),
-            "competitor_avg_price": prices.competitor_avg_price(warehouse),
-            "median_shelf_price": prices.median_shelf_price(warehouse, as_of, promos.offer_types),
-            "active_store_count": stock.active_store_count(warehouse, as_of, exclude=MONTHLY_REPORT_EXCLUDED_STORES),
-            "item_days_on_hand": stock.days_on_hand_item(warehouse, as_of, scale=2),
-            "subclass_days_on_hand": stock.days_on_hand_subclass(warehouse, as_of, scale=2),
-        }
+    warehouse, offer_types, keep = promos.warehouse, promos.offer_types, promos.keep
+    tables = {
+        "published_items": promotions.published_items(promos),
+        "event_count": promotions.event_count(warehouse, promos.month, offer_types),
+        "competitor_avg_price": prices.competitor_avg_price(warehouse),
+        "median_shelf_price": prices.median_shelf_price(warehouse, as_of, offer_types),
+        "active_store_count": stock.active_store_count(warehouse, as_of, exclude=MONTHLY_REPORT_EXCLUDED_STORES),
+    }
+    calendar = warehouse.campaign_items
+    concurrently(
+        edition.spark,
+        lambda: edition.add(tables),
+        lambda: edition.add({"latest_prior_offer": checked_latest_offers(warehouse, calendar, offer_types, keep)}),
+        lambda: edition.add(stock.days_on_hand_tables(warehouse, as_of, keep, scale=2)),
     )
 
 

@@ -26,10 +26,14 @@ def _record_file(folder: str, number: int) -> str:
     return f"{folder}/_commits/{number:010d}.json"
 
 
+def _commit_numbers(spark: SparkSession, folder: str) -> list[int]:
+    names = list_names(spark, f"{folder}/_commits")
+    return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+
 def latest_commit(spark: SparkSession, folder: str) -> Commit:
     """The folder's current state."""
-    names = list_names(spark, f"{folder}/_commits")
-    number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+    number = max(_commit_numbers(spark, folder), default=0)
     return Commit(number, json.loads(read_text(spark, _record_file(folder, number))) if number else {})
 
 
@@ -40,11 +44,12 @@ def commit_after(spark: SparkSession, folder: str, previous: Commit, record: dic
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
-    """The editions and loads under `folder` that its current state doesn't use, for a retention job to expire.
+    """The editions, loads and records under `folder` that its current state doesn't use, for a retention job.
 
     Ask while nothing is writing there, since data that is about to be committed looks the same.
     """
-    record = latest_commit(spark, folder).record
-    in_use = {record.get("edition"), *record.get("parts", ())}
-    written = (name for name in list_names(spark, folder) if name.startswith(("edition-", "load-")))
-    return sorted(f"{folder}/{name}" for name in written if name not in in_use)
+    state = latest_commit(spark, folder)
+    in_use = {state.record.get("edition"), *state.record.get("parts", ())}
+    data = [name for name in list_names(spark, folder) if name.startswith(("edition-", "load-")) and name not in in_use]
+    records = [_record_file(folder, number) for number in _commit_numbers(spark, folder) if number < state.number]
+    return sorted([f"{folder}/{name}" for name in data] + records)

@@ -31,7 +31,7 @@ def partitioned_export(name: str, rows: DataFrame, by: Sequence[str], fields: Se
     folder = list_name(by).alias("list")
     return {
         # Rebalancing gathers a list into few files, and still spreads a very long one over many tasks.
-        name: Output(rows.select(*fields, folder).hint("rebalance", "list"), "csv", ("list",)),
+        name: Output(rows.hint("rebalance", *by).select(*fields, folder), "csv", ("list",)),
         f"{name}_index": Output(rows.select(*by).distinct().select(folder, *by)),
     }
 

@@ -3,6 +3,8 @@
 Rows can arrive weeks late and must still count, so no stream has a watermark. What grows with the sales
 history is therefore kept in stored tables, where a batch touches only the partitions it concerns, and not in
 a state store that could never shrink. Applying a batch again after a stop changes nothing.
+
+A stream sees the warehouse's other tables as they were when it started. Restart it to pick up new campaigns.
 """
 
 from collections.abc import Callable

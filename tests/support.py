@@ -125,12 +125,13 @@ def rows(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(frame.columns) == 1 else found
 
 
-def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a warehouse folder."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return connection
+def run_sql(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that an in-process DuckDB gives for SQL over a warehouse folder."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
 
 
 def ready_made_queries() -> dict[str, tuple[Callable, str | None]]:

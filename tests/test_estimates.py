@@ -17,43 +17,42 @@ from aislewise.plans.sales_loads import publish_buyer_sketches
 from aislewise.queries.members import MEMBER_RFM_SQL
 from aislewise.queries.sql_parts import PURCHASES, VISITS
 from aislewise.sources.editions import current_edition
-from tests.support import TODAY, bag, duck, rows
+from tests.support import TODAY, bag, rows, run_sql
 
 FEBRUARY = Month(2024, 2)
 
 
 @pytest.fixture(scope="module")
 def exact(data_root):
-    """The rows that some SQL gives on the medium warehouse."""
-    connection = duck(data_root / "sf0.01")
-    return lambda sql: connection.sql(sql).fetchall()
+    """The rows that some SQL gives on a generated warehouse, by default the medium one."""
+    return lambda sql, scale="sf0.01": run_sql(data_root / scale, sql)[1]
 
 
-def test_sketches_answer_months_and_ranges_of_months(spark, data_root, tmp_path):
+def test_sketches_answer_months_and_ranges_of_months(spark, data_root, exact, tmp_path):
     large = data_root / "sf0.1"
     stored = publish_buyer_sketches(Warehouse.from_folder(spark, str(large)), str(tmp_path)).read("buyer_sketches")
     winter = sketches.buyers_between(stored, Month(2023, 12), FEBRUARY).withColumn("period", F.lit("winter"))
     found = {row[:2]: row[2] for row in rows(sketches.buyer_estimates(stored).unionByName(winter))}
-    counts = duck(large).sql(f"""
+    counts = exact(f"""
         WITH {PURCHASES}
         SELECT subclass_id, period, count(DISTINCT member_id)
         FROM (SELECT *, unnest([strftime(move_day, '%Y-%m'), 'all',
                                 if(move_day BETWEEN '2023-12-01' AND '2024-02-29', 'winter', NULL)]) AS period
               FROM purchases)
-        WHERE subclass_id IS NOT NULL AND period IS NOT NULL GROUP BY 1, 2""")
-    assert found == pytest.approx({row[:2]: row[2] for row in counts.fetchall()}, rel=0.03, abs=1)
+        WHERE subclass_id IS NOT NULL AND period IS NOT NULL GROUP BY 1, 2""", "sf0.1")
+    assert found == pytest.approx({row[:2]: row[2] for row in counts}, rel=0.03, abs=1)
 
 
-def test_basket_quantiles_are_within_half_a_percent_in_rank(spark, data_root):
+def test_basket_quantiles_are_within_half_a_percent_in_rank(spark, data_root, exact):
     large = data_root / "sf0.1"
-    groups = duck(large).sql("""
+    groups = exact("""
         SELECT period, loyalty, list(value ORDER BY value)
         FROM (SELECT strftime(min(sale_day), '%Y-%m') AS period, sum(net_amount)::DOUBLE AS value,
                      coalesce(ticket_id IN (SELECT ticket_id FROM loyalty_moves), false) AS loyalty
               FROM ticket_lines GROUP BY ticket_id)
-        WHERE value IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""")
+        WHERE value IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""", "sf0.1")
     found = rows(sketches.approx_basket_quantiles(Warehouse.from_folder(spark, str(large))))
-    for row, (period, loyalty, values) in zip(found, groups.fetchall(), strict=True):
+    for row, (period, loyalty, values) in zip(found, groups, strict=True):
         assert row[:3] == (period, loyalty, len(values))
         for estimate, quantile in zip(row[3:], sketches.BASKET_QUANTILES.values(), strict=True):
             low, high = math.floor((quantile - 0.005) * len(values)), math.ceil((quantile + 0.005) * len(values))

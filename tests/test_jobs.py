@@ -30,7 +30,7 @@ from aislewise.sources.audience_log import AudienceLog
 from aislewise.sources.contact_lists import read_lists
 from aislewise.sources.editions import current_edition, report_bundle
 from aislewise.sources.warehouse import SchemaMismatch
-from tests.support import TODAY, bag, duck, rows, stopping_at_commit
+from tests.support import TODAY, bag, rows, run_sql, stopping_at_commit
 
 FEBRUARY = Month(2024, 2)
 
@@ -38,8 +38,7 @@ FEBRUARY = Month(2024, 2)
 @pytest.fixture(scope="module")
 def agrees(data_root):
     """Whether a frame holds the rows that some SQL gives on the small warehouse."""
-    connection = duck(data_root / "sf0.001")
-    return lambda frame, sql: bag(frame.collect()) == bag(connection.sql(sql).fetchall())
+    return lambda frame, sql: bag(frame.collect()) == bag(run_sql(data_root / "sf0.001", sql)[1])
 
 
 @pytest.fixture(scope="module")
@@ -255,6 +254,25 @@ def test_the_command_line_runs_a_job_and_reports_on_it(spark, small, data_root,
     assert rows(edition.read("promo_sales_share")) == rows(expected)
 
 
+def test_scores_are_learned_and_an_audience_is_built_logged_and_measured(spark, data_root, tmp_path):
+    def run(job, *options):
+        cli.main([job, "--warehouse", f"{data_root}/sf0.001", "--out", f"{tmp_path}/{job}", *options])
+        return current_edition(spark, f"{tmp_path}/{job}")
+
+    log, codes, eve = f"{tmp_path}/log", tmp_path / "codes.csv", "2024-02-28"
+    codes.write_text("stat_code\n00000086015\n00000086024\n")
+    with pytest.raises(FileNotFoundError, match="no audience log"):
+        run("measure", "--stored-log", log)
+
+    run("train-affinity", "--cutoff", eve)
+    back_then = ["--until", eve, "--as-of", eve, "--learned-scores", f"{tmp_path}/train-affinity"]
+    built = run("weekly-audience", *back_then, "--campaign", "Trial", "--stat-codes", str(codes), "--log-folder", log)
+    results = run("measure", "--stored-log", log, "--pattern", "trial").read("campaign_results")
+    assert set(rows(results, "campaign", "launch_date")) == {("TRIAL", "2024-02-29")}
+    assert sum(rows(results, "members")) == built.row_counts["audience"]
+    assert sum(rows(results, "returned")) > 0
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_has_help(job, capsys):
     with pytest.raises(SystemExit, match="0"):

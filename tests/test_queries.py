@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.rough_warehouse import write_rough_warehouse
-from tests.support import bag, duck, ready_made_queries, write_warehouse
+from tests.support import bag, ready_made_queries, run_sql, write_warehouse
 
 QUERIES = ready_made_queries()
 UNSCALABLE_STEPS = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|GlobalLimit|CollectLimit"
@@ -44,6 +44,6 @@ def test_query_matches_its_sql_with_a_scalable_plan(results, folders, name, data
 
     sql = QUERIES[name][1]
     if sql:
-        expected = duck(folders[data]).sql(sql)
-        assert frame.columns == expected.columns
-        assert bag(found) == bag(expected.fetchall())
+        columns, expected = run_sql(folders[data], sql)
+        assert frame.columns == columns
+        assert bag(found) == bag(expected)

@@ -91,7 +91,8 @@ def test_an_edition_replaces_the_last_one_whole_or_not_at_all(spark, tmp_path):
     assert edition.row_counts == {"kept": 3}
     assert rows(edition.read("kept")) == [0, 1, 2]
     expired = commits.superseded(spark, folder)
-    assert len(expired) == 2 and edition.folder not in expired
+    assert expired[0] == f"{folder}/_commits/0000000001.json"
+    assert len(expired[1:]) == 2 and edition.folder not in expired
 
 
 def test_two_writers_cannot_both_follow_the_same_commit(spark, tmp_path):
@@ -153,7 +154,7 @@ def test_a_partition_with_many_appends_is_rewritten_as_one(spark, totals, monkey
         totals.append(amounts(spark, 1, 2), position)
     assert (rows(totals.read(), "id"), totals.position()) == ([1, 1, 1, 2, 2, 2], 2)
     assert len(totals.read().inputFiles()) == 2
-    assert len(commits.superseded(spark, totals.folder)) == 3
+    assert sum("/load-" in path for path in commits.superseded(spark, totals.folder)) == 3
 
 
 def test_upserts_leave_each_key_its_newest_row_before_and_after_folding(spark, tmp_path, monkeypatch):
