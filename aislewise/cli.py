@@ -15,9 +15,11 @@ from aislewise.functions.dates import Month
 from aislewise.models import affinity, baseline, clusters, promo_units, response
 from aislewise.plans import (
     audience_loads,
+    audits,
     campaign_reports,
     featured_audiences,
     item_reports,
+    member_reports,
     price_reports,
     promo_reports,
     sales_loads,
@@ -44,10 +46,14 @@ JOBS: dict[str, Callable[..., Any]] = {
     "store-uploads": audience_loads.store_uploads,
     "export-contacts": audience_loads.export_contact_lists,
     "measure": campaign_reports.measure_campaigns,
+    "campaign-effects": campaign_reports.estimate_campaign_effects,
     "measure-files": campaign_reports.measure_file_audience,
     "compare": campaign_reports.compare_campaigns,
     "compare-shadow": campaign_reports.compare_with_shadow,
     "cohort-study": campaign_reports.study_regional_cohort,
+    "member-profile": member_reports.profile_members,
+    "audit-warehouse": audits.audit_warehouse,
+    "audit-promotions": audits.audit_promotions,
     "load-lines": sales_loads.load_ticket_lines,
     "merge-daily-sales": sales_loads.merge_daily_sales,
     "buyer-sketches": sales_loads.publish_buyer_sketches,

@@ -58,11 +58,15 @@ class Month:
     year: int
     month: int
 
+    @classmethod
+    def of(cls, day: date) -> "Month":
+        """The month that a day falls in."""
+        return cls(day.year, day.month)
+
     @classmethod
     def parse(cls, text: str) -> "Month":
         """Read a month written yyyy-MM."""
-        first = datetime.strptime(text, "%Y-%m")
-        return cls(first.year, first.month)
+        return cls.of(datetime.strptime(text, "%Y-%m"))
 
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"

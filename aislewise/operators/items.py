@@ -108,13 +108,13 @@ def item_scorecard(
 
     Sales figures are those of `month`, and promotions are counted over the `promo_months` that end with it.
     """
-    since = months_before(month.first, promo_months - 1)
+    since = Month.of(months_before(month.first, promo_months - 1))
     listed = listed_articles(classified_articles(warehouse), skus.select("sku"), "sku")
     card = listed.select("item_id", "sku", "class_name", "subclass_name")
     for part in (
         item_monthly_metrics(warehouse, month).drop("sku"),
         flagged_store_count(warehouse, as_of),
-        item_promo_frequency(warehouse, Month(since.year, since.month), month, by="item_id"),
+        item_promo_frequency(warehouse, since, month, by="item_id"),
     ):
         # Spark applies a short list before the aggregate, so only the listed articles' rows are added up.
         card = card.join(part.join(listed, "item_id", "left_semi"), "item_id", "left")

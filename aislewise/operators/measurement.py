@@ -177,6 +177,7 @@ def attributed_sales(measurement: Measurement, match: Match = "pair") -> DataFra
 
 def conversion_by_subclass(measurement: Measurement, match: Match = "any") -> DataFrame:
     """Each audience's subclasses that found buyers, ranked by buyers as a whole percentage of those offered them."""
+    # The window holds one row per subclass of an audience.
     ranking = Window.partitionBy("audience").orderBy(F.desc("conversion_pct"), "subclass_id")
     rates = (
         measurement.responses.where(_counts_for(match))

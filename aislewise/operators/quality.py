@@ -34,7 +34,7 @@ def repeated_key_count(rows: DataFrame, keys: Sequence[str], by: Sequence[str] =
 
 
 def conflicting_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The keys that carry more than one label in `column`, with the labels in order."""
+    """The keys that carry more than one label in `column`, which has a short vocabulary, with the labels in order."""
     labels = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(column)).alias("labels")).where(F.size("labels") > 1)
     return labels.select(
         *keys, F.size("labels").cast("long").alias("label_count"), F.array_join("labels", "|").alias("labels")
@@ -64,6 +64,12 @@ def value_profile(rows: DataFrame, columns: Sequence[str], distinct_of: str | No
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"), *distinct)
 
 
+def repeated_messages(warehouse: Warehouse) -> DataFrame:
+    """Every log row whose member was logged more than once for a campaign and subclass, without contact details."""
+    key = ["campaign", "member_id", "subclass_id"]
+    return duplicate_keys(warehouse.audience_log.select(*key, "launch_date", "profile"), key)
+
+
 def loyalty_fanout_check(warehouse: Warehouse) -> DataFrame:
     """Per month, how far tickets with several loyalty movements inflate the sales that members are credited with."""
     moves = warehouse.loyalty_moves.groupBy("ticket_id").agg(F.count("*").alias("moves"))

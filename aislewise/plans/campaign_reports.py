@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import percent
 from aislewise.functions.dates import day_before
-from aislewise.operators import cohorts, comparison, measurement
+from aislewise.operators import cohorts, comparison, follow_up, incrementality, measurement
 from aislewise.operators.audience_files import accepted, parse_audience_lines
 from aislewise.operators.audiences import shadow_audience
 from aislewise.operators.dimensions import StoreCodes, classified_articles, listed_articles
@@ -19,7 +19,7 @@ from aislewise.parallel import concurrently, prepare
 from aislewise.plans.audience_loads import audience_lines
 from aislewise.policy import ACTIVE, BORDER_REGION_STORES, CAMPAIGN_DAYS, LAPSED
 from aislewise.sources.csv_files import ListInput, list_input, matching_files
-from aislewise.sources.editions import Edition, new_edition
+from aislewise.sources.editions import Edition, new_edition, report_bundle
 from aislewise.sources.schemas import CAMPAIGN_DEFINITION_FILE
 from aislewise.sources.scratch import Keep, scratch_tables
 from aislewise.sources.warehouse import Warehouse
@@ -72,6 +72,18 @@ def measure_campaigns(
     return edition
 
 
+def estimate_campaign_effects(warehouse: Warehouse, as_of: date, out: str, days: int = CAMPAIGN_DAYS) -> Edition:
+    """Publish what the messages changed: lift and sales over members who got none, fatigue and retention."""
+    measured = Measurement(warehouse, warehouse.audience_log, days)
+    tables = {
+        "lift_vs_untargeted": measurement.campaign_lift_vs_untargeted(measured),
+        "incremental_sales": incrementality.campaign_incremental_sales(warehouse, days),
+        "contact_pressure": follow_up.contact_pressure(warehouse, days),
+        "winback_retention": follow_up.winback_retention(warehouse, as_of, days),
+    }
+    return report_bundle(warehouse.spark, out, tables)
+
+
 def measure_file_audience(
     warehouse: Warehouse, campaign: str, year: int, out: str, folders: Sequence[str] = ()
 ) -> Edition:

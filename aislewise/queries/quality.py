@@ -10,9 +10,7 @@ from aislewise.sources.warehouse import Warehouse
 
 def audience_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row whose member was logged more than once for a campaign and subclass."""
-    key = ["campaign", "member_id", "subclass_id"]
-    log = Warehouse.from_folder(spark, data_dir).audience_log
-    return quality.duplicate_keys(log.select(*key, "launch_date", "profile"), key)
+    return quality.repeated_messages(Warehouse.from_folder(spark, data_dir))
 
 
 AUDIENCE_DUPLICATE_KEYS_SQL = """

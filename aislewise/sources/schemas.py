@@ -1,4 +1,8 @@
-"""Declared layouts of the warehouse tables and of the hand-kept CSV inputs."""
+"""Declared layouts of the warehouse tables and of the hand-kept CSV inputs.
+
+Only `articles`, `stores` and `members` have a unique key. Elsewhere rows may repeat, measures and labels may be
+null, and any id may be unknown to its lookup table. Timestamps are local time without a zone.
+"""
 
 from pyspark.sql import types as T
 
@@ -17,6 +21,7 @@ def layout(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+# One row per scanned line. Refunds are negative. Net is without tax and gross with it.
 TICKET_LINES = layout(
     ticket_id=ID,
     sale_day=DAY,
@@ -28,7 +33,11 @@ TICKET_LINES = layout(
     unit_cost=T.DecimalType(18, 4),
     loaded_at=MOMENT,
 )
+
+# A movement links a ticket to a member. A ticket can have none or several, even of another day or store.
 LOYALTY_MOVES = layout(ticket_id=ID, member_id=ID, move_day=DAY, store_id=ID, movement_type=TEXT, loaded_at=MOMENT)
+
+# The nightly count per store and article, plus recounts. A competitor price is there only if one was seen.
 STOCK_DAYS = layout(
     stock_day=DAY,
     store_id=ID,
@@ -40,6 +49,8 @@ STOCK_DAYS = layout(
     competitor_price=MONEY,
     loaded_at=MOMENT,
 )
+
+# One row per event, article and store. Events overlap, and their dates and prices can differ by store.
 PROMOTIONS = layout(
     event_id=ID,
     event_name=TEXT,
@@ -52,7 +63,11 @@ PROMOTIONS = layout(
     offer_price=MONEY,
     forecast_units=QUANTITY,
 )
+
+# The units that a store would have sold of an article on a day without a promotion.
 BASELINES = layout(baseline_at=MOMENT, store_id=ID, item_id=ID, baseline_units=QUANTITY)
+
+# One row per article. The hierarchy is group, department, class, subclass. Variants share a stat code.
 HISTORY_ENTRY = layout(month=DAY, tickets_per_1000=T.DoubleType(), units=QUANTITY, net_amount=MONEY, basket=TEXT)
 ARTICLES = layout(
     item_id=ID,
@@ -69,7 +84,11 @@ ARTICLES = layout(
     group_name=TEXT,
     monthly_history=T.ArrayType(HISTORY_ENTRY),
 )
+
+# One row per store. People know a store by its code.
 STORES = layout(store_id=ID, store_code=ID, store_name=TEXT, business_unit=CODE, district_id=ID)
+
+# One row per loyalty member. `opted_out` is the do-not-contact list.
 MEMBERS = layout(
     member_id=ID,
     doc_type=TEXT,
@@ -81,8 +100,14 @@ MEMBERS = layout(
     has_chat=FLAG,
     opted_out=FLAG,
 )
+
+# How much a member likes a subclass, from 1 to 5.
 AFFINITY_SCORES = layout(member_id=ID, subclass_id=ID, score=CODE)
+
+# The hand-kept calendar: one row per campaign and featured article.
 CAMPAIGN_ITEMS = layout(campaign=TEXT, start_date=DAY, end_date=DAY, sku=TEXT, stat_code=TEXT)
+
+# Who was told about which subclass, with the details as they were sent.
 AUDIENCE_LOG = layout(
     campaign=TEXT,
     launch_date=DAY,
@@ -94,6 +119,8 @@ AUDIENCE_LOG = layout(
     email=TEXT,
     phone=TEXT,
 )
+
+# The unparsed lines of exported audience files, each beside its file's first line.
 AUDIENCE_FILES = layout(folder=TEXT, file_name=TEXT, line_no=ID, header_text=TEXT, line_text=TEXT)
 
 TABLES = {
@@ -111,6 +138,7 @@ TABLES = {
     "audience_files": AUDIENCE_FILES,
 }
 
+# The columns that jobs need from a CSV list.
 CALENDAR_FILE = layout(campaign=TEXT, start_date=DAY, end_date=DAY)
 CAMPAIGN_DEFINITION_FILE = layout(campaign=TEXT, start_date=DAY, end_date=DAY, sku=TEXT)
 CAMPAIGN_SKU_FILE = layout(campaign=TEXT, sku=TEXT)

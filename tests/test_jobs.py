@@ -23,7 +23,7 @@ from aislewise.plans import (
     sales_loads,
     weekly_audience,
 )
-from aislewise.queries import campaigns, loads, prices, segments
+from aislewise.queries import campaigns, loads, members, planning, prices, quality, segments
 from aislewise.queries import promotions as promotion_queries
 from aislewise.queries.settings import campaign_codes
 from aislewise.sources.audience_log import AudienceLog
@@ -205,6 +205,23 @@ def test_the_cohort_study_publishes_the_cohort_and_its_behaviour(small, agrees,
     assert agrees(edition.read("behaviour"), campaigns.COHORT_BEHAVIOUR_SQL)
 
 
+BUNDLES = {
+    "audit-warehouse": ([], 6, "repeated_messages", quality.AUDIENCE_DUPLICATE_KEYS_SQL),
+    "audit-promotions": (["--as-of", str(TODAY)], 4, "promo_stock_shortfall", planning.PROMO_STOCK_SHORTFALL_SQL),
+    "member-profile": (["--as-of", str(TODAY)], 5, "member_rfm", members.MEMBER_RFM_SQL),
+    "campaign-effects": (["--as-of", str(TODAY)], 4, "winback_retention", campaigns.WINBACK_RETENTION_SQL),
+}
+
+
+@pytest.mark.parametrize("job", BUNDLES)
+def test_a_bundle_of_findings_is_published_in_full(spark, data_root, agrees, tmp_path, job):
+    options, table_count, table, sql = BUNDLES[job]
+    cli.main([job, "--warehouse", f"{data_root}/sf0.001", "--out", str(tmp_path), *options])
+    edition = current_edition(spark, str(tmp_path))
+    assert sum(count > 0 for count in edition.row_counts.values()) == table_count
+    assert agrees(edition.read(table), sql)
+
+
 def test_a_load_puts_every_line_in_the_table_or_the_quarantine(spark, small, data_root, tmp_path):
     for _ in range(2):
         sales_loads.load_ticket_lines(small, f"{data_root}/sf0.001/ticket_lines.parquet", str(tmp_path))
