@@ -24,10 +24,15 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
+def header_names(text: Column) -> Column:
+    """The fields of a header line, with plain names taken out of their quotes; null if it is malformed."""
+    plain = F.when(text.contains('"'), F.regexp_replace(text, r'(?<=\A|,)"(\w+)"(?=,|\z)', "$1")).otherwise(text)
+    return record_fields(plain)
+
+
 def named_field(header: Column, fields: Column, name: str) -> Column:
-    """The written field that the header calls `name`, in quotes or not; null if there is none."""
-    position = F.coalesce(*(F.nullifzero(F.array_position(header, label)) for label in (name, f'"{name}"')))
-    return F.try_element_at(fields, position.cast("int"))
+    """The written field that the header calls `name`; null if there is none."""
+    return F.get(fields, F.array_position(header, name).cast("int") - 1)
 
 
 def identifier(text: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.csv_records import identifier, named_field, record_fields, unquote
+from aislewise.functions.csv_records import header_names, identifier, named_field, record_fields, unquote
 from aislewise.policy import ACTIVE, LAPSED
 from aislewise.sources.schemas import AUDIENCE_LOG, ID, TEXT, layout
 
@@ -51,24 +51,20 @@ def file_tag(pattern: str = TAG_BEFORE_DOT) -> Column:
 
 def parse_audience_lines(lines: DataFrame) -> DataFrame:
     """The lines with the fields of `AUDIENCE_RECORD` and a `reject_reason`, which is null for a usable line."""
+    origin = ["folder", "file_name", "line_no", "line_text"]
     header, fields = F.col("header"), F.col("fields")
-    split = F.struct(
-        record_fields(F.col("header_text")).alias("header"), record_fields(F.col("line_text")).alias("fields")
-    )
-    # Coming out of a generator, a line is split once, instead of once more for every later filter on its fields.
-    records = lines.select("folder", "file_name", "line_no", "line_text", F.inline(F.array(split)))
-
-    values = {}
-    for column in AUDIENCE_RECORD:
-        text = unquote(named_field(header, fields, column.name))
-        values[column.name] = identifier(text) if column.dataType == ID else text
-    reason = (
-        F.when(header.isNull() | fields.isNull(), "malformed")
-        .when(F.size(header) != F.size(fields), "field_count")
-        .when(F.col("member_id").isNull(), "bad_member_id")
-        .when(F.col("subclass_id").isNull(), "bad_subclass_id")
-    )
-    return records.withColumns(values).withColumn("reject_reason", reason).drop("header", "fields")
+    split = lines.withColumn("header", header_names(F.col("header_text")))
+    split = split.withColumn("fields", record_fields(F.col("line_text")))
+    malformed = header.isNull() | fields.isNull()
+    damage = F.when(malformed, "malformed").when(F.size(header) != F.size(fields), "field_count")
+    written = [named_field(header, fields, name).alias(name) for name in AUDIENCE_RECORD.names]
+    # Behind a generator a line is split once. Otherwise every later filter on its fields would split it again.
+    records = split.select(*origin, F.inline(F.array(F.struct(*written, damage.alias("reject_reason")))))
+
+    texts = records.withColumns({name: unquote(F.col(name)) for name in AUDIENCE_RECORD.names})
+    ids = [column.name for column in AUDIENCE_RECORD if column.dataType == ID]
+    reason = F.coalesce("reject_reason", *(F.when(F.col(name).isNull(), f"bad_{name}") for name in ids))
+    return texts.withColumns({name: identifier(F.col(name)) for name in ids}).withColumn("reject_reason", reason)
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Properties that matter on large and skewed data, shown on data just large enough to tell."""
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise import Month, Warehouse
-from aislewise.operators import loyalty, measurement, promotions, quality, segments, stock, trends
+from aislewise.operators import audience_files, loyalty, measurement, promotions, quality, segments, stock, trends
 from aislewise.operators.promotions import PromoMonth
 from aislewise.operators.ranking import exact_median
 from aislewise.sources.schemas import TABLES
@@ -143,3 +144,10 @@ def test_the_month_and_the_needed_columns_reach_the_scan(small):
     assert "GreaterThanOrEqual(sale_day,2024-02-01)" in lines.apply("PushedFilters")
     assert "LessThanOrEqual(sale_day,2024-02-29)" in lines.apply("PushedFilters")
     assert not [name for name in ("ticket_id", "gross_amount", "loaded_at") if name in lines.apply("ReadSchema")]
+
+
+def test_the_code_generated_for_parsing_files_is_small_enough_for_the_jvm_to_compile(small, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    audience_files.accepted(audience_files.parse_audience_lines(small.audience_files)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
