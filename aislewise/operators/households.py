@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.components import connected_components
 from aislewise.operators.joins import join_groups
 from aislewise.sources.scratch import Keep, materialize
 
 # A contact held by more members than this is a filler typed in at the till, not a family's.
 MAX_HOLDERS = 20
 
-ENDS = ("one", "other")
-
 
 def contact_links(members: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Links (`one`, `other`) from each holder of a shared contact to its first holder."""
@@ -25,40 +24,6 @@ def contact_links(members: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFra
     return links.where("one <> other")
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked `node`, the `leader`: whichever of itself and its neighbours comes first in a hashed order."""
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ENDS))
-    ends = links.select(F.explode(F.array(*ENDS)).alias("node"), first_end.alias("candidate"))
-    return ends.groupBy("node").agg(F.min_by("candidate.id", "candidate.rank").alias("leader"))
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links that remain between different leaders."""
-    for end in ENDS:
-        links = join_groups(links, leaders.withColumnRenamed("node", end), [end])
-        links = links.withColumn(end, F.col("leader")).drop("leader")
-    return links.select(F.least(*ENDS).alias("one"), F.greatest(*ENDS).alias("other")).where("one <> other").distinct()
-
-
-def connected_components(links: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """For each linked `node`, a `leader` that it shares with exactly the nodes connected to it.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each step merges nodes into their leaders,
-    which shrinks the graph by a constant factor, so even a very long chain takes logarithmically many steps.
-    """
-    links = keep(links)
-    steps = []
-    while not steps or not links.isEmpty():
-        steps.append(_leaders(links, seed=len(steps)))
-        links = keep(_contract(links, steps[-1]))
-
-    labels = steps.pop()
-    for earlier in reversed(steps):
-        followed = join_groups(earlier, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return keep(labels)
-
-
 def shared_contact_groups(members: DataFrame, max_holders: int = MAX_HOLDERS, keep: Keep = materialize) -> DataFrame:
     """Every member with their household's smallest member id and its size. Most households are one member."""
     linked = connected_components(contact_links(members, max_holders), keep).withColumnRenamed("node", "member_id")

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from aislewise.sources.folders import create_text, list_names, read_text
+from aislewise.sources.folders import create_file, list_names, read_text
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def latest_commit(spark: SparkSession, folder: str) -> Commit:
 
 def commit_after(spark: SparkSession, folder: str, previous: Commit, record: dict[str, Any]) -> Commit:
     """Make `record` the current state. Raises `FileExistsError` if another run has committed since `previous`."""
-    create_text(spark, _record_file(folder, previous.number + 1), json.dumps(record, indent=1, default=str))
+    create_file(spark, _record_file(folder, previous.number + 1), json.dumps(record, indent=1, default=str).encode())
     return Commit(previous.number + 1, record)
 
 

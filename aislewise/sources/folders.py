@@ -32,13 +32,13 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, file: str, text: str) -> None:
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file so that it appears whole or not at all. Raises `FileExistsError` if it is there."""
     files, path = resolve(spark, file)
     draft = path.suffix(unique_name(".draft"))
     stream = files.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if files.exists(path) or not files.rename(draft, path):

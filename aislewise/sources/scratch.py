@@ -1,39 +1,57 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the plan's lineage and gives Spark a true size to choose joins by.
+Every table has an owner that removes it: a `scratch_tables` block, or else the Spark application.
 """
 
-import tempfile
+import os
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.sources.folders import resolve, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SINGLE_MACHINE_VARIABLE = "AISLEWISE_SCRATCH_DIR"
 
 # How an operator holds on to a frame that it uses more than once: `materialize`, `lazily` or `scratch_tables`.
 Keep = Callable[[DataFrame], DataFrame]
 
+_application_folders: dict[tuple[str, str], str] = {}
+_creating = threading.Lock()
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="aislewise-")
 
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder that every executor can reach.
-
-    It lies under `spark.checkpoint.dir`. Only a single-machine session may leave that unset.
-    """
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and spark.sparkContext.master.partition("[")[0] == "local":
+        shared = os.environ.get(SINGLE_MACHINE_VARIABLE)
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = _single_machine_folder()
-    return f"{shared.rstrip('/')}/{unique_name(label)}"
+        raise RuntimeError(
+            f"set {CHECKPOINT_SETTING} to a folder that all executors share, "
+            f"or {SINGLE_MACHINE_VARIABLE} on a single machine"
+        )
+    return shared.rstrip("/")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """A folder that this application creates under a new name, and removes when its JVM exits."""
+    owner = (spark.sparkContext.applicationId, _shared_folder(spark))
+    with _creating:
+        if owner not in _application_folders:
+            folder = f"{owner[1]}/{unique_name('aislewise')}"
+            files, path = resolve(spark, folder)
+            files.mkdirs(path)
+            files.deleteOnExit(path)
+            _application_folders[owner] = folder
+        return _application_folders[owner]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder under `spark.checkpoint.dir`, which lasts no longer than the application."""
+    return f"{_application_folder(spark)}/{unique_name(label)}"
 
 
 def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:

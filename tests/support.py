@@ -152,15 +152,15 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_commit(folder: str | Path, skip: int = 0, just_after: bool = False):
     """Expect the block to be stopped just before or just after a commit to `folder`, once `skip` have passed."""
-    create_text, passes = commits.create_text, iter(range(skip))
+    create_file, passes = commits.create_file, iter(range(skip))
 
     def stop(spark, file, text):
         stopping = file.startswith(f"{folder}/_commits") and next(passes, None) is None
         if just_after or not stopping:
-            create_text(spark, file, text)
+            create_file(spark, file, text)
         if stopping:
             raise Stopped("stopped at a commit")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped at a commit"):
-        patch.setattr(commits, "create_text", stop)
+        patch.setattr(commits, "create_file", stop)
         yield
