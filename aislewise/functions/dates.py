@@ -1,6 +1,7 @@
 """Calendar months, look-backs and date intervals. Intervals include both ends."""
 
 import calendar
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -35,6 +36,12 @@ def local_time(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_one_of(day: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of the days. Hundreds of them are parsed faster than `isin` passes them on."""
+    listed = ", ".join(f"DATE '{each}'" for each in days)
+    return F.expr(f"{day} IN ({listed})") if days else F.lit(False)
+
+
 def runs_on(day: str = "sale_day") -> Column:
     """Whether `start_date` to `end_date` includes the day. Missing or reversed dates include no day."""
     return F.col(day).between(F.col("start_date"), F.col("end_date"))
@@ -46,6 +53,12 @@ def overlaps(first: Column | date, last: Column | date) -> Column:
     return (start <= last) & (end >= first) & (start <= end)
 
 
+def months_spanned(first: Column, last: Column) -> Column:
+    """The first days of the months in which `start_date` to `end_date` has a day from `first` through `last`."""
+    start, end = F.trunc(F.greatest("start_date", first), "month"), F.least("end_date", last)
+    return F.when(overlaps(first, last), F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
+
+
 def includes_day(days: Column | str, day: Column | str = "sale_day") -> Column:
     """Whether a day set made by `Month.days_between` holds the given day of that month. A null set is empty."""
     return F.coalesce(F.getbit(days, F.dayofmonth(day)) == 1, F.lit(False))

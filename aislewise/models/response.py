@@ -83,6 +83,6 @@ def train_response_model(warehouse: Warehouse, cutoff: date, out: str) -> Editio
         expected, observed = outcomes.agg(F.avg("probability"), F.avg("label")).first()
         edition.notes.update(model=asdict(model), mean_probability=expected, returned_share=observed)
         if observed is not None and 0 < observed < 1:
-            evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+            evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
             edition.notes["area_under_roc"] = evaluator.evaluate(outcomes)
     return edition

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.arithmetic import rounded_ratio, total
+from aislewise.functions.arithmetic import rounded_ratio, share, total
 from aislewise.functions.dates import day_before, months_before
 from aislewise.operators.dimensions import (
     StoreCodes,
@@ -23,6 +23,9 @@ from aislewise.policy import DAYS_ON_HAND_CAP, DAYS_PER_MONTH, ON_SALE_STATUS
 from aislewise.sources.scratch import Keep
 from aislewise.sources.warehouse import Warehouse
 
+# From here on a double has no room for two decimals, and counting hundredths would soon overflow.
+TOO_LARGE_TO_ROUND = 1e14
+
 
 def stock_yesterday(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The stock rows of the last complete night before `as_of`."""
@@ -78,25 +81,26 @@ def _stock_and_sales(warehouse: Warehouse, as_of: date) -> DataFrame:
     )
 
 
-def _days_on_hand(totals: DataFrame, labels: list[str], cap: int, scale: int) -> DataFrame:
+def _days_on_hand(totals: DataFrame, labels: list[str], cap: int | None, scale: int) -> DataFrame:
     """Divide stock by the daily rate of sale. Rounding comes last, so a slow seller keeps its true figure."""
     stock, sold = F.col("stock"), F.col("sold")
-    endless = F.abs(stock) * DAYS_PER_MONTH >= F.abs(sold) * cap
-    signed_cap = F.when((stock > 0) == (sold >= 0), cap).otherwise(-cap)
-    days = F.when(endless, signed_cap).otherwise(rounded_ratio(stock * DAYS_PER_MONTH, sold, scale))
+    sign = F.when((stock > 0) == (sold >= 0), 1).otherwise(-1)
+    beyond = sign * cap if cap else F.coalesce(share(stock * DAYS_PER_MONTH, sold), sign * DAYS_ON_HAND_CAP)
+    is_beyond = F.abs(stock) * DAYS_PER_MONTH >= F.abs(sold) * (cap or TOO_LARGE_TO_ROUND)
+    days = F.when(is_beyond, beyond).otherwise(rounded_ratio(stock * DAYS_PER_MONTH, sold, scale))
     return totals.where(stock != 0).select(
         *labels,
         F.bround(stock, scale).cast("double" if scale else "long").alias("units"),
         rounded_ratio(sold, DAYS_PER_MONTH, scale).alias("daily_units"),
-        days.cast("double" if scale else "int").alias("days_on_hand"),
+        days.cast("int" if cap and not scale else "double").alias("days_on_hand"),
     )
 
 
-def _item_days(per_article: DataFrame, cap: int, scale: int) -> DataFrame:
+def _item_days(per_article: DataFrame, cap: int | None, scale: int) -> DataFrame:
     return _days_on_hand(per_article, ["item_id", "sku", "subclass_id"], cap, scale)
 
 
-def _subclass_days(per_article: DataFrame, cap: int, scale: int) -> DataFrame:
+def _subclass_days(per_article: DataFrame, cap: int | None, scale: int) -> DataFrame:
     totals = per_article.groupBy("subclass_id").agg(F.sum("stock").alias("stock"), F.sum("sold").alias("sold"))
     return _days_on_hand(totals, ["subclass_id"], cap, scale)
 
@@ -106,25 +110,32 @@ def _named(warehouse: Warehouse, subclass_days: DataFrame) -> DataFrame:
     return named.select("subclass_id", "subclass_name", "units", "daily_units", "days_on_hand")
 
 
-def days_on_hand_item(warehouse: Warehouse, as_of: date, cap: int = DAYS_ON_HAND_CAP, scale: int = 0) -> DataFrame:
+def days_on_hand_item(
+    warehouse: Warehouse, as_of: date, cap: int | None = DAYS_ON_HAND_CAP, scale: int = 0
+) -> DataFrame:
     """How many days each article's stock lasts at last month's rate of sale, with `scale` decimals.
 
     Articles without stock are left out. Stock that doesn't sell shows `cap`, with the sign of the stock.
+    Without a `cap`, every finite figure stands as it is, and only stock that doesn't sell shows the usual cap.
     """
     return _item_days(_stock_and_sales(warehouse, as_of), cap, scale)
 
 
-def days_on_hand_subclass(warehouse: Warehouse, as_of: date, cap: int = DAYS_ON_HAND_CAP, scale: int = 0) -> DataFrame:
+def days_on_hand_subclass(
+    warehouse: Warehouse, as_of: date, cap: int | None = DAYS_ON_HAND_CAP, scale: int = 0
+) -> DataFrame:
     """Days of stock per subclass: total stock over total sales, which include those of sold-out articles."""
     return _named(warehouse, _subclass_days(_stock_and_sales(warehouse, as_of), cap, scale))
 
 
-def days_on_hand_tables(warehouse: Warehouse, as_of: date, keep: Keep, scale: int = 0) -> dict[str, DataFrame]:
+def days_on_hand_tables(
+    warehouse: Warehouse, as_of: date, keep: Keep, cap: int | None = DAYS_ON_HAND_CAP, scale: int = 0
+) -> dict[str, DataFrame]:
     """`days_on_hand_item` and `days_on_hand_subclass` for a report, from one pass over stock and sales."""
     per_article = keep(_stock_and_sales(warehouse, as_of))
     return {
-        "item_days_on_hand": _item_days(per_article, DAYS_ON_HAND_CAP, scale),
-        "subclass_days_on_hand": _named(warehouse, _subclass_days(per_article, DAYS_ON_HAND_CAP, scale)),
+        "item_days_on_hand": _item_days(per_article, cap, scale),
+        "subclass_days_on_hand": _named(warehouse, _subclass_days(per_article, cap, scale)),
     }
 
 

@@ -1,19 +1,20 @@
 """Loading ticket lines, and the stored summaries that are kept from them."""
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import MONEY_TOTAL, UNITS_TOTAL, total
-from aislewise.functions.dates import Month, local_time, month_number, period_of
+from aislewise.functions.dates import Month, is_one_of, local_time, month_number, period_of
 from aislewise.operators.quality import LOADED, with_line_status
-from aislewise.operators.sales import CELL, daily_cells
+from aislewise.operators.sales import daily_cells
 from aislewise.operators.sketches import buyer_sketches
 from aislewise.sources.editions import Edition, Output, new_edition, report_bundle
 from aislewise.sources.schemas import TICKET_LINES
 from aislewise.sources.stored_table import StoredTable
-from aislewise.sources.warehouse import Warehouse, table_scan
+from aislewise.sources.warehouse import FILE, Warehouse, table_scan
 
 QUARANTINE = "quarantine"
 
@@ -22,9 +23,6 @@ DAILY_SALES = (
     f"line_count bigint, late_lines bigint, units {UNITS_TOTAL}, net_sales {MONEY_TOTAL}"
 )
 
-EPOCH = datetime(1970, 1, 1)
-TICK = timedelta(microseconds=1)
-
 
 def load_ticket_lines(warehouse: Warehouse, raw_lines: str, out: str) -> Edition:
     """Sort raw ticket lines into a table by month and a quarantine, and publish a reconciliation of the two.
@@ -60,24 +58,38 @@ def daily_sales_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, DAILY_SALES, month_number("sale_day"))
 
 
+def _lines_on(warehouse: Warehouse, days: Sequence[date], arrived: Column) -> DataFrame:
+    lines = warehouse.dated("ticket_lines", min(days, default=None), max(days, default=None))
+    return lines.where(arrived & is_one_of("sale_day", days))
+
+
 def merge_daily_sales(warehouse: Warehouse, table_folder: str, before: datetime | None = None) -> StoredTable:
-    """Merge the lines that arrived since the last load, and before `before` if given, into the daily sales table.
+    """Bring the daily sales table up to date with the ticket lines, or with those that arrived before `before`.
 
-    The table remembers the last arrival time it has seen, so a load that is repeated changes nothing and one that
-    was interrupted is taken up again. While lines are still being written, pass a `before` that is safely past.
+    Lines are only ever added, so a day is out of date exactly if it has more lines than the table has counted. Such
+    days are added up anew. It therefore doesn't matter in which order lines land, where a load is cut, or how often
+    it is repeated. The table remembers the files that it has taken in full, and looks only at the others' days.
     """
     table = daily_sales_table(warehouse.spark, table_folder)
-    lines, reached = warehouse.ticket_lines, table.position()
-    if reached is not None:
-        lines = lines.where(F.col("loaded_at") > local_time(EPOCH + reached * TICK))
-    if before is not None:
-        lines = lines.where(F.col("loaded_at") < local_time(before))
-    # Parquet can't skip by a timestamp without a zone. A pass over two columns finds the days, by which it can.
-    first_day, last_day, last_arrival = lines.agg(F.min("sale_day"), F.max("sale_day"), F.max("loaded_at")).first()
-    if last_arrival is not None:
-        cells = daily_cells(lines.where(F.col("sale_day").between(first_day, last_day)))
-        load = cells.withColumnRenamed("net", "net_sales").select(*table.schema.names)
-        table.accumulate(load, CELL, position=(last_arrival - EPOCH) // TICK)
+    arrived = F.lit(True) if before is None else F.col("loaded_at") < local_time(before)
+    days, complete = (
+        warehouse.outside_files("ticket_lines", table.inputs())
+        .groupBy(FILE)
+        .agg(F.collect_set(F.when(arrived, F.col("sale_day"))).alias("days"), F.bool_and(arrived).alias("complete"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("days"))), F.collect_list(F.when(F.col("complete"), F.col(FILE))))
+        .first()
+    )
+    if table.exists():
+        present = _lines_on(warehouse, days, arrived).selectExpr("sale_day", "1 AS missing")
+        counted = table.read({day.year * 100 + day.month for day in days}).selectExpr("sale_day", "-line_count")
+        balance = present.union(counted).groupBy("sale_day").agg(F.sum("missing").alias("missing"))
+        days = [row.sale_day for row in balance.where("missing > 0").collect()]
+    if days or complete:
+        lines = _lines_on(warehouse, days, arrived)
+        load = daily_cells(lines).withColumnRenamed("net", "net_sales").select(*table.schema.names)
+        unchanged = ~is_one_of("sale_day", days)
+        taken = dict.fromkeys(complete, "complete")
+        table.rewrite(lines, lambda stored: stored.where(unchanged).unionByName(load), inputs=taken)
     return table
 
 

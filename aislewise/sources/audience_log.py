@@ -1,20 +1,26 @@
 """The stored audience log: who was told about which subclass."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.sources.schemas import AUDIENCE_LOG, TEXT, layout
-from aislewise.sources.stored_table import StoredTable, hash_bucket
+from aislewise.sources.stored_table import Inputs, StoredTable, hash_bucket
 
 # Campaigns are spread over this many partitions, so that a change to one rarely has to copy another.
 CAMPAIGN_BUCKETS = 1024
 
-# Rows that came from an old audience file remember its name, which keeps the file from being loaded twice.
+# Rows that came from an old audience file remember its name.
 STORED_LAYOUT = layout(**{column.name: column.dataType for column in AUDIENCE_LOG}, source=TEXT)
 
-MESSAGE_KEY = ["campaign", "launch_date", "member_id", "subclass_id"]
 UPSERT_KEY = ["campaign", "profile", "member_id", "subclass_id"]
-FILE_KEY = ["campaign", "source"]
+
+
+class AudienceChanged(ValueError):
+    """A campaign that is already logged has been built again with other offers."""
+
+
+def _message() -> Column:
+    return F.struct(F.upper("campaign").alias("campaign"), "launch_date", "member_id", "subclass_id")
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
@@ -24,7 +30,10 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 class AudienceLog:
-    """The log under `folder`. Every way of writing to it takes effect in one step and can safely be repeated."""
+    """The log under `folder`. Every way of writing to it takes effect in one step and can safely be repeated.
+
+    All of them take campaign names that differ only in case for the same campaign.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder, STORED_LAYOUT, hash_bucket(CAMPAIGN_BUCKETS, F.upper("campaign")))
@@ -38,22 +47,53 @@ class AudienceLog:
         if not self.table.exists():
             self.table.append(existing.to(STORED_LAYOUT))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, inputs: Inputs | None = None) -> None:
         """Add the messages that aren't logged yet. Columns that the rows lack are stored as null."""
-        self._append_absent(rows.to(STORED_LAYOUT), MESSAGE_KEY)
+        rows = rows.to(STORED_LAYOUT)
+        present = self.table.read(self.table.parts_of(rows)).select(_message().alias("message")).distinct()
+        self.table.append(rows.join(present, _message() == F.col("message"), "left_anti"), inputs=inputs)
 
     def append_files(self, rows: DataFrame) -> None:
-        """Add all rows, repeats included, of each `source` file that hasn't been loaded for its campaign before."""
-        self._append_absent(rows, FILE_KEY)
+        """Add all rows, repeats included, of each `source` file that hasn't been loaded for its campaign before.
+
+        That holds whatever has become of a file's rows since, because the files are listed in the commit.
+        """
+        file = F.concat_ws("/", F.lit("file"), F.upper("campaign"), "source")
+        new = {name for (name,) in rows.select(file).distinct().collect()} - set(self.table.inputs())
+        if new:
+            self.table.append(rows.where(file.isin(new)), inputs=dict.fromkeys(new, "loaded"))
+
+    def record_audience(self, campaign: str, offers: DataFrame, replace: bool = False) -> None:
+        """Log the offers that were built for a campaign. With `replace`, they become its only rows.
+
+        Without it, this raises `AudienceChanged` if other offers were recorded for the campaign before.
+        """
+        count, digest = offers.agg(F.count("*"), F.bit_xor(F.xxhash64(_message(), "profile"))).first()
+        name, version = f"audience/{campaign.upper()}", f"{count} offers with digest {digest}"
+        recorded = self.table.inputs().get(name, version)
+        if replace:
+            own = offers.sparkSession.range(1).select(F.lit(campaign).alias("campaign"))
+            self.replace_campaigns(offers, own, {name: version})
+        elif recorded == version:
+            self.append(offers, {name: version})
+        else:
+            raise AudienceChanged(f"{campaign} is logged as {recorded}, not {version}; replace it or use another name")
 
     def rows_from_files(self) -> DataFrame:
         """The rows that `append_files` has added."""
         return self.table.read().where("source IS NOT NULL").select(*AUDIENCE_LOG.names)
 
-    def replace_campaigns(self, rows: DataFrame) -> None:
-        """Make the rows the whole audience of their campaigns, whose names are compared in upper case."""
+    def replace_campaigns(
+        self, rows: DataFrame, campaigns: DataFrame | None = None, inputs: Inputs | None = None
+    ) -> None:
+        """Make the rows the whole audience of their campaigns, or of all `campaigns`, which must include those."""
         rows = rows.to(STORED_LAYOUT)
-        self.table.rewrite(rows, lambda stored: self._by_campaign(stored, rows, "left_anti").unionByName(rows))
+        campaigns = rows if campaigns is None else campaigns
+
+        def revise(stored: DataFrame) -> DataFrame:
+            return self._by_campaign(stored, campaigns, "left_anti").unionByName(rows)
+
+        self.table.rewrite(campaigns, revise, inputs=inputs)
 
     def upsert(self, uploads: DataFrame) -> None:
         """Merge uploads, leaving their campaigns with one row per upper-cased name, profile, member and subclass.
@@ -73,7 +113,3 @@ class AudienceLog:
     def _by_campaign(stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         names = rows.select(F.upper("campaign").alias("name")).distinct()
         return stored.join(names, F.upper("campaign") == F.col("name"), how)
-
-    def _append_absent(self, rows: DataFrame, key: list[str]) -> None:
-        present = self.table.read(self.table.parts_of(rows)).select(*key).distinct()
-        self.table.append(rows.join(present, key, "left_anti"))

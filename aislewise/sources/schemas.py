@@ -120,6 +120,9 @@ AUDIENCE_LOG = layout(
     phone=TEXT,
 )
 
+# Who qualified for a logged campaign and was held back from it at random, with what they would have been offered.
+AUDIENCE_HOLDOUT = layout(campaign=TEXT, launch_date=DAY, subclass_id=ID, profile=TEXT, member_id=ID)
+
 # The unparsed lines of exported audience files, each beside its file's first line.
 AUDIENCE_FILES = layout(folder=TEXT, file_name=TEXT, line_no=ID, header_text=TEXT, line_text=TEXT)
 
@@ -135,6 +138,7 @@ TABLES = {
     "affinity_scores": AFFINITY_SCORES,
     "campaign_items": CAMPAIGN_ITEMS,
     "audience_log": AUDIENCE_LOG,
+    "audience_holdout": AUDIENCE_HOLDOUT,
     "audience_files": AUDIENCE_FILES,
 }
 

@@ -1,7 +1,7 @@
 """Parquet tables that loads can be appended to, merged into or upserted into, exactly once."""
 
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ PART = "part"
 LOADS_PER_PART = 64
 
 Revise = Callable[[DataFrame], DataFrame]
+Inputs = Mapping[str, str]
 
 
 def hash_bucket(buckets: int, *keys: Column | str) -> Column:
@@ -40,7 +41,8 @@ class StoredTable:
 
     A load can name its `position` in the input, a number that grows from load to load. The position is
     committed together with the rows, and a load that doesn't advance it is skipped. The writing methods
-    return whether the load was applied.
+    return whether the load was applied. Where inputs have no order, a load names its `inputs` instead, each
+    with a note. They too are committed with the rows, and outlast any later change to those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, partition: Column | None = None):
@@ -58,6 +60,10 @@ class StoredTable:
         """How far the input has been applied; None before the first load with a position."""
         return self._state().record.get("position")
 
+    def inputs(self) -> Inputs:
+        """The inputs that loads have named so far."""
+        return self._state().record.get("inputs", {})
+
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later loads don't change the returned frame."""
         return self._read(self._state(), parts)
@@ -66,19 +72,27 @@ class StoredTable:
         """The numbers of the partitions that the rows belong to."""
         return {part for (part,) in rows.select(self._partition).distinct().collect()}
 
-    def append(self, rows: DataFrame, position: int | None = None, fold: Revise = lambda stored: stored) -> bool:
+    def append(
+        self,
+        rows: DataFrame,
+        position: int | None = None,
+        fold: Revise = lambda stored: stored,
+        inputs: Inputs | None = None,
+    ) -> bool:
         """Add rows without a shuffle. When a partition is due to be rewritten, `fold` can thin it out."""
         state = self._state()
         if _has_passed(state, position):
             return False
-        state = self._commit(state, self._with_part(rows), set(), position)
+        state = self._commit(state, self._with_part(rows), set(), position, inputs)
         loads = Counter(part for parts in _parts_by_load(state).values() for part in parts)
         crowded = {part for part, count in loads.items() if count >= LOADS_PER_PART}
         if crowded:
-            self._replace(state, crowded, fold, position)
+            self._replace(state, crowded, fold, position, inputs)
         return True
 
-    def rewrite(self, rows: DataFrame, revise: Revise, position: int | None = None) -> bool:
+    def rewrite(
+        self, rows: DataFrame, revise: Revise, position: int | None = None, inputs: Inputs | None = None
+    ) -> bool:
         """Replace the partitions that `rows` belong to by what `revise` makes of their stored rows.
 
         Finding those partitions takes a pass over the rows, so costly ones should be kept in a scratch table.
@@ -86,7 +100,7 @@ class StoredTable:
         state = self._state()
         if _has_passed(state, position):
             return False
-        self._replace(state, self.parts_of(rows) if _parts_by_load(state) else set(), revise, position)
+        self._replace(state, self.parts_of(rows) if _parts_by_load(state) else set(), revise, position, inputs)
         return True
 
     def merge(self, rows: DataFrame, combine: Revise, position: int | None = None) -> bool:
@@ -111,19 +125,23 @@ class StoredTable:
             if parts is None or part in parts
         ]
         if not paths:
-            return self.spark.range(0).drop("id").to(self.schema)
+            return self.spark.range(0).drop("id").to(self.schema).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         return typed.withColumn(PART, self._partition)
 
-    def _replace(self, state: Commit, parts: set[int], revise: Revise, position: int | None) -> None:
+    def _replace(
+        self, state: Commit, parts: set[int], revise: Revise, position: int | None, inputs: Inputs | None
+    ) -> None:
         # Rebalancing gathers a partition into few files, and still spreads a very large one over many tasks.
         rows = self._with_part(revise(self._read(state, parts))).hint("rebalance", *self._spread_by)
-        self._commit(state, rows, parts, position)
+        self._commit(state, rows, parts, position, inputs)
 
-    def _commit(self, state: Commit, rows: DataFrame, replaced: set[int], position: int | None) -> Commit:
+    def _commit(
+        self, state: Commit, rows: DataFrame, replaced: set[int], position: int | None, inputs: Inputs | None
+    ) -> Commit:
         load = unique_name("load")
         rows.write.partitionBy(PART).parquet(f"{self.folder}/{load}")
         written = list_names(self.spark, f"{self.folder}/{load}")
@@ -131,6 +149,7 @@ class StoredTable:
         parts[load] = sorted(int(name.removeprefix(f"{PART}=")) for name in written if name.startswith(PART))
         record = {
             "position": state.record.get("position") if position is None else position,
+            "inputs": {**state.record.get("inputs", {}), **(inputs or {})},
             "parts": {name: numbers for name, numbers in parts.items() if numbers},
         }
         return commit_after(self.spark, self.folder, state, record)

@@ -1,13 +1,23 @@
-"""The warehouse: twelve tables with declared schemas, opened when first used."""
+"""The warehouse: thirteen tables with declared schemas, opened when first used."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Collection
+from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.sources.schemas import TABLES
+from aislewise.functions.dates import Month, local_time
+from aislewise.sources.schemas import DAY, TABLES
+
+# The column that dates the rows of each table that grows with time.
+DATED_BY = {"ticket_lines": "sale_day", "loyalty_moves": "move_day", "baselines": "baseline_at"}
+
+# Such a table may be stored in folders by the month or the day of that column: period=2024-02, or day=2024-02-25.
+PARTITIONS = {"period": Month.of, "day": lambda day: day}
+
+FILE = "file"
 
 
 class SchemaMismatch(ValueError):
@@ -15,7 +25,7 @@ class SchemaMismatch(ValueError):
 
 
 def conform(frame: DataFrame, schema: StructType, name: str) -> DataFrame:
-    """The declared columns of `frame`. Raises `SchemaMismatch` if any is missing or mistyped."""
+    """The declared columns of `frame` and its `PARTITIONS`. Raises `SchemaMismatch` if any is missing or mistyped."""
     found = dict(frame.dtypes)
     faults = [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
@@ -24,7 +34,7 @@ def conform(frame: DataFrame, schema: StructType, name: str) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatch(f"{name}: " + "; ".join(faults))
-    return frame.select(*schema.names)
+    return frame.select(*schema.names, *(column for column in PARTITIONS if column in found))
 
 
 def table_scan(spark: SparkSession, path: str, schema: StructType, check: bool = False) -> DataFrame:
@@ -56,19 +66,25 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
-        self._open_table = open_table
+        self._stored = cache(open_table)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(f"the warehouse has no table {name!r}")
-        table = self._open_table(name)
+        table = self._stored(name).drop(*PARTITIONS, FILE)
         setattr(self, name, table)
         return table
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, check: bool = False) -> "Warehouse":
         """Tables stored as `<folder>/<table>.parquet`, each a file or a directory."""
-        return cls(spark, lambda name: table_scan(spark, f"{folder}/{name}.parquet", TABLES[name], check))
+
+        def open_table(name: str) -> DataFrame:
+            table = table_scan(spark, f"{folder}/{name}.parquet", TABLES[name], check)
+            identity = "_metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time)"
+            return table.selectExpr("*", f"concat_ws(' ', {identity}) AS {FILE}") if name in DATED_BY else table
+
+        return cls(spark, open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Warehouse":
@@ -78,7 +94,7 @@ class Warehouse:
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """This warehouse with some tables swapped, for instance learned scores for the stored ones."""
         swapped = {name: conform(frame, TABLES[name], name) for name, frame in tables.items()}
-        return Warehouse(self.spark, lambda name: swapped[name] if name in swapped else getattr(self, name))
+        return Warehouse(self.spark, lambda name: swapped[name] if name in swapped else self._stored(name))
 
     def until(self, day: date) -> "Warehouse":
         """This warehouse without the sales and visits after `day`.
@@ -86,7 +102,37 @@ class Warehouse:
         Look-backs such as "since a month ago" are open-ended, which suits a run for today. To replay an
         earlier run without seeing what happened afterwards, give it this view.
         """
-        return self.replacing(
-            ticket_lines=self.ticket_lines.where(F.col("sale_day") <= day),
-            loyalty_moves=self.loyalty_moves.where(F.col("move_day") <= day),
-        )
+
+        def open_table(name: str) -> DataFrame:
+            is_cut = name in ("ticket_lines", "loyalty_moves")
+            return self._within(name, None, day).drop(FILE) if is_cut else self._stored(name)
+
+        return Warehouse(self.spark, open_table)
+
+    def dated(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
+        """A table's rows from `first` and through `last`. If it has `PARTITIONS`, no other folder is read."""
+        return self._within(name, first, last).drop(*PARTITIONS, FILE)
+
+    def outside_files(self, name: str, known: Collection[str]) -> DataFrame:
+        """A dated table's rows, each with the `file` that it is from, without opening the `known` files.
+
+        A file that is written anew counts as another file. `file` is null if the table isn't simply all the rows of
+        its files, as with a view or a replay, and then nothing is skipped.
+        """
+        table = self._stored(name).drop(*PARTITIONS)
+        if FILE not in table.columns:
+            return table.withColumn(FILE, F.lit(None).cast("string"))
+        return table.where(~F.col(FILE).isin(list(known)))
+
+    def _within(self, name: str, first: date | None, last: date | None) -> DataFrame:
+        table, column = self._stored(name), DATED_BY[name]
+        # Parquet can't skip by a timestamp without a zone, so only partitions spare a scan of such a table.
+        is_day = TABLES[name][column].dataType == DAY
+        if first:
+            table = table.where(F.col(column) >= (first if is_day else local_time(first)))
+        if last:
+            table = table.where(F.col(column) <= last if is_day else F.col(column) < local_time(last + timedelta(1)))
+        for partition in set(PARTITIONS) & set(table.columns):
+            low, high = (str(PARTITIONS[partition](day)) for day in (first or date.min, last or date.max))
+            table = table.where(F.col(partition).between(low, high)) if first or last else table
+        return table

@@ -14,7 +14,7 @@ from aislewise.sources.audience_log import AudienceLog
 from aislewise.sources.contact_lists import partitioned_export, read_lists
 from aislewise.sources.csv_files import csv_source, folder_source, list_input, matching_files
 from aislewise.sources.editions import Output, current_edition, export_sanitize, report_bundle
-from aislewise.sources.folders import list_names
+from aislewise.sources.folders import list_names, resolve
 from aislewise.sources.scratch import scratch_folder, scratch_tables
 from aislewise.sources.stored_table import StoredTable, UpsertTable
 from aislewise.sources.warehouse import SchemaMismatch, table_scan
@@ -189,14 +189,27 @@ def test_writes_leave_other_campaigns_alone_even_in_the_same_partition(spark, bu
     assert rows(log.read(), "campaign", "member_id") == [("Flyer 12", 2), ("Other", 1), ("Other", 1)]
 
 
-def test_a_cluster_must_name_a_shared_scratch_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def test_a_message_is_not_logged_again_under_another_spelling(spark, build, tmp_path):
+    log, messages = AudienceLog(spark, str(tmp_path)), build(audience_log=[{}]).audience_log
+    log.upsert(messages)
+    log.append(messages)
+    assert rows(log.read(), "campaign") == ["FLYER 12"]
 
-    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
+
+def test_scratch_folders_lie_in_the_checkpoint_folder_and_end_with_the_application(spark):
+    own_folder = scratch_folder(spark, "x").rpartition("/")[0]
+    assert own_folder.startswith(f"{spark.conf.get('spark.checkpoint.dir')}/aislewise-")
+    files, path = resolve(spark, own_folder)
+    assert files.cancelDeleteOnExit(path) and files.deleteOnExit(path)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_scratch_folder(master, monkeypatch, tmp_path):
+    monkeypatch.setenv("AISLEWISE_SCRATCH_DIR", str(tmp_path))
+    context = SimpleNamespace(master=master, applicationId="test", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster({}), "x")
+        scratch_folder(cluster, "x")
 
 
 def test_scratch_tables_end_with_their_own_block_only(spark):
