@@ -13,8 +13,7 @@ from aislewise.functions.arithmetic import log_size, or_zero
 from aislewise.functions.dates import Month, day_before
 from aislewise.operators.dimensions import article_subclasses
 from aislewise.operators.joins import join_groups
-from aislewise.operators.sales import CELL, lines_sold
-from aislewise.operators.uplift import baseline_cells
+from aislewise.operators.sales import CELL, baseline_cells, lines_sold
 from aislewise.sources.editions import Edition, new_edition
 from aislewise.sources.schemas import BASELINES
 from aislewise.sources.scratch import scratch_tables

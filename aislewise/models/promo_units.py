@@ -14,7 +14,7 @@ from aislewise.functions.arithmetic import UNITS_TOTAL, fixed_point_total, log_s
 from aislewise.models.linear import Features, LinearModel, fit
 from aislewise.operators.dimensions import with_article
 from aislewise.operators.joins import join_groups
-from aislewise.operators.sales import CELL, cells_by_event, daily_cells
+from aislewise.operators.sales import cells_by_event
 from aislewise.policy import REPORTED_OFFER_TYPES
 from aislewise.sources.editions import Edition, new_edition
 from aislewise.sources.scratch import Keep, lazily, scratch_tables
@@ -61,11 +61,18 @@ def describe_offers(warehouse: Warehouse, cutoff: date, keep: Keep = lazily) ->
     def week(day: Column | str) -> Column:
         return F.floor(F.datediff(day, F.lit(cutoff)) / 7)
 
-    age = week(F.least("start_date", F.lit(cutoff))) - F.col("week")
+    def era(week_no: Column) -> Column:
+        return F.floor(week_no / max(LOOK_BACKS))
+
+    # A look-back reaches into two eras at most, so an offer meets no more weeks however long the history is.
+    now = week(F.least("start_date", F.lit(cutoff)))
+    by_era = offers.withColumn("era", F.explode(F.sequence(era(now - max(LOOK_BACKS)), era(now - 1))))
+    age = now - F.col("week")
     history = (
         known.groupBy("item_id", week("sale_day").alias("week"))
         .agg(fixed_point_total("units", 3).alias("units"), fixed_point_total("gross_amount", 2).alias("gross"))
-        .join(offers, "item_id")
+        .withColumn("era", era(F.col("week")))
+        .join(by_era, ["item_id", "era"])
         .where(age.between(1, max(LOOK_BACKS)))
         .groupBy(*OFFER)
         .agg(
@@ -73,7 +80,7 @@ def describe_offers(warehouse: Warehouse, cutoff: date, keep: Keep = lazily) ->
             share(F.sum("gross"), F.sum("units")).alias("usual_price"),
         )
     )
-    sold = cells_by_event(daily_cells(warehouse.ticket_lines).select(*CELL, "units"), rows)
+    sold = cells_by_event(warehouse.ticket_lines, rows, "units")
     actuals = sold.groupBy(*OFFER).agg(F.sum("units").cast(UNITS_TOTAL).alias("actual_units"))
     described = offers.join(actuals, OFFER, "left").join(history, OFFER, "left")
     return described.withColumn("actual_units", or_zero("actual_units"))

@@ -19,15 +19,17 @@ from aislewise.operators.dimensions import (
     in_subclasses,
     listed_articles,
 )
+from aislewise.operators.households import without_silenced_contacts
 from aislewise.operators.joins import subclass_list
 from aislewise.operators.loyalty import bought, lines_for, recent_visitors, region_members, scored_pairs, visits
-from aislewise.policy import ACTIVE, HIGH_SCORE, LAPSED, TOP_SCORE, UNSPECIFIED_SUBCLASS
+from aislewise.policy import ACTIVE, HIGH_SCORE, LAPSED, REGIONAL_LAPSE_MONTHS, TOP_SCORE, UNSPECIFIED_SUBCLASS
+from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
 
 
 def without_opt_outs(warehouse: Warehouse) -> Warehouse:
-    """The warehouse without the members who asked not to be contacted."""
-    return warehouse.replacing(members=warehouse.members.where(~F.col("opted_out")))
+    """The warehouse without the members who asked not to be contacted, and without their phones and emails."""
+    return warehouse.replacing(members=without_silenced_contacts(warehouse.members).where(~F.col("opted_out")))
 
 
 def campaign_subclasses(
@@ -55,7 +57,7 @@ def _one_subclass_each(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
     return _with_contacts(warehouse, picked).select("member_id", "choices", "email", "phone", "subclass_id")
 
 
-def _unbought_favourites(warehouse: Warehouse, subclasses: DataFrame, moves: DataFrame) -> DataFrame:
+def unbought_favourites(warehouse: Warehouse, subclasses: DataFrame, moves: DataFrame) -> DataFrame:
     """The top-scored member and subclass pairs that weren't bought under the movements."""
     purchased = bought(moves, lines_for(warehouse, moves), article_subclasses(warehouse, subclasses), "subclass_id")
     favourites = in_subclasses(scored_pairs(warehouse, TOP_SCORE, TOP_SCORE), subclasses)
@@ -67,19 +69,29 @@ def winback_audience(
 ) -> DataFrame:
     """Members who like a campaign subclass and haven't visited the chain for a month, or ever. One subclass each."""
     fans = _one_subclass_each(warehouse, in_subclasses(scored_pairs(warehouse, min_score), subclasses))
-    return fans.join(recent_visitors(warehouse, as_of, 1), "member_id", "left_anti")
+    return still_absent(warehouse, fans, as_of, 1)
 
 
 def cross_sell_audience(warehouse: Warehouse, subclasses: DataFrame, as_of: date) -> DataFrame:
     """Last month's visitors with a top-scored campaign subclass that they haven't bought here for three months."""
-    pairs = _unbought_favourites(warehouse, subclasses, visits(warehouse, months_before(as_of, 3)))
+    pairs = unbought_favourites(warehouse, subclasses, visits(warehouse, months_before(as_of, 3)))
     return _one_subclass_each(warehouse, pairs).join(recent_visitors(warehouse, as_of, 1), "member_id", "left_semi")
 
 
-def absent_region_members(warehouse: Warehouse, store_codes: StoreCodes, as_of: date, lapse_months: int) -> DataFrame:
-    """The region's contactable members who haven't visited any chain store for `lapse_months`."""
-    members = _with_contacts(warehouse, region_members(warehouse, store_codes, as_of))
-    return members.join(recent_visitors(warehouse, as_of, lapse_months), "member_id", "left_anti")
+def still_absent(warehouse: Warehouse, members: DataFrame, as_of: date, months: int) -> DataFrame:
+    """Those of the members who haven't visited any chain store for `months`."""
+    return members.join(recent_visitors(warehouse, as_of, months), "member_id", "left_anti")
+
+
+def absent_region_members(
+    warehouse: Warehouse, store_codes: StoreCodes, as_of: date, lapse_months: int, keep: Keep = materialize
+) -> DataFrame:
+    """The region's contactable members who haven't visited any chain store for `lapse_months`.
+
+    The absent are picked first, since they hold a small part of the tickets that decide who is the region's.
+    """
+    absent = still_absent(warehouse, warehouse.members.where(has_contact()), as_of, lapse_months)
+    return _with_contacts(warehouse, region_members(warehouse, absent, store_codes, as_of, keep=keep))
 
 
 def regional_winback(members: DataFrame, subclasses: DataFrame) -> DataFrame:
@@ -102,7 +114,8 @@ def campaign_audience(
     subclasses: DataFrame,
     store_codes: StoreCodes,
     as_of: date,
-    lapse_months: int = 6,
+    lapse_months: int = REGIONAL_LAPSE_MONTHS,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """The whole audience of a campaign that launches the day after `as_of`: each member once, in their first tier.
 
@@ -110,7 +123,7 @@ def campaign_audience(
     who are offered all subclasses.
     """
     own_pick = F.array("subclass_id")
-    absent = absent_region_members(warehouse, store_codes, as_of, lapse_months)
+    absent = absent_region_members(warehouse, store_codes, as_of, lapse_months, keep)
     tiers = [
         ("winback", LAPSED, winback_audience(warehouse, subclasses, as_of), own_pick),
         ("cross_sell", ACTIVE, cross_sell_audience(warehouse, subclasses, as_of), own_pick),
@@ -145,5 +158,5 @@ def shadow_audience(warehouse: Warehouse, subclasses: DataFrame, as_of: date) ->
     """
     moves = visits(warehouse, months_before(as_of, 1), as_of)
     visitors = moves.select("member_id", F.lit(ACTIVE).alias("profile")).distinct()
-    pairs = _unbought_favourites(warehouse, subclasses, moves).select("member_id", "subclass_id")
+    pairs = unbought_favourites(warehouse, subclasses, moves).select("member_id", "subclass_id")
     return pairs.join(visitors, "member_id", "left").fillna({"profile": LAPSED})

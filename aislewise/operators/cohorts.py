@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import MONEY_TOTAL, margin_of, percent, total, truncated_percent
 from aislewise.operators.dimensions import StoreCodes, article_subclasses
-from aislewise.operators.joins import join_groups
-from aislewise.operators.loyalty import lines_for, purchases, region_members, spending_visits, visit_days
+from aislewise.operators.joins import join_groups, narrowed_to
+from aislewise.operators.loyalty import of_members, purchases, region_members, spending_visits, visit_days
 from aislewise.operators.ranking import exact_median
 from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
 
 
-def regional_cohort(warehouse: Warehouse, store_codes: StoreCodes, as_of: date, months: int = 6) -> DataFrame:
+def regional_cohort(
+    warehouse: Warehouse, store_codes: StoreCodes, as_of: date, months: int = 6, keep: Keep = materialize
+) -> DataFrame:
     """The log rows, from all campaigns, of members whose dominant store of the last `months` is in the region."""
-    return join_groups(warehouse.audience_log, region_members(warehouse, store_codes, as_of, months), ["member_id"])
-
-
-def _of_cohort(moves: DataFrame, cohort: DataFrame) -> DataFrame:
-    return join_groups(moves, cohort.select("member_id").distinct(), ["member_id"])
+    log = warehouse.audience_log
+    return join_groups(log, region_members(warehouse, log, store_codes, as_of, months, keep), ["member_id"])
 
 
 def cohort_behaviour(warehouse: Warehouse, cohort: DataFrame, year: int, keep: Keep = materialize) -> DataFrame:
@@ -29,9 +28,9 @@ def cohort_behaviour(warehouse: Warehouse, cohort: DataFrame, year: int, keep: K
     "Typical" is the median over the twelve months of the median over the members who bought in that month.
     """
     moves = spending_visits(warehouse, date(year, 1, 1), date(year, 12, 31))
-    own = _of_cohort(moves, cohort).select("ticket_id", "member_id", F.month("move_day").alias("month"))
+    own = keep(of_members(moves, cohort).select("ticket_id", "member_id", F.month("move_day").alias("month")))
     monthly = keep(
-        purchases(own, lines_for(warehouse, moves))
+        purchases(own, narrowed_to(warehouse.ticket_lines, own, "ticket_id"))
         .groupBy("member_id", "month")
         .agg(
             F.sum("gross").cast(MONEY_TOTAL).alias("monthly_spend"),
@@ -47,15 +46,16 @@ def cohort_behaviour(warehouse: Warehouse, cohort: DataFrame, year: int, keep: K
     return per_month.agg(*typical).withColumn("margin_pct", margin_pct.scalar())
 
 
-def post_exposure_conversion(warehouse: Warehouse, cohort: DataFrame, since: date) -> DataFrame:
+def post_exposure_conversion(
+    warehouse: Warehouse, cohort: DataFrame, since: date, keep: Keep = materialize
+) -> DataFrame:
     """Per profile, how often the cohort bought what it was offered after the launch day, with no end date.
 
     `matches` counts pairs of a log row and a later purchase day, and `buyers` the members with a match.
     `returners` are the members who have bought anything in the chain `since`, before their launch or after.
     """
-    moves = spending_visits(warehouse, since)
-    lines = lines_for(warehouse, moves).join(article_subclasses(warehouse), "item_id")
-    own = _of_cohort(moves, cohort).select("ticket_id", "member_id", "move_day")
+    own = keep(of_members(spending_visits(warehouse, since), cohort).select("ticket_id", "member_id", "move_day"))
+    lines = narrowed_to(warehouse.ticket_lines, own, "ticket_id").join(article_subclasses(warehouse), "item_id")
     purchase_days = visit_days(purchases(own, lines, "subclass_id"), "subclass_id")
     last_purchases = purchase_days.groupBy("member_id").agg(F.max(F.array_max("days")).alias("last_purchase"))
     later_days = F.array_size(F.filter("days", lambda day: day > F.col("launch_date")))

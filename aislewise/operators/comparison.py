@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import MONEY_TOTAL, cost_times, margin_of, or_zero, rounded_ratio
 from aislewise.functions.dates import runs_on
 from aislewise.operators.dimensions import article_subclasses, listed_articles
-from aislewise.operators.joins import join_groups, within_span
+from aislewise.operators.joins import join_groups, within_ranges, within_span
 from aislewise.operators.loyalty import movements, purchases
 from aislewise.operators.ranking import exact_median
 from aislewise.operators.sales import baskets
 from aislewise.sources.warehouse import Warehouse
 
 SHOPPERS = ("total", "loyalty")
-MATCH_KEYS = {"any": ["campaign", "member_id"], "pair": ["campaign", "member_id", "subclass_id"]}
+COUNTED_SUBCLASSES = {"any": "of_campaign", "pair": "of_member"}
 
 
 def _lines_during(warehouse: Warehouse, campaigns: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def featured_tickets(warehouse: Warehouse, campaigns: DataFrame) -> DataFrame:
     in_a_run = F.exists("runs", lambda run: F.col("sale_day").between(run["start_date"], run["end_date"]))
     during = _lines_during(warehouse, campaigns)
     featured = during.join(articles, "item_id").join(runs, "sku").where(in_a_run)
-    nearby = within_span("ticket_id", during, "ticket_id")
+    nearby = within_ranges("ticket_id", during)
     values = warehouse.ticket_lines.where(nearby).groupBy("ticket_id").agg(F.sum("net_amount").alias("ticket_net"))
     moves = warehouse.loyalty_moves.where(nearby).groupBy("ticket_id").agg(F.count("*").alias("movements"))
     tickets = baskets(featured, "campaign").join(values, "ticket_id").join(moves, "ticket_id", "left")
@@ -49,7 +49,7 @@ def campaign_item_kpis(warehouse: Warehouse, tickets: DataFrame) -> DataFrame:
 
     `tickets` is the result of `featured_tickets`. It is read several times, so it should be materialized.
     """
-    nearby = movements(warehouse).where(within_span("ticket_id", tickets, "ticket_id"))
+    nearby = movements(warehouse).where(within_ranges("ticket_id", tickets))
     cards = nearby.select("ticket_id", "member_id").distinct()
     members = tickets.join(cards, "ticket_id").groupBy("campaign").agg(F.count_distinct("member_id").alias("members"))
     net = F.sum(F.col("net") * F.col("weight")).cast(MONEY_TOTAL)
@@ -88,13 +88,15 @@ def audience_comparison(
     `audiences` holds campaign, member_id and subclass_id, and `calendar` one row of dates per campaign.
     With `match` "pair", members count only for their own subclasses.
     """
-    wanted = audiences.select("campaign", "subclass_id").distinct().join(calendar, "campaign")
+    campaigns = audiences.groupBy("campaign").agg(F.collect_set("subclass_id").alias("of_campaign"))
+    members = audiences.groupBy("campaign", "member_id").agg(F.collect_set("subclass_id").alias("of_member"))
+    members = join_groups(members, campaigns.join(calendar, "campaign"), ["campaign"])
     during = _lines_during(warehouse, calendar)
     lines = during.join(article_subclasses(warehouse, audiences), "item_id")
-    moves = movements(warehouse).where(within_span("ticket_id", during, "ticket_id")).select("ticket_id", "member_id")
-    bought = purchases(moves, lines, "subclass_id", "sale_day").join(wanted, "subclass_id").where(runs_on())
+    moves = movements(warehouse).where(within_ranges("ticket_id", during)).select("ticket_id", "member_id")
     totals = (
-        join_groups(bought, audiences.select(*MATCH_KEYS[match]).distinct(), MATCH_KEYS[match])
+        join_groups(purchases(moves, lines, "subclass_id", "sale_day"), members, ["member_id"])
+        .where(runs_on() & F.array_contains(COUNTED_SUBCLASSES[match], F.col("subclass_id")))
         .groupBy("campaign")
         .agg(
             F.sum("net").alias("net"),

@@ -10,6 +10,8 @@ from aislewise.sources.warehouse import Warehouse
 
 StoreCodes = Sequence[int | tuple[int, int]]
 
+LABELS = ("class_id", "class_name", "subclass_name")
+
 
 def store_code_in(codes: StoreCodes) -> Column:
     """Whether `store_code` is on a list of codes and inclusive code ranges."""
@@ -64,6 +66,15 @@ def with_article(warehouse: Warehouse, rows: DataFrame, *labels: str) -> DataFra
     return rows.join(warehouse.articles.select(*dict.fromkeys(["item_id", *labels])), "item_id")
 
 
+def with_labels(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """All the rows, followed by those `LABELS` of their subclass that they lack, for people to read."""
+    missing = [label for label in LABELS if label not in rows.columns]
+    first_class = F.min(F.when(F.col("class_id").isNotNull(), F.struct("class_id", "class_name"))).alias("class")
+    names = classified_articles(warehouse).groupBy("subclass_id").agg(first_class, F.min("subclass_name").alias("name"))
+    labels = names.selectExpr("subclass_id", "class.*", "name AS subclass_name").select("subclass_id", *missing)
+    return rows.join(labels, "subclass_id", "left").select(*rows.columns, *missing)
+
+
 def with_subclass_name(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The rows of subclasses that have articles, with `subclass_name`. Of several spellings, the first in order."""
     names = classified_articles(warehouse).groupBy("subclass_id").agg(F.min("subclass_name").alias("subclass_name"))

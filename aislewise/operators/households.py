@@ -1,6 +1,6 @@
 """Households: members who are linked by a shared phone or email, directly or through others."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.components import connected_components
@@ -11,10 +11,34 @@ from aislewise.sources.scratch import Keep, materialize
 MAX_HOLDERS = 20
 
 
+def _cleaned_contacts() -> dict[str, Column]:
+    return {"phone": F.trim("phone"), "email": F.lower(F.trim("email"))}
+
+
+def _contacts(members: DataFrame) -> DataFrame:
+    """A row for each `kind` of `contact` that a member has, spelled so that equal ones compare equal."""
+    cleaned = _cleaned_contacts()
+    contacts = members.withColumns(cleaned).unpivot(["member_id", "opted_out"], list(cleaned), "kind", "contact")
+    return contacts.where("contact <> ''")
+
+
+def without_silenced_contacts(members: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """The members, with null for each phone or email that someone who opted out holds, unless it is a filler.
+
+    A message to a relative at the same number would reach the member who asked for none.
+    """
+    holders = _contacts(members).groupBy("kind", "contact")
+    is_silenced = F.bool_or("opted_out") & (F.count("*") <= max_holders)
+    silenced = holders.agg(is_silenced.alias("silenced")).where("silenced")
+    for kind, cleaned in _cleaned_contacts().items():
+        marked = members.join(silenced.where(F.col("kind") == kind), cleaned == F.col("contact"), "left")
+        members = marked.withColumn(kind, F.when(F.col("silenced").isNull(), F.col(kind))).select(members.columns)
+    return members
+
+
 def contact_links(members: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Links (`one`, `other`) from each holder of a shared contact to its first holder."""
-    cleaned = members.select("member_id", F.trim("phone").alias("phone"), F.lower(F.trim("email")).alias("email"))
-    contacts = cleaned.unpivot("member_id", ["phone", "email"], "kind", "contact").where("contact <> ''")
+    contacts = _contacts(members)
     shared = (
         contacts.groupBy("kind", "contact")
         .agg(F.min("member_id").alias("other"), F.count("*").alias("holders"))

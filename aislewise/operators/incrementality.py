@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import or_zero, total
-from aislewise.operators.joins import within_span
-from aislewise.operators.loyalty import scored_pairs, visit_days, visits
-from aislewise.operators.measurement import daily_purchases, in_window, treated_and_controls
+from aislewise.operators.dimensions import in_subclasses
+from aislewise.operators.joins import stacked, within_span
+from aislewise.operators.loyalty import scored_pairs, visits
+from aislewise.operators.measurement import OFFER, around_launches, control_counts, daily_purchases, without_audience
 from aislewise.policy import CAMPAIGN_DAYS
+from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
 
 PAIR = ["member_id", "subclass_id"]
-STRATUM = ["campaign", "launch_date", "subclass_id", "score", "visit_band", "bought_before"]
+STRATUM = [*OFFER, "score", "visit_band", "bought_before"]
+IDLE = {"visit_band": 0, "bought_before": False}
 
 # Members are told apart by how many of these they reach: (months before the launch, visit days in them).
 VISIT_STEPS = ((3, 1), (1, 1), (1, 2), (1, 4))
@@ -29,63 +32,78 @@ LOWEST_SCORE = 1
 CONFIDENCE_WIDTH = 1.96
 
 
-def _before_launch(day: Column, months: int) -> Column:
-    return (day >= F.add_months(F.date_sub("launch_date", 1), -months)) & (day < F.col("launch_date"))
+def _look_back(months: int) -> Column:
+    return F.add_months(F.date_sub("launch_date", 1), -months)
 
 
-def _described_offers(warehouse: Warehouse, days: int) -> DataFrame:
-    """Messaged and other pairs of member and subclass, with their stratum and their `spend` in the window."""
-    log = warehouse.audience_log
-    first_messages = log.groupBy("campaign", *PAIR).agg(F.min("launch_date").alias("launch_date"))
-    earliest, latest = F.add_months("launch_date", -PURCHASE_MONTHS - 1), F.date_add("launch_date", days)
-    moves = visits(warehouse).where(within_span("move_day", log, earliest, latest))
+def _before_launch(months: int) -> Column:
+    return (F.col("move_day") >= _look_back(months)) & (F.col("move_day") < F.col("launch_date"))
 
-    by_day = daily_purchases(warehouse, moves, log).withColumn("net", F.col("net").cast("double"))
-    # At most one entry per day, however much a member buys.
-    purchases = by_day.groupBy(*PAIR).agg(F.collect_list(F.struct("move_day", "net")).alias("purchases"))
 
-    def reaches(months: int, least: int) -> Column:
-        return (F.array_size(F.filter("days", lambda day: _before_launch(day, months))) >= least).cast("int")
+def _described_offers(warehouse: Warehouse, messages: DataFrame, scored: DataFrame, days: int) -> DataFrame:
+    """The messaged offers, and the others' if they visited around the launch, with stratum and `spend`."""
+    earliest = _look_back(max(PURCHASE_MONTHS, *(months for months, _ in VISIT_STEPS)))
+    moves = visits(warehouse).where(within_span("move_day", messages, earliest, F.date_add("launch_date", days)))
+    offers = messages.select(*OFFER).distinct()
 
-    bought_before = F.exists("purchases", lambda purchase: _before_launch(purchase["move_day"], PURCHASE_MONTHS))
-    in_campaign = F.filter("purchases", lambda purchase: in_window(purchase["move_day"], "launch_date", days))
+    visited = moves.select("member_id", "move_day").distinct()
+    steps = ((F.count_if(_before_launch(months)) >= least).cast("int") for months, least in VISIT_STEPS)
+    visitors = (
+        around_launches(visited, offers.select("launch_date").distinct(), earliest, days)
+        .groupBy("launch_date", "member_id")
+        .agg(sum(steps).alias("visit_band"))
+    )
+    bought = daily_purchases(warehouse, moves, offers)
+    spend = F.sum(F.when(F.col("move_day") >= F.col("launch_date"), F.col("net"))).cast("double")
+    spending = (
+        around_launches(bought, offers.select("launch_date", "subclass_id").distinct(), earliest, days)
+        .groupBy("launch_date", *PAIR)
+        .agg(F.bool_or(_before_launch(PURCHASE_MONTHS)).alias("bought_before"), spend.alias("spend"))
+    )
+
+    treated = messages.join(scored, PAIR, "left").join(visitors, ["launch_date", "member_id"], "left")
+    others = visitors.join(scored, "member_id").join(offers, ["launch_date", "subclass_id"])
     return (
-        treated_and_controls(warehouse, first_messages, LOWEST_SCORE)
-        .join(scored_pairs(warehouse, LOWEST_SCORE), PAIR, "left")
-        .join(purchases, PAIR, "left")
-        .join(visit_days(moves), "member_id", "left")
-        .withColumns(
-            {
-                "score": F.coalesce("score", F.lit(LOWEST_SCORE)),
-                "visit_band": or_zero(sum(reaches(*step) for step in VISIT_STEPS)),
-                "bought_before": bought_before.eqNullSafe(True),
-                "spend": or_zero(F.aggregate(in_campaign, F.lit(0.0), lambda so_far, each: so_far + each["net"])),
-            }
-        )
+        stacked(treated.withColumn("messaged", F.lit(True)), without_audience(others, messages))
+        .join(spending, ["launch_date", *PAIR], "left")
+        .fillna({"messaged": False, "score": LOWEST_SCORE, "spend": 0.0, **IDLE})
     )
 
 
-def campaign_incremental_sales(warehouse: Warehouse, days: int = CAMPAIGN_DAYS) -> DataFrame:
+def _strata(warehouse: Warehouse, days: int, keep: Keep) -> DataFrame:
+    """Per stratum and side, treated or control: the count, mean and variance of the spend.
+
+    Controls without any visit around a launch are all alike, so they are only counted: they are the rest.
+    """
+    first_launch = F.min("launch_date").alias("launch_date")
+    messages = keep(warehouse.audience_log.groupBy("campaign", *PAIR).agg(first_launch))
+    scored = in_subclasses(scored_pairs(warehouse, LOWEST_SCORE), messages)
+    described = keep(
+        _described_offers(warehouse, messages, scored, days)
+        .groupBy(*STRATUM, "messaged")
+        .agg(F.count("*").alias("count"), F.sum("spend").alias("sum"), F.sum(F.col("spend") ** 2).alias("squares"))
+    )
+    all_controls = control_counts(scored, messages, "score").withColumnRenamed("controls", "count")
+    less_described = described.where("NOT messaged").select(*OFFER, "score", (-F.col("count")).alias("count"))
+    moments = stacked(described, all_controls, less_described).fillna({"messaged": False, **IDLE})
+
+    statistics = []
+    for side, on_side in {"treated": F.col("messaged"), "control": ~F.col("messaged")}.items():
+        count, spent, squares = (total(F.when(on_side, F.col(moment))) for moment in ("count", "sum", "squares"))
+        mean = F.try_divide(spent, count)
+        variance = F.try_divide(F.greatest(squares - spent * mean, F.lit(0.0)), count - 1)
+        statistics += [count.alias(f"{side}_count"), mean.alias(f"{side}_mean"), variance.alias(f"{side}_variance")]
+    return moments.groupBy(*STRATUM).agg(*statistics)
+
+
+def campaign_incremental_sales(warehouse: Warehouse, days: int = CAMPAIGN_DAYS, keep: Keep = materialize) -> DataFrame:
     """Per campaign, the chain sales of the offered subclasses against what comparable members bought unprompted.
 
     An offer is a member and subclass, dated by its first message. Those without any comparable member count in
     `offers` only, and all other columns are on the `matched_offers`. `low` to `high` is a 95% interval
     that takes the offers to be independent.
     """
-    sides = {"treated": F.col("messaged"), "control": ~F.col("messaged")}
-    statistics = {"count": F.count, "mean": F.avg, "variance": F.var_samp}
-    strata = (
-        _described_offers(warehouse, days)
-        .groupBy(*STRATUM)
-        .agg(
-            *(
-                statistic(F.when(side, F.col("spend"))).alias(f"{side_name}_{name}")
-                for side_name, side in sides.items()
-                for name, statistic in statistics.items()
-            )
-        )
-        .where("treated_count > 0")
-    )
+    strata = _strata(warehouse, days, keep).where("treated_count > 0")
     matched = F.when(F.col("control_count") > 0, F.col("treated_count"))
     control_mean_variance = or_zero(F.try_divide("control_variance", "control_count"))
     variance = matched * or_zero("treated_variance") + matched**2 * control_mean_variance
@@ -107,3 +125,43 @@ def campaign_incremental_sales(warehouse: Warehouse, days: int = CAMPAIGN_DAYS)
     }
     rounded = [F.round(amount, 2).alias(name) for name, amount in amounts.items()]
     return campaigns.select("campaign", "offers", "matched_offers", "controls", *rounded)
+
+
+def campaign_holdout_effect(warehouse: Warehouse, days: int = CAMPAIGN_DAYS) -> DataFrame:
+    """Per campaign with a hold-out, the chain sales that its messages caused, against the members held back at random.
+
+    A member's spend is on their own subclasses in the `days` from the planned launch. Those who were held back and
+    messaged after all stay on the side that they were drawn for, which keeps the sides alike but understates the
+    effect a little. Campaign names are compared in upper case. `low` to `high` is a 95% interval.
+    """
+    campaign = F.upper("campaign").alias("campaign")
+    launches = warehouse.audience_holdout.groupBy(campaign).agg(F.min("launch_date").alias("launch_date"))
+    sides = {False: warehouse.audience_log, True: warehouse.audience_holdout}
+    members = (
+        stacked(*(rows.select(campaign, *PAIR, F.lit(drawn).alias("drawn")) for drawn, rows in sides.items()))
+        .groupBy("campaign", "member_id")
+        .agg(F.bool_or("drawn").alias("drawn"), F.collect_set("subclass_id").alias("offered"))
+    )
+    moves = visits(warehouse).where(within_span("move_day", launches, "launch_date", F.date_add("launch_date", days)))
+    bought = around_launches(daily_purchases(warehouse, moves), launches, F.col("launch_date"), days)
+    own_spend = total(F.when(F.array_contains("offered", F.col("subclass_id")), F.col("net"))).cast("double")
+    messaged, held_back = F.when(~F.col("drawn"), F.col("spend")), F.when(F.col("drawn"), F.col("spend"))
+    extra = (F.avg(messaged) - F.avg(held_back)) * F.count(messaged)
+    variance = sum(F.try_divide(F.var_samp(side), F.count(side)) for side in (messaged, held_back))
+    leeway = CONFIDENCE_WIDTH * F.sqrt(variance) * F.count(messaged)
+    return (
+        members.join(bought, ["campaign", "member_id"], "left")
+        .groupBy("campaign", "member_id", "drawn")
+        .agg(own_spend.alias("spend"))
+        .groupBy("campaign")
+        .agg(
+            F.count(messaged).alias("messaged"),
+            F.count(held_back).alias("held_back"),
+            F.avg(messaged).alias("messaged_spend"),
+            F.avg(held_back).alias("held_back_spend"),
+            F.round(extra, 2).alias("incremental_sales"),
+            F.round(extra - leeway, 2).alias("low"),
+            F.round(extra + leeway, 2).alias("high"),
+        )
+        .where("held_back > 0")
+    )

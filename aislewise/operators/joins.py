@@ -1,13 +1,24 @@
 """Ways of combining frames that stay safe with null keys, hot keys and very large tables.
 
-No operator forces a broadcast. Spark broadcasts a side when its size allows, and shuffles otherwise.
+A side is broadcast only if Spark finds it small, or if its rows have been counted or bounded first.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ids are counted in blocks of 2 to the power of each of these. The last one leaves 16 blocks at most.
+BLOCK_BITS = range(12, 61, 4)
+MAX_BLOCKS = 4096
+MAX_RANGES = 32
+
+# So many 64-bit ids take about 100 MB as a broadcast hash table.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach to each row the figures of its group, where null is a key value like any other.
@@ -21,6 +32,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
 
 
+def stacked(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, with null for the columns that one lacks. Grouping them replaces outer joins."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def large(facts: DataFrame) -> DataFrame:
     """Mark a join side that can span the whole history, so that it is sorted and merged, and never broadcast.
 
@@ -49,6 +65,61 @@ def within_span(column: str, other: DataFrame, low: Column | str, high: Column |
     return F.col(column).between(*span_of(other, low, high))
 
 
+class Occupied(NamedTuple):
+    """A condition that holds for all the ids of a frame, and the number of its rows with an id."""
+
+    covers: Column
+    rows: int
+
+
+def occupied_ranges(frame: DataFrame, column: str) -> Occupied:
+    """A few ranges that cover all ids in a whole-number column, and leave out the widest gaps between them.
+
+    Unlike a single span, they aren't stretched by stray ids. One job counts blocks of every size and returns a
+    bounded number of them, coarsest first. The ranges are made from the finest size that came back complete.
+    """
+    figures = [F.min("low").alias("low"), F.max("high").alias("high"), F.sum("rows").alias("rows")]
+    blocks = (
+        frame.where(f"{column} IS NOT NULL")
+        .selectExpr(f"{column} AS low", f"{column} AS high", "1 AS rows")
+        .groupBy(F.shiftright("low", BLOCK_BITS[0]))
+        .agg(*figures)
+        .selectExpr("low", "high", "rows", f"explode(array{tuple(BLOCK_BITS)}) AS bits")
+        .groupBy("bits", F.expr("shiftright(low, bits)"))
+        .agg(*figures)
+        .orderBy(F.desc("bits"))
+        .take(MAX_BLOCKS + 1)
+    )
+    incomplete = blocks[-1].bits if len(blocks) > MAX_BLOCKS else None
+    finest = min((block.bits for block in blocks if block.bits != incomplete), default=None)
+    blocks = sorted((block for block in blocks if block.bits == finest), key=lambda block: block.low)
+    if not blocks:
+        return Occupied(F.lit(False), 0)
+
+    gaps = [(one.high, other.low) for one, other in pairwise(blocks) if other.low - one.high > 1 << BLOCK_BITS[0]]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    ends = sorted([blocks[0].low, blocks[-1].high, *(end for gap in widest for end in gap)])
+    ranges = (f"{column} BETWEEN {low}L AND {high}L" for low, high in zip(ends[::2], ends[1::2]))
+    return Occupied(F.expr(" OR ".join(ranges)), sum(block.rows for block in blocks))
+
+
+def within_ranges(column: str, other: DataFrame) -> Column:
+    """Whether an id lies in the `occupied_ranges` of another frame, which reach the Parquet reader."""
+    return occupied_ranges(other, column).covers
+
+
+def narrowed_to(rows: DataFrame, few: DataFrame, column: str) -> DataFrame:
+    """The rows whose id is in `few`, and maybe others, found without a shuffle. Use it before joining the two.
+
+    The ranges of `few` skip whole files. If it is small enough to broadcast, no other row is left either.
+    """
+    occupied = occupied_ranges(few, column)
+    rows = rows.where(occupied.covers)
+    if occupied.rows > MAX_BROADCAST_IDS:
+        return rows
+    return rows.join(F.broadcast(few.select(column)), column, "left_semi")
+
+
 def subclass_list(subclasses: DataFrame) -> Column:
     """The distinct `subclass_id` values as one sorted array, which the size of the product hierarchy bounds."""
     return subclasses.agg(F.sort_array(F.collect_set("subclass_id"))).scalar()

@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import MONEY_TOTAL, cost_times
 from aislewise.functions.dates import months_before
 from aislewise.operators.dimensions import StoreCodes, chain_stores, in_stores, store_code_in, with_chain_flag
-from aislewise.operators.joins import join_groups, large, within_span
+from aislewise.operators.joins import join_groups, large, narrowed_to, within_ranges
 from aislewise.operators.sales import baskets, lines_sold
 from aislewise.policy import SPEND_MOVEMENT, UNCOUNTED_SECTION
+from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
 
 PURCHASE_LEVELS = {"sku": "sku", "brand": "brand_name", "subclass": "subclass_id"}
 
+# A ticket with more movements than this is paired in slices. Only so many tickets are, and in so many slices at most.
+SLICE_MOVES = 1000
+CROWDED_TICKETS = 10_000
+MAX_SLICES = 1000
+
 
 def movements(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> DataFrame:
     """The movements that have a member, in any store, optionally from `first` and through `last`."""
-    moves = warehouse.loyalty_moves.where("member_id IS NOT NULL")
-    if first:
-        moves = moves.where(F.col("move_day") >= first)
-    return moves.where(F.col("move_day") <= last) if last else moves
+    return warehouse.dated("loyalty_moves", first, last).where("member_id IS NOT NULL")
 
 
 def visits(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -34,6 +37,11 @@ def spending_visits(warehouse: Warehouse, first: date | None = None, last: date
     return visits(warehouse, first, last).where(F.col("movement_type").ilike(f"%{SPEND_MOVEMENT}%"))
 
 
+def of_members(moves: DataFrame, members: DataFrame) -> DataFrame:
+    """The movements of the members in another frame."""
+    return join_groups(moves, members.select("member_id").distinct(), ["member_id"])
+
+
 def visit_days(moves: DataFrame, *by: str) -> DataFrame:
     """Per member, or per member and further columns, the sorted `days` with a movement. The calendar bounds them."""
     return moves.groupBy("member_id", *by).agg(F.sort_array(F.collect_set("move_day")).alias("days"))
@@ -56,7 +64,14 @@ def lines_for(warehouse: Warehouse, moves: DataFrame) -> DataFrame:
     A movement's day needn't be its ticket's, so dates can't narrow the lines. Ticket numbers can, and
     where they rise with time, a short look-back skips most of the sales history.
     """
-    return warehouse.ticket_lines.where(within_span("ticket_id", moves, "ticket_id"))
+    return warehouse.ticket_lines.where(within_ranges("ticket_id", moves))
+
+
+def _crowded_tickets(moves: DataFrame) -> DataFrame:
+    """The tickets with most movements, and into how many `slices` each is cut. Their number is bounded."""
+    crowded = moves.groupBy("ticket_id").count().where(F.col("count") > SLICE_MOVES)
+    slices = f"least(ceil(count / {SLICE_MOVES}), {MAX_SLICES}) AS slices"
+    return crowded.orderBy(F.desc("count"), "ticket_id").limit(CROWDED_TICKETS).selectExpr("ticket_id", slices)
 
 
 def purchases(moves: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
@@ -64,12 +79,22 @@ def purchases(moves: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
 
     Gives one row per distinct row of `moves` and value of the line columns `by`, with the net, gross and cost
     of all its pairings. Both sides are added up before they meet, so a ticket with very many lines or
-    repeated movements costs a multiplication instead of a row for every pair.
+    repeated movements costs a multiplication instead of a row for every pair. A ticket that very many members share
+    is spread over tasks: its sides are too small for Spark to see the skew, but their product isn't.
     """
-    counted = moves.groupBy(*moves.columns).agg(F.count("*").alias("repeats"))
+    crowded = F.broadcast(_crowded_tickets(moves))
+    slices = F.coalesce("slices", F.lit(1))
+    counted = (
+        moves.groupBy(*moves.columns)
+        .agg(F.count("*").alias("repeats"))
+        .join(crowded, "ticket_id", "left")
+        .withColumn("slice", F.pmod(F.xxhash64(*moves.columns), slices))
+    )
     return (
         baskets(lines, *by)
-        .join(large(counted), "ticket_id")
+        .join(crowded, "ticket_id", "left")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .join(large(counted), ["ticket_id", "slice"])
         .select(
             *moves.columns,
             *by,
@@ -104,15 +129,27 @@ def member_purchases(warehouse: Warehouse, as_of: date, months: int = 1) -> Data
 
 
 def dominant_store(
-    warehouse: Warehouse, as_of: date, months: int = 24, exclude_section: int = UNCOUNTED_SECTION
+    warehouse: Warehouse,
+    as_of: date,
+    months: int = 24,
+    exclude_section: int = UNCOUNTED_SECTION,
+    among: DataFrame | None = None,
+    keep: Keep = materialize,
 ) -> DataFrame:
-    """The chain store where each member spent most, by the day and store of the sale. Ties go to the smaller code."""
+    """The chain store where each member spent most, by the day and store of the sale. Ties go to the smaller code.
+
+    With `among`, only the members in that frame are ranked, and only their tickets are added up.
+    """
+    lines = lines_sold(warehouse, months_before(as_of, months), as_of)
+    is_spend = F.col("movement_type").contains(SPEND_MOVEMENT)
+    moves = movements(warehouse).where(is_spend & within_ranges("ticket_id", lines)).select("ticket_id", "member_id")
+    if among is not None:
+        moves = keep(of_members(moves, among))
+        lines = narrowed_to(lines, moves, "ticket_id")
     stores = chain_stores(warehouse).where("district_id IS NOT NULL")
-    lines = in_stores(lines_sold(warehouse, months_before(as_of, months), as_of), stores)
-    lines = lines.join(warehouse.articles.where(F.col("section_code") != exclude_section), "item_id", "left_semi")
-    moves = movements(warehouse).where(F.col("movement_type").contains(SPEND_MOVEMENT))
+    counted_articles = warehouse.articles.where(F.col("section_code") != exclude_section)
     spend = (
-        purchases(moves.select("ticket_id", "member_id"), lines, "store_id")
+        purchases(moves, in_stores(lines, stores).join(counted_articles, "item_id", "left_semi"), "store_id")
         .groupBy("member_id", "store_id")
         .agg(F.sum("net").cast(MONEY_TOTAL).alias("net_spend"))
     )
@@ -121,9 +158,17 @@ def dominant_store(
     return spend.join(stores, "store_id").groupBy("member_id").agg(best.alias("best")).select("member_id", "best.*")
 
 
-def region_members(warehouse: Warehouse, store_codes: StoreCodes, as_of: date, months: int = 24) -> DataFrame:
-    """The members whose dominant store, among all the chain's, is one of the region's."""
-    return dominant_store(warehouse, as_of, months).where(store_code_in(store_codes)).select("member_id")
+def region_members(
+    warehouse: Warehouse,
+    candidates: DataFrame,
+    store_codes: StoreCodes,
+    as_of: date,
+    months: int = 24,
+    keep: Keep = materialize,
+) -> DataFrame:
+    """The `member_id` of those candidates whose dominant store, among all the chain's, is one of the region's."""
+    ranked = dominant_store(warehouse, as_of, months, among=candidates, keep=keep)
+    return ranked.where(store_code_in(store_codes)).select("member_id")
 
 
 def scored_pairs(warehouse: Warehouse, lowest: int, highest: int | None = None) -> DataFrame:

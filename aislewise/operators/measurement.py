@@ -6,6 +6,7 @@ were offered. With "any", they count for every subclass of the audience, so a su
 """
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,16 +25,18 @@ from aislewise.operators.dimensions import (
     article_subclasses,
     chain_stores,
     in_stores,
+    in_subclasses,
     with_chain_flag,
     with_subclass_name,
 )
-from aislewise.operators.joins import join_groups, within_span
+from aislewise.operators.joins import join_groups, stacked, within_span
 from aislewise.operators.loyalty import lines_for, movements, purchases, scored_pairs, visit_days
 from aislewise.policy import CAMPAIGN_DAYS, HIGH_SCORE
 from aislewise.sources.scratch import Keep, lazily
 from aislewise.sources.warehouse import Warehouse
 
 AUDIENCE = ["campaign", "launch_date", "profile"]
+OFFER = ["campaign", "launch_date", "subclass_id"]
 
 Match = str | Column
 
@@ -57,7 +60,7 @@ def in_window(day: Column | str, launch_date: str, days: int | None) -> Column:
     return elapsed >= 0 if days is None else elapsed.between(0, days - 1)
 
 
-def daily_purchases(warehouse: Warehouse, moves: DataFrame, subclasses: DataFrame) -> DataFrame:
+def daily_purchases(warehouse: Warehouse, moves: DataFrame, subclasses: DataFrame | None = None) -> DataFrame:
     """Each member, movement day and subclass with a purchase anywhere, and the net and cost of those in the chain."""
     flagged = with_chain_flag(warehouse, moves).select("ticket_id", "member_id", "move_day", "in_chain")
     lines = lines_for(warehouse, moves).join(article_subclasses(warehouse, subclasses), "item_id")
@@ -70,7 +73,7 @@ def daily_purchases(warehouse: Warehouse, moves: DataFrame, subclasses: DataFram
 
 @dataclass(frozen=True)
 class Measurement:
-    """Audiences and what their members did in the `days` from the launch on.
+    """Audiences and what their members did in the `days` from the launch on, but not after `last`.
 
     `pairs` holds campaign, launch_date, profile, member_id and subclass_id, and may repeat rows. In the derived
     frames the first three are one struct, `audience`, so that a null profile joins like any other.
@@ -80,11 +83,12 @@ class Measurement:
     pairs: DataFrame
     days: int | None = CAMPAIGN_DAYS
     keep: Keep = lazily
+    last: date | None = None
 
     @cached_property
     def moves(self) -> DataFrame:
         """The movements from the first launch until the last window closes."""
-        moves = movements(self.warehouse)
+        moves = movements(self.warehouse, last=self.last)
         if self.days is None:
             return moves.where(F.col("move_day") >= self.pairs.agg(F.min("launch_date")).scalar())
         return moves.where(within_span("move_day", self.pairs, "launch_date", F.date_add("launch_date", self.days - 1)))
@@ -96,25 +100,34 @@ class Measurement:
         return self.keep(members.select(F.struct(*AUDIENCE).alias("audience"), "member_id", "offered"))
 
     @cached_property
-    def responses(self) -> DataFrame:
-        """Per audience, member and audience subclass that they bought in the window: chain net and cost.
+    def targeted(self) -> DataFrame:
+        """Per audience and subclass, how many members were offered it."""
+        offers = self.members.select("audience", F.explode("offered").alias("subclass_id"))
+        return offers.groupBy("audience", "subclass_id").agg(F.count("*").alias("targeted"))
 
-        `as_offered` says whether it was the member's own subclass, and `targeted` how many were offered it.
-        """
-        targeted = (
-            self.members.select("audience", F.explode("offered").alias("subclass_id"))
-            .groupBy("audience", "subclass_id")
-            .agg(F.count("*").alias("targeted"))
-        )
+    def _bought(self, *by: str) -> DataFrame:
         as_offered = F.array_contains("offered", F.col("subclass_id")).alias("as_offered")
         bought = (
             daily_purchases(self.warehouse, self.moves, self.pairs)
             .join(self.members, "member_id")
             .where(in_window("move_day", "audience.launch_date", self.days))
-            .groupBy("audience", "member_id", "subclass_id", as_offered)
+            .groupBy("audience", "member_id", "subclass_id", as_offered, *by)
             .agg(F.sum("net").alias("net"), F.sum("cost").alias("cost"))
         )
-        return self.keep(join_groups(bought, targeted, ["audience", "subclass_id"]))
+        return self.keep(join_groups(bought, self.targeted, ["audience", "subclass_id"]))
+
+    @cached_property
+    def responses(self) -> DataFrame:
+        """Per audience, member and audience subclass that they bought in the window: chain net and cost.
+
+        `as_offered` says whether it was the member's own subclass, and `targeted` how many were offered it.
+        """
+        return self._bought()
+
+    @cached_property
+    def purchase_days(self) -> DataFrame:
+        """The `responses`, with a row for each `move_day`."""
+        return self._bought("move_day")
 
     @cached_property
     def returns(self) -> DataFrame:
@@ -204,36 +217,58 @@ def conversion_summary(measurement: Measurement, match: Match = "any", top: int
     return join_groups(buyers, best, AUDIENCE, "left")
 
 
-def treated_and_controls(warehouse: Warehouse, pairs: DataFrame, min_score: int = HIGH_SCORE) -> DataFrame:
-    """Per campaign, launch date and subclass: the members `messaged` about it, and comparable ones who weren't.
+def without_audience(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose member is nowhere in their campaign's audience."""
+    return rows.join(pairs.select("campaign", "member_id").distinct(), ["campaign", "member_id"], "left_anti")
 
-    The latter like the subclass and are nowhere in that campaign's audience.
+
+def control_counts(scored: DataFrame, pairs: DataFrame, *by: str) -> DataFrame:
+    """Per offer, and further columns of `scored`: the `controls`, who are scored for its subclass and weren't messaged.
+
+    They are all scored members less the scored members of the audience, so nobody is listed once for every launch.
     """
-    offer = ["campaign", "launch_date", "subclass_id"]
-    controls = (
-        scored_pairs(warehouse, min_score)
-        .join(pairs.select(*offer).distinct(), "subclass_id")
-        .join(pairs.select("campaign", "member_id").distinct(), ["campaign", "member_id"], "left_anti")
+    offers, group = pairs.select(*OFFER).distinct(), ["subclass_id", *by]
+    audience = pairs.select("campaign", "member_id").distinct()
+    messaged = audience.join(scored, "member_id").groupBy("campaign", *group).agg(F.count("*").alias("messaged"))
+    return (
+        offers.join(scored.groupBy(*group).count(), "subclass_id")
+        .join(messaged, ["campaign", *group], "left")
+        .select(*OFFER, *by, (F.col("count") - or_zero("messaged")).alias("controls"))
     )
-    treated = pairs.select(*offer, "member_id", F.lit(True).alias("messaged")).distinct()
-    return treated.union(controls.select(*offer, "member_id", F.lit(False)))
+
+
+def around_launches(activity: DataFrame, launches: DataFrame, first: Column, days: int | None) -> DataFrame:
+    """Each row of `activity` beside each launch for which its `move_day` lies between `first` and the window's end.
+
+    The two frames must agree in the columns that they share. Unless the window is open, the day is a join key too,
+    so a row meets only the launches around it, however many there have been.
+    """
+    shared = [name for name in launches.columns if name in activity.columns]
+    if days is None:
+        return join_groups(activity, launches, shared).where(F.col("move_day") >= first)
+    calendar = launches.withColumn("move_day", F.explode(F.sequence(first, F.date_add("launch_date", days - 1))))
+    return join_groups(activity, calendar, [*shared, "move_day"])
 
 
 def campaign_lift_vs_untargeted(measurement: Measurement, min_score: int = HIGH_SCORE) -> DataFrame:
-    """Per campaign, launch date and subclass: how much likelier messaged members were to buy than comparable ones."""
-    bought = daily_purchases(measurement.warehouse, measurement.moves, measurement.pairs)
-    messaged, converted = F.col("messaged"), F.col("converted")
-    counts = (
-        treated_and_controls(measurement.warehouse, measurement.pairs, min_score)
-        .join(visit_days(bought, "subclass_id"), ["member_id", "subclass_id"], "left")
-        .withColumn("converted", F.exists("days", lambda day: in_window(day, "launch_date", measurement.days)))
-        .groupBy("campaign", "launch_date", "subclass_id")
-        .agg(
-            F.count_if(messaged).alias("targeted"),
-            F.count_if(messaged & converted).alias("targeted_buyers"),
-            F.count_if(~messaged).alias("untargeted"),
-            F.count_if(~messaged & converted).alias("untargeted_buyers"),
-        )
-    )
+    """Per campaign, launch date and subclass: how much likelier messaged members were to buy than comparable ones.
+
+    The latter like the subclass and are nowhere in that campaign's audience.
+    """
+    warehouse, pairs = measurement.warehouse, measurement.pairs
+    fans = in_subclasses(scored_pairs(warehouse, min_score), pairs)
+    messages = pairs.select(*OFFER, "member_id").distinct()
+    bought = daily_purchases(warehouse, measurement.moves, pairs)
+    in_time = around_launches(bought, pairs.select(*OFFER).distinct(), F.col("launch_date"), measurement.days)
+    buyers = measurement.keep(in_time.select(messages.columns).distinct())
+    untargeted_buyers = without_audience(buyers.join(fans, ["member_id", "subclass_id"], "left_semi"), pairs)
+    tallies = {
+        "targeted": (messages, F.lit(1)),
+        "targeted_buyers": (join_groups(buyers, messages, messages.columns), F.lit(1)),
+        "untargeted": (control_counts(fans, pairs), F.col("controls")),
+        "untargeted_buyers": (untargeted_buyers, F.lit(1)),
+    }
+    parts = [rows.select(*OFFER, count.alias(name)) for name, (rows, count) in tallies.items()]
+    counts = stacked(*parts).groupBy(*OFFER).agg(*(total(name).alias(name) for name in tallies))
     lift = share(share("targeted_buyers", "targeted"), share("untargeted_buyers", "untargeted"))
     return counts.withColumn("lift", lift)

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import UNITS_TOTAL, or_zero, share, total
-from aislewise.functions.dates import runs_on
 from aislewise.operators.dimensions import listed_articles, with_article
-from aislewise.operators.joins import large
-from aislewise.operators.sales import daily_cells
+from aislewise.operators.sales import covered_cells
 from aislewise.operators.stock import stock_on_hand, stock_yesterday
 from aislewise.policy import CAMPAIGN_DAYS
 from aislewise.sources.warehouse import Warehouse
@@ -81,11 +79,12 @@ def promo_forecast_accuracy(warehouse: Warehouse, as_of: date) -> DataFrame:
         .groupBy(*offer)
         .agg(F.max("forecast_units").alias("forecast"))
     )
-    sold = daily_cells(warehouse.ticket_lines).select(
-        "sale_day", F.col("item_id").alias("sold_item"), F.col("store_id").alias("sold_store"), "units"
+    sold = covered_cells(warehouse.dated("ticket_lines", last=as_of), offers, "units").select(*offer, "units")
+    outcomes = (
+        offers.unionByName(sold, allowMissingColumns=True)
+        .groupBy(*offer)
+        .agg(F.max("forecast").alias("forecast"), total("units").alias("actual"))
     )
-    covers = (F.col("item_id") == F.col("sold_item")) & (F.col("store_id") == F.col("sold_store")) & runs_on()
-    outcomes = offers.join(large(sold), covers, "left").groupBy(*offer, "forecast").agg(total("units").alias("actual"))
     error = F.abs(F.col("forecast") - F.col("actual").cast(UNITS_TOTAL))
     events = outcomes.groupBy("event_id").agg(
         F.count("*").alias("offers"),

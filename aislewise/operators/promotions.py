@@ -25,11 +25,18 @@ from aislewise.functions.arithmetic import (
     truncate,
 )
 from aislewise.functions.dates import Month, includes_day, period_of, runs_on
-from aislewise.operators.dimensions import article_subclasses, classified_articles, with_subclass_name
+from aislewise.operators.dimensions import (
+    article_subclasses,
+    chain_stores,
+    classified_articles,
+    in_stores,
+    store_code_in,
+    with_subclass_name,
+)
 from aislewise.operators.joins import join_groups, within_span
 from aislewise.operators.prices import typed_promotions
-from aislewise.operators.sales import CELL, daily_cells, lines_sold
-from aislewise.policy import REPORTED_OFFER_TYPES
+from aislewise.operators.sales import CELL, baseline_cells, daily_cells, lines_sold
+from aislewise.policy import NO_BASELINE_STORES, REPORTED_OFFER_TYPES
 from aislewise.sources.scratch import Keep, lazily
 from aislewise.sources.warehouse import Warehouse
 
@@ -84,6 +91,12 @@ class PromoMonth:
         cells = daily_cells(self.lines).select(*CELL, "units", "net", "margin", "tickets")
         return self.keep(cells.join(article_subclasses(self.warehouse), "item_id"))
 
+    @cached_property
+    def baselines(self) -> DataFrame:
+        """The month's baselines per cell, in the chain stores where they can be trusted."""
+        stores = chain_stores(self.warehouse).where(~store_code_in(NO_BASELINE_STORES))
+        return self.keep(in_stores(baseline_cells(self.warehouse, self.month.first, self.month.last), stores))
+
     @cached_property
     def matches(self) -> DataFrame:
         """Each cell beside each offer that covers it."""
@@ -162,13 +175,11 @@ def promo_catalog(promos: PromoMonth) -> DataFrame:
 def published_items(promos: PromoMonth) -> DataFrame:
     """How many articles each event offered, per store and subclass."""
     event = ["offer_type", "event_name", "start_date", "end_date"]
-    keys = [*event, "store_code", "class_id", "subclass_id"]
+    keys = [*event, "store_code", "class_id", "subclass_id", "store_name"]
     offered = promos.labelled(promos.rows.select(*event, *SHELF).distinct())
-    counts = offered.groupBy(*keys).agg(
-        F.min("store_name").alias("store_name"), F.count_distinct("item_id").alias("article_count")
-    )
+    counts = offered.groupBy(*keys).agg(F.count_distinct("item_id").alias("article_count"))
     named = with_subclass_name(promos.warehouse, counts)
-    return named.select(*keys, "store_name", "subclass_name", "article_count")
+    return named.select(*keys, "subclass_name", "article_count")
 
 
 def promo_sales_lines(promos: PromoMonth) -> DataFrame:
@@ -234,7 +245,7 @@ def promo_unit_share(promos: PromoMonth) -> DataFrame:
     )
 
 
-def _in_promoted_categories(promos: PromoMonth, sales: DataFrame) -> DataFrame:
+def in_promoted_categories(promos: PromoMonth, sales: DataFrame) -> DataFrame:
     """The sales made while their subclass was promoted in their store, once each, with a `promoted` flag."""
     covered_days = F.bit_or(promos.month.days_between())
     aisles = promos.offers.groupBy(*AISLE).agg(covered_days.alias("aisle_days"))
@@ -249,7 +260,7 @@ def ticket_share(promos: PromoMonth) -> DataFrame:
     Tickets are counted per article, so one with two articles counts twice. In `promo_share_counted_once` it doesn't.
     """
     counts = (
-        _in_promoted_categories(promos, promos.cells)
+        in_promoted_categories(promos, promos.cells)
         .groupBy("subclass_id")
         .agg(
             total(F.when(F.col("promoted"), F.col("tickets"))).alias("promo_tickets"),
@@ -267,7 +278,7 @@ def ticket_share(promos: PromoMonth) -> DataFrame:
 
 def promo_share_counted_once(promos: PromoMonth) -> DataFrame:
     """Per subclass, promoted and category sales, units and tickets, with every line and ticket counted once."""
-    lines = _in_promoted_categories(promos, promos.lines.join(article_subclasses(promos.warehouse), "item_id"))
+    lines = in_promoted_categories(promos, promos.lines.join(article_subclasses(promos.warehouse), "item_id"))
     promoted = F.col("promoted")
     amounts = {
         "promo_net": (F.when(promoted, F.col("net_amount")), MONEY_TOTAL),

@@ -6,12 +6,12 @@ a best seller has, it has at most one cell per store and day.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import fixed_point_total, line_cost, line_margin, total
-from aislewise.functions.dates import runs_on
-from aislewise.operators.joins import large
+from aislewise.functions.dates import months_spanned, runs_on
+from aislewise.operators.joins import large, span_of
 from aislewise.sources.warehouse import Warehouse
 
 CELL = ["sale_day", "store_id", "item_id"]
@@ -19,8 +19,7 @@ CELL = ["sale_day", "store_id", "item_id"]
 
 def lines_sold(warehouse: Warehouse, first: date, last: date | None = None) -> DataFrame:
     """The ticket lines sold from `first` on, or from `first` through `last`."""
-    lines = warehouse.ticket_lines.where(F.col("sale_day") >= first)
-    return lines if last is None else lines.where(F.col("sale_day") <= last)
+    return warehouse.dated("ticket_lines", first, last)
 
 
 def daily_cells(lines: DataFrame) -> DataFrame:
@@ -35,11 +34,33 @@ def daily_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def cells_by_event(cells: DataFrame, promotions: DataFrame) -> DataFrame:
+def under_offers(daily: DataFrame, offers: DataFrame, key: str, first: Column, last: Column) -> DataFrame:
+    """Daily sales from `first` through `last`, each beside every offer of its `key` and store that covers its day.
+
+    An offer enters the join once for each month that it spans, and meets only that month's days. Without that key
+    every offer of a shelf would meet every day of its history.
+    """
+    by_month = offers.withColumn("month", F.explode(months_spanned(first, last)))
+    dated = daily.withColumn("month", F.trunc("sale_day", "month"))
+    return dated.join(large(by_month), [key, "store_id", "month"]).where(runs_on()).drop("month")
+
+
+def covered_cells(lines: DataFrame, offers: DataFrame, *measures: str) -> DataFrame:
+    """The lines' daily cells with some of their measures, each beside every offer that covers it."""
+    return under_offers(daily_cells(lines).select(*CELL, *measures), offers, "item_id", *span_of(lines, "sale_day"))
+
+
+def cells_by_event(lines: DataFrame, promotions: DataFrame, *measures: str) -> DataFrame:
     """Each cell with the `event_id` of each event that covers it: once, however many of the event's rows do."""
     runs = promotions.select("event_id", "item_id", "store_id", "start_date", "end_date").distinct()
-    covered = cells.join(large(runs), ["item_id", "store_id"]).where(runs_on())
-    return covered.select("event_id", *cells.columns).distinct()
+    return covered_cells(lines, runs, *measures).select("event_id", *CELL, *measures).distinct()
+
+
+def baseline_cells(warehouse: Warehouse, first: date | None, last: date) -> DataFrame:
+    """The stored `baseline` per day, store and article, for the cells that have one."""
+    rows = warehouse.dated("baselines", first, last).where("baseline_units IS NOT NULL")
+    dated = rows.withColumn("sale_day", F.to_date("baseline_at"))
+    return dated.groupBy(*CELL).agg(F.sum("baseline_units").alias("baseline"))
 
 
 def baskets(lines: DataFrame, *by: str) -> DataFrame:

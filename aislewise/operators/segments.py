@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from aislewise.functions.contacts import has_contact, has_usable_name, masked_document, takes_chat
 from aislewise.functions.dates import months_before
 from aislewise.operators.dimensions import article_subclasses, in_subclasses
+from aislewise.operators.joins import join_groups
 from aislewise.operators.loyalty import bought, lines_for, movements, recent_visitors, scored_pairs
 from aislewise.policy import HIGH_SCORE, TOP_SCORE
-from aislewise.sources.scratch import Keep, lazily
+from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
 
 PAIR = ["member_id", "subclass_id"]
@@ -56,20 +57,26 @@ class FeaturedShoppers:
     warehouse: Warehouse
     featured: DataFrame
     as_of: date
-    keep: Keep = lazily
+    keep: Keep = materialize
 
     @cached_property
-    def moves(self) -> DataFrame:
-        """Last month's movements."""
-        return movements(self.warehouse, months_before(self.as_of, 1))
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        """The ticket lines that can belong to them."""
-        return lines_for(self.warehouse, self.moves)
-
-    def _bought(self, articles: DataFrame, *labels: str) -> DataFrame:
-        return self.keep(bought(self.moves, self.lines, articles, *labels))
+    def purchases(self) -> DataFrame:
+        """Who bought what last month, as far as it concerns the list: one pass over the sales for all segments.
+
+        `item_id`, `subclass_id` and `brand_name` are the article's where they are featured, and null otherwise.
+        """
+        articles = self.warehouse.articles.withColumn("branded", F.col("brand_name").isNotNull())
+        labels = {f"featured_{label}": label for label in ("item_id", "subclass_id", "brand_name")}
+        for featured, label in labels.items():
+            listed = self.featured.select(label).distinct().withColumn(featured, F.col(label))
+            articles = join_groups(articles, listed, [label], "left")
+        moves = movements(self.warehouse, months_before(self.as_of, 1))
+        concerned = articles.dropna("all", subset=list(labels))
+        found = bought(moves, lines_for(self.warehouse, moves), concerned, *labels, "branded")
+        return self.keep(found.withColumnsRenamed(labels))
+
+    def _bought(self, *labels: str) -> DataFrame:
+        return self.purchases.select("member_id", *labels).where(F.col(labels[0]).isNotNull()).distinct()
 
     @cached_property
     def subclasses(self) -> DataFrame:
@@ -84,18 +91,17 @@ class FeaturedShoppers:
     @cached_property
     def item_purchases(self) -> DataFrame:
         """Who bought which featured article."""
-        return self._bought(self.featured, "item_id")
+        return self._bought("item_id")
 
     @cached_property
     def subclass_purchases(self) -> DataFrame:
         """Who bought in which featured subclass, and whether the article was `branded`."""
-        articles = in_subclasses(self.warehouse.articles, self.featured)
-        return self._bought(articles.withColumn("branded", F.col("brand_name").isNotNull()), "subclass_id", "branded")
+        return self._bought("subclass_id", "branded")
 
     @cached_property
     def brand_purchases(self) -> DataFrame:
         """Who bought which featured brand, in whatever subclass."""
-        return self._bought(self.warehouse.articles.join(self.featured, "brand_name", "left_semi"), "brand_name")
+        return self._bought("brand_name")
 
     def scores(self, lowest: int) -> DataFrame:
         """The members with at least this affinity for a featured subclass."""

@@ -1,39 +1,21 @@
 """Uplift: promoted units against the baseline that would have sold without the promotion."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import UNITS_TOTAL, percent, rounded_ratio, total, truncate, truncated_ratio
-from aislewise.functions.dates import local_time, runs_on
-from aislewise.operators.dimensions import chain_stores, in_stores, store_code_in
+from aislewise.functions.dates import runs_on
 from aislewise.operators.joins import join_groups
 from aislewise.operators.prices import shelf_medians, with_best_offer
 from aislewise.operators.promotions import SHELF, PromoMonth
 from aislewise.operators.sales import CELL
-from aislewise.policy import NO_BASELINE_STORES
-from aislewise.sources.warehouse import Warehouse
-
-
-def baseline_cells(warehouse: Warehouse, first: date | None, last: date) -> DataFrame:
-    """The stored `baseline` per day, store and article, for the cells that have one."""
-    rows = warehouse.baselines.where("baseline_units IS NOT NULL")
-    rows = rows.where(F.col("baseline_at") < local_time(last + timedelta(1)))
-    if first:
-        rows = rows.where(F.col("baseline_at") >= local_time(first))
-    dated = rows.withColumn("sale_day", F.to_date("baseline_at"))
-    return dated.groupBy(*CELL).agg(F.sum("baseline_units").alias("baseline"))
-
-
-def _usable_baselines(promos: PromoMonth) -> DataFrame:
-    stores = chain_stores(promos.warehouse).where(~store_code_in(NO_BASELINE_STORES))
-    return in_stores(baseline_cells(promos.warehouse, promos.month.first, promos.month.last), stores)
 
 
 def baseline_coverage(promos: PromoMonth) -> DataFrame:
     """One row: how many of the month's promoted cells have no baseline and so are missing from the uplift."""
-    cells = promos.matches.select(*CELL).distinct().join(_usable_baselines(promos), CELL, "left")
+    cells = promos.matches.select(*CELL).distinct().join(promos.baselines, CELL, "left")
     counts = cells.agg(F.count("*").alias("cells"), F.count_if(F.col("baseline").isNull()).alias("missing_cells"))
     return counts.withColumn("missing_pct", percent("missing_cells", "cells", 0).cast("int"))
 
@@ -50,7 +32,7 @@ def uplift_daily(promos: PromoMonth) -> DataFrame:
         .agg(F.count_if(promos.qualifies()).alias("copies"))
     )
     covered = (
-        promos.cells.join(_usable_baselines(promos), CELL)
+        promos.cells.join(promos.baselines, CELL)
         .join(events, SHELF)
         .where(runs_on())
         .groupBy(*CELL, "subclass_id", "units", "baseline")
@@ -77,9 +59,9 @@ def _summed(uplift: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def uplift_by_subclass(daily: DataFrame) -> DataFrame:
+def uplift_by_subclass(daily: DataFrame, *labels: str) -> DataFrame:
     """The whole units of `uplift_daily` added up per subclass, with their difference and ratio."""
-    return _summed(daily, "subclass_id")
+    return _summed(daily, "subclass_id", *labels)
 
 
 def uplift_total(uplift: DataFrame) -> DataFrame:
@@ -100,7 +82,7 @@ def uplift_by_discount(promos: PromoMonth, as_of: date, step: int = 10) -> DataF
     The discount is the cell's best offer against the article's median shelf price on the eve of `as_of`.
     `discount_from` is its band's lower end in per cent; it is null where there is no discount to be seen.
     """
-    sold = promos.cells.select(*CELL, "units").join(_usable_baselines(promos), CELL)
+    sold = promos.cells.select(*CELL, "units").join(promos.baselines, CELL)
     shelf = F.col("median_price").cast("decimal(19,3)")
     saving = shelf - F.col("offer_price")
     band = F.when((saving > 0) & (shelf > 0), truncated_ratio(saving * 100, shelf * step) * step)

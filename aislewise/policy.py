@@ -55,3 +55,6 @@ LAPSED = "LAPSED"
 
 # A campaign is measured over this many days, its launch day included.
 CAMPAIGN_DAYS = 7
+
+# After so many months without a visit, a member of the region is offered every subclass of a campaign.
+REGIONAL_LAPSE_MONTHS = 6

@@ -2,7 +2,7 @@
 
 A conversion needs a ticket's lines and its loyalty movement, and either can arrive first, however late.
 Each side is reduced to what could matter, per ticket and offered subclass, and kept in a ledger. A batch
-looks up only its own tickets there and adds what it changes about them to the result.
+opens only the parts that hold its own tickets, and adds what it changes about them to the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewise.functions.arithmetic import MONEY_TOTAL, or_zero, total
 from aislewise.functions.dates import month_number
 from aislewise.operators.dimensions import article_subclasses, chain_stores, in_stores
-from aislewise.operators.joins import within_span
+from aislewise.operators.joins import within_ranges
 from aislewise.operators.measurement import in_window
 from aislewise.policy import CAMPAIGN_DAYS
 from aislewise.sources.schemas import LOYALTY_MOVES, TICKET_LINES
 from aislewise.sources.scratch import scratch_tables
-from aislewise.sources.stored_table import LOADS_PER_PART, StoredTable
+from aislewise.sources.stored_table import StoredTable
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.arrivals import DEFAULT_PACE, Pace, read_arrivals, start_applying
 
@@ -30,6 +30,10 @@ CONVERSIONS = f"{OFFER_COLUMNS}, first_purchase date, tickets bigint, net_sales
 # An entry is either a basket, with `net`, or a claim of an offer on a ticket, with the offer and its `moves`.
 LEDGER = f"batch bigint, ticket_id bigint, {OFFER_COLUMNS}, net {MONEY_TOTAL}, move_day date, moves bigint"
 
+# The ledger is stored in ranges of about a million ticket numbers, which take turns among this many partitions.
+RANGE_BITS = 20
+LEDGER_PARTS = 4096
+
 
 def conversions_table(spark: SparkSession, folder: str) -> StoredTable:
     """One row per offer that was taken up, stored by month of launch."""
@@ -57,7 +61,7 @@ def ledger_entries(warehouse: Warehouse, arrivals: DataFrame, days: int) -> Data
 def conversion_changes(ledger: DataFrame, batch: int) -> DataFrame:
     """Per offer, what one batch of the ledger adds: the pairings with it, less the pairings before it."""
     fresh = ledger.where(F.col("batch") == batch).select(*BASKET)
-    nearby = ledger.where(within_span("ticket_id", fresh, "ticket_id"))
+    nearby = ledger.where(within_ranges("ticket_id", fresh))
     touched_claims = nearby.where("moves IS NOT NULL").join(fresh, BASKET, "left_semi")
     earlier = F.col("batch") < batch
     baskets = (
@@ -99,12 +103,14 @@ def follow_conversions(
     """Match arriving lines and movements to the logged offers, and upsert the conversions within `days` of launch."""
     spark = warehouse.spark
     table = conversions_table(spark, table_folder)
-    ledger = StoredTable(spark, f"{table_folder}/_ledger", LEDGER, F.floor(F.col("batch") / LOADS_PER_PART))
+    ticket_range = F.pmod(F.shiftright("ticket_id", RANGE_BITS), LEDGER_PARTS)
+    ledger = StoredTable(spark, f"{table_folder}/_ledger", LEDGER, ticket_range)
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         ledger.append(ledger_entries(warehouse, arrivals, days).withColumn("batch", F.lit(batch)), position=batch)
+        touched = ledger.read(ledger.parts_of(arrivals))
         with scratch_tables(spark) as keep:
-            table.merge(keep(conversion_changes(ledger.read(), batch)), _combine, position=batch)
+            table.merge(keep(conversion_changes(touched, batch)), _combine, position=batch)
 
     lines = read_arrivals(spark, lines_folder, TICKET_LINES, pace).select("ticket_id", "item_id", "net_amount")
     moves = read_arrivals(spark, moves_folder, LOYALTY_MOVES, pace).drop("movement_type", "loaded_at")

@@ -10,7 +10,7 @@ from aislewise.functions.arithmetic import COST_TOTAL, MONEY_TOTAL, UNITS_TOTAL
 from aislewise.functions.dates import month_number, overlaps
 from aislewise.operators.joins import span_of
 from aislewise.operators.prices import typed_promotions
-from aislewise.operators.sales import CELL, cells_by_event, daily_cells
+from aislewise.operators.sales import cells_by_event
 from aislewise.policy import REPORTED_OFFER_TYPES
 from aislewise.sources.schemas import TICKET_LINES
 from aislewise.sources.scratch import scratch_tables
@@ -34,8 +34,8 @@ def event_sales_table(spark: SparkSession, folder: str) -> StoredTable:
 def event_sales(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """The lines' sales per event and day. A line counts once for each event, however many of its rows cover it."""
     current = promotions.where(overlaps(*span_of(lines, "sale_day")))
-    cells = daily_cells(lines).withColumnRenamed("net", "net_sales").select(*CELL, *MEASURES)
-    return cells_by_event(cells, current).groupBy(*EVENT_DAY).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    cells = cells_by_event(lines, current, "line_count", "units", "net", "margin").withColumnRenamed("net", "net_sales")
+    return cells.groupBy(*EVENT_DAY).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
 
 def follow_promo_sales(

@@ -56,7 +56,7 @@ def test_campaign_subclasses_by_either_code_and_with_exclusions(build):
 def test_winback_picks_the_best_liked_subclass_and_can_honour_opt_outs(build):
     warehouse = build(
         articles=[dict(item_id=n, subclass_id=n) for n in (1, 2, 3)],
-        members=[dict(member_id=1), dict(member_id=2, opted_out=True)],
+        members=[dict(member_id=1), dict(member_id=2, opted_out=True, phone="0002")],
         affinity_scores=[dict(subclass_id=1, score=4), dict(subclass_id=3), dict(subclass_id=2), dict(member_id=2)],
         loyalty_moves=[dict(member_id=None)],
     )

@@ -2,16 +2,31 @@
 
 import re
 from collections.abc import Iterator
+from datetime import date
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from aislewise import Month, Warehouse
-from aislewise.operators import audience_files, loyalty, measurement, promotions, quality, segments, stock, trends
+from aislewise.operators import (
+    audience_files,
+    audiences,
+    comparison,
+    joins,
+    loyalty,
+    measurement,
+    planning,
+    promotions,
+    quality,
+    segments,
+    stock,
+    trends,
+)
 from aislewise.operators.promotions import PromoMonth
 from aislewise.operators.ranking import exact_median
 from aislewise.sources.schemas import TABLES
+from aislewise.sources.scratch import lazily
 from tests.support import ORDINARY, TODAY, rows, write_warehouse
 
 FEBRUARY = Month(2024, 2)
@@ -35,14 +50,19 @@ SKEWED = {
 }
 
 
+def generated(spark, name: str, count: int, **varying: str):
+    """So many ordinary rows of a table in twelve partitions, with some columns computed from the row's `id`."""
+    values = {key: F.lit(ORDINARY.get(key)) for key in TABLES[name].names}
+    values |= {key: F.expr(text) for key, text in varying.items()}
+    columns = [values[field.name].cast(field.dataType).alias(field.name) for field in TABLES[name]]
+    return spark.range(0, count, 1, 12).select(*columns)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory) -> Warehouse:
     folder, tables = tmp_path_factory.mktemp("skewed"), {}
     for name, varying in SKEWED.items():
-        values = {key: F.lit(ORDINARY.get(key)) for key in TABLES[name].names}
-        values |= {key: F.expr(text) for key, text in varying.items()}
-        columns = [values[field.name].cast(field.dataType).alias(field.name) for field in TABLES[name]]
-        spark.range(0, ROWS, 1, 12).select(*columns).write.parquet(f"{folder}/{name}")
+        generated(spark, name, ROWS, **varying).write.parquet(f"{folder}/{name}")
         tables[name] = spark.read.parquet(f"{folder}/{name}")
     return Warehouse.from_folder(spark, write_warehouse(folder)).replacing(**tables)
 
@@ -67,6 +87,13 @@ def metric(step, name: str) -> int:
     return step.metrics().apply(name).value()
 
 
+def scanned(frame, table: str, name: str) -> int:
+    """A metric of the one scan of a table."""
+    scans = [step for step in steps_run(frame) if step.nodeName().startswith("Scan")]
+    (scan,) = (step for step in scans if table in step.relation().location().rootPaths().toString())
+    return metric(scan, name)
+
+
 def most_rows_in_one_task(frame) -> float:
     """Roughly the largest number of rows that any task fetched from a shuffle."""
     most = 0.0
@@ -99,14 +126,21 @@ def as_if_large(settings):
     )
 
 
+def calendar_of(warehouse: Warehouse):
+    dates = warehouse.audience_log.selectExpr("campaign", "launch_date AS start_date", "launch_date + 6 AS end_date")
+    return dates.distinct()
+
+
 OPERATORS = {
     "days on hand": lambda w: stock.days_on_hand_report(w, TODAY),
     "sales share": lambda w: promotions.promo_sales_share(PromoMonth(w, FEBRUARY)),
     "shares counted once": lambda w: promotions.promo_share_counted_once(PromoMonth(w, FEBRUARY)),
     "class trend": lambda w: trends.class_units_trend(w, FEBRUARY, FEBRUARY),
     "dominant store": lambda w: loyalty.dominant_store(w, TODAY),
-    "item buyers": lambda w: segments.item_buyers(segments.FeaturedShoppers(w, w.articles, TODAY)),
+    "item buyers": lambda w: segments.item_buyers(segments.FeaturedShoppers(w, w.articles, TODAY, lazily)),
     "campaign results": lambda w: measurement.campaign_results(measurement.Measurement(w, w.audience_log)),
+    "audience comparison": lambda w: comparison.audience_comparison(w, w.audience_log, calendar_of(w)),
+    "lift": lambda w: measurement.campaign_lift_vs_untargeted(measurement.Measurement(w, w.audience_log)),
     "duplicate keys": lambda w: quality.duplicate_keys(w.audience_log, ["campaign", "member_id"]),
     "median": lambda w: exact_median(w.ticket_lines, ["store_id"], "net_amount"),
 }
@@ -137,6 +171,78 @@ def test_a_short_look_back_skips_the_files_of_older_tickets(spark, skewed, tmp_p
     assert 100 <= metric(scan, "numOutputRows") <= ROWS / 4
 
 
+def test_stray_ticket_numbers_do_not_widen_a_closed_window(spark, skewed, tmp_path):
+    generated(spark, "ticket_lines", ROWS, ticket_id="id").write.parquet(f"{tmp_path}/lines")
+    warehouse = skewed.replacing(ticket_lines=spark.read.parquet(f"{tmp_path}/lines"))
+    tickets = "CASE id WHEN 0 THEN -9e18 WHEN 1 THEN 9e18 WHEN 2 THEN NULL ELSE 55000 + id END"
+    lines = loyalty.lines_for(warehouse, generated(spark, "loyalty_moves", 103, ticket_id=tickets))
+    assert lines.count() == 100
+    assert scanned(lines, "lines", "numOutputRows") <= ROWS / 12
+
+
+def test_ranges_cover_ids_that_are_scattered_over_very_many_blocks(spark):
+    ids = spark.range(20_000).select(F.shiftright(F.xxhash64("id"), 3).alias("ticket_id"))
+    occupied = joins.occupied_ranges(ids, "ticket_id")
+    assert ids.where(occupied.covers).count() == occupied.rows == 20_000
+
+
+def test_the_regional_tier_shuffles_only_its_candidates_tickets(spark, skewed, monkeypatch):
+    days = "if(id % 100 = 0, DATE '2023-01-05', DATE '2024-03-01')"
+    warehouse = skewed.replacing(
+        ticket_lines=generated(spark, "ticket_lines", ROWS, ticket_id="id", sale_day=days),
+        loyalty_moves=generated(spark, "loyalty_moves", ROWS, ticket_id="id", member_id="id % 200", move_day=days),
+        members=skewed.members.where("member_id < 200"),
+    )
+    absent = audiences.absent_region_members(warehouse, [101], TODAY, 6)
+    shuffles = [step.shuffle() for step in steps_run(absent) if step.nodeName() == "ShuffleQueryStage"]
+    assert max(metric(shuffle, "shuffleRecordsWritten") for shuffle in shuffles) <= ROWS / 100
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10)
+    too_many_to_broadcast = audiences.absent_region_members(warehouse, [101], TODAY, 6)
+    assert rows(absent, "member_id") == rows(too_many_to_broadcast, "member_id") == [0, 100]
+
+
+def test_a_ticket_of_very_many_members_is_paired_in_many_tasks(spark, as_if_large):
+    lines = generated(spark, "ticket_lines", 40, item_id="id")
+    moves = generated(spark, "loyalty_moves", 40_000, member_id="id").select("ticket_id", "member_id")
+    per_task = rows(loyalty.purchases(moves, lines, "item_id").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 40 * 40_000 > 4 * max(per_task)
+
+
+def test_twice_the_history_makes_about_twice_the_pairs(spark, build, monkeypatch):
+    def pairs_met(weeks: int) -> int:
+        first = "DATE '2020-01-06' + int(id) * "
+        offers = dict(event_id="id", start_date=f"{first} 7", end_date=f"{first} 7 + 6", forecast_units="1")
+        warehouse = build().replacing(
+            ticket_lines=generated(spark, "ticket_lines", 7 * weeks, sale_day=f"{first} 1"),
+            promotions=generated(spark, "promotions", weeks, **offers),
+        )
+        # Every cell holds one unit, so without the test of the dates the units count the pairs that the keys let meet.
+        return int(sum(rows(planning.promo_forecast_accuracy(warehouse, TODAY), "actual_units")))
+
+    assert pairs_met(100) == 700
+    monkeypatch.setattr("aislewise.operators.sales.runs_on", lambda: F.lit(True))
+    assert 700 < pairs_met(200) < 2.1 * pairs_met(100)
+
+
+@pytest.mark.parametrize("check", [False, True])
+@pytest.mark.parametrize("partition, form, files", [("period", "yyyy-MM", 1), ("day", "yyyy-MM-dd", 29)])
+def test_a_month_reads_only_its_own_folders(spark, tmp_path, check, partition, form, files):
+    baselines = generated(spark, "baselines", 90, baseline_at="DATE '2024-01-01' + int(id)").coalesce(1)
+    dated = baselines.withColumn(partition, F.date_format("baseline_at", form))
+    dated.write.partitionBy(partition).parquet(f"{tmp_path}/baselines.parquet")
+    warehouse = Warehouse.from_folder(spark, str(tmp_path), check).until(date(2024, 3, 1))
+    february = warehouse.dated("baselines", FEBRUARY.first, FEBRUARY.last)
+    assert february.columns == warehouse.baselines.columns == TABLES["baselines"].names
+    assert (february.count(), scanned(february, "baselines", "numFiles")) == (29, files)
+
+
+def test_files_that_were_taken_in_full_are_not_opened_again(spark, tmp_path):
+    generated(spark, "ticket_lines", 120).write.parquet(f"{tmp_path}/ticket_lines.parquet")
+    warehouse = Warehouse.from_folder(spark, str(tmp_path))
+    files = sorted(set(rows(warehouse.outside_files("ticket_lines", []), "file")))
+    assert scanned(warehouse.outside_files("ticket_lines", files[1:]), "ticket_lines", "numFiles") == 1
+
+
 def test_the_month_and_the_needed_columns_reach_the_scan(small):
     margin = promotions.promo_margin(PromoMonth(small, FEBRUARY))
     scans = [step.metadata() for step in steps_run(margin) if step.nodeName().startswith("Scan")]

@@ -92,3 +92,25 @@ def test_conversions_match_whichever_side_arrives_first(spark, build, arrive, st
     arrive("ticket_lines", dict(ticket_id=1, net_amount=-3))
     arrive("loyalty_moves", dict(ticket_id=1, move_day="2024-02-22"))
     assert catch_up() == [("2024-02-22", 2, 14)]
+
+
+def test_a_batch_opens_only_the_ledger_parts_of_its_tickets(spark, build, arrive, tmp_path, monkeypatch):
+    warehouse, folder = build(audience_log=[{}]), f"{tmp_path}/table"
+    opened, changes = [], conversions.conversion_changes
+
+    def noting_parts(ledger, batch):
+        opened.append({file.split("/")[-2] for file in ledger.inputFiles()})
+        return changes(ledger, batch)
+
+    def catch_up():
+        inputs = f"{tmp_path}/ticket_lines", f"{tmp_path}/loyalty_moves"
+        conversions.follow_conversions(warehouse, *inputs, folder).awaitTermination()
+        return rows(conversions.conversions_table(spark, folder).read(), "tickets", "net_sales")
+
+    monkeypatch.setattr(conversions, "conversion_changes", noting_parts)
+    arrive("ticket_lines", *(dict(ticket_id=part << conversions.RANGE_BITS, net_amount=part) for part in (1, 2, 3)))
+    arrive("loyalty_moves", dict(ticket_id=3 << conversions.RANGE_BITS))
+    assert catch_up() == [(1, 3)]
+    arrive("loyalty_moves", dict(ticket_id=1 << conversions.RANGE_BITS))
+    assert catch_up() == [(2, 4)]
+    assert opened[-1] == {"part=1"}
