@@ -38,20 +38,28 @@ JOBS: dict[str, Callable[..., Any]] = {
     "calendar-report": price_reports.publish_calendar_report,
     "monthly-pack": promo_reports.publish_monthly_pack,
     "margin-trend": promo_reports.publish_margin_trend,
+    "hierarchy-report": promo_reports.publish_hierarchy_report,
+    "event-review": promo_reports.publish_event_review,
+    "demand-study": promo_reports.publish_demand_study,
+    "price-history": price_reports.publish_price_history,
     "readiness": item_reports.publish_readiness_report,
     "scorecard": item_reports.publish_scorecard,
     "weekly-audience": weekly_audience.build_weekly_audience,
+    "plan-audiences": weekly_audience.plan_audiences,
     "featured-audiences": featured_audiences.build_featured_audiences,
     "backfill-audiences": audience_loads.backfill_audiences,
     "store-uploads": audience_loads.store_uploads,
     "export-contacts": audience_loads.export_contact_lists,
     "measure": campaign_reports.measure_campaigns,
+    "response-curves": campaign_reports.follow_campaigns,
+    "holdout-effects": campaign_reports.measure_against_holdouts,
     "campaign-effects": campaign_reports.estimate_campaign_effects,
     "measure-files": campaign_reports.measure_file_audience,
     "compare": campaign_reports.compare_campaigns,
     "compare-shadow": campaign_reports.compare_with_shadow,
     "cohort-study": campaign_reports.study_regional_cohort,
     "member-profile": member_reports.profile_members,
+    "retention": member_reports.publish_retention,
     "audit-warehouse": audits.audit_warehouse,
     "audit-promotions": audits.audit_promotions,
     "load-lines": sales_loads.load_ticket_lines,
@@ -73,10 +81,13 @@ PYTHON_ONLY = ("warehouse", "generations")
 DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 MONTH = {"type": Month.parse, "metavar": "YYYY-MM"}
 CAMPAIGN = {"type": Campaign.parse, "metavar": "NAME,START,END"}
+NO_END = {"action": "store_const", "const": None, "help": "let the window run from the launch to the end of the data"}
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "as_of": {**DAY, "help": "the run date"},
     "since": {**DAY, "help": "the first campaign's launch"},
+    "first_day": {**DAY, "help": "the first day with sales to use"},
+    "last_day": {**DAY, "help": "the last day with sales to use"},
     "cutoff": {**DAY, "help": "learn only from what happened before this day"},
     "before": {"type": datetime.fromisoformat, "metavar": "TIMESTAMP", "help": "take lines that arrived before then"},
     "month": {**MONTH, "help": "the month to report on"},
@@ -84,6 +95,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "last": {**MONTH, "help": "the last month"},
     "year": {"type": int, "help": "the calendar year"},
     "days": {"type": int, "help": "length of a campaign's window, launch day included"},
+    "lapse_months": {"type": int, "help": "months without a visit after which the regional tier takes a member"},
+    "lapse_periods": {"type": int, "nargs": "+", "metavar": "MONTHS", "help": "absences that split the regional tier"},
     "out": {"metavar": "FOLDER", "help": "where the edition is published"},
     "log_folder": {"metavar": "FOLDER", "help": "the stored audience log"},
     "table_folder": {"metavar": "FOLDER", "help": "the stored table to keep up to date"},
@@ -94,8 +107,11 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "folders": {"nargs": "+", "metavar": "FOLDER", "help": "audience files to read instead of the warehouse's"},
     "calendar": {"metavar": "CSV", "help": "file with the columns campaign, start_date and end_date"},
     "campaigns": {"metavar": "CSV", "help": "file with the columns campaign, start_date, end_date and sku"},
+    "sku_lists": {"metavar": "CSV", "help": "file with the columns campaign and sku"},
     "skus": {"metavar": "CSV", "help": "file with the column sku"},
     "stat_codes": {"metavar": "CSV", "help": "file with the column stat_code"},
+    "codes": {"metavar": "CSV", "help": "file with the column that --code-kind names"},
+    "code_kind": {"choices": list(weekly_audience.CODE_FILES), "help": "what lists the articles; by default stat_code"},
     "campaign": {"help": "the campaign's name"},
     "pattern": {"help": "only campaigns whose name contains this text"},
     "targeted": {**CAMPAIGN, "help": "the campaign that sent messages"},
@@ -106,6 +122,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "count_once": {"action": "store_true", "help": "count each sale once, however many promotions cover it"},
     "skip_opt_outs": {"action": "store_true", "help": "leave out members on the do-not-contact list"},
     "per_household": {"action": "store_true", "help": "message only one of the members who share contact details"},
+    "replace": {"action": "store_true", "help": "drop what is logged for this campaign, to correct an earlier run"},
     "clusters": {"type": int, "help": "the number of clusters"},
     "pace": {"type": Pace.parse, "metavar": "FILES[,INTERVAL]", "help": "batch size, and an interval to keep running"},
 }
@@ -133,6 +150,8 @@ def build_parser() -> argparse.ArgumentParser:
                 default=argparse.SUPPRESS,
                 **OPTIONS[parameter.name],
             )
+            if parameter.name == "days" and isinstance(None, parameter.annotation):
+                command.add_argument("--open-ended", dest="days", default=argparse.SUPPRESS, **NO_END)
     return parser
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import MONEY_TOTAL, share, truncated_ratio
@@ -217,3 +217,41 @@ def offer_price_breaches(warehouse: Warehouse, month: Month) -> DataFrame:
             F.sum(excess * F.col("count")).cast(MONEY_TOTAL).alias("overcharged"),
         )
     )
+
+
+def offer_price_history(warehouse: Warehouse, days: int = 30) -> DataFrame:
+    """Per store and article, each unbroken run of days with the same lowest offer price, whichever events give it.
+
+    `prior_low` is the lowest price in force in the `days` before the run. The price can change only where an offer
+    starts or has just ended, so the work is on those days alone, however long the offers last.
+    """
+    shelf = ["store_id", "item_id"]
+    rows = warehouse.promotions.where("offer_price IS NOT NULL AND start_date <= end_date")
+    offers = rows.groupBy(*shelf, "start_date", "end_date").agg(F.min("offer_price").alias("offer_price"))
+    timeline = Window.partitionBy(shelf).orderBy(F.unix_date("day"))
+    price, day = F.col("offer_price"), F.col("day")
+    turns = (
+        with_article(warehouse, in_stores(offers, warehouse.stores))
+        .withColumn("day", F.explode(F.array("start_date", F.date_add("end_date", 1))))
+        .withColumn("turn", F.dense_rank().over(timeline))
+        .groupBy(offers.columns)
+        .agg(F.min("turn").alias("opens"), F.max("turn").alias("closes"))
+        .withColumn("turn", F.explode(F.sequence("opens", "closes")))
+        .groupBy(*shelf, "turn")
+        .agg(
+            F.min(F.expr("CASE turn WHEN opens THEN start_date WHEN closes THEN end_date + 1 END")).alias("day"),
+            F.min(F.when(F.col("turn") < F.col("closes"), price)).alias("offer_price"),
+        )
+    )
+    return (
+        turns.withColumn("price_before", F.lag(price).over(timeline))
+        .where(~price.eqNullSafe(F.col("price_before")))
+        .select(
+            *shelf,
+            day.alias("valid_from"),
+            F.date_sub(F.lead(day).over(timeline), 1).alias("valid_to"),
+            price,
+            F.min("price_before").over(timeline.rangeBetween(1 - days, 0)).alias("prior_low"),
+        )
+        .where(price.isNotNull())
+    )

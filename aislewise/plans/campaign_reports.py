@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import percent
 from aislewise.functions.dates import day_before
-from aislewise.operators import cohorts, comparison, follow_up, incrementality, measurement
+from aislewise.operators import cohorts, comparison, follow_up, incrementality, measurement, response_curves
 from aislewise.operators.audience_files import accepted, parse_audience_lines
 from aislewise.operators.audiences import shadow_audience
 from aislewise.operators.dimensions import StoreCodes, classified_articles, listed_articles
@@ -72,16 +72,35 @@ def measure_campaigns(
     return edition
 
 
+def follow_campaigns(warehouse: Warehouse, as_of: date, out: str, pattern: str | None = None) -> Edition:
+    """Publish each audience's response day by day since its launch, where it stands now, and its buyers by subclass."""
+    spark, pairs = warehouse.spark, measurement.logged_rows(warehouse.audience_log, pattern=pattern)
+    with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
+        measured = Measurement(warehouse, pairs, days=None, keep=keep, last=as_of)
+        curves = response_curves.campaign_response_curve(measured, as_of)
+        edition.add({"response_curves": curves, "subclass_buyers": response_curves.subclass_buyers(measured)})
+        latest = edition.read("response_curves").where(F.date_add("launch_date", "day_number") == as_of)
+        edition.add({"open_ended_results": latest.drop("new_returners")})
+    return edition
+
+
+def measure_against_holdouts(warehouse: Warehouse, out: str, days: int = CAMPAIGN_DAYS) -> Edition:
+    """Publish the sales that each campaign caused, measured against the members held back from it at random."""
+    effects = incrementality.campaign_holdout_effect(warehouse, days)
+    return report_bundle(warehouse.spark, out, {"holdout_effects": effects})
+
+
 def estimate_campaign_effects(warehouse: Warehouse, as_of: date, out: str, days: int = CAMPAIGN_DAYS) -> Edition:
     """Publish what the messages changed: lift and sales over members who got none, fatigue and retention."""
-    measured = Measurement(warehouse, warehouse.audience_log, days)
-    tables = {
-        "lift_vs_untargeted": measurement.campaign_lift_vs_untargeted(measured),
-        "incremental_sales": incrementality.campaign_incremental_sales(warehouse, days),
-        "contact_pressure": follow_up.contact_pressure(warehouse, days),
-        "winback_retention": follow_up.winback_retention(warehouse, as_of, days),
-    }
-    return report_bundle(warehouse.spark, out, tables)
+    with scratch_tables(warehouse.spark) as keep:
+        measured = Measurement(warehouse, warehouse.audience_log, days, keep)
+        tables = {
+            "lift_vs_untargeted": measurement.campaign_lift_vs_untargeted(measured),
+            "incremental_sales": incrementality.campaign_incremental_sales(warehouse, days, keep),
+            "contact_pressure": follow_up.contact_pressure(warehouse, days),
+            "winback_retention": follow_up.winback_retention(warehouse, as_of, days),
+        }
+        return report_bundle(warehouse.spark, out, tables)
 
 
 def measure_file_audience(
@@ -162,11 +181,11 @@ def study_regional_cohort(
     """Publish a region's targeted members, how they shopped the year before `since`, and what they bought later."""
     spark = warehouse.spark
     with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
-        edition.add({"cohort": cohorts.regional_cohort(warehouse, store_codes, as_of)})
+        edition.add({"cohort": cohorts.regional_cohort(warehouse, store_codes, as_of, keep=keep)})
         cohort = edition.read("cohort")
         concurrently(
             spark,
-            lambda: edition.add({"conversion": cohorts.post_exposure_conversion(warehouse, cohort, since)}),
+            lambda: edition.add({"conversion": cohorts.post_exposure_conversion(warehouse, cohort, since, keep)}),
             lambda: edition.add({"behaviour": cohorts.cohort_behaviour(warehouse, cohort, since.year - 1, keep)}),
         )
     return edition

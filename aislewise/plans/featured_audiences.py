@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators import segments
+from aislewise.operators.dimensions import with_subclass_name
 from aislewise.operators.items import item_lookup
 from aislewise.operators.quality import repeated_key_count
 from aislewise.operators.segments import BRAND_SEGMENT, CHAT_DETAILS, FeaturedShoppers
-from aislewise.parallel import prepare
 from aislewise.sources.contact_lists import partitioned_export
 from aislewise.sources.csv_files import ListInput, list_input
 from aislewise.sources.editions import Edition, new_edition
@@ -64,8 +64,6 @@ def build_featured_audiences(warehouse: Warehouse, skus: ListInput, as_of: date,
     with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
         featured = _add_featured_articles(edition, warehouse, list_input(spark, skus, SKU_FILE))
         shoppers = FeaturedShoppers(warehouse, featured, as_of, keep)
-        prepare(spark, shoppers, "lines")
-        prepare(spark, shoppers, "item_purchases", "subclass_purchases", "brand_purchases")
         planned = {"item_id": article_segments(shoppers), "subclass_id": subclass_segments(shoppers)}
         edition.add(planned["item_id"] | planned["subclass_id"])
 
@@ -76,12 +74,13 @@ def build_featured_audiences(warehouse: Warehouse, skus: ListInput, as_of: date,
             for name, rows in group.items()
         ]
         per_article, per_subclass = written["item_id"], written["subclass_id"]
+        non_buyers = with_subclass_name(warehouse, per_subclass["non_buyers_any"])
         edition.add(
             {
                 "article_sizes": segments.audience_sizes(featured.select(*ARTICLE_LABELS), per_article, "item_id"),
                 "subclass_sizes": segments.audience_sizes(shoppers.subclasses, per_subclass, "subclass_id", "left"),
                 "repeated_keys": reduce(DataFrame.union, repeats),
-                **partitioned_export("non_buyer_lists", per_subclass["non_buyers_any"], ["subclass_id"], LIST_FIELDS),
+                **partitioned_export("non_buyer_lists", non_buyers, ["subclass_id", "subclass_name"], LIST_FIELDS),
                 **partitioned_export("lapsed_list", per_subclass["lapsed_high_score"], [], LIST_FIELDS),
             }
         )

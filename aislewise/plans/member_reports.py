@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from aislewise.operators import households, loyalty, rfm, segments
+from aislewise.functions.dates import Month
+from aislewise.operators import households, loyalty, retention, rfm, segments
 from aislewise.parallel import concurrently
-from aislewise.sources.editions import Edition, new_edition
+from aislewise.sources.editions import Edition, new_edition, report_bundle
 from aislewise.sources.scratch import scratch_tables
 from aislewise.sources.warehouse import Warehouse
 
@@ -25,3 +26,8 @@ def profile_members(warehouse: Warehouse, as_of: date, out: str) -> Edition:
             lambda: edition.add({"households": households.shared_contact_groups(warehouse.members, keep=keep)}),
         )
     return edition
+
+
+def publish_retention(warehouse: Warehouse, last: Month, out: str) -> Edition:
+    """Publish how many of each month's new members stayed, lapsed and came back, through the `last` month."""
+    return report_bundle(warehouse.spark, out, {"cohort_retention": retention.member_cohort_retention(warehouse, last)})

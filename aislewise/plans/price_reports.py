@@ -68,3 +68,8 @@ def checked_latest_offers(
     latest = prices.latest_prior_offer(offers)
     require_row_count("latest prior offers", latest, offers.select("item_id").distinct())
     return latest
+
+
+def publish_price_history(warehouse: Warehouse, out: str) -> Edition:
+    """Publish the offer price in force per store and article over time, each with the lowest of the 30 days before."""
+    return report_bundle(warehouse.spark, out, {"offer_price_history": prices.offer_price_history(warehouse)})

@@ -1,11 +1,14 @@
-"""The monthly promotion pack and the long-run margin trend."""
+"""The monthly promotion pack, and the studies of promotions and demand over longer times."""
 
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from aislewise.functions.dates import Month
-from aislewise.operators import prices, promotions, stock, trends, uplift
+from aislewise.operators import demand, prices, promotions, stock, trends, uplift
+from aislewise.operators.dimensions import LABELS, with_labels
+from aislewise.operators.event_review import promo_event_review
+from aislewise.operators.hierarchy import promo_hierarchy_report
 from aislewise.operators.promotions import PromoMonth
 from aislewise.parallel import concurrently, prepare
 from aislewise.plans.price_reports import checked_latest_offers
@@ -20,7 +23,7 @@ def _add_share_tables(edition: Edition, promos: PromoMonth) -> None:
     edition.add(
         {
             "promo_margin": promotions.promo_margin(promos),
-            "promo_sales_share": promotions.promo_sales_share(promos),
+            "promo_sales_share": with_labels(promos.warehouse, promotions.promo_sales_share(promos)),
             "promo_share_total": promotions.promo_share_total(promos),
             "promo_unit_share": promotions.promo_unit_share(promos),
         }
@@ -34,9 +37,10 @@ def _add_reach_tables(edition: Edition, promos: PromoMonth) -> None:
 
 
 def _add_uplift_tables(edition: Edition, promos: PromoMonth) -> None:
-    edition.add({"uplift_daily": uplift.uplift_daily(promos)})
+    edition.add({"uplift_daily": with_labels(promos.warehouse, uplift.uplift_daily(promos))})
     daily = edition.read("uplift_daily")
-    edition.add({"uplift_by_subclass": uplift.uplift_by_subclass(daily), "uplift_total": uplift.uplift_total(daily)})
+    by_subclass = uplift.uplift_by_subclass(daily, *LABELS)
+    edition.add({"uplift_by_subclass": by_subclass, "uplift_total": uplift.uplift_total(daily)})
 
 
 def _note_baseline_coverage(edition: Edition, promos: PromoMonth) -> None:
@@ -44,8 +48,8 @@ def _note_baseline_coverage(edition: Edition, promos: PromoMonth) -> None:
 
 
 def _add_sales_tables(edition: Edition, promos: PromoMonth) -> None:
-    """The nine tables on the month's sales, which all start from the same stored offers and cells."""
-    prepare(edition.spark, promos, "offers", "cells")
+    """The nine tables on the month's sales, which all start from the same stored offers, cells and baselines."""
+    prepare(edition.spark, promos, "offers", "cells", "baselines")
     steps = (_add_share_tables, _add_reach_tables, _add_uplift_tables, _note_baseline_coverage)
     concurrently(edition.spark, *(partial(step, edition, promos) for step in steps))
 
@@ -65,7 +69,7 @@ def _add_assortment_tables(edition: Edition, promos: PromoMonth, as_of: date) ->
         edition.spark,
         lambda: edition.add(tables),
         lambda: edition.add({"latest_prior_offer": checked_latest_offers(warehouse, calendar, offer_types, keep)}),
-        lambda: edition.add(stock.days_on_hand_tables(warehouse, as_of, keep, scale=2)),
+        lambda: edition.add(stock.days_on_hand_tables(warehouse, as_of, keep, cap=None, scale=2)),
     )
 
 
@@ -92,3 +96,27 @@ def publish_margin_trend(warehouse: Warehouse, first: Month, last: Month, out: s
     """Publish promoted sales and margin by month, offer and class for a range of months."""
     trend = trends.promo_margin_trend(warehouse, first, last)
     return report_bundle(warehouse.spark, out, {"promo_margin_trend": trend})
+
+
+def publish_hierarchy_report(warehouse: Warehouse, month: Month, out: str) -> Edition:
+    """Publish the month's promoted share and uplift as one named drill-down, from the total to each subclass."""
+    daily = uplift.uplift_daily(PromoMonth(warehouse, month))
+    report = promo_hierarchy_report(PromoMonth(warehouse, month, overlap=True), daily)
+    return report_bundle(warehouse.spark, out, {"promo_hierarchy_report": report})
+
+
+def publish_event_review(warehouse: Warehouse, first_day: date, last_day: date, out: str) -> Edition:
+    """Publish what each event gained and its rivals lost, for the events with sales before and after in the range."""
+    with scratch_tables(warehouse.spark) as keep:
+        review = promo_event_review(warehouse, first_day, last_day, keep=keep)
+        return report_bundle(warehouse.spark, out, {"promo_event_review": review})
+
+
+def publish_demand_study(warehouse: Warehouse, out: str) -> Edition:
+    """Publish each subclass's price elasticity and the rules of what is bought together, to choose offers by."""
+    with scratch_tables(warehouse.spark) as keep:
+        tables = {
+            "price_elasticity": demand.price_elasticity(warehouse),
+            "basket_association_rules": demand.basket_association_rules(warehouse, keep=keep),
+        }
+        return report_bundle(warehouse.spark, out, tables)

@@ -7,23 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators import audiences
+from aislewise.operators.audience_plan import calendar_audience_plan
 from aislewise.operators.dimensions import StoreCodes, with_subclass_name
 from aislewise.operators.households import one_per_household, shared_contact_groups
 from aislewise.operators.quality import require_row_count
 from aislewise.parallel import concurrently
-from aislewise.policy import BORDER_REGION_STORES
+from aislewise.policy import BORDER_REGION_STORES, REGIONAL_LAPSE_MONTHS
 from aislewise.sources.audience_log import AudienceLog
 from aislewise.sources.contact_lists import partitioned_export
 from aislewise.sources.csv_files import ListInput, list_input
-from aislewise.sources.editions import Edition, new_edition
-from aislewise.sources.schemas import STAT_CODE_FILE
+from aislewise.sources.editions import Edition, new_edition, report_bundle
+from aislewise.sources.schemas import CAMPAIGN_SKU_FILE, SKU_FILE, STAT_CODE_FILE
 from aislewise.sources.scratch import Keep, materialize, scratch_tables
 from aislewise.sources.warehouse import Warehouse
 
-LIST_KEYS = ["tier", "subclass_id"]
+LIST_KEYS = ["tier", "subclass_id", "subclass_name"]
 LIST_FIELDS = ["member_id", "subclass_id", "email", "phone", "subclass_name"]
 REGIONAL_LIST_FIELDS = ["email", "phone"]
 
+CODE_FILES = {"stat_code": STAT_CODE_FILE, "sku": SKU_FILE}
+
 
 def _require_every_subclass(offers: DataFrame, members: DataFrame, subclasses: DataFrame) -> None:
     require_row_count("regional offers", offers, members, subclasses.select("subclass_id").distinct())
@@ -34,7 +37,7 @@ def checked_regional_offers(
     subclasses: DataFrame,
     as_of: date,
     store_codes: StoreCodes = BORDER_REGION_STORES,
-    lapse_months: int = 6,
+    lapse_months: int = REGIONAL_LAPSE_MONTHS,
     keep: Keep = materialize,
 ) -> DataFrame:
     """The regional tier alone, one row per member and subclass. Fails unless every member has every subclass.
@@ -42,7 +45,7 @@ def checked_regional_offers(
     Only the win-back tier can have taken these members first, since cross-sell needs a recent visit.
     """
     subclasses = keep(subclasses)
-    absent = audiences.absent_region_members(warehouse, store_codes, as_of, lapse_months)
+    absent = audiences.absent_region_members(warehouse, store_codes, as_of, lapse_months, keep)
     members = keep(absent.join(audiences.winback_audience(warehouse, subclasses, as_of), "member_id", "left_anti"))
     offers = audiences.regional_winback(members, subclasses)
     _require_every_subclass(offers, members, subclasses)
@@ -52,7 +55,7 @@ def checked_regional_offers(
 def build_weekly_audience(
     warehouse: Warehouse,
     campaign: str,
-    stat_codes: ListInput,
+    codes: ListInput,
     as_of: date,
     out: str,
     log_folder: str,
@@ -60,21 +63,26 @@ def build_weekly_audience(
     exclude_names: Sequence[str] = (),
     skip_opt_outs: bool = False,
     per_household: bool = False,
+    code_kind: str = "stat_code",
+    lapse_months: int = REGIONAL_LAPSE_MONTHS,
+    replace: bool = False,
 ) -> Edition:
     """Build the audience of the campaign that launches tomorrow, publish its contact lists and log its messages.
 
     The log under `log_folder` starts as a copy of the warehouse's. It is written before the lists become
     visible, so nobody is messaged without being logged, and running the job again logs nobody twice.
+    If a second run finds other offers, it fails and changes nothing, unless it may `replace` the first run's.
+    `codes` are stat codes or SKUs, as `code_kind` says. The regional tier takes those absent for `lapse_months`.
     With `per_household`, members who share contact details get one message between them.
     """
     spark = warehouse.spark
     eligible = audiences.without_opt_outs(warehouse) if skip_opt_outs else warehouse
     log = AudienceLog(spark, log_folder)
     with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
-        listed = list_input(spark, stat_codes, STAT_CODE_FILE)
-        edition.add({"subclasses": audiences.campaign_subclasses(warehouse, listed, exclude_names=exclude_names)})
+        listed = list_input(spark, codes, CODE_FILES[code_kind])
+        edition.add({"subclasses": audiences.campaign_subclasses(warehouse, listed, code_kind, exclude_names)})
         subclasses = edition.read("subclasses")
-        tiers = audiences.campaign_audience(eligible, campaign, subclasses, store_codes, as_of)
+        tiers = audiences.campaign_audience(eligible, campaign, subclasses, store_codes, as_of, lapse_months, keep)
         if per_household:
             tiers = one_per_household(keep(tiers), shared_contact_groups(warehouse.members, keep=keep))
         concurrently(spark, lambda: edition.add({"audience": tiers}), lambda: log.start_from(warehouse.audience_log))
@@ -82,9 +90,29 @@ def build_weekly_audience(
         members = edition.read("audience")
         offers = members.withColumn("subclass_id", F.explode("subclass_ids"))
         regional = F.col("tier") == "regional"
-        _require_every_subclass(offers.where(regional), members.where(regional), subclasses)
-        named = with_subclass_name(warehouse, offers.where(~regional))
-        lists = partitioned_export("contact_lists", named, LIST_KEYS, LIST_FIELDS)
-        lists |= partitioned_export("regional_lists", offers.where(regional), LIST_KEYS, REGIONAL_LIST_FIELDS)
-        concurrently(spark, lambda: edition.add(lists), lambda: log.append(offers))
+        named = with_subclass_name(warehouse, offers)
+        lists = partitioned_export("contact_lists", named.where(~regional), LIST_KEYS, LIST_FIELDS)
+        lists |= partitioned_export("regional_lists", named.where(regional), LIST_KEYS, REGIONAL_LIST_FIELDS)
+
+        def check_and_log() -> None:
+            _require_every_subclass(offers.where(regional), members.where(regional), subclasses)
+            log.record_audience(campaign, offers, replace)
+
+        concurrently(spark, lambda: edition.add(lists), check_and_log)
     return edition
+
+
+def plan_audiences(
+    warehouse: Warehouse,
+    sku_lists: ListInput,
+    as_of: date,
+    out: str,
+    store_codes: StoreCodes = BORDER_REGION_STORES,
+    lapse_periods: Sequence[int] = (REGIONAL_LAPSE_MONTHS, 12),
+) -> Edition:
+    """Publish how large the audiences of coming campaigns would be and how far they overlap. Nothing is logged."""
+    spark = warehouse.spark
+    subclasses = audiences.campaign_subclasses(warehouse, list_input(spark, sku_lists, CAMPAIGN_SKU_FILE), "sku")
+    with scratch_tables(spark) as keep:
+        plan = calendar_audience_plan(warehouse, subclasses, store_codes, as_of, lapse_periods, keep)
+        return report_bundle(spark, out, {"audience_plan": plan})

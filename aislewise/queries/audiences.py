@@ -10,8 +10,8 @@ from aislewise.plans import weekly_audience
 from aislewise.policy import BORDER_REGION_STORES
 from aislewise.queries.members import SHARED_CONTACT_GROUPS_SQL
 from aislewise.queries.settings import NEXT_CAMPAIGN, REPORT_DATE, campaign_codes
-from aislewise.queries.sql_parts import IN_BORDER_REGION, PURCHASES, VISITS, dominant_stores
-from aislewise.sources.scratch import scratch_folder
+from aislewise.queries.sql_parts import IN_BORDER_REGION, PURCHASES, SUBCLASS_NAMES, VISITS, dominant_stores
+from aislewise.sources.scratch import materialize, scratch_folder
 from aislewise.sources.warehouse import Warehouse
 
 
@@ -90,12 +90,14 @@ def audience_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win-back, cross-sell and the region's six- and twelve-month absentees, and whom each loses to an earlier one."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     subclasses = _next_subclasses(warehouse)
+    absent = audiences.absent_region_members(warehouse, BORDER_REGION_STORES, REPORT_DATE, lapse_months=6)
+    regional = materialize(absent.select("member_id"))
     return audiences.audience_waterfall(
         [
             audiences.winback_audience(warehouse, subclasses, REPORT_DATE),
             audiences.cross_sell_audience(warehouse, subclasses, REPORT_DATE),
-            audiences.absent_region_members(warehouse, BORDER_REGION_STORES, REPORT_DATE, lapse_months=6),
-            audiences.absent_region_members(warehouse, BORDER_REGION_STORES, REPORT_DATE, lapse_months=12),
+            regional,
+            audiences.still_absent(warehouse, regional, REPORT_DATE, months=12),
         ]
     )
 
@@ -137,14 +139,23 @@ FROM (SELECT member_id, 'winback' AS tier, email, phone, [subclass_id] AS subcla
 
 
 def household_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly job without those who opted out, and with one member per household."""
+    """The weekly job without those who opted out or their contacts, and with one member per household."""
     return _run_weekly_job(spark, data_dir, skip_opt_outs=True, per_household=True)
 
 
 HOUSEHOLD_AUDIENCE_SQL = f"""
-SELECT a.* FROM ({WEEKLY_CAMPAIGN_AUDIENCE_SQL}) a
-JOIN members USING (member_id) JOIN ({SHARED_CONTACT_GROUPS_SQL}) USING (member_id)
-WHERE NOT opted_out QUALIFY member_id = min(member_id) OVER (PARTITION BY group_id)
+WITH holders AS (
+    SELECT member_id, opted_out,
+           trim(email, ' ') <> '' AND bool_or(opted_out) OVER by_email AND count(*) OVER by_email <= 20 AS mute_email,
+           trim(phone, ' ') <> '' AND bool_or(opted_out) OVER by_phone AND count(*) OVER by_phone <= 20 AS mute_phone
+    FROM members
+    WINDOW by_email AS (PARTITION BY lower(trim(email, ' '))), by_phone AS (PARTITION BY trim(phone, ' '))
+), allowed AS (
+    SELECT a.* REPLACE (if(mute_email, NULL, email) AS email, if(mute_phone, NULL, phone) AS phone)
+    FROM ({WEEKLY_CAMPAIGN_AUDIENCE_SQL}) a JOIN holders USING (member_id) WHERE NOT opted_out
+)
+SELECT allowed.* FROM allowed JOIN ({SHARED_CONTACT_GROUPS_SQL}) USING (member_id)
+WHERE email IS NOT NULL OR phone IS NOT NULL QUALIFY member_id = min(member_id) OVER (PARTITION BY group_id)
 """
 
 
@@ -166,3 +177,36 @@ FROM (SELECT member_id, subclass_id FROM affinity_scores
       EXCEPT
       SELECT member_id, subclass_id FROM purchases WHERE in_chain AND move_day BETWEEN '2023-12-10' AND '2024-01-10')
 """
+
+
+def calendar_audience_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the audience sizes and overlaps of all campaigns that are still to start, and return them."""
+    warehouse, out = Warehouse.from_folder(spark, data_dir), scratch_folder(spark, "audience_plan")
+    calendar = warehouse.campaign_items
+    coming = calendar.where(calendar.start_date > REPORT_DATE).select("campaign")
+    sku_lists = calendar.join(coming, "campaign", "left_semi")
+    return weekly_audience.plan_audiences(warehouse, sku_lists, REPORT_DATE, out).read("audience_plan")
+
+
+CALENDAR_AUDIENCE_PLAN_SQL = f"""
+WITH {TIERS}, {SUBCLASS_NAMES}, planned AS (
+    SELECT DISTINCT campaign, subclass_id FROM campaign_items JOIN articles USING (sku)
+    WHERE subclass_id IS NOT NULL AND subclass_name NOT ILIKE '%NO%ESPECIFICADO%'
+      AND campaign IN (SELECT campaign FROM campaign_items WHERE start_date > '2024-03-20')
+), personal AS (
+    SELECT DISTINCT campaign, member_id, subclass_id, if(last_visit < '2024-02-20', 'winback', 'cross_sell') AS tier
+    FROM contactable JOIN affinity_scores s USING (member_id) JOIN planned USING (subclass_id)
+    WHERE last_visit < '2024-02-20' AND score >= 4 OR score = 5 AND NOT EXISTS (
+        FROM purchases p WHERE p.member_id = s.member_id AND p.subclass_id = s.subclass_id
+                           AND in_chain AND move_day >= '2023-12-20')
+), qualified AS (
+    SELECT *, count(*) OVER (PARTITION BY campaign, member_id) AS choices,
+           count(DISTINCT campaign) OVER (PARTITION BY member_id) AS campaigns
+    FROM (FROM personal UNION ALL
+          SELECT campaign, member_id, subclass_id, if(last_visit < '2023-03-20', 'regional_12', 'regional_6')
+          FROM regional CROSS JOIN planned ANTI JOIN personal USING (campaign, member_id))
+)
+SELECT campaign, tier, subclass_id, subclass_name, count(*) AS eligible, count(*) FILTER (choices = 1) AS sole_choice,
+       count(*) FILTER (campaigns > 1) AS also_elsewhere, count(*) FILTER (opted_out) AS opted_out_members
+FROM qualified JOIN members USING (member_id) JOIN subclass_names USING (subclass_id) GROUP BY ALL
+"""

@@ -378,3 +378,39 @@ SELECT profile, count(*) AS exposures, count(DISTINCT member_id) AS members, sum
        {percent("returners", "members", 0)}::INTEGER AS return_pct
 FROM exposed GROUP BY 1
 """
+
+
+def campaign_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish how every logged audience's returns, buyers and sales have built up since its launch, and return it."""
+    warehouse, out = Warehouse.from_folder(spark, data_dir), scratch_folder(spark, "response_curves")
+    return campaign_reports.follow_campaigns(warehouse, REPORT_DATE, out).read("response_curves")
+
+
+CAMPAIGN_RESPONSE_CURVE_SQL = f"""
+WITH {LOGGED}, calendar AS (
+    SELECT *, unnest(range(DATE '2024-03-20' - launch_date + 1))::INTEGER AS day_number FROM logged
+), followed AS (
+    FROM calendar JOIN (SELECT DISTINCT audience, member_id FROM pairs) USING (audience)
+), came AS (
+    SELECT audience, day_number, count(DISTINCT member_id) AS so_far FROM followed JOIN visits USING (member_id)
+    WHERE move_day - launch_date BETWEEN 0 AND day_number GROUP BY ALL
+), bought AS (
+    FROM followed JOIN purchases USING (member_id) SEMI JOIN pairs USING (audience, subclass_id)
+    WHERE move_day - launch_date BETWEEN 0 AND day_number
+)
+SELECT campaign, launch_date, profile, day_number, members,
+       coalesce(so_far, 0) - coalesce(lag(so_far) OVER (PARTITION BY audience ORDER BY day_number), 0) AS new_returners,
+       coalesce(so_far, 0) AS returned, coalesce(buyers, 0) AS buyers, coalesce(net_sales, 0) AS net_sales,
+       coalesce(margin, 0) AS margin
+FROM calendar LEFT JOIN came USING (audience, day_number)
+LEFT JOIN (SELECT audience, day_number, count(DISTINCT member_id) AS buyers FROM bought GROUP BY ALL)
+    USING (audience, day_number)
+LEFT JOIN (SELECT audience, day_number, {money("net_amount")} AS net_sales, {TOTAL_MARGIN} AS margin
+           FROM bought SEMI JOIN pairs USING (audience, member_id, subclass_id) WHERE in_chain GROUP BY ALL)
+    USING (audience, day_number)
+"""
+
+
+def campaign_holdout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that each campaign's messages caused, measured against the members held back from it at random."""
+    return incrementality.campaign_holdout_effect(Warehouse.from_folder(spark, data_dir))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import households, loyalty, rfm, sketches
+from aislewise.operators import households, loyalty, retention, rfm, sketches
 from aislewise.plans import sales_loads
-from aislewise.queries.settings import LAST_YEAR, REPORT_DATE
+from aislewise.queries.settings import LAST_YEAR, REPORT_DATE, REPORT_MONTH
 from aislewise.queries.sql_parts import PURCHASES, VISITS, dominant_stores, money
 from aislewise.sources.scratch import scratch_folder
 from aislewise.sources.warehouse import Warehouse
@@ -89,3 +89,29 @@ def approx_subclass_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of ticket values per month, for members and for other shoppers."""
     return sketches.approx_basket_quantiles(Warehouse.from_folder(spark, data_dir))
+
+
+def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members by the month of their first visit: how many stay, lapse and come back in each later month."""
+    return retention.member_cohort_retention(Warehouse.from_folder(spark, data_dir), REPORT_MONTH)
+
+
+MEMBER_COHORT_RETENTION_SQL = f"""
+WITH {VISITS}, active AS (
+    SELECT DISTINCT member_id, date_trunc('month', move_day)::DATE AS month FROM visits WHERE move_day < '2024-03-01'
+), followed AS (
+    SELECT member_id, min(month) AS began,
+           unnest(generate_series(min(month), DATE '2024-02-01', INTERVAL 1 MONTH))::DATE AS month
+    FROM active GROUP BY 1
+), states AS (
+    SELECT began, f.month, a.member_id IS NOT NULL AS came,
+           lag(a.member_id IS NOT NULL) OVER (PARTITION BY f.member_id ORDER BY f.month) AS came_before
+    FROM followed f LEFT JOIN active a ON a.member_id = f.member_id AND a.month = f.month
+)
+SELECT strftime(began, '%Y-%m') AS cohort, strftime(month, '%Y-%m') AS period,
+       date_diff('month', began, month)::INTEGER AS month_number, count(*) AS cohort_size,
+       count(*) FILTER (came) AS active, count(*) FILTER (came AND came_before) AS retained,
+       count(*) FILTER (came AND NOT came_before) AS reactivated, count(*) FILTER (came_before AND NOT came) AS lapsed,
+       avg(came::INTEGER) AS retention
+FROM states GROUP BY began, month
+"""

@@ -21,8 +21,7 @@ STOCK_AND_SALES = """article_stock AS (
 )"""
 
 
-def _days_of_stock(scale: int = 0) -> str:
-    days = f"greatest(-999999, least(999999, {half_even('stock * 30', 'sold', scale)}))"
+def _days_of_stock(days: str = f"greatest(-999999, least(999999, {half_even('stock * 30', 'sold')}))") -> str:
     return f"CASE WHEN sold = 0 THEN sign(stock)::INTEGER * 999999 ELSE {days} END"
 
 
@@ -54,13 +53,13 @@ DAILY_PRICE_STOCK_REPORT_SQL = f"SELECT *, '2024-03-20' AS refreshed_on FROM ({D
 
 def days_on_hand_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock, daily sales and days of stock per article to two decimals, as the monthly pack shows them."""
-    return stock.days_on_hand_item(Warehouse.from_folder(spark, data_dir), REPORT_DATE, scale=2)
+    return stock.days_on_hand_item(Warehouse.from_folder(spark, data_dir), REPORT_DATE, cap=None, scale=2)
 
 
 DAYS_ON_HAND_ITEM_SQL = f"""
 WITH {STOCK_AND_SALES}
 SELECT item_id, sku, subclass_id, {half_even("stock", 1, 2)} AS units, {half_even("sold", 30, 2)} AS daily_units,
-       {_days_of_stock(2)} AS days_on_hand
+       {_days_of_stock(half_even("stock * 30", "sold", 2))} AS days_on_hand
 FROM article_stock WHERE stock <> 0
 """
 
@@ -223,3 +222,26 @@ FROM (SELECT *, (SELECT min(offer_price) FROM promotions p
      LATERAL (SELECT gross_amount - round(units::DECIMAL(20, 3) * best, 2) AS excess)
 WHERE excess > 0.01 GROUP BY 1, 2
 """
+
+
+def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history of the offer price in force per store and article, and return it."""
+    warehouse, out = Warehouse.from_folder(spark, data_dir), scratch_folder(spark, "price_history")
+    return price_reports.publish_price_history(warehouse, out).read("offer_price_history")
+
+
+OFFER_PRICE_HISTORY_SQL = """
+WITH daily AS (
+    SELECT store_id, item_id, start_date + later::INTEGER AS day, min(offer_price) AS offer_price
+    FROM (SELECT *, unnest(range(end_date - start_date + 1)) AS later FROM promotions WHERE offer_price IS NOT NULL)
+    SEMI JOIN articles USING (item_id) SEMI JOIN stores USING (store_id) GROUP BY ALL
+), runs AS (
+    SELECT store_id, item_id, min(day) AS valid_from, max(day) AS valid_to, offer_price
+    FROM (SELECT *, row_number() OVER (PARTITION BY store_id, item_id, offer_price ORDER BY day) AS place FROM daily)
+    GROUP BY store_id, item_id, offer_price, day - place::INTEGER
+)
+SELECT r.*, min(d.offer_price) AS prior_low
+FROM runs r LEFT JOIN daily d
+    ON d.store_id = r.store_id AND d.item_id = r.item_id AND day BETWEEN valid_from - 30 AND valid_from - 1
+GROUP BY ALL
+"""

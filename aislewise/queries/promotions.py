@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.dates import Month
 from aislewise.operators import promotions, trends, uplift
+from aislewise.operators.dimensions import LABELS
 from aislewise.operators.promotions import PromoMonth
 from aislewise.plans import promo_reports
 from aislewise.queries.prices import SHELF_MEDIANS
-from aislewise.queries.settings import LAST_YEAR, REPORT_DATE, REPORT_MONTH
+from aislewise.queries.settings import FIRST_SALE, LAST_YEAR, REPORT_DATE, REPORT_MONTH
 from aislewise.queries.sql_parts import (
     LINE_COST,
     LINE_MARGIN,
@@ -62,7 +63,7 @@ def published_items(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISHED_ITEMS_SQL = f"""
 WITH {PROMO_MONTH}
 SELECT offer_type, event_name, start_date, end_date, store_code, class_id, subclass_id,
-       min(store_name) AS store_name, n.subclass_name, count(DISTINCT item_id) AS article_count
+       store_name, n.subclass_name, count(DISTINCT item_id) AS article_count
 FROM qualifying JOIN subclass_names n USING (subclass_id) GROUP BY ALL
 """
 
@@ -123,7 +124,8 @@ JOIN ({CATEGORY_WINDOW_SALES_SQL}) USING (subclass_id)
 def monthly_promo_kpi_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the month's pack of 17 tables, and return the one on promoted shares."""
     warehouse, out = Warehouse.from_folder(spark, data_dir), scratch_folder(spark, "monthly_pack")
-    return promo_reports.publish_monthly_pack(warehouse, REPORT_MONTH, REPORT_DATE, out).read("promo_sales_share")
+    edition = promo_reports.publish_monthly_pack(warehouse, REPORT_MONTH, REPORT_DATE, out)
+    return edition.read("promo_sales_share").drop(*LABELS)
 
 
 MONTHLY_PROMO_KPI_PACK_SQL = PROMO_SALES_SHARE_SQL
@@ -352,3 +354,73 @@ FROM ticket_lines l JOIN articles a USING (item_id)
 JOIN reported r ON r.class_id = a.class_id AND r.store_id = l.store_id
 WHERE year(sale_day) = 2023 AND {IN_AN_END_MONTH} GROUP BY ALL
 """
+
+
+def promo_hierarchy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the month's promoted share and uplift at every level of the product hierarchy, and return it."""
+    warehouse, out = Warehouse.from_folder(spark, data_dir), scratch_folder(spark, "hierarchy_report")
+    return promo_reports.publish_hierarchy_report(warehouse, REPORT_MONTH, out).read("promo_hierarchy_report")
+
+
+PROMO_HIERARCHY_REPORT_SQL = f"""
+WITH {PROMO_MONTH}, nodes AS (
+    SELECT item_id, {{'level': ['total', 'group', 'dept', 'class', 'subclass'][depth + 1],
+                      'group_name': if(depth > 0, group_name, NULL), 'dept_name': if(depth > 1, dept_name, NULL),
+                      'class_id': if(depth > 2, class_id, NULL), 'subclass_id': if(depth > 3, subclass_id, NULL)}} node
+    FROM articles, range(5) AS depths(depth)
+), flagged AS (
+    SELECT *, (SELECT bool_or(r.item_id = l.item_id) FROM reported r
+               WHERE r.subclass_id = l.subclass_id AND r.store_id = l.store_id
+                 AND sale_day BETWEEN start_date AND end_date) AS own
+    FROM month_lines l
+), sales AS (
+    SELECT node, {money("if(own, net_amount, 0)")} AS promo_net, {money("net_amount")} AS category_net,
+           coalesce(sum({LINE_MARGIN}) FILTER (own), 0)::DECIMAL(28, 7) AS promo_margin,
+           coalesce(sum({LINE_MARGIN}), 0)::DECIMAL(28, 7) AS category_margin,
+           count(DISTINCT ticket_id) FILTER (own) AS promo_tickets, count(DISTINCT ticket_id) AS category_tickets
+    FROM flagged JOIN nodes USING (item_id) WHERE own IS NOT NULL GROUP BY 1
+), uplifts AS (
+    SELECT node, sum(units) AS sold, sum(baseline_units) AS expected
+    FROM ({UPLIFT_DAILY_SQL}) JOIN nodes USING (item_id) GROUP BY 1
+)
+SELECT unnest(node), (SELECT min(class_name) FROM articles a WHERE a.class_id = node.class_id) AS class_name,
+       (SELECT min(subclass_name) FROM articles a WHERE a.subclass_id = node.subclass_id) AS subclass_name,
+       sales.* EXCLUDE (node), coalesce(sold, 0)::BIGINT AS units, coalesce(expected, 0)::BIGINT AS baseline_units,
+       promo_net::DOUBLE / nullif(category_net, 0)::DOUBLE AS net_share, sold / nullif(expected, 0) AS uplift_ratio
+FROM sales LEFT JOIN uplifts USING (node)
+"""
+
+
+def promo_event_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what every finished event gained, what its rivals lost and how sales went afterwards, and return it."""
+    warehouse, out = Warehouse.from_folder(spark, data_dir), scratch_folder(spark, "event_review")
+    return promo_reports.publish_event_review(warehouse, FIRST_SALE, REPORT_DATE, out).read("promo_event_review")
+
+
+_PERIOD_SALES = ", ".join(
+    f"{money(f'if(own = {kind == "promoted"} AND step = {step}, net_amount, 0)')} AS {kind}_{period}"
+    for kind in ("promoted", "rival")
+    for step, period in enumerate(("before", "during", "after"), -1)
+)
+
+PROMO_EVENT_REVIEW_SQL = f"""
+WITH {PROMO_MONTH}, offers AS (
+    FROM reported WHERE subclass_id IS NOT NULL AND start_date <= end_date
+), events AS (
+    SELECT event_id, start_date, end_date, (7 * ceil((end_date - start_date + 1) / 7))::INTEGER AS shift
+    FROM offers GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY count(*) DESC, start_date, end_date) = 1
+), sold AS (
+    SELECT event_id, subclass_id, step, net_amount, list_contains(items, item_id) AS own
+    FROM ticket_lines JOIN articles USING (item_id)
+    JOIN (SELECT event_id, subclass_id, store_id, list(item_id) AS items FROM offers GROUP BY ALL)
+        USING (subclass_id, store_id)
+    JOIN events USING (event_id), (VALUES (-1), (0), (1)) AS steps(step)
+    WHERE sale_day - step * shift BETWEEN start_date AND end_date
+)
+SELECT event_id, subclass_id, subclass_name, start_date, end_date, {_PERIOD_SALES},
+       {money("if(step < 0, -2, 1) * net_amount")} AS net_gain
+FROM (SELECT DISTINCT event_id, subclass_id FROM offers) JOIN events USING (event_id)
+JOIN subclass_names USING (subclass_id) LEFT JOIN sold USING (event_id, subclass_id)
+WHERE start_date - shift >= '2022-01-01' AND end_date + shift <= '2024-03-20' GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from aislewise.sources.warehouse import Warehouse
 REPORT_DATE = date(2024, 3, 20)
 REPORT_MONTH = Month(2024, 2)
 LAST_YEAR = 2023
+FIRST_SALE = date(2022, 1, 1)
 
 NEXT_CAMPAIGN = "Flyer 12"
 FIRST_LAUNCH = date(2024, 1, 4)
