@@ -28,6 +28,7 @@ NEVER_NULL = {
     "affinity_scores": {"member_id", "subclass_id"},
     "campaign_items": {"campaign"},
     "audience_log": {"campaign", "launch_date", "member_id", "subclass_id"},
+    "audience_holdout": {"campaign", "launch_date", "member_id", "subclass_id"},
 }
 ONE_ROW_PER_ID = {"articles", "stores", "members"}
 ARTICLES, MEMBERS, SUBCLASSES = 30, 240, 6
@@ -219,6 +220,10 @@ class _Maker(random.Random):
                 phone=self.pick("", "007", "7", "null"),
             )
 
+    def audience_holdout(self):
+        for message in list(self.audience_log())[::5]:
+            yield {name: message[name] for name in ("campaign", "launch_date", "subclass_id", "profile", "member_id")}
+
     def audience_files(self):
         for folder, names in FILES.items():
             header = OLD_HEADER if folder == "Flyer 01" else NEW_HEADER

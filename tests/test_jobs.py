@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aislewise import Month, cli
 from aislewise.operators import promotions
+from aislewise.operators.dimensions import LABELS
 from aislewise.operators.promotions import PromoMonth
 from aislewise.plans import (
     audience_loads,
@@ -94,7 +95,8 @@ def test_the_monthly_pack_holds_seventeen_tables_that_match_the_single_queries(s
     assert all(edition.row_counts.values())
     same = "published_items promo_margin subclass_coverage promo_share_total promo_unit_share ticket_share uplift_daily"
     for name in [*same.split(), "uplift_total"]:
-        assert agrees(edition.read(name), getattr(promotion_queries, f"{name.upper()}_SQL")), name
+        figures = edition.read(name).drop(*LABELS) if name == "uplift_daily" else edition.read(name)
+        assert agrees(figures, getattr(promotion_queries, f"{name.upper()}_SQL")), name
     assert agrees(edition.read("event_count"), f"FROM ({promotion_queries.EVENT_COUNT_SQL}) WHERE period = '2024-02'")
     assert agrees(edition.read("latest_prior_offer"), prices.LATEST_PRIOR_OFFER_SQL)
     assert agrees(edition.read("item_days_on_hand"), prices.DAYS_ON_HAND_ITEM_SQL)
@@ -136,9 +138,8 @@ def test_the_weekly_job_logs_every_exported_offer_once_whatever_stops_it(spark,
 
 
 def test_the_weekly_job_can_skip_opt_outs(build, tmp_path):
-    warehouse = build(
-        members=[{}, dict(member_id=2, opted_out=True)], affinity_scores=[dict(member_id=1), dict(member_id=2)]
-    )
+    unrelated = dict(member_id=2, opted_out=True, phone="0002", email=None)
+    warehouse = build(members=[{}, unrelated], affinity_scores=[dict(member_id=1), dict(member_id=2)])
     edition = weekly_audience.build_weekly_audience(
         warehouse, "Flyer 12", ["01"], TODAY, f"{tmp_path}/lists", f"{tmp_path}/log", skip_opt_outs=True
     )
@@ -155,7 +156,7 @@ def test_the_featured_job_publishes_segments_lists_and_findings(small, agrees, t
     assert agrees(edition.read("lapsed_list"), segments.LAPSED_HIGH_SCORE_SQL)
     assert agrees(edition.read("subclass_sizes"), segments.AUDIENCE_SIZES_SQL)
     any_channel = f"SELECT * EXCLUDE (channel) FROM ({segments.SCORED_NON_BUYERS_SQL}) WHERE channel = 'any'"
-    assert agrees(read_lists(edition, "non_buyer_lists"), any_channel)
+    assert agrees(read_lists(edition, "non_buyer_lists").drop("subclass_name"), any_channel)
     assert edition.row_counts["repeated_keys"] == 7
     assert "4100248" in rows(edition.read("unmatched_skus"))
     assert edition.notes["lookup_complete"] is False
@@ -268,7 +269,7 @@ def test_the_command_line_runs_a_job_and_reports_on_it(spark, small, data_root,
     edition = current_edition(spark, str(tmp_path))
     assert json.loads(capsys.readouterr().out)["rows"] == edition.row_counts
     expected = promotions.promo_sales_share(PromoMonth(small, FEBRUARY, [10, 11], count_once=True))
-    assert rows(edition.read("promo_sales_share")) == rows(expected)
+    assert rows(edition.read("promo_sales_share").drop(*LABELS)) == rows(expected)
 
 
 def test_scores_are_learned_and_an_audience_is_built_logged_and_measured(spark, data_root, tmp_path):
@@ -283,7 +284,7 @@ def test_scores_are_learned_and_an_audience_is_built_logged_and_measured(spark,
 
     run("train-affinity", "--cutoff", eve)
     back_then = ["--until", eve, "--as-of", eve, "--learned-scores", f"{tmp_path}/train-affinity"]
-    built = run("weekly-audience", *back_then, "--campaign", "Trial", "--stat-codes", str(codes), "--log-folder", log)
+    built = run("weekly-audience", *back_then, "--campaign", "Trial", "--codes", str(codes), "--log-folder", log)
     results = run("measure", "--stored-log", log, "--pattern", "trial").read("campaign_results")
     assert set(rows(results, "campaign", "launch_date")) == {("TRIAL", "2024-02-29")}
     assert sum(rows(results, "members")) == built.row_counts["audience"]

@@ -4,7 +4,9 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from aislewise.sources.editions import report_bundle
 from tests.rough_warehouse import write_rough_warehouse
 from tests.support import bag, ready_made_queries, run_sql, write_warehouse
 
@@ -21,15 +23,41 @@ def folders(data_root, tmp_path_factory):
     }
 
 
+def unscalable_steps(frame) -> list[str]:
+    return re.findall(UNSCALABLE_STEPS, frame._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Make a job fail if any table that it writes on its way has an unscalable plan."""
+
+    def checking(write):
+        def checked(writer, *arguments, **options):
+            assert not unscalable_steps(writer._df)
+            return write(writer, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, checking(getattr(DataFrameWriter, method)))
+        yield
+
+
+def test_a_cross_join_inside_a_job_is_noticed(spark, checked_writes, tmp_path):
+    with pytest.raises(AssertionError, match="NestedLoop"):
+        report_bundle(spark, str(tmp_path), {"pairs": spark.range(2).crossJoin(spark.range(2).toDF("other"))})
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folders, checked_writes):
     """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
 
     def run(name, data):
         frame = QUERIES[name][0](spark, folders[data])
         return frame, frame.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
@@ -39,7 +67,7 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql_with_a_scalable_plan(results, folders, name, data):
     frame, found = results[name, data].result()
-    assert not re.findall(UNSCALABLE_STEPS, frame._jdf.queryExecution().executedPlan().toString())
+    assert not unscalable_steps(frame)
     assert found or data == "empty"
 
     sql = QUERIES[name][1]
