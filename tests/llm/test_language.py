@@ -30,7 +30,8 @@ def test_profiles_and_distances_against_brute_force(spark):
     by_hand = {lang: ranked_by_hand(text, 60) for lang, text in SAMPLES}
     assert set(bag(profiles)) == {(lang, gram, rank) for lang in by_hand for rank, gram in enumerate(by_hand[lang])}
 
-    texts = ["the other evening", "die Geschäfte", "ХОРОШАЯ погода", "the shops " * 30_000 + "und die Geschäfte " * 90_000]
+    mostly_german = "the shops " * 30_000 + "und die Geschäfte " * 90_000
+    texts = ["the other evening", "die Geschäfte", "ХОРОШАЯ погода", mostly_german]
     found = identify_languages(documents(spark, texts), profiles, document_grams=25).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == ["en", "de", "ru", "de"]
     for text, row in zip(texts, found):

@@ -73,7 +73,8 @@ def test_whole_table(spark, folder, corpus):
 def test_odd_repeated_and_very_long_rows(spark, vocabulary, word_by_word):
     texts = [*ODD_TEXTS, "it's x<|endoftext|>y ΟΔΟΣ 'll", "a " * 15, "a " * 16, " ".join(prose(20_000, seed=1))]
     rows = [*enumerate(texts), *[(None, "no id"), (4, "one")] * 20]
-    pieces = token_pieces(with_clashes(documents(spark, rows)), queries.tokenizer_file(vocabulary), 1, 16, word_by_word)
+    docs = with_clashes(documents(spark, rows))
+    pieces = token_pieces(docs, queries.tokenizer_file(vocabulary), 1, 16, word_by_word)
     packed = pack_pieces(with_clashes(pieces), 16)
     assert bag(packed, *pieces.columns) == Counter(pieces_by_hand(rows, vocabulary, 16))
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
@@ -83,5 +84,6 @@ def test_odd_repeated_and_very_long_rows(spark, vocabulary, word_by_word):
 
 def test_no_rows_and_impossible_lengths(spark):
     assert pack_pieces(queries.training_pieces(documents(spark, []))).isEmpty()
+    pieces = spark.createDataFrame([(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="2 pieces"):
-        pack_pieces(spark.createDataFrame([(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, piece int, length long"), 8)
+        pack_pieces(pieces, 8)

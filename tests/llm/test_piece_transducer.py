@@ -52,8 +52,8 @@ def field(number: int, value: int | float | bytes) -> bytes:
 
 def made_up_model(kind: int, pieces: list[tuple[str, float, int]], normaliser: bytes = b"") -> bytes:
     listed = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL), *pieces]
-    body = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, role)) for text, score, role in listed)
-    return body + field(2, field(3, kind)) + field(3, normaliser)
+    body = (field(1, field(1, text.encode()) + field(2, score) + field(3, role)) for text, score, role in listed)
+    return b"".join(body) + field(2, field(3, kind)) + field(3, normaliser)
 
 
 def test_whole_table_equals_the_library_and_round_trips(spark, folder, corpus, library):

@@ -78,7 +78,8 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 def test_ablations_come_from_the_bits_alone(spark):
     short, shouting, bullets, teasers = (BITS[rule] for rule in ("too_short", "shouting", "bullet_list", "teasers"))
     entries = [(0, 100), (short, 10), (short, 20), (short | shouting, 5), (bullets, 60), (bullets | teasers, 70)]
-    found = {row[0]: row[1:] for row in rule_ablations(spark.createDataFrame(entries, "failures long, n_words long")).collect()}
+    ledger = spark.createDataFrame(entries, "failures long, n_words long")
+    found = {row[0]: row[1:] for row in rule_ablations(ledger).collect()}
     assert found["too_short"] == (3, 2, 30, 0)
     assert found["shouting"] == (1, 0, 0, short)
     assert found["bullet_list"] == (2, 1, 70, 0)
