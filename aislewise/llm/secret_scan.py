@@ -24,10 +24,10 @@ IDENTIFIER, SECRET, ENDPOINT, BOUNDARY = "identifier", "secret", "endpoint", "bo
 
 @dataclass(frozen=True)
 class Pattern:
-    """One kind of part. Its spans are the leftmost, non-overlapping whole matches of `regex`.
+    """One kind of part. Its spans are the leftmost, non-overlapping matches of `regex`, or one `group` of each.
 
-    A text is searched only if it holds one of the `cues`, so every match must hold one. With `min_value`, a match
-    whose second group is shorter than that is dropped, though it still takes up its place.
+    That group must end the match. A span below `min_length` is dropped, though its match still takes up its place.
+    A text is searched only if it holds one of the `cues`, so every match must hold one.
     """
 
     kind: str
@@ -35,45 +35,35 @@ class Pattern:
     regex: str
     strong: bool = False
     cues: tuple[str, ...] = ()
-    min_value: int = 0
+    group: int = 0
+    min_length: int = 0
+
+
+def _setting(kind: str, role: str, names: str, value: str, min_length: int, strong: bool = False) -> Pattern:
+    """The value that is given to one of some names, in either case, as in `name = "value"` or `name: value`."""
+    regex = rf"""(?i)({names})["']?\x20*[:=]\x20*["']?({value})"""
+    return Pattern(kind, role, regex, strong, cues=(":", "="), group=2, min_length=min_length)
 
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
-_SIGNS = (":", "=")
 _SCHEME = r"\b[A-Za-z][A-Za-z0-9+]{1,15}://"
 _BASE64 = "[A-Za-z0-9+/]"
+# A run of base-64 characters with a digit and both cases, unless it is a part of an address.
+_OPAQUE = (
+    rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?=[A-Za-z+/]*+\d)(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
+    rf"(?<![.%#-])(?<![?&]\w{{1,20}}=){_BASE64}{{32,128}}+(?!{_BASE64})={{0,2}}"
+)
 
 # Spans that start at the same place are reported in this order.
 PATTERNS = (
-    Pattern(
-        "assign",
-        SECRET,
-        rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
-        strong=True,
-        cues=_SIGNS,
-        min_value=6,
-    ),
+    _setting("assign", SECRET, "password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+", 6, strong=True),
     Pattern("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", strong=True, cues=("AKIA",)),
     Pattern("hex", SECRET, r"[0-9a-f]{24,}", strong=True),
-    Pattern("url_login", SECRET, rf"{_SCHEME}[^\s/:@]++:[^\s/@]++@", strong=True, cues=("://",)),
-    Pattern(
-        "account",
-        IDENTIFIER,
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|account|(?:client|key|app)_?id){_IS}[\w.@-]{{3,}}",
-        cues=_SIGNS,
-    ),
-    Pattern(
-        "passphrase", SECRET, rf"""(?i)(?<![a-z])(?:pass(?:phrase)?|pwd|pin|auth){_IS}[^\s"',;]{{4,}}""", cues=_SIGNS
-    ),
-    # A run of base-64 characters with a digit and both cases, unless it is a part of an address.
-    Pattern(
-        "opaque",
-        SECRET,
-        rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?=[A-Za-z+/]*+\d)(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
-        rf"(?<![.%#-])(?<![?&]\w{{1,20}}=){_BASE64}{{32,128}}+(?!{_BASE64})={{0,2}}",
-    ),
+    Pattern("url_login", SECRET, rf"{_SCHEME}([^\s/:@]++:[^\s/@]++)(?=@)", strong=True, cues=("://",), group=1),
+    _setting("account", IDENTIFIER, "(?<![a-z])(?:user(?:_?name)?|login|account|(?:client|key)_?id)", r"[\w.@-]+", 3),
+    _setting("passphrase", SECRET, "(?<![a-z])(?:pass(?:phrase)?|pwd|pin|auth)", r"""[^\s"',;\[]+""", 4),
+    Pattern("opaque", SECRET, _OPAQUE),
     Pattern("url", ENDPOINT, rf"""{_SCHEME}[^\s"'<>]++""", cues=("://",)),
-    Pattern("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}\w[\w.:-]{{2,}}", cues=_SIGNS),
+    _setting("host", ENDPOINT, "(?<![a-z])(?:host(?:name)?|server|endpoint)", r"\w[\w.:-]*", 3),
     Pattern("socket", ENDPOINT, r"\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b", cues=(":",)),
 )
 KINDS = [pattern.kind for pattern in PATTERNS]
@@ -82,29 +72,30 @@ _BLANK_LINE = Pattern("blank_line", BOUNDARY, r"\n[\x20\t\r]*+\n")
 
 
 def _matches(pattern: Pattern) -> Column:
-    """The sizes of a pattern's matches in `text`, and of the gap before each, in characters and in bytes.
+    """The sizes of a pattern's spans in `text`, and the `step` to each one's end from that of the one before.
 
-    SQL gives the texts of all matches and of the gaps between them, but not their positions. Those are sums of these.
+    SQL gives the texts of all matches and of the gaps between them, but not their positions. Those are sums of steps.
     """
     text, regex = F.col("text"), F.lit(pattern.regex)
 
     def describe(found: Column, number: Column) -> Column:
+        step = F.concat(found["gap"], found["match"])
         return F.struct(
             F.lit(pattern.kind).alias("kind"),
             F.lit(pattern.role).alias("role"),
             F.lit(pattern.strong).alias("strong"),
             number.alias("number"),
-            (F.length(found["value"]) >= pattern.min_value).alias("valid"),
-            F.length(found["gap"]).alias("gap"),
-            F.length(found["match"]).alias("length"),
-            F.octet_length(found["gap"]).alias("byte_gap"),
-            F.octet_length(found["match"]).alias("byte_length"),
+            (F.length(found["span"]) >= pattern.min_length).alias("valid"),
+            F.length(step).alias("step"),
+            F.length(found["span"]).alias("length"),
+            F.octet_length(step).alias("byte_step"),
+            F.octet_length(found["span"]).alias("byte_length"),
         )
 
     def describe_all(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
-        values = F.regexp_extract_all(text, regex, 2) if pattern.min_value else matches
-        found = F.arrays_zip(gaps, matches, values).cast("array<struct<gap:string,match:string,value:string>>")
+        spans = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else matches
+        found = F.arrays_zip(gaps, matches, spans).cast("array<struct<gap:string,match:string,span:string>>")
         return F.when(F.size(matches) > 0, F.transform(found, describe))
 
     described = with_value(F.regexp_extract_all(text, regex, 0), describe_all)
@@ -127,9 +118,8 @@ def _locate(searched: DataFrame) -> DataFrame:
     parts = searched.where(F.size("matches") > 0).dropDuplicates(["doc"]).select("doc", F.inline("matches"))
     same_kind = Window.partitionBy("doc", "kind").orderBy("number")
     for unit in ("", "byte_"):
-        length = F.col(f"{unit}length")
-        end = F.sum(F.col(f"{unit}gap") + length).over(same_kind)
-        parts = parts.withColumns({f"{unit}start": end - length, f"{unit}end": end})
+        end = F.sum(f"{unit}step").over(same_kind)
+        parts = parts.withColumns({f"{unit}start": end - F.col(f"{unit}length"), f"{unit}end": end})
     is_boundary = F.col("role") == BOUNDARY
     return (
         parts.withColumn("scope", F.count_if(is_boundary).over(Window.partitionBy("doc").orderBy("start")))

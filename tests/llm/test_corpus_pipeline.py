@@ -23,7 +23,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     original, judged, trimmed, distinct, redacted, packed = results
     assert all(result.dtypes == original.dtypes for result in results[:-1])
     assert [result.count() for result in (judged, trimmed, distinct)] == [16, 16, 13]
-    expected = clean | {22: " ".join([*prose(60, seed=22), "[REDACTED]"])}
+    expected = clean | {22: " ".join([*prose(60, seed=22), "api_key=[REDACTED]"])}
     assert bag(redacted, "doc_id", "text", "n_chars") == {(n, text, len(text)): 1 for n, text in expected.items()}
     assert {row.doc_id for row in packed.collect()} == set(expected)
     assert bag(corpus_pipeline.run(spark, str(tmp_path))) == bag(packed)
