@@ -110,30 +110,29 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Run]:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) -> DataFrame:
     """All rows and columns of `token_pieces`, with their `sequence_id` and `offset`, both from 0 and without gaps.
 
-    It needs `doc_id`, `piece` and `length`; drop `ids` first if only the layout is wanted. Pieces of one length
+    Only `doc_id`, `piece` and `length` go into the plan, so the ids are shuffled once at most. Pieces of one length
     take its slots in a seeded random order, and repeated rows get a slot each. Columns already named like the
     results are replaced. Raises `ValueError` if a length is null or not between 1 and `capacity`.
     """
     spark = pieces.sparkSession
+    stored = materialize(pieces.select(whole_row(), F.monotonically_increasing_id().alias("row_no")))
+    drawn = stored.select("row.length", F.xxhash64(F.lit(seed), "row.doc_id", "row.piece").alias("lot"), "row_no")
+    histogram = dict(drawn.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
+    runs = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Run._fields))
+    plan = spark.createDataFrame(pa.table(list(runs.T), names=Run._fields))
+
     with scratch_tables(spark) as keep:
-        lot = F.xxhash64(F.lit(seed), "doc_id", "piece").alias("lot")
-        drawn = keep(pieces.select(whole_row(), "length", lot, F.monotonically_increasing_id().alias("row_no")))
-        histogram = dict(drawn.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
-        if None in histogram:
-            raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-        runs = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Run._fields))
-        plan = spark.createDataFrame(pa.table(list(runs.T), names=Run._fields))
-
-        ranked = number_rows(drawn, [F.col("length"), F.col("lot"), F.col("row_no")], {"rank": "length"}, keep)
-        placed = (
-            ranked.join(F.broadcast(plan), "length")
+        places = materialize(
+            number_rows(drawn, [F.col(name) for name in drawn.columns], {"rank": "length"}, keep)
+            .join(F.broadcast(plan), "length")
             .withColumn("slot", F.col("rank") - F.col("first_rank"))
             .where("slot >= 0 AND slot < slots")
-            .selectExpr(
-                "row", "first_sequence + slot DIV each AS sequence_id", "first_offset + slot % each * length AS offset"
-            )
+            .withColumn("sequence_id", F.expr("first_sequence + slot DIV each"))
+            .selectExpr("row_no", "sequence_id", "first_offset + slot % each * length AS offset")
         )
-        return unpack_row(materialize(placed), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    return unpack_row(stored.join(places, "row_no"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
