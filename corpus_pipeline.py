@@ -36,8 +36,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. An empty text is one end-of-document token."""
-    return pack_pieces(training_pieces(docs).drop("ids"))
+    """Tokenise every row and give each piece its place in a sequence. An empty text is one end-of-document token."""
+    return pack_pieces(training_pieces(docs))
 
 
 STAGES = [
@@ -52,7 +52,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
+    *cleaning, (_, last) = STAGES
     with scratch_tables(spark) as keep:
-        for _, stage in STAGES:
+        for _, stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir))
-        return materialize(docs)
+        return materialize(last(spark, docs, sf_dir))
