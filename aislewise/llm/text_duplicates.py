@@ -6,7 +6,7 @@ Only the groups are wanted, so two texts that are already connected are never co
 2. In every bucket of a band, each node is compared with one pivot, the node that lies in the fullest buckets.
    That connects a family of near copies with about as many comparisons as it has members.
 3. Where a bucket still holds several components, the pairs across them are compared too, except those that
-   counting shingles proves to be too far apart. No bucket is capped, so the groups are those of all its pairs.
+   their rarest shingles prove to be too far apart. No bucket is capped, so no link within a bucket is lost.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm.batches import as_lists, map_texts
@@ -23,10 +23,10 @@ from aislewise.llm.copies import copy_classes, with_component_id, with_leader
 from aislewise.llm.frames import document_key, text_or_empty, unpack_row, whole_row
 from aislewise.llm.similarity_sketch import band_keys, shingle_sets, sketch_sets
 from aislewise.operators.components import connected_components
-from aislewise.operators.joins import join_groups, large
+from aislewise.operators.joins import join_groups, large, narrowed_to, stacked
 from aislewise.sources.scratch import Keep, materialize, scratch_tables
 
-# The nodes of a large bucket meet the others in slices of about this many.
+# The holders of a common shingle meet the others in slices of about this many.
 SLICE_NODES = 256
 
 
@@ -102,56 +102,68 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return filled.where(similarity.reached(common, F.size("one_set"), F.size("other_set"))).select(pairs.columns)
 
 
-def _unsettled(followers: DataFrame, classes: DataFrame) -> DataFrame:
-    """The followers in buckets where they have different leaders. An `outsider` lacks the commonest one there."""
-    sized = followers.join(classes.select("node", "n_shingles"), "node")
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The `node` and `leader` of the followers in buckets where they have different leaders.
+
+    An `outsider` isn't of the largest component in one of those buckets, so every pair still open has an outsider.
+    """
+    weights = followers.groupBy("leader").agg(F.count("*").alias("weight"))
     split_buckets = (
-        sized.groupBy("bucket", "leader")
-        .agg(F.count("*").alias("nodes"), F.min("n_shingles").alias("fewest_shingles"))
+        join_groups(followers, weights, ["leader"])
         .groupBy("bucket")
-        .agg(
-            F.count("*").alias("leaders"),
-            F.max_by("leader", "nodes").alias("commonest"),
-            F.min("fewest_shingles").alias("fewest_shingles"),
-            F.ceil(F.sum("nodes") / SLICE_NODES).alias("slices"),
-        )
-        .where("leaders > 1")
+        .agg(_several_leaders().alias("is_split"), F.max(F.struct("weight", "leader"))["leader"].alias("largest"))
+        .where("is_split")
     )
-    return join_groups(sized, split_buckets, ["bucket"]).selectExpr(
-        "bucket", "node", "leader", "n_shingles", "fewest_shingles", "slices", "leader <> commonest AS outsider"
+    return (
+        join_groups(followers, split_buckets, ["bucket"])
+        .groupBy("node", "leader")
+        .agg(F.bool_or(F.col("leader") != F.col("largest")).alias("outsider"))
     )
 
 
-def _shareable(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per outsider `node`, how many of its shingles occur in any other component: the most that it can share."""
-    nodes = unsettled.groupBy("node", "leader").agg(F.max("outsider").alias("outsider")).join(sets, "node")
-    shingles = nodes.select("node", "leader", "outsider", F.explode("shingles").alias("shingle"))
-    widespread = shingles.groupBy("shingle").agg((F.min("leader") != F.max("leader")).alias("shared")).where("shared")
-    marked = join_groups(large(shingles.where("outsider")), widespread, ["shingle"], "left")
-    return marked.groupBy("node").agg(F.count("shared").alias("shareable"))
+def _several_leaders() -> Column:
+    return F.min("leader") != F.max("leader")
 
 
-def _open_pairs(unsettled: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """The pairs of nodes from one bucket and two components that could still be similar, with their leaders.
+def _telling_shingles(shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those shingles of each outsider that could be the rarest one it shares with a similar text.
 
-    Texts that only quote the same passage fill large buckets, but they drop out here before any pair is formed.
+    If it is, the two share no more than the shingles `left` from there on, in order of rarity. Shingles that stay
+    within one component come first, as they can't be shared at all.
     """
-    size, shareable = F.col("n_shingles"), F.col("shareable")
-    contenders = keep(
-        unsettled.join(_shareable(unsettled, sets), "node", "left")
-        .withColumn("shareable", F.coalesce(shareable, size))
-        .where(similarity.reached(shareable, size, F.greatest(shareable, "fewest_shingles")))
+    holders = shingles.groupBy("shingle").agg(
+        F.when(_several_leaders(), F.count("*")).alias("holders"), F.min("size").alias("smallest")
     )
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    one = contenders.where("outsider").withColumn("slice", every_slice).alias("one")
-    other = contenders.withColumn("slice", F.pmod(F.xxhash64("node"), "slices")).alias("other")
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("holders"), "shingle")) - 1
+    left = F.col("left")
+    return (
+        join_groups(large(shingles.where("outsider")), holders.dropna(), ["shingle"], "left")
+        .withColumn("left", F.col("size") - rarer)
+        .where(F.col("holders").isNotNull() & similarity.reached(left, F.col("size"), F.greatest(left, "smallest")))
+        .select("shingle", "node", "leader", "size", "left", F.ceil(F.col("holders") / SLICE_NODES).alias("slices"))
+    )
+
+
+def _open_pairs(unsettled: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """The pairs of unsettled nodes from two components that could still be similar, with their leaders.
+
+    This is a prefix filter (Xiao et al., 2008). Texts that only quote the same passage, and copies that have drifted
+    too far from their family, fill large buckets. But they have too little left when they reach the common shingles.
+    """
+    shingles = unsettled.join(sets, "node").withColumn("size", F.size("shingles"))
+    shingles = shingles.select("node", "leader", "outsider", "size", F.explode("shingles").alias("shingle"))
+    telling = keep(_telling_shingles(shingles, similarity))
+    wanted = telling.select("shingle", "slices").distinct()
+    insiders = join_groups(narrowed_to(shingles.where("NOT outsider"), telling, "shingle"), wanted, ["shingle"])
+
+    one = telling.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).alias("one")
+    other = stacked(telling, insiders).withColumn("slice", F.pmod(F.xxhash64("node"), "slices")).alias("other")
+    most_shared = F.least("one.left", "other.left", "other.size")
     could_link = [
-        *(F.col(f"one.{key}") == F.col(f"other.{key}") for key in ("bucket", "slice")),
+        *(F.col(f"one.{key}") == F.col(f"other.{key}") for key in ("shingle", "slice")),
         F.col("one.leader") != F.col("other.leader"),
-        ~F.col("other.outsider") | (F.col("one.node") < F.col("other.node")),
-        similarity.reached(
-            F.least("one.shareable", "other.shareable"), F.col("one.n_shingles"), F.col("other.n_shingles")
-        ),
+        F.col("other.left").isNull() | (F.col("one.node") < F.col("other.node")),
+        similarity.reached(most_shared, F.col("one.size"), F.col("other.size")),
     ]
     return one.join(large(other), could_link).selectExpr(
         "one.node AS one", "other.node AS other", "one.leader AS one_leader", "other.leader AS other_leader"
@@ -170,7 +182,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         followers = keep(_followers(members))
         near_pivot = _confirmed(followers.selectExpr("node AS one", "pivot AS other"), sets, similarity)
         merges = [connected_components(near_pivot, keep)]
-        unsettled = keep(_unsettled(with_leader(followers, *merges), classes))
+        unsettled = keep(_unsettled(with_leader(followers, *merges)))
         if not unsettled.isEmpty():
             bridges = _confirmed(_open_pairs(unsettled, sets, similarity, keep), sets, similarity)
             merges.append(connected_components(bridges.selectExpr("one_leader AS one", "other_leader AS other"), keep))

@@ -45,7 +45,8 @@ def test_whole_table_against_brute_force(spark, folder, corpus):
 def test_threshold_chains_odd_and_very_long_texts(spark):
     story, short, long = prose(400, seed=1), prose(9, seed=2), prose(100_000, seed=3)
     texts = [" ".join(story[start : start + 74]) for start in range(0, 300, 10)]
-    texts += [" ".join(short[:8]), " ".join(short[:7]).upper(), " ".join(short[2:]), " ".join(long), "\n".join(long[9:])]
+    texts += [" ".join(short[:8]), " ".join(short[:7]).upper(), " ".join(short[2:])]
+    texts += [" ".join(long), "\n".join(long[9:])]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "École", "école", "a b", "b a", "a b b"]
     assert bag(near_duplicate_groups(with_clashes(documents(spark, texts)))) == groups_by_hand(texts)
 
@@ -55,12 +56,18 @@ def test_links_that_no_pivot_reveals_are_found(spark):
     draw, passage = random.Random(1), prose(100, seed=1)
     texts = [" ".join(passage + prose(40, seed=10 + n // 2) + [f"end{n}"]) for n in range(60)]
     texts += [edited(passage, draw.randint(1, 4), draw) for _ in range(200)]
-    assert bag(near_duplicate_groups(documents(spark, texts), Similarity(bands=12, band_size=1))) == groups_by_hand(texts)
+    found = near_duplicate_groups(documents(spark, texts), Similarity(bands=12, band_size=1))
+    assert bag(found) == groups_by_hand(texts)
 
 
 def test_large_families_and_common_passages_cost_few_comparisons(spark, monkeypatch):
     draw, original, passage = random.Random(2), prose(150, seed=1), prose(70, seed=2)
-    texts = [edited(original, draw.randint(1, 2), draw) for _ in range(600)] + [edited(original, 7, draw) for _ in range(20)]
+    texts = [edited(original, draw.randint(1, 2), draw) for _ in range(600)]
+    texts += [edited(original, 7, draw) for _ in range(20)]
+    # Each of these is too far from all others, though every change in it also occurs in some other text.
+    for _ in range(200):
+        changed = draw.sample(range(5, 145, 5), 6)
+        texts.append(" ".join(str(draw.randrange(9)) if at in changed else word for at, word in enumerate(original)))
     texts += [" ".join(passage + prose(draw.randint(15, 60), seed=10 + n)) for n in range(600)]
     compared, confirm = [], text_duplicates._confirmed
 
@@ -75,7 +82,8 @@ def test_large_families_and_common_passages_cost_few_comparisons(spark, monkeypa
 
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
     a, b, c = (" ".join(prose(40, seed)) for seed in range(3))
-    rows = [(5, a), (2, a), (2, a), (2, a + " more"), (None, a), (2, b), (None, c), (None, c), (7, ""), (8, ""), (9, None)]
+    rows = [(5, a), (2, a), (2, a), (2, a + " more"), (None, a), (2, b), (None, c), (None, c)]
+    rows += [(7, ""), (8, ""), (9, None)]
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
