@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, applied to a whole table of a folder."""
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,11 +84,51 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
 
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE one <> other AND if(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= 0.98
+), reached AS (
+    SELECT vec_id, vec_id AS one FROM embeddings UNION SELECT vec_id, other FROM reached JOIN links USING (one)
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.one = vec_id) AS n_links, min(one) AS component_id,
+       vec_id = component_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
 
 
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+DOCUMENT_DUPLICATES_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), held AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, {", ".join(f"lead(word, {n}) OVER next" for n in range(1, 5))}) shingle
+    FROM words WINDOW next AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN held USING (doc_id) GROUP BY 1
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM (SELECT a.doc_id one, b.doc_id other, count(*) common FROM held a JOIN held b USING (shingle) GROUP BY 1, 2)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 75 * (a.n_shingles + b.n_shingles - common)
+), reached AS (
+    SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, n_shingles, min(one) AS component_id, doc_id = component_id AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
+"""
+
+
 def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many lines it has and loses, and a digest of the text that is left."""
     docs = read_table(spark, sf_dir, "documents")
@@ -104,6 +145,21 @@ def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+REPEATED_LINE_REMOVAL_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no,
+           regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM (SELECT doc_id, split(coalesce(text, ''), chr(10)) AS parts, split({_LOWERED}, chr(10)) AS lowered
+          FROM documents)
+), marked AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped FROM lines
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
+FROM marked GROUP BY doc_id
+"""
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, all spans of credentials, with counts and a digest of the base kinds."""
 
