@@ -73,7 +73,7 @@ def merge_daily_sales(warehouse: Warehouse, table_folder: str, before: datetime
     table = daily_sales_table(warehouse.spark, table_folder)
     arrived = F.lit(True) if before is None else F.col("loaded_at") < local_time(before)
     days, complete = (
-        warehouse.outside_files("ticket_lines", table.inputs())
+        warehouse.outside_files("ticket_lines", list(map(int, table.inputs())))
         .groupBy(FILE)
         .agg(F.collect_set(F.when(arrived, F.col("sale_day"))).alias("days"), F.bool_and(arrived).alias("complete"))
         .agg(F.array_distinct(F.flatten(F.collect_set("days"))), F.collect_list(F.when(F.col("complete"), F.col(FILE))))
@@ -88,7 +88,7 @@ def merge_daily_sales(warehouse: Warehouse, table_folder: str, before: datetime
         lines = _lines_on(warehouse, days, arrived)
         load = daily_cells(lines).withColumnRenamed("net", "net_sales").select(*table.schema.names)
         unchanged = ~is_one_of("sale_day", days)
-        taken = dict.fromkeys(complete, "complete")
+        taken = dict.fromkeys(map(str, complete), "complete")
         table.rewrite(lines, lambda stored: stored.where(unchanged).unionByName(load), inputs=taken)
     return table
 

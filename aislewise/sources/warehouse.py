@@ -81,8 +81,8 @@ class Warehouse:
 
         def open_table(name: str) -> DataFrame:
             table = table_scan(spark, f"{folder}/{name}.parquet", TABLES[name], check)
-            identity = "_metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time)"
-            return table.selectExpr("*", f"concat_ws(' ', {identity}) AS {FILE}") if name in DATED_BY else table
+            identity = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
+            return table.selectExpr("*", f"xxhash64({identity}) AS {FILE}") if name in DATED_BY else table
 
         return cls(spark, open_table)
 
@@ -113,16 +113,16 @@ class Warehouse:
         """A table's rows from `first` and through `last`. If it has `PARTITIONS`, no other folder is read."""
         return self._within(name, first, last).drop(*PARTITIONS, FILE)
 
-    def outside_files(self, name: str, known: Collection[str]) -> DataFrame:
-        """A dated table's rows, each with the `file` that it is from, without opening the `known` files.
+    def outside_files(self, name: str, known: Collection[int]) -> DataFrame:
+        """A dated table's rows, each with a number for the `file` that it is from, without opening the `known` files.
 
         A file that is written anew counts as another file. `file` is null if the table isn't simply all the rows of
         its files, as with a view or a replay, and then nothing is skipped.
         """
         table = self._stored(name).drop(*PARTITIONS)
         if FILE not in table.columns:
-            return table.withColumn(FILE, F.lit(None).cast("string"))
-        return table.where(~F.col(FILE).isin(list(known)))
+            return table.withColumn(FILE, F.lit(None).cast("long"))
+        return table.where(f"{FILE} NOT IN ({', '.join(f'{file}L' for file in known)})") if known else table
 
     def _within(self, name: str, first: date | None, last: date | None) -> DataFrame:
         table, column = self._stored(name), DATED_BY[name]
