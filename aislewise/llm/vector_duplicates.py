@@ -144,30 +144,38 @@ def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _meetings(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on the two sides of a tile, and which of their pairs are this tile's to judge."""
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that a tile compares: those of its two parts, or of a single part the rows at home and all rows."""
+    in_low = pc.equal(tile["part"], tile["low_part"]).to_numpy()
+    in_high = pc.equal(tile["part"], tile["high_part"]).to_numpy()
+    return np.flatnonzero(in_low & (tile["home"].to_numpy() | ~in_high)), np.flatnonzero(in_high)
+
+
+def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the pairs `found` between the two sides that are this tile's to judge, each pair once."""
     part, node, home = (tile[name].to_numpy() for name in ("part", "node", "home"))
-    low, high = tile["low_part"][0].as_py(), tile["high_part"][0].as_py()
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    meet = home[left, None] | home[right]
-    return left, right, meet & (node[left, None] < node[right]) if low == high else meet
+    in_left, in_right = np.unravel_index(np.flatnonzero(found), found.shape)
+    one, other = left[in_left], right[in_right]
+    is_mirror = (part[one] == part[other]) & home[other] & (node[one] >= node[other])
+    own = (home[one] | home[other]) & ~is_mirror
+    return one[own], other[own]
 
 
 def _within(left: np.ndarray, right: np.ndarray, closeness: Closeness, dimensions: int) -> np.ndarray:
-    """Which pairs of two sets of a block's points lie within its radius."""
+    """Which pairs of two sets of a block's points lie within its radius. Two more columns make that one product."""
     budget = math.floor(closeness.radius(left.shape[1], dimensions) ** 2)
-    products = left @ right.T
-    products -= (right**2).sum(axis=1) / 2
-    return products >= ((left**2).sum(axis=1, keepdims=True) - budget) / 2
+    left = np.column_stack([-2 * left, (left**2).sum(axis=1), np.ones(len(left))])
+    right = np.column_stack([right, np.ones(len(right)), (right**2).sum(axis=1)])
+    return left @ right.T <= budget
 
 
 def _range_join(closeness: Closeness, tile: pa.Table) -> pa.Table:
     """The entries of a tile that have a partner within their block's radius."""
-    left, right, meet = _meetings(tile)
+    left, right = _sides(tile)
     points = _unpack(tile["point"].combine_chunks())
-    close = meet & _within(points[left], points[right], closeness, tile["dimensions"][0].as_py())
-    partnered = np.union1d(left[close.any(axis=1)], right[close.any(axis=0)])
-    return tile.drop_columns(["point", "dimensions"]).take(partnered)
+    close = _within(points[left], points[right], closeness, tile["dimensions"][0].as_py())
+    partners = np.bincount(np.concatenate(_own_pairs(tile, left, right, close)), minlength=len(tile))
+    return tile.drop_columns(["point", "dimensions"]).filter(partners > 0)
 
 
 def _forest(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -187,15 +195,15 @@ def _verify(closeness: Closeness, tile: pa.Table) -> pa.Table:
 
     A pair belongs to the first block in which it is close, so the union over the blocks counts it once.
     """
-    left, right, linked = _meetings(tile)
+    left, right = _sides(tile)
+    vectors = _unit_vectors(tile["vector"])
+    linked = vectors[left] @ vectors[right].T >= closeness.cosine
     points, own_block = _unpack(tile["point"].combine_chunks()), tile["block"][0].as_py()
     for number, block in enumerate(closeness.blocks(points.shape[1])[: own_block + 1]):
         close = _within(points[left, block], points[right, block], closeness, points.shape[1])
         linked &= close if number == own_block else ~close
-    vectors = _unit_vectors(tile["vector"])
-    linked &= vectors[left] @ vectors[right].T >= closeness.cosine
 
-    one, other = (side[places] for side, places in zip((left, right), linked.nonzero()))
+    one, other = _own_pairs(tile, left, right, linked)
     node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     partners = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
     found = {"node": node, "partners": partners.astype(np.int64), "root": node[_forest(len(tile), one, other)]}
