@@ -11,15 +11,17 @@ and a spanning forest, never its pairs.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aislewise.llm.batches import as_binaries, mix, raw_bytes, ship_library, slice_bounds
 from aislewise.llm.copies import copy_classes, with_component_id
@@ -144,6 +146,21 @@ def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
+def _map_tiles(entries: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """`work` on the rows of each tile. Most tiles are too small to repay the Arrow stream that a grouped map opens."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        return ((keys[start].tolist(), batch[start:stop]) for start, stop in pairwise([0, *changes, len(batch)]))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(chain.from_iterable(map(runs, batches)), key=lambda part: part[0]):
+            yield from filter(len, work(pa.Table.from_batches(rows for _, rows in parts)).to_batches())
+
+    return entries.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(run, schema)
+
+
 def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The rows that a tile compares: those of its two parts, or of a single part the rows at home and all rows."""
     in_low = pc.equal(tile["part"], tile["low_part"]).to_numpy()
@@ -217,13 +234,9 @@ def _links(nodes: DataFrame, closeness: Closeness, keep: Keep) -> DataFrame:
         partial(_enter_grids, closeness), "cell long, block int, node long, home boolean, dimensions int, point binary"
     )
     tiles = _tiles(keep(entries), closeness.tile_rows)
-    return (
-        tiles.groupBy(*_TILE)
-        .applyInArrow(lambda tile: _range_join(closeness, tile), tiles.drop("point", "dimensions").schema.toNullable())
-        .join(nodes.select("node", "copies", "vector", "point"), "node")
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _verify(closeness, tile), "node long, partners long, root long")
-    )
+    close = _map_tiles(tiles, partial(_range_join, closeness), tiles.drop("point", "dimensions").schema.toNullable())
+    whole = close.join(nodes.select("node", "copies", "vector", "point"), "node")
+    return _map_tiles(whole, partial(_verify, closeness), "node long, partners long, root long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(), within: str = "label") -> DataFrame:
