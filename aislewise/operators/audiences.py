@@ -22,6 +22,7 @@ from aislewise.operators.dimensions import (
 from aislewise.operators.households import without_silenced_contacts
 from aislewise.operators.joins import subclass_list
 from aislewise.operators.loyalty import bought, lines_for, recent_visitors, region_members, scored_pairs, visits
+from aislewise.parallel import concurrently
 from aislewise.policy import ACTIVE, HIGH_SCORE, LAPSED, REGIONAL_LAPSE_MONTHS, TOP_SCORE, UNSPECIFIED_SUBCLASS
 from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
@@ -123,10 +124,14 @@ def campaign_audience(
     who are offered all subclasses.
     """
     own_pick = F.array("subclass_id")
-    absent = absent_region_members(warehouse, store_codes, as_of, lapse_months, keep)
+    absent, cross_sell = concurrently(
+        warehouse.spark,
+        lambda: absent_region_members(warehouse, store_codes, as_of, lapse_months, keep),
+        lambda: keep(cross_sell_audience(warehouse, subclasses, as_of)),
+    )
     tiers = [
         ("winback", LAPSED, winback_audience(warehouse, subclasses, as_of), own_pick),
-        ("cross_sell", ACTIVE, cross_sell_audience(warehouse, subclasses, as_of), own_pick),
+        ("cross_sell", ACTIVE, cross_sell, own_pick),
         ("regional", LAPSED, absent, subclass_list(subclasses)),
     ]
     candidates = [

@@ -20,6 +20,11 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many similar plans for one user, so they can share generated classes and a class loader.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan for its listeners every time that it adapts it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,11 +129,12 @@ class Warehouse:
         table, column = self._stored(name), DATED_BY[name]
         # Parquet can't skip by a timestamp without a zone, so only partitions spare a scan of such a table.
         is_day = TABLES[name][column].dataType == DAY
+        folders = {partition: name_of for partition, name_of in PARTITIONS.items() if partition in table.columns}
+        conditions = []
         if first:
-            table = table.where(F.col(column) >= (first if is_day else local_time(first)))
+            conditions += [F.col(column) >= (first if is_day else local_time(first))]
+            conditions += [F.col(partition) >= str(name_of(first)) for partition, name_of in folders.items()]
         if last:
-            table = table.where(F.col(column) <= last if is_day else F.col(column) < local_time(last + timedelta(1)))
-        for partition in set(PARTITIONS) & set(table.columns):
-            low, high = (str(PARTITIONS[partition](day)) for day in (first or date.min, last or date.max))
-            table = table.where(F.col(partition).between(low, high)) if first or last else table
-        return table
+            conditions += [F.col(column) <= last if is_day else F.col(column) < local_time(last + timedelta(1))]
+            conditions += [F.col(partition) <= str(name_of(last)) for partition, name_of in folders.items()]
+        return table.where(reduce(and_, conditions)) if conditions else table

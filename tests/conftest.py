@@ -12,8 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The suite generates many thousands of classes in one JVM.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        # The suite generates many thousands of classes in one JVM, and runs each too briefly to repay optimising it.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
