@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from aislewise.functions.contacts import has_contact, has_usable_name, masked_document, takes_chat
 from aislewise.functions.dates import months_before
 from aislewise.operators.dimensions import article_subclasses, in_subclasses
-from aislewise.operators.joins import join_groups
 from aislewise.operators.loyalty import bought, lines_for, movements, recent_visitors, scored_pairs
 from aislewise.policy import HIGH_SCORE, TOP_SCORE
 from aislewise.sources.scratch import Keep, materialize
@@ -65,11 +64,20 @@ class FeaturedShoppers:
 
         `item_id`, `subclass_id` and `brand_name` are the article's where they are featured, and null otherwise.
         """
-        articles = self.warehouse.articles.withColumn("branded", F.col("brand_name").isNotNull())
         labels = {f"featured_{label}": label for label in ("item_id", "subclass_id", "brand_name")}
-        for featured, label in labels.items():
-            listed = self.featured.select(label).distinct().withColumn(featured, F.col(label))
-            articles = join_groups(articles, listed, [label], "left")
+        items = self.featured.selectExpr("item_id", "item_id AS featured_item_id").distinct()
+        # A list has few subclasses and brands, and any of them may hold a large part of all articles.
+        groups = self.featured.agg(F.expr("struct(collect_set(subclass_id) ids, collect_set(brand_name) names)"))
+        articles = (
+            self.warehouse.articles.withColumn("listed", groups.scalar())
+            .selectExpr(
+                "item_id",
+                "if(array_contains(listed.ids, subclass_id), subclass_id, NULL) AS featured_subclass_id",
+                "if(array_contains(listed.names, brand_name), brand_name, NULL) AS featured_brand_name",
+                "brand_name IS NOT NULL AS branded",
+            )
+            .join(items, "item_id", "left")
+        )
         moves = movements(self.warehouse, months_before(self.as_of, 1))
         concerned = articles.dropna("all", subset=list(labels))
         found = bought(moves, lines_for(self.warehouse, moves), concerned, *labels, "branded")
