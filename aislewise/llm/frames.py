@@ -5,9 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import stacked
+
 # What separates words: the space and the control characters from tab to carriage return. Java's \s is the same set.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# The most 64-bit words in a broadcast Bloom filter. It stays selective up to some tens of millions of documents.
+FILTER_WORDS = 1 << 21
+
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
@@ -49,13 +54,35 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc` may be `listed`, and those whose `doc` surely isn't, without a shuffle of the rows.
+
+    A Bloom filter of bounded size decides. The longer the list, the more unlisted rows end up in the first part.
+    """
+    word = F.pmod(F.xxhash64("doc"), FILTER_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(doc), {at}) & 63))" for at in (40, 46, 52)))
+    words = listed.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    maybe = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(maybe).select(rows.columns), marked.where(~maybe).select(rows.columns)
+
+
+def join_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join on `doc` of rows with texts to a stored table about some of them.
+
+    The texts without a finding stay where they are, and the others are shuffled but not sorted.
+    """
+    concerned, others = sift(rows, findings)
+    return stacked(concerned.join(findings.hint("shuffle_hash"), "doc", "left"), others)
+
+
 def edit_texts(docs: DataFrame, edits: DataFrame, apply: Callable[[Column, Column], Column]) -> DataFrame:
     """All rows and columns of `docs`, with the text `apply(text, edit)` where `edits` has a row (`doc`, edit).
 
     If there is a column `n_chars`, it is counted anew for the edited texts.
     """
     edit, old_text = F.col("edit"), F.col("row.text")
-    rows = docs.select(whole_row(), document_key()).join(edits.toDF("doc", "edit"), "doc", "left")
+    rows = join_findings(docs.select(whole_row(), document_key()), edits.toDF("doc", "edit"))
     rows = compute_once(rows, text=F.when(edit.isNull(), old_text).otherwise(apply(old_text, edit)))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm import line_dedup, quality_rules
-from aislewise.llm.frames import document_key, text_or_empty
+from aislewise.llm.frames import document_key, join_findings, text_or_empty
 from aislewise.llm.language import identify_languages, train_profiles
 from aislewise.llm.packing import pack_pieces, token_pieces
 from aislewise.llm.piece_transducer import encode_pieces
@@ -133,15 +133,11 @@ def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many lines it has and loses, and a digest of the text that is left."""
     docs = read_table(spark, sf_dir, "documents")
     text, flips = F.col("text"), F.coalesce("flips", F.array())
-    return (
-        docs.select(document_key(), text_or_empty())
-        .join(line_dedup.keep_bitmaps(docs), "doc", "left")
-        .select(
-            "doc.doc_id",
-            F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
-            line_dedup.count_dropped(flips).cast("long").alias("n_dropped"),
-            F.sha2(line_dedup.kept_text(text, flips), 256).alias("kept_sha256"),
-        )
+    return join_findings(docs.select(document_key(), text_or_empty()), line_dedup.keep_bitmaps(docs)).select(
+        "doc.doc_id",
+        F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
+        line_dedup.count_dropped(flips).cast("long").alias("n_dropped"),
+        F.sha2(line_dedup.kept_text(text, flips), 256).alias("kept_sha256"),
     )
 
 

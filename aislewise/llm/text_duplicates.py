@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.batches import as_lists, map_texts
 from aislewise.llm.copies import copy_classes, with_component_id, with_leader
-from aislewise.llm.frames import document_key, text_or_empty, unpack_row, whole_row
+from aislewise.llm.frames import document_key, join_findings, sift, text_or_empty, unpack_row, whole_row
 from aislewise.llm.similarity_sketch import band_keys, shingle_sets, sketch_sets
 from aislewise.operators.components import connected_components
 from aislewise.operators.joins import join_groups, large, narrowed_to, stacked
@@ -71,14 +71,15 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
     return join_groups(large(entries), sizes, ["bucket"])
 
 
-def _full_sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `shingles` of each `node` of some classes. Sets are larger than texts, so only these are made again."""
+def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `shingles` of some nodes (`doc`, `node`). Sets are larger than texts, so only these are made again."""
 
     def shingle(rows: pa.RecordBatch) -> dict:
         shingles, offsets = shingle_sets(rows["text"], similarity.shingle_words)
         return {"shingles": as_lists(shingles.view(np.int64), offsets)}
 
-    texts = docs.select(document_key(), text_or_empty()).join(classes.select("doc", "node"), "doc")
+    concerned, _ = sift(docs.select(document_key(), text_or_empty()), nodes)
+    texts = concerned.join(nodes.hint("shuffle_hash"), "doc")
     return map_texts(texts.select("node", "text").distinct(), shingle, "shingles array<long>")
 
 
@@ -177,7 +178,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         shared_by_copies = (F.first(name).alias(name) for name in ("doc", "n_shingles", "buckets"))
         classes = keep(copy_classes(sketches, "doc.doc_id", *shared_by_copies))
         members = keep(_shared_buckets(classes))
-        sets = keep(_full_sets(docs, classes.join(members.select("node").distinct(), "node"), similarity))
+        candidates = keep(classes.select("doc", "node").join(members.select("node").distinct(), "node"))
+        sets = keep(_full_sets(docs, candidates, similarity))
 
         followers = keep(_followers(members))
         near_pivot = _confirmed(followers.selectExpr("node AS one", "pivot AS other"), sets, similarity)
@@ -218,7 +220,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     surplus = materialize(verdicts.where("NOT wins OR count > 1").select("doc", "wins"))
 
     rows = docs.select(whole_row(), document_key())
-    kept = rows.join(surplus, "doc", "left_anti")
+    kept = join_findings(rows, surplus).where("wins IS NULL").drop("wins")
     repeated_winners = surplus.where("wins")
     if not repeated_winners.isEmpty():
         kept = kept.unionByName(rows.join(repeated_winners, "doc", "left_semi").dropDuplicates(["doc"]))
