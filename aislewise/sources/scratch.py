@@ -25,14 +25,12 @@ _creating = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. A cluster must name one; a single machine may use the session's warehouse instead."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared and spark.sparkContext.master.partition("[")[0] == "local":
-        shared = os.environ.get(SINGLE_MACHINE_VARIABLE)
+        shared = os.environ.get(SINGLE_MACHINE_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     if not shared:
-        raise RuntimeError(
-            f"set {CHECKPOINT_SETTING} to a folder that all executors share, "
-            f"or {SINGLE_MACHINE_VARIABLE} on a single machine"
-        )
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return shared.rstrip("/")
 
 

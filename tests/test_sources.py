@@ -212,6 +212,18 @@ def test_a_cluster_must_name_a_shared_scratch_folder(master, monkeypatch, tmp_pa
         scratch_folder(cluster, "x")
 
 
+def test_a_single_machine_needs_no_checkpoint_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("aislewise.sources.scratch.CHECKPOINT_SETTING", "spark.never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setenv("AISLEWISE_SCRATCH_DIR", str(tmp_path))
+    assert scratch_folder(spark, "x").startswith(f"{tmp_path}/aislewise-")
+
+    monkeypatch.delenv("AISLEWISE_SCRATCH_DIR")
+    assert scratch_folder(spark, "x").startswith(f"{spark.conf.get('spark.sql.warehouse.dir')}/aislewise-")
+    with scratch_tables(spark) as keep:
+        assert keep(spark.range(3)).count() == 3
+
+
 def test_scratch_tables_end_with_their_own_block_only(spark):
     with scratch_tables(spark) as keep_outer:
         outer = keep_outer(spark.range(3))
