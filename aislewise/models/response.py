@@ -62,6 +62,11 @@ def _scored(exposures: DataFrame, model: LinearModel) -> DataFrame:
     return exposures.select(*EXPOSURE, "returned", model.predict(_features()).alias("probability"))
 
 
+def area_under_roc(outcomes: DataFrame) -> float:
+    """How well `probability` ranks the rows with `label` 1 first. Every distinct value is a point of the curve."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(outcomes)
+
+
 def score_audience(warehouse: Warehouse, edition: Edition, audience: DataFrame) -> DataFrame:
     """Apply a stored model to an audience in the layout of the audience log, such as next week's."""
     model = LinearModel(**edition.notes["model"])
@@ -83,6 +88,5 @@ def train_response_model(warehouse: Warehouse, cutoff: date, out: str) -> Editio
         expected, observed = outcomes.agg(F.avg("probability"), F.avg("label")).first()
         edition.notes.update(model=asdict(model), mean_probability=expected, returned_share=observed)
         if observed is not None and 0 < observed < 1:
-            evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
-            edition.notes["area_under_roc"] = evaluator.evaluate(outcomes)
+            edition.notes["area_under_roc"] = area_under_roc(outcomes)
     return edition

@@ -164,6 +164,13 @@ def test_promotion_forecasts_explain_held_out_sales_without_seeing_them(spark, m
     assert rows(blind.read("predictions").drop("actual_units")) == rows(predictions.drop("actual_units"))
 
 
+def test_the_area_under_the_curve_is_exact_however_many_scores_there_are(spark):
+    # Each returner ranks just above one absentee. Any binning would tie the two, and give exactly one half.
+    pairs = 5000
+    outcomes = spark.range(2 * pairs).selectExpr(f"id / {2 * pairs} AS probability", "double(id % 2) AS label")
+    assert response.area_under_roc(outcomes.coalesce(1)) == pytest.approx((pairs + 1) / (2 * pairs), abs=1e-9)
+
+
 def test_response_probabilities_rank_well_and_ignore_later_visits(spark, medium, exact, tmp_path):
     cutoff = date(2024, 3, 7)
     response.train_response_model(medium, cutoff, f"{tmp_path}/full")
