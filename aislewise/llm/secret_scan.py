@@ -52,6 +52,17 @@ _OPAQUE = (
     rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?=[A-Za-z+/]*+\d)(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
     rf"(?<![.%#-])(?<![?&]\w{{1,20}}=){_BASE64}{{32,128}}+(?!{_BASE64})={{0,2}}"
 )
+# A PEM or PGP private key through its closing line or, if it was cut off, through its last line of base 64.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?=[\s\S]{{0,160}}?{_BASE64}{{32}})"
+    rf"(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}|(?:(?:\s|\\[rn])++{_BASE64}{{16,}}+=*+)++)"
+)
+_AUTHORIZATION = r"""(?i)authorization["']?\x20*+[:=]\x20*+["']?(?:bearer|basic|token)\x20++([\w+/.~=-]++)"""
+# A signed JSON Web Token: two JSON objects and a signature, each in base 64.
+_WEB_TOKEN = r"(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{16,}+"
+# The published prefixes of GitHub, GitLab, Slack, Stripe and Google tokens.
+_ISSUED_TOKEN = r"(?<![\w-])(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}+"
 
 # Spans that start at the same place are reported in this order.
 PATTERNS = (
@@ -59,6 +70,10 @@ PATTERNS = (
     Pattern("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", strong=True, cues=("AKIA",)),
     Pattern("hex", SECRET, r"[0-9a-f]{24,}", strong=True),
     Pattern("url_login", SECRET, rf"{_SCHEME}([^\s/:@]++:[^\s/@]++)(?=@)", strong=True, cues=("://",), group=1),
+    Pattern("private_key", SECRET, _PRIVATE_KEY, strong=True, cues=("-----BEGIN ",)),
+    Pattern("authorization", SECRET, _AUTHORIZATION, strong=True, cues=(":", "="), group=1, min_length=16),
+    Pattern("web_token", SECRET, _WEB_TOKEN, strong=True, cues=(".eyJ",)),
+    Pattern("issued_token", SECRET, _ISSUED_TOKEN, strong=True, cues=("_", "glpat-", "xox", "AIza")),
     _setting("account", IDENTIFIER, "(?<![a-z])(?:user(?:_?name)?|login|account|(?:client|key)_?id)", r"[\w.@-]+", 3),
     _setting("passphrase", SECRET, "(?<![a-z])(?:pass(?:phrase)?|pwd|pin|auth)", r"""[^\s"',;\[]+""", 4),
     Pattern("opaque", SECRET, _OPAQUE),
