@@ -4,6 +4,12 @@ Every stage takes all that the one before it kept, and all but the last return t
 A null text counts as an empty one, repeated rows count as copies, and no documents give no sequences.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.llm.line_dedup import drop_repeated_lines
@@ -11,7 +17,9 @@ from aislewise.llm.packing import pack_pieces
 from aislewise.llm.quality_rules import drop_rejected
 from aislewise.llm.queries import read_table, training_pieces
 from aislewise.llm.secret_scan import redact_secrets
+from aislewise.llm.stages import StageResult, run_stages
 from aislewise.llm.text_duplicates import drop_near_duplicates
+from aislewise.session import build_session
 from aislewise.sources.scratch import materialize, scratch_tables
 
 
@@ -57,3 +65,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str, fresh: bool = False) -> list[StageResult]:
+    """Like `run`, but every stage's result stays under `output`, and a stopped run goes on where it ended."""
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(read_table(spark, sf_dir, "documents"), stages, output, fresh)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish a corpus, and print as JSON what each stage kept and where it is."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--corpus", required=True, metavar="FOLDER", help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where the stages' results are kept")
+    parser.add_argument("--fresh", action="store_true", help="also run the stages that an earlier run finished")
+    options = parser.parse_args(argv)
+    results = publish(build_session("aislewise corpus"), options.corpus, options.output, options.fresh)
+    print(json.dumps(list(map(asdict, results)), indent=2))
+
+
+if __name__ == "__main__":
+    main()
