@@ -1,6 +1,9 @@
+import json
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from aislewise.llm.stages import final_result
 from aislewise.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, with_clashes
 
@@ -29,6 +32,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, str(tmp_path))) == bag(packed)
 
 
+def test_the_command_publishes_the_sequences_and_reports_each_stage(spark, tmp_path, capsys):
+    text = " ".join(prose(60, seed=1))
+    documents(spark, [text, text, "short"]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main(["--corpus", str(tmp_path), "--output", str(tmp_path / "output")])
+
+    report = [(stage["rows"], stage["text_bytes"]) for stage in json.loads(capsys.readouterr().out)]
+    assert report == [(2, 2 * len(text)), (2, 2 * len(text)), (1, len(text)), (1, len(text)), (1, None)]
+    assert bag(final_result(spark, str(tmp_path / "output")), "doc_id", "sequence_id", "offset") == {(0, 0, 0): 1}
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
