@@ -7,7 +7,8 @@ blocks tell vectors apart equally well.
 
 The range join is an equi-join on the cells of a grid, in which only a block's own coordinates travel. Whole vectors
 are then fetched for the entries that found a partner. Crowded cells are cut into tiles, and a tile reports counts
-and a spanning forest, never its pairs.
+and a spanning forest, never its pairs. Large families of near copies are `vector_cliques`: their members take part in
+the join like all others, but aren't compared with each other.
 """
 
 import math
@@ -23,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.llm.batches import as_binaries, mix, raw_bytes, ship_library, slice_bounds
+from aislewise.llm.batches import as_binaries, mix, raw_bytes, ship_library
 from aislewise.llm.copies import copy_classes, with_component_id
+from aislewise.llm.vector_cliques import NO_CLIQUE, clique_links, orthants, with_cliques
+from aislewise.llm.vectors import of_equal_length, unit_vectors
 from aislewise.operators.components import connected_components
 from aislewise.operators.joins import join_groups
 from aislewise.sources.scratch import Keep, materialize, scratch_tables
@@ -32,7 +35,6 @@ from aislewise.sources.scratch import Keep, materialize, scratch_tables
 # Rotated coordinates are whole multiples of one over this. Distances between them are then free of rounding,
 # so every task agrees on the first block in which a pair is close.
 _SCALE = 1 << 14
-_COORDINATES_AT_ONCE = 1 << 17
 _TILE = ("cell", "low_part", "high_part")
 
 
@@ -59,13 +61,6 @@ def _rotation(dimensions: int, seed: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions))).Q
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _pack(points: np.ndarray) -> pa.Array:
     return as_binaries(points.astype("<i2").ravel(), np.arange(len(points) + 1) * points.shape[1]).cast(pa.binary())
 
@@ -74,18 +69,11 @@ def _unpack(column: pa.Array) -> np.ndarray:
     return raw_bytes(column)[0].view("<i2").reshape(len(column), -1).astype(np.float64)
 
 
-def _of_equal_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        lengths = batch["dimensions"].to_numpy()
-        for start, stop in slice_bounds(lengths, _COORDINATES_AT_ONCE):
-            for dimensions in np.unique(lengths[start:stop]).tolist():
-                yield dimensions, batch[start:stop].filter(lengths[start:stop] == dimensions)
-
-
 def _rotate(closeness: Closeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for dimensions, rows in _of_equal_length(batches):
-        rotated = _unit_vectors(rows["vector"]) @ _rotation(dimensions, closeness.seed)
-        yield rows.append_column("point", _pack(np.rint(rotated * _SCALE)))
+    for dimensions, rows in of_equal_length(batches):
+        rotated = unit_vectors(rows["vector"]) @ _rotation(dimensions, closeness.seed)
+        rows = rows.append_column("point", _pack(np.rint(rotated * _SCALE)))
+        yield rows.append_column("orthant", pa.array(orthants(rotated)))
 
 
 def _grid_cells(points: np.ndarray, cells_wanted: np.ndarray, spread: float, radius: float) -> tuple[np.ndarray, ...]:
@@ -114,7 +102,7 @@ def _grid_cells(points: np.ndarray, cells_wanted: np.ndarray, spread: float, rad
 
 def _enter_grids(closeness: Closeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node's entries in the grid of each block. The more peers it has, the finer their grid is."""
-    for dimensions, nodes in _of_equal_length(batches):
+    for dimensions, nodes in of_equal_length(batches):
         points, peers = _unpack(nodes["point"]), nodes["peers"].to_numpy().view(np.uint64)
         cells_wanted = 4 * nodes["n_peers"].to_numpy() / closeness.tile_rows
         six_deviations = 6 * _SCALE / math.sqrt(dimensions)
@@ -126,6 +114,7 @@ def _enter_grids(closeness: Closeness, batches: Iterable[pa.RecordBatch]) -> Ite
                     "cell": mix(mix(cells) + mix(peers[rows] + number)).view(np.int64),
                     "block": np.full(len(rows), number, np.int32),
                     "node": nodes["node"].take(rows),
+                    "clique": nodes["clique"].take(rows),
                     "home": home,
                     "dimensions": nodes["dimensions"].take(rows),
                     "point": _pack(points[rows, block]),
@@ -134,15 +123,33 @@ def _enter_grids(closeness: Closeness, batches: Iterable[pa.RecordBatch]) -> Ite
 
 
 def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Each cell dealt into parts of about `tile_rows`, and each entry once for every pair of parts that has its own."""
-    crowded = entries.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
-    parts = F.coalesce("parts", F.lit(1))
+    """Each cell dealt into parts of about `tile_rows`, and each entry once for every pair of parts that has its own.
+
+    The largest clique of a cell gets the last parts to itself, and those never meet each other.
+    """
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    in_largest, in_cell = F.coalesce(largest["count"], F.lit(0)), F.sum("count")
+    crowded = (
+        entries.groupBy("cell", "clique")
+        .count()
+        .groupBy("cell")
+        .agg(
+            largest["clique"].alias("largest"),
+            F.ceil((in_cell - in_largest) / tile_rows).alias("open_parts"),
+            F.ceil(in_largest / tile_rows).alias("clique_parts"),
+        )
+        .where("open_parts > 1 OR clique_parts > 0")
+    )
+    open_parts, clique_parts = F.coalesce("open_parts", F.lit(1)), F.coalesce("clique_parts", F.lit(0))
+    apart, lot = F.col("clique") == F.col("largest"), F.xxhash64("node")
+    partners = F.when(apart, open_parts).otherwise(open_parts + clique_parts)
     return (
         join_groups(entries, crowded, ["cell"], "left")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .where(partners > 0)
+        .withColumn("part", F.when(apart, open_parts + F.pmod(lot, clique_parts)).otherwise(F.pmod(lot, open_parts)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
-        .drop("parts", "partner")
+        .select(*entries.columns, "part", "low_part", "high_part")
     )
 
 
@@ -170,11 +177,12 @@ def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the pairs `found` between the two sides that are this tile's to judge, each pair once."""
-    part, node, home = (tile[name].to_numpy() for name in ("part", "node", "home"))
+    part, node, clique, home = (tile[name].to_numpy() for name in ("part", "node", "clique", "home"))
     in_left, in_right = np.unravel_index(np.flatnonzero(found), found.shape)
     one, other = left[in_left], right[in_right]
     is_mirror = (part[one] == part[other]) & home[other] & (node[one] >= node[other])
-    own = (home[one] | home[other]) & ~is_mirror
+    is_settled = (clique[one] == clique[other]) & (clique[one] != NO_CLIQUE)
+    own = (home[one] | home[other]) & ~is_mirror & ~is_settled
     return one[own], other[own]
 
 
@@ -213,7 +221,7 @@ def _verify(closeness: Closeness, tile: pa.Table) -> pa.Table:
     A pair belongs to the first block in which it is close, so the union over the blocks counts it once.
     """
     left, right = _sides(tile)
-    vectors = _unit_vectors(tile["vector"])
+    vectors = unit_vectors(tile["vector"])
     linked = vectors[left] @ vectors[right].T >= closeness.cosine
     points, own_block = _unpack(tile["point"].combine_chunks()), tile["block"][0].as_py()
     for number, block in enumerate(closeness.blocks(points.shape[1])[: own_block + 1]):
@@ -228,15 +236,17 @@ def _verify(closeness: Closeness, tile: pa.Table) -> pa.Table:
 
 
 def _links(nodes: DataFrame, closeness: Closeness, keep: Keep) -> DataFrame:
-    """What `_verify` finds in all tiles of all blocks."""
+    """What `_verify` finds in all tiles of all blocks, and the same for the links within cliques."""
     sized = join_groups(nodes, nodes.groupBy("peers").agg(F.count("*").alias("n_peers")), ["peers"])
-    entries = sized.select("node", "peers", "n_peers", "dimensions", "point").mapInArrow(
-        partial(_enter_grids, closeness), "cell long, block int, node long, home boolean, dimensions int, point binary"
+    entries = sized.select("node", "clique", "peers", "n_peers", "dimensions", "point").mapInArrow(
+        partial(_enter_grids, closeness),
+        "cell long, block int, node long, clique int, home boolean, dimensions int, point binary",
     )
     tiles = _tiles(keep(entries), closeness.tile_rows)
     close = _map_tiles(tiles, partial(_range_join, closeness), tiles.drop("point", "dimensions").schema.toNullable())
     whole = close.join(nodes.select("node", "copies", "vector", "point"), "node")
-    return _map_tiles(whole, partial(_verify, closeness), "node long, partners long, root long")
+    verified = _map_tiles(whole, partial(_verify, closeness), "node long, partners long, root long")
+    return verified.unionByName(clique_links(nodes))
 
 
 def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(), within: str = "label") -> DataFrame:
@@ -262,7 +272,9 @@ def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(
     with scratch_tables(vectors.sparkSession) as keep:
         shared_by_copies = (F.first(name).alias(name) for name in ("peers", "dimensions", "vector"))
         classes = copy_classes(rows, "vec_id", *shared_by_copies)
-        nodes = keep(classes.mapInArrow(partial(_rotate, closeness), classes.withColumn("point", F.lit(b"")).schema))
+        layout = classes.withColumns({"point": F.lit(b""), "orthant": F.lit(0).cast("long")}).schema
+        rotated = keep(classes.mapInArrow(partial(_rotate, closeness), layout))
+        nodes = with_cliques(rotated, closeness.cosine, closeness.tile_rows, keep)
         links = keep(_links(nodes, closeness, keep))
         forest = links.where("node <> root").selectExpr("node AS one", "root AS other").distinct()
         results = (

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from aislewise.llm import queries
+from aislewise.llm import queries, vector_cliques, vector_duplicates
 from aislewise.llm.vector_duplicates import Closeness, near_duplicate_vectors
 from tests.llm.support import bag, smallest_reachable, with_clashes
 
@@ -34,20 +34,50 @@ def test_links_near_the_threshold_against_brute_force(spark, dimensions, closene
     assert bag(near_duplicate_vectors(frame, closeness)) == groups_by_hand(vectors, labels, closeness.cosine)
 
 
+@pytest.mark.parametrize("most_cliques", [1, vector_cliques.MAX_CLIQUES])
+def test_touching_families_with_loose_fringes_against_brute_force(spark, monkeypatch, most_cliques):
+    monkeypatch.setattr(vector_cliques, "MAX_CLIQUES", most_cliques)
+    draw = np.random.default_rng(5)
+    angles = np.array([0, 1, 5]).repeat(400) * math.acos(0.98)
+    centres = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 10)))
+    vectors = centres + draw.normal(size=centres.shape) * draw.choice([0.002, 0.03, 0.05], (len(centres), 1))
+    vectors = draw.permutation(np.vstack([vectors, vectors[::7], draw.normal(size=(200, 12))]))
+    labels = draw.integers(0, 2, len(vectors))
+    frame = spark.createDataFrame(list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())), SCHEMA)
+    assert bag(near_duplicate_vectors(frame, Closeness(tile_rows=32))) == groups_by_hand(vectors, labels, 0.98)
+
+
+def test_a_tight_family_costs_no_more_than_its_members(spark, monkeypatch):
+    tiles, dealt = vector_duplicates._tiles, []
+
+    def counted(entries, tile_rows):
+        dealt.append(tiles(entries, tile_rows).count() / entries.count())
+        return tiles(entries, tile_rows)
+
+    monkeypatch.setattr(vector_duplicates, "_tiles", counted)
+    draw = np.random.default_rng(6)
+    vectors = np.vstack([draw.normal(size=64) + draw.normal(size=(4000, 64)) * 0.03, draw.normal(size=(20, 64))])
+    frame = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = near_duplicate_vectors(frame, Closeness(tile_rows=64))
+    assert bag(found, "n_links", "kept") == {(3999, False): 3999, (3999, True): 1, (0, True): 20}
+    assert dealt[0] < 2
+
+
 def test_whole_table_against_brute_force(spark, folder):
     rows = queries.read_table(spark, folder, "embeddings").orderBy("vec_id").collect()
     expected = groups_by_hand(np.array([row.embedding for row in rows]), np.array([row.label for row in rows]), 0.98)
     assert bag(queries.embedding_duplicates(spark, folder)) == expected
 
 
-def test_odd_and_repeated_rows(spark):
+@pytest.mark.parametrize("closeness", [Closeness(), Closeness(tile_rows=2)])
+def test_odd_and_repeated_rows(spark, closeness):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)] + [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
     rows += [(22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1), (24, [1.0] * 1500, 1)]
     alone = Counter((vec_id, 0, vec_id, True) for vec_id, _, _ in rows)
     rows += [(31, [1.0, 1.0], 1), (31, [1.0, 1.0], 1), (30, [1e300, 1e300], 1), (None, [1e-300, 1e-300], 1)]
     together = Counter([(31, 3, 30, False), (31, 3, 30, False), (30, 3, 30, True), (None, 3, 30, False)])
-    assert bag(near_duplicate_vectors(with_clashes(spark.createDataFrame(rows, SCHEMA)))) == alone + together
+    assert bag(near_duplicate_vectors(with_clashes(spark.createDataFrame(rows, SCHEMA)), closeness)) == alone + together
 
 
 def test_no_rows(spark):
