@@ -1,7 +1,8 @@
 """Reading a SentencePiece model file: its pieces, and its normaliser as a deterministic transducer."""
 
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,17 +23,25 @@ class Piece:
     kind: int
 
 
+def symbol_pattern(pieces: Iterable[Piece], space: str = " ") -> re.Pattern[bytes] | None:
+    """What matches the longest user-defined piece at a place, with `space` for its spaces. None if there are none."""
+    symbols = [piece.text.replace(" ", space).encode() for piece in pieces if piece.kind == USER_DEFINED]
+    return re.compile(b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))) if symbols else None
+
+
 @dataclass(frozen=True)
 class Normaliser:
     """Rewrite rules followed by the handling of spaces. It has one path, of no weight, for any input.
 
     The file holds the rules as a double-array trie over bytes, `units`, whose leaves point into `replacements`.
+    No rule applies to the `protected` symbols.
     """
 
     units: tuple[int, ...]
     replacements: bytes
     adds_prefix: bool
     squeezes_spaces: bool
+    protected: re.Pattern[bytes] | None
 
     def apply(self, texts: pa.Array) -> pa.Array:
         """The normalised form of texts that aren't null."""
@@ -58,6 +67,8 @@ class Normaliser:
         def children(state: int) -> int:
             return state ^ (self.units[state] >> 10 << ((self.units[state] & 0x200) >> 6))
 
+        if self.protected and (symbol := self.protected.match(text, start)):
+            return symbol[0], symbol.end()
         found, state = (text[start : start + 1], start + 1), children(0)
         for place in range(start, len(text)):
             state ^= text[place]
@@ -87,7 +98,7 @@ class PieceModel:
         pieces = tuple(_piece(dict(_fields(value))) for number, value in fields if number == 1)
         unsupported = {
             "word or character models": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
-            "user-defined or unused pieces": any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces),
+            "unused pieces": any(piece.kind == UNUSED for piece in pieces),
             "spaces as suffixes": trainer.get(24, False),
             "unescaped spaces": not rules.get(5, True),
             "denormalisers": denormaliser.get(2),
@@ -99,7 +110,8 @@ class PieceModel:
         compiled = rules.get(2, b"")
         trie_end = 4 + int.from_bytes(compiled[:4], "little")
         units = tuple(unit for (unit,) in struct.iter_unpack("<I", compiled[4:trie_end]))
-        normaliser = Normaliser(units, compiled[trie_end:], bool(rules.get(3, True)), bool(rules.get(4, True)))
+        spacing = bool(rules.get(3, True)), bool(rules.get(4, True))
+        normaliser = Normaliser(units, compiled[trie_end:], *spacing, symbol_pattern(pieces, SPACE_SYMBOL))
         return cls(pieces, trainer.get(3, UNIGRAM), normaliser, trainer.get(44, " ⁇ ".encode()).decode())
 
 

@@ -7,6 +7,8 @@ across paths. For a unigram model, an arc weighs minus its piece's score.
 A BPE model's scores are merge priorities and don't add up. But a sequence of pieces is its output exactly if every
 two neighbours are the output for their own text (Berglund and van der Merwe, 2023). So the state also holds the last
 piece, and an arc weighs 0 if it may follow that one and infinity if not. The one finite path is the model's encoding.
+
+A user-defined piece, such as a chat marker, is always taken whole: the leftmost first, and of those the longest.
 """
 
 import re
@@ -32,7 +34,7 @@ from aislewise.llm.batches import (
     slice_bounds,
 )
 from aislewise.llm.frames import text_or_empty
-from aislewise.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from aislewise.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel, symbol_pattern
 from aislewise.llm.word_memo import MEMO_SLICE_BYTES, WordMemo
 
 # In a unigram model, a character without a piece scores this much less than the worst piece.
@@ -91,7 +93,7 @@ class PieceTransducer:
             if piece.kind == BYTE:
                 spelling = bytes.fromhex(piece.text.removeprefix("<0x").removesuffix(">"))
                 self._fallback[spelling[0]] = piece_id
-            elif piece.kind == NORMAL:
+            elif piece.kind in (NORMAL, USER_DEFINED):
                 state = 0
                 for byte in spelling:
                     state = moves.setdefault(state << 8 | byte, len(moves) + 1)
@@ -103,19 +105,28 @@ class PieceTransducer:
         self._outputs = np.array([outputs.get(state, -1) for state in range(len(moves) + 1)], np.int32)
         self._spellings = pa.array(spellings, pa.large_binary())
         is_normal = np.array([piece.kind == NORMAL for piece in model.pieces])
-        self._opens_with_space = is_normal & [piece.text.startswith(" ") for piece in model.pieces]
+        is_symbol = np.array([piece.kind == USER_DEFINED for piece in model.pieces])
+        self._symbols = symbol_pattern(model.pieces)
+        self._opens_with_space = (is_normal | is_symbol) & [piece.text.startswith(" ") for piece in model.pieces]
+        self._is_blank = np.array([piece.kind == CONTROL or piece.text == " " for piece in model.pieces])
         self._spans_words = any(" " in piece.text.lstrip(" ") for piece in model.pieces)
         scores = np.array([piece.score for piece in model.pieces])
-        self._weights = np.where(is_normal, -scores, UNKNOWN_PENALTY - scores[is_normal].min())
+        self._weights = np.where(is_normal, -scores, UNKNOWN_PENALTY - scores[is_normal].min()) * ~is_symbol
         self._merge_order = _MergeOrder(model) if model.kind == BPE else None
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Normalised texts cut before each run of spaces, if no piece spans such a place, and each text's offset."""
+        """Normalised texts cut into parts that can be encoded apart, and each text's offset among them.
+
+        The cuts lie around user-defined pieces, and before each run of spaces if no piece spans such a place.
+        """
         data, offsets = raw_bytes(self.normaliser.apply(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         if not self._spans_words:
             is_cut[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
         is_cut[offsets] = True
+        if self._symbols:
+            for start, stop in pairwise(offsets):
+                is_cut[[end for symbol in self._symbols.finditer(data, start, stop) for end in symbol.span()]] = True
         cuts = np.flatnonzero(is_cut)
         return as_binaries(data, cuts), cuts.searchsorted(offsets)
 
@@ -189,6 +200,11 @@ class PieceTransducer:
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts that runs of ids spell, without the space that the normaliser put in front."""
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown)
+        if self.normaliser.squeezes_spaces:
+            # Such a model also drops all the bare spaces that open a text.
+            spelled = offsets_of(~self._is_blank[ids])
+            has_begun = spelled[1:] > spelled[offsets[:-1]].repeat(np.diff(offsets))
+            ids, offsets = ids[has_begun], offsets_of(has_begun)[offsets]
         data, piece_offsets = raw_bytes(self._spellings.take(ids))
         # Bytes on the two sides of a control piece never make one character.
         cuts = np.union1d(offsets, np.flatnonzero(np.diff(piece_offsets) == 0))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from aislewise.llm import queries
 from aislewise.llm.batches import as_lists
-from aislewise.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
+from aislewise.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from aislewise.llm.piece_transducer import PieceTransducer, decode_pieces, encode_pieces
 from aislewise.llm.word_memo import WordMemo
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, with_clashes
@@ -88,6 +88,34 @@ def test_a_model_with_rewrite_rules_and_no_byte_fallback(kind):
     assert encoded(PieceTransducer(PieceModel.parse(content)), samples) == expected
 
 
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_user_defined_pieces_stay_whole_and_are_not_normalised(kind):
+    draw = random.Random(kind)
+    texts = {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=draw.randint(1, 3))) for _ in range(40)}
+    pieces = [(text, -draw.randint(64, 640) / 64, NORMAL) for text in sorted(texts | {*"▁abcfi<"})]
+    symbols = ["<ab>", "<ab>>", "<ﬁ>", "▁[c]", "語"]
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
+    flags = field(3, 1) + field(4, 1) + field(5, 1)
+    content = made_up_model(kind, pieces + [(text, 0.0, USER_DEFINED) for text in symbols], rules + flags)
+    samples = ["".join(draw.choices([*"aabbcc  <>ﬁx", "[c]", *symbols], k=draw.randint(0, 20))) for _ in range(500)]
+    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+    transducer, expected = PieceTransducer(PieceModel.parse(content)), processor.encode(samples)
+    assert encoded(transducer, samples) == expected
+    runs = pa.array(expected)
+    assert transducer.decode(runs.values.to_numpy(), runs.offsets.to_numpy()).to_pylist() == processor.decode(expected)
+
+
+def test_a_vocabulary_extended_by_chat_markers(spark, model_file, tmp_path):
+    markers = (field(1, field(1, text) + field(3, USER_DEFINED)) for text in (b"<|user|>", b"<|end|>", b"\n\n"))
+    extended = tmp_path / "extended.model"
+    extended.write_bytes(Path(model_file).read_bytes() + b"".join(markers))
+    # Made up for the test.
+    texts = ["<|user|>Hello there<|end|>\n\n\n<|user|> again <|end", "<|end|><|end|>", "no marker", ""]
+    found = encode_pieces(documents(spark, texts), str(extended)).orderBy("doc_id").collect()
+    assert [row.ids for row in found] == sentencepiece.SentencePieceProcessor(model_file=str(extended)).encode(texts)
+    assert all(row.lossless for row in found)
+
+
 def test_odd_repeated_and_very_long_rows(spark, model_file, library):
     texts = [*ODD_TEXTS, " ".join(prose(100_000, seed=1)), "a" * 20_000, " " * 1000, "<s> <0x41>"]
     rows = [*enumerate(texts), (None, "no id"), (4, "one")]
@@ -112,5 +140,5 @@ def test_no_rows(spark, model_file):
 
 
 def test_unsupported_models_are_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(made_up_model(BPE, [("<sep>", 0.0, USER_DEFINED)]))
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel.parse(made_up_model(BPE, [("ab", 0.0, UNUSED)]))
