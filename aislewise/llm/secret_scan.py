@@ -28,6 +28,7 @@ class Pattern:
 
     That group must end the match. A span below `min_length` is dropped, though its match still takes up its place.
     A text is searched only if it holds one of the `cues`, so every match must hold one.
+    With `report_whole`, a scan reports the whole match. It is still the group that is measured, linked and redacted.
     """
 
     kind: str
@@ -37,14 +38,16 @@ class Pattern:
     cues: tuple[str, ...] = ()
     group: int = 0
     min_length: int = 0
+    report_whole: bool = False
 
 
-def _setting(kind: str, role: str, names: str, value: str, min_length: int, strong: bool = False) -> Pattern:
+def _setting(kind: str, role: str, names: str, value: str, min_length: int, **options: bool) -> Pattern:
     """The value that is given to one of some names, in either case, as in `name = "value"` or `name: value`."""
     regex = rf"""(?i)({names})["']?\x20*[:=]\x20*["']?({value})"""
-    return Pattern(kind, role, regex, strong, cues=(":", "="), group=2, min_length=min_length)
+    return Pattern(kind, role, regex, cues=(":", "="), group=2, min_length=min_length, **options)
 
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _SCHEME = r"\b[A-Za-z][A-Za-z0-9+]{1,15}://"
 _BASE64 = "[A-Za-z0-9+/]"
 # A run of base-64 characters with a digit and both cases, unless it is a part of an address.
@@ -66,7 +69,7 @@ _ISSUED_TOKEN = r"(?<![\w-])(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_l
 
 # Spans that start at the same place are reported in this order.
 PATTERNS = (
-    _setting("assign", SECRET, "password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+", 6, strong=True),
+    _setting("assign", SECRET, _SECRET_NAMES, "[A-Za-z0-9+/_.=-]+", 6, strong=True, report_whole=True),
     Pattern("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", strong=True, cues=("AKIA",)),
     Pattern("hex", SECRET, r"[0-9a-f]{24,}", strong=True),
     Pattern("url_login", SECRET, rf"{_SCHEME}([^\s/:@]++:[^\s/@]++)(?=@)", strong=True, cues=("://",), group=1),
@@ -90,11 +93,13 @@ def _matches(pattern: Pattern) -> Column:
     """The sizes of a pattern's spans in `text`, and the `step` to each one's end from that of the one before.
 
     SQL gives the texts of all matches and of the gaps between them, but not their positions. Those are sums of steps.
+    `lead` counts the characters before a span that are reported with it.
     """
     text, regex = F.col("text"), F.lit(pattern.regex)
 
     def describe(found: Column, number: Column) -> Column:
         step = F.concat(found["gap"], found["match"])
+        lead = F.length(found["match"]) - F.length(found["span"]) if pattern.report_whole else F.lit(0)
         return F.struct(
             F.lit(pattern.kind).alias("kind"),
             F.lit(pattern.role).alias("role"),
@@ -103,6 +108,7 @@ def _matches(pattern: Pattern) -> Column:
             (F.length(found["span"]) >= pattern.min_length).alias("valid"),
             F.length(step).alias("step"),
             F.length(found["span"]).alias("length"),
+            lead.alias("lead"),
             F.octet_length(step).alias("byte_step"),
             F.octet_length(found["span"]).alias("byte_length"),
         )
@@ -139,7 +145,7 @@ def _locate(searched: DataFrame) -> DataFrame:
     return (
         parts.withColumn("scope", F.count_if(is_boundary).over(Window.partitionBy("doc").orderBy("start")))
         .where(F.col("valid") & ~is_boundary)
-        .select("doc", "scope", "kind", "role", "strong", "start", "end", "byte_start", "byte_end")
+        .select("doc", "scope", "kind", "role", "strong", "lead", "start", "end", "byte_start", "byte_end")
     )
 
 
@@ -169,13 +175,14 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     Positions count code points from 0 and the end is exclusive. Spans are ordered by start and then as in
     `PATTERNS`; those of different kinds may overlap. A null or empty text has none. Repeated rows and null ids each
-    get their result, other columns are ignored, and no rows give no rows.
+    get their result, other columns are ignored, and no rows give no rows. An `assign` span starts at the name.
     """
     with scratch_tables(docs.sparkSession) as keep:
         searched = keep(_search(docs))
         span = F.struct("kind", "start", "end").alias("span")
         in_order = F.sort_array(F.collect_list(F.struct("start", F.array_position(F.lit(KINDS), F.col("kind")), span)))
-        spans = _reported(keep(_locate(searched)), reach).groupBy("doc").agg(in_order["span"].alias("spans"))
+        reported = _reported(keep(_locate(searched)), reach).withColumn("start", F.col("start") - F.col("lead"))
+        spans = reported.groupBy("doc").agg(in_order["span"].alias("spans"))
         every_row = searched.select("doc").join(spans, "doc", "left")
         return materialize(every_row.select("doc.doc_id", F.coalesce("spans", F.array()).alias("spans")))
 
@@ -184,6 +191,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACE
     """All rows and columns of `docs`, with a placeholder for each span of `scan_secrets`.
 
     Spans that overlap or touch share one placeholder. Texts without a span, null ones too, stay as they are.
+    Of an assignment only the value is replaced, so that the text still says what stood there.
     """
     earlier = Window.partitionBy("doc").orderBy("byte_start").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.col("covered")
