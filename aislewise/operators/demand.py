@@ -3,12 +3,12 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import fixed_point_total, share
 from aislewise.operators.dimensions import article_subclasses, chain_stores, in_stores, with_subclass_name
+from aislewise.operators.itemsets import frequent_itemsets
 from aislewise.operators.joins import join_groups
 from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
@@ -62,9 +62,7 @@ def basket_association_rules(
     baskets = keep(lines.groupBy("ticket_id").agg(F.collect_set("subclass_id").alias("items")).select("items"))
     all_baskets = baskets.count()
     fewest = max(min_baskets, math.ceil(all_baskets * min_support))
-    # The miner takes a share and rounds up, so half a basket less asks for exactly that count.
-    mined = FPGrowth(minSupport=(fewest - 0.5) / max(all_baskets, fewest)).fit(baskets).freqItemsets
-    frequent = keep(mined.where(F.col("freq") >= fewest).select(F.sort_array("items").alias("items"), "freq"))
+    frequent = keep(frequent_itemsets(baskets, fewest, keep))
 
     singles = frequent.where("size(items) = 1").selectExpr("items[0] AS subclass_id", "freq AS with_consequent")
     rules = (

@@ -2,8 +2,10 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from itertools import pairwise
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +113,24 @@ def most_rows_in_one_task(frame) -> float:
     return most
 
 
+@contextmanager
+def stages_run(spark) -> Iterator[list]:
+    """Provide a list that, once the block has ended, holds Spark's figures for each stage that the block ran."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if context.statusTracker().getStageInfo(number):
+            stages.append(jvm_context.statusStore().lastStageAttempt(number))
+
+
 @pytest.fixture
 def as_if_large(settings):
     """Scale Spark's size limits down to this data, and don't let it buy a split with an extra shuffle."""
