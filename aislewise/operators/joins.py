@@ -3,6 +3,7 @@
 A side is broadcast only if Spark finds it small, or if its rows have been counted or bounded first.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
@@ -19,6 +20,19 @@ MAX_RANGES = 32
 # So many 64-bit ids take about 100 MB as a broadcast hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
+# So many narrow rows take about 60 MB in a sort or a hash table.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(*tables: DataFrame, weight: float = 1) -> int:
+    """How many tasks keep each one's share of the tables to `ROWS_PER_TASK`, where a row counts `weight` times.
+
+    Spark sizes tasks by compressed bytes, and well-compressed rows are many times larger in memory. This counts the
+    rows at once, so give it stored tables or filters of them.
+    """
+    rows = weight * sum(table.count() for table in tables)
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach to each row the figures of its group, where null is a key value like any other.

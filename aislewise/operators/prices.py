@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import MONEY_TOTAL, share, truncated_ratio
 from aislewise.functions.dates import Month, runs_on
 from aislewise.operators.dimensions import in_stores, with_article
-from aislewise.operators.joins import join_groups, span_of
+from aislewise.operators.joins import join_groups, span_of, tasks_for
 from aislewise.operators.sales import CELL, lines_sold
 from aislewise.operators.stock import stock_yesterday
 from aislewise.policy import PRICE_MEMORY_DAYS
@@ -224,15 +224,20 @@ def offer_price_history(warehouse: Warehouse, days: int = 30) -> DataFrame:
 
     `prior_low` is the lowest price in force in the `days` before the run. The price can change only where an offer
     starts or has just ended, so the work is on those days alone, however long the offers last.
+    The offers are shuffled once, by store and article, to more tasks the more of them there are.
     """
     shelf = ["store_id", "item_id"]
     rows = warehouse.promotions.where("offer_price IS NOT NULL AND start_date <= end_date")
-    offers = rows.groupBy(*shelf, "start_date", "end_date").agg(F.min("offer_price").alias("offer_price"))
+    offers = (
+        with_article(warehouse, in_stores(rows, warehouse.stores))
+        .repartition(tasks_for(rows, weight=2), *shelf)
+        .groupBy(*shelf, "start_date", "end_date")
+        .agg(F.min("offer_price").alias("offer_price"))
+    )
     timeline = Window.partitionBy(shelf).orderBy(F.unix_date("day"))
     price, day = F.col("offer_price"), F.col("day")
     turns = (
-        with_article(warehouse, in_stores(offers, warehouse.stores))
-        .withColumn("day", F.explode(F.array("start_date", F.date_add("end_date", 1))))
+        offers.withColumn("day", F.explode(F.array("start_date", F.date_add("end_date", 1))))
         .withColumn("turn", F.dense_rank().over(timeline))
         .groupBy(offers.columns)
         .agg(F.min("turn").alias("opens"), F.max("turn").alias("closes"))
