@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import MONEY_TOTAL, fixed_point_total, total
 from aislewise.operators.dimensions import article_subclasses, in_stores, with_subclass_name
-from aislewise.operators.joins import join_groups, stacked
+from aislewise.operators.joins import join_groups, stacked, tasks_for
 from aislewise.operators.prices import typed_promotions
 from aislewise.operators.sales import lines_sold, under_offers
 from aislewise.policy import REPORTED_OFFER_TYPES
@@ -60,12 +60,13 @@ def promo_event_review(
         daily = lines.groupBy(key, "store_id", "sale_day").agg(fixed_point_total("net_amount", 2).alias(kind))
         elapsed = F.datediff("sale_day", "start_date")
         return (
-            under_offers(daily, offers, key, F.lit(first), F.lit(last))
+            under_offers(daily, offers, key, F.lit(first), F.lit(last), tasks)
             .where(elapsed % F.col("shift") <= F.datediff("last_day", "first_day"))
             .select(*REVIEWED, F.floor(elapsed / F.col("shift")).alias("period"), kind)
         )
 
     lines = lines_sold(warehouse, first, last)
+    tasks = tasks_for(lines, shelves)
     promoted = sales("promoted", lines, shelves, "item_id")
     whole = sales("whole", lines.join(subclasses, "item_id"), shelves.drop("item_id").distinct(), "subclass_id")
     own, both = (

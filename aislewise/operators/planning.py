@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import UNITS_TOTAL, or_zero, share, total
 from aislewise.operators.dimensions import listed_articles, with_article
+from aislewise.operators.joins import tasks_for
 from aislewise.operators.sales import covered_cells
 from aislewise.operators.stock import stock_on_hand, stock_yesterday
 from aislewise.policy import CAMPAIGN_DAYS
@@ -73,15 +74,19 @@ def promo_forecast_accuracy(warehouse: Warehouse, as_of: date) -> DataFrame:
     Errors are taken per article and store, so that too much in one place doesn't hide too little in another.
     """
     offer = ["event_id", "item_id", "store_id", "start_date", "end_date"]
+    lines = warehouse.dated("ticket_lines", last=as_of)
+    tasks = tasks_for(lines, warehouse.promotions)
     offers = (
         warehouse.promotions.where("forecast_units IS NOT NULL AND start_date <= end_date")
         .where(F.col("end_date") < as_of)
+        .repartition(tasks, *offer)
         .groupBy(*offer)
         .agg(F.max("forecast_units").alias("forecast"))
     )
-    sold = covered_cells(warehouse.dated("ticket_lines", last=as_of), offers, "units").select(*offer, "units")
+    sold = covered_cells(lines, offers, "units", tasks=tasks).select(*offer, "units")
     outcomes = (
         offers.unionByName(sold, allowMissingColumns=True)
+        .repartition(tasks, *offer)
         .groupBy(*offer)
         .agg(F.max("forecast").alias("forecast"), total("units").alias("actual"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import fixed_point_total, line_cost, line_margin, total
 from aislewise.functions.dates import months_spanned, runs_on
-from aislewise.operators.joins import large, span_of
+from aislewise.operators.joins import large, span_of, tasks_for
 from aislewise.sources.warehouse import Warehouse
 
 CELL = ["sale_day", "store_id", "item_id"]
@@ -34,26 +34,29 @@ def daily_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def under_offers(daily: DataFrame, offers: DataFrame, key: str, first: Column, last: Column) -> DataFrame:
+def under_offers(daily: DataFrame, offers: DataFrame, key: str, first: Column, last: Column, tasks: int) -> DataFrame:
     """Daily sales from `first` through `last`, each beside every offer of its `key` and store that covers its day.
 
     An offer enters the join once for each month that it spans, and meets only that month's days. Without that key
-    every offer of a shelf would meet every day of its history.
+    every offer of a shelf would meet every day of its history. The two sides are sorted in `tasks` parts.
     """
-    by_month = offers.withColumn("month", F.explode(months_spanned(first, last)))
-    dated = daily.withColumn("month", F.trunc("sale_day", "month"))
-    return dated.join(large(by_month), [key, "store_id", "month"]).where(runs_on()).drop("month")
+    keys = [key, "store_id", "month"]
+    by_month = offers.withColumn("month", F.explode(months_spanned(first, last))).repartition(tasks, *keys)
+    dated = daily.withColumn("month", F.trunc("sale_day", "month")).repartition(tasks, *keys)
+    return dated.join(large(by_month), keys).where(runs_on()).drop("month")
 
 
-def covered_cells(lines: DataFrame, offers: DataFrame, *measures: str) -> DataFrame:
+def covered_cells(lines: DataFrame, offers: DataFrame, *measures: str, tasks: int) -> DataFrame:
     """The lines' daily cells with some of their measures, each beside every offer that covers it."""
-    return under_offers(daily_cells(lines).select(*CELL, *measures), offers, "item_id", *span_of(lines, "sale_day"))
+    cells = daily_cells(lines.repartition(tasks, *CELL)).select(*CELL, *measures)
+    return under_offers(cells, offers, "item_id", *span_of(lines, "sale_day"), tasks)
 
 
 def cells_by_event(lines: DataFrame, promotions: DataFrame, *measures: str) -> DataFrame:
     """Each cell with the `event_id` of each event that covers it: once, however many of the event's rows do."""
-    runs = promotions.select("event_id", "item_id", "store_id", "start_date", "end_date").distinct()
-    return covered_cells(lines, runs, *measures).select("event_id", *CELL, *measures).distinct()
+    run, tasks = ["event_id", "item_id", "store_id", "start_date", "end_date"], tasks_for(lines, promotions)
+    runs = promotions.select(run).repartition(tasks, *run).distinct()
+    return covered_cells(lines, runs, *measures, tasks=tasks).select("event_id", *CELL, *measures).distinct()
 
 
 def baseline_cells(warehouse: Warehouse, first: date | None, last: date) -> DataFrame:

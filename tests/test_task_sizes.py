@@ -2,9 +2,10 @@
 
 import pytest
 
-from aislewise.operators import joins, prices
+from aislewise.operators import joins, planning, prices, sales
 from aislewise.sources.scratch import materialize
-from tests.test_scale import generated, most_rows_in_one_task
+from tests.support import TODAY, rows
+from tests.test_scale import generated, most_rows_in_one_task, steps_run
 
 ROWS, ROWS_PER_TASK = 60_000, 2000
 
@@ -22,3 +23,15 @@ def test_the_price_history_gives_a_task_a_bounded_share_of_the_offers(spark, bui
     history = prices.offer_price_history(warehouse)
     assert 0 < most_rows_in_one_task(history) < ROWS_PER_TASK
     assert history.count() == ROWS
+
+
+def test_sales_meet_their_offers_in_more_tasks_the_more_there_are(spark, build):
+    warehouse = build().replacing(
+        promotions=materialize(generated(spark, "promotions", ROWS, item_id="id", forecast_units="3")),
+        ticket_lines=materialize(generated(spark, "ticket_lines", ROWS, item_id="id")),
+    )
+    accuracy = planning.promo_forecast_accuracy(warehouse, TODAY)
+    for frame in (accuracy, sales.cells_by_event(warehouse.ticket_lines, warehouse.promotions, "units")):
+        (join,) = (step for step in steps_run(frame) if step.nodeName().endswith("Join"))
+        assert join.outputPartitioning().numPartitions() >= 2 * ROWS / ROWS_PER_TASK
+    assert rows(accuracy) == [(1, ROWS, 3 * ROWS, ROWS, 2 * ROWS, 2)]
