@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import MONEY_TOTAL, or_zero, total
 from aislewise.functions.dates import period_of
-from aislewise.operators.joins import join_groups
+from aislewise.operators.joins import MAX_BROADCAST_IDS, join_groups
+from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
 
 LOADED = "loaded"
@@ -106,16 +107,23 @@ def opt_out_audit(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def with_line_status(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The ticket lines with a `status`: the first reason why a report would lose or miscost them, or "loaded"."""
+def with_line_status(warehouse: Warehouse, lines: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """The ticket lines with a `status`: the first reason why a report would lose or miscost them, or "loaded".
+
+    The lines meet only the ids that are at fault, so a catalogue too large to broadcast doesn't have them shuffled.
+    """
     stores = warehouse.stores.select("store_id", F.lit(True).alias("known_store"))
     articles = warehouse.articles.select("item_id", F.col("subclass_id").isNotNull().alias("classified"))
+    sold = lines.select("item_id").distinct().join(articles, "item_id", "left")
+    faulty = keep(sold.where("classified IS NOT TRUE").selectExpr("item_id", "classified IS NULL AS unlisted"))
+    if faulty.count() <= MAX_BROADCAST_IDS:
+        faulty = F.broadcast(faulty)
     status = (
         F.when(F.col("known_store").isNull(), "unknown_store")
-        .when(F.col("classified").isNull(), "unknown_article")
-        .when(~F.col("classified"), "no_hierarchy")
+        .when(F.col("item_id").isNull() | F.col("unlisted"), "unknown_article")
+        .when(~F.col("unlisted"), "no_hierarchy")
         .when(F.greatest(*map(F.isnull, LINE_MEASURES)), "missing_measure")
         .otherwise(LOADED)
     )
-    looked_up = lines.join(stores, "store_id", "left").join(articles, "item_id", "left")
+    looked_up = lines.join(stores, "store_id", "left").join(faulty, "item_id", "left")
     return looked_up.select(*lines.columns, status.alias("status"))

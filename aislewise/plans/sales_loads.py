@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import MONEY_TOTAL, UNITS_TOTAL, total
 from aislewise.functions.dates import Month, is_one_of, local_time, month_number, period_of
+from aislewise.operators.joins import tasks_for
 from aislewise.operators.quality import LOADED, with_line_status
 from aislewise.operators.sales import daily_cells
 from aislewise.operators.sketches import buyer_sketches
+from aislewise.session import reading_in_parts
 from aislewise.sources.editions import Edition, Output, new_edition, report_bundle
 from aislewise.sources.schemas import TICKET_LINES
+from aislewise.sources.scratch import scratch_tables
 from aislewise.sources.stored_table import StoredTable
 from aislewise.sources.warehouse import FILE, Warehouse, table_scan
 
@@ -28,13 +31,16 @@ def load_ticket_lines(warehouse: Warehouse, raw_lines: str, out: str) -> Edition
     """Sort raw ticket lines into a table by month and a quarantine, and publish a reconciliation of the two.
 
     Both are folders of one write, `lines/destination=loaded` and `lines/destination=quarantine`, so the input is
-    read once. Lines arrive nearly in date order, which keeps the files large without a shuffle.
+    read in full once. Lines arrive nearly in date order, which keeps the files large without a shuffle. A task sorts
+    its lines by folder before it writes them, so they are counted first and read in as many tasks as they need.
     """
     spark = warehouse.spark
-    lines = with_line_status(warehouse, table_scan(spark, raw_lines, TICKET_LINES, check=True))
+    tasks = tasks_for(table_scan(spark, raw_lines, TICKET_LINES, check=True))
+    raw = table_scan(reading_in_parts(spark, tasks), raw_lines, TICKET_LINES, check=True)
     destination = F.when(F.col("status") == LOADED, LOADED).otherwise(QUARANTINE)
-    routed = lines.withColumns({"destination": destination, "period": period_of("sale_day")})
-    with new_edition(spark, out) as edition:
+    with scratch_tables(spark) as keep, new_edition(spark, out) as edition:
+        lines = with_line_status(warehouse, raw, keep)
+        routed = lines.withColumns({"destination": destination, "period": period_of("sale_day")})
         edition.add({"lines": Output(routed, partition_by=("destination", "period"))})
         written = edition.read("lines").groupBy("period", "status")
         counts = written.agg(F.count("*").alias("line_count"), total("net_amount").alias("net_sales"))

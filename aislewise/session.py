@@ -36,3 +36,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def reading_in_parts(spark: SparkSession, parts: int) -> SparkSession:
+    """A copy of the session that reads a table in `parts` tasks or more, as far as its files can be split.
+
+    Spark has no such option for a single read, and the session itself may be running other jobs.
+    """
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.set("spark.sql.files.minPartitionNum", parts)
+    return copy

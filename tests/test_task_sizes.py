@@ -3,9 +3,10 @@
 import pytest
 
 from aislewise.operators import joins, planning, prices, sales
+from aislewise.plans import sales_loads
 from aislewise.sources.scratch import materialize
 from tests.support import TODAY, rows
-from tests.test_scale import generated, most_rows_in_one_task, steps_run
+from tests.test_scale import generated, most_rows_in_one_task, stages_run, steps_run
 
 ROWS, ROWS_PER_TASK = 60_000, 2000
 
@@ -35,3 +36,21 @@ def test_sales_meet_their_offers_in_more_tasks_the_more_there_are(spark, build):
         (join,) = (step for step in steps_run(frame) if step.nodeName().endswith("Join"))
         assert join.outputPartitioning().numPartitions() >= 2 * ROWS / ROWS_PER_TASK
     assert rows(accuracy) == [(1, ROWS, 3 * ROWS, ROWS, 2 * ROWS, 2)]
+
+
+def test_a_load_writes_in_small_tasks_and_shuffles_no_lines_for_a_large_catalogue(spark, build, settings, tmp_path):
+    settings({"spark.sql.files.openCostInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "1k"})
+    lines = generated(spark, "ticket_lines", ROWS, ticket_id="xxhash64(id)", item_id="nullif(id % 4 - 2, -2)")
+    lines.coalesce(1).write.option("parquet.block.row.count.limit", 500).parquet(f"{tmp_path}/raw")
+    articles = materialize(generated(spark, "articles", ROWS, item_id="id", subclass_id="nullif(id, 0)"))
+    warehouse = build().replacing(articles=articles)
+    with stages_run(spark) as stages:
+        edition = sales_loads.load_ticket_lines(warehouse, f"{tmp_path}/raw", f"{tmp_path}/out")
+    writing = max(stages, key=lambda stage: stage.outputRecords())
+    assert writing.numTasks() >= ROWS / ROWS_PER_TASK and writing.shuffleReadRecords() == 0
+    assert rows(edition.read("reconciliation"), "status", "line_count") == [
+        ("loaded", ROWS / 4),
+        ("no_hierarchy", ROWS / 4),
+        ("unknown_article", ROWS / 2),
+    ]
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
