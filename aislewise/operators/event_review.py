Shuffle the ticket lines of promo_event_review only once

Symptom: promo_event_review shuffled 462 MB to review about 65 MB of input.
Evidence: 290 MB came from taking the lines to their offers and to their subclass along two separate routes, and 140 MB from carrying every offer as one row per store.
Fix: One join by article and month now gives a line both its events and its subclass, and an offer carries the list of its stores. No broadcast is added, and a best seller's month can still be split.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 889 -> 650 s, shuffle 3.56 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.47 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 3877 -> 2001 s, shuffle 22.41 -> 9.53 GB, spill 4.92 -> 2.20 GB, read 3.63 -> 2.30 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 2391 -> 914 MB; with hot keys, at 1 GB of input CPU 829 -> 597 s, shuffle 3.02 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.48 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import MONEY_TOTAL, fixed_point_total, total
 from aislewise.operators.dimensions import article_subclasses, in_stores, with_subclass_name
-from aislewise.operators.joins import join_groups, stacked, tasks_for
+from aislewise.operators.joins import join_groups, span_of, stacked, tasks_for
 from aislewise.operators.prices import typed_promotions
 from aislewise.operators.sales import lines_sold, under_offers
 from aislewise.policy import REPORTED_OFFER_TYPES
@@ -16,7 +16,7 @@ from aislewise.sources.scratch import Keep, materialize
 from aislewise.sources.warehouse import Warehouse
 
 PERIODS = ("before", "during", "after")
-REVIEWED = ["event_id", "subclass_id", "first_day", "last_day"]
+REVIEWED = ["event_id", "subclass_id"]
 
 
 def _events(rows: DataFrame, first: date, last: date) -> DataFrame:
@@ -38,6 +38,26 @@ def _events(rows: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def _period() -> Column:
+    """Which of an offer's `PERIODS` a sale falls in, as its number. Null between them and outside its `stores`."""
+    elapsed, shift = F.datediff("sale_day", "start_date"), F.col("shift")
+    in_period = elapsed % shift <= F.datediff("last_day", "first_day")
+    return F.when(in_period & F.array_contains("stores", F.col("store_id")), F.floor(elapsed / shift)).alias("period")
+
+
+def _line_totals(lines: DataFrame, shelves: DataFrame, subclasses: DataFrame, span: tuple[Column, Column]) -> DataFrame:
+    """The lines' `net`: per event, subclass and `period` where promoted, and in full per subclass, store and day.
+
+    Each article stands among the offers with a row that covers the whole span. One join then tells a line both
+    its events and its subclass, and the lines are shuffled only once.
+    """
+    catalogue = subclasses.withColumns({"start_date": span[0], "end_date": span[1]})
+    sold = under_offers(lines, stacked(shelves, catalogue), ["item_id"], *span)
+    in_full = F.col("stores").isNull()
+    store_day = [F.when(in_full, F.col(name)).alias(name) for name in ("store_id", "sale_day")]
+    return sold.groupBy(*REVIEWED, _period(), *store_day).agg(fixed_point_total("net_amount", 2).alias("net"))
+
+
 def promo_event_review(
     warehouse: Warehouse,
     first: date,
@@ -53,22 +73,22 @@ def promo_event_review(
     subclasses = article_subclasses(warehouse)
     rows = in_stores(typed_promotions(warehouse, offer_types).where("start_date <= end_date"), warehouse.stores)
     rows = rows.join(subclasses, "item_id")
-    shelves = rows.select("event_id", "subclass_id", "item_id", "store_id").distinct()
+    # An offer travels as one row with the list of its stores, which the size of the chain bounds.
+    stores = F.collect_set("store_id").alias("stores")
+    shelves = rows.groupBy(*REVIEWED, "item_id").agg(stores)
     shelves = keep(join_groups(shelves, _events(rows, first, last), ["event_id"]))
+    aisle = shelves.drop("item_id", "stores").columns
+    aisles = shelves.withColumn("store_id", F.explode("stores")).groupBy(aisle).agg(stores)
 
-    def sales(kind: str, lines: DataFrame, offers: DataFrame, key: str) -> DataFrame:
-        daily = lines.groupBy(key, "store_id", "sale_day").agg(fixed_point_total("net_amount", 2).alias(kind))
-        elapsed = F.datediff("sale_day", "start_date")
-        return (
-            under_offers(daily, offers, key, F.lit(first), F.lit(last), tasks)
-            .where(elapsed % F.col("shift") <= F.datediff("last_day", "first_day"))
-            .select(*REVIEWED, F.floor(elapsed / F.col("shift")).alias("period"), kind)
-        )
-
-    lines = lines_sold(warehouse, first, last)
-    tasks = tasks_for(lines, shelves)
-    promoted = sales("promoted", lines, shelves, "item_id")
-    whole = sales("whole", lines.join(subclasses, "item_id"), shelves.drop("item_id").distinct(), "subclass_id")
+    span = span_of(shelves, "start_date", "end_date")
+    totals = keep(_line_totals(lines_sold(warehouse, first, last), shelves, subclasses, span))
+    promoted = totals.where("period IS NOT NULL").select(*REVIEWED, "period", F.col("net").alias("promoted"))
+    daily = totals.where("sale_day IS NOT NULL").select("subclass_id", "store_id", "sale_day", "net")
+    whole = (
+        under_offers(daily, aisles, ["subclass_id"], *span, tasks_for(daily, shelves))
+        .select(*REVIEWED, _period(), F.col("net").alias("whole"))
+        .where("period IS NOT NULL")
+    )
     own, both = (
         {name: total(F.when(F.col("period") == number, F.col(kind))) for number, name in enumerate(PERIODS)}
         for kind in ("promoted", "whole")
@@ -77,10 +97,12 @@ def promo_event_review(
     figures |= {f"rival_{name}": both[name] - own[name] for name in PERIODS}
     figures["net_gain"] = both["during"] + both["after"] - 2 * both["before"]
     review = (
-        stacked(shelves.select(REVIEWED), promoted, whole)
+        stacked(shelves.select(*REVIEWED, "first_day", "last_day"), promoted, whole)
         .groupBy(REVIEWED)
-        .agg(*(figure.cast(MONEY_TOTAL).alias(name) for name, figure in figures.items()))
-    )
-    return with_subclass_name(warehouse, review).selectExpr(
-        "event_id", "subclass_id", "subclass_name", "first_day AS start_date", "last_day AS end_date", *figures
+        .agg(
+            F.max("first_day").alias("start_date"),
+            F.max("last_day").alias("end_date"),
+            *(figure.cast(MONEY_TOTAL).alias(name) for name, figure in figures.items()),
+        )
     )
+    return with_subclass_name(warehouse, review).select(*REVIEWED, "subclass_name", "start_date", "end_date", *figures)

@@ -4,6 +4,7 @@ Operators reduce the lines before they join them to promotions or to loyalty mov
 a best seller has, it has at most one cell per store and day.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -34,22 +35,29 @@ def daily_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def under_offers(daily: DataFrame, offers: DataFrame, key: str, first: Column, last: Column, tasks: int) -> DataFrame:
-    """Daily sales from `first` through `last`, each beside every offer of its `key` and store that covers its day.
+def under_offers(
+    sales: DataFrame, offers: DataFrame, by: Sequence[str], first: Column, last: Column, tasks: int | None = None
+) -> DataFrame:
+    """Sales from `first` through `last`, each beside every offer that agrees with it in `by` and covers its day.
 
     An offer enters the join once for each month that it spans, and meets only that month's days. Without that key
-    every offer of a shelf would meet every day of its history. The two sides are sorted in `tasks` parts.
+    every offer of a shelf would meet every day of its history. The two sides are sorted in `tasks` parts. Leave
+    those out for sales that aren't added up by day, so that adaptive execution can split a best seller's month.
     """
-    keys = [key, "store_id", "month"]
-    by_month = offers.withColumn("month", F.explode(months_spanned(first, last))).repartition(tasks, *keys)
-    dated = daily.withColumn("month", F.trunc("sale_day", "month")).repartition(tasks, *keys)
+    keys = [*by, "month"]
+    by_month = offers.withColumn("month", F.explode(months_spanned(first, last)))
+    dated = sales.withColumn("month", F.trunc("sale_day", "month"))
+    if tasks:
+        # Spark widens a join that has fewer parts than this setting, which can cost each side a second shuffle.
+        tasks = max(tasks, int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        by_month, dated = by_month.repartition(tasks, *keys), dated.repartition(tasks, *keys)
     return dated.join(large(by_month), keys).where(runs_on()).drop("month")
 
 
 def covered_cells(lines: DataFrame, offers: DataFrame, *measures: str, tasks: int) -> DataFrame:
     """The lines' daily cells with some of their measures, each beside every offer that covers it."""
     cells = daily_cells(lines.repartition(tasks, *CELL)).select(*CELL, *measures)
-    return under_offers(cells, offers, "item_id", *span_of(lines, "sale_day"), tasks)
+    return under_offers(cells, offers, ["item_id", "store_id"], *span_of(lines, "sale_day"), tasks)
 
 
 def cells_by_event(lines: DataFrame, promotions: DataFrame, *measures: str) -> DataFrame:

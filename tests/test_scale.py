@@ -15,6 +15,7 @@ from aislewise.operators import (
     audience_files,
     audiences,
     comparison,
+    event_review,
     joins,
     loyalty,
     measurement,
@@ -156,6 +157,7 @@ OPERATORS = {
     "sales share": lambda w: promotions.promo_sales_share(PromoMonth(w, FEBRUARY)),
     "shares counted once": lambda w: promotions.promo_share_counted_once(PromoMonth(w, FEBRUARY)),
     "class trend": lambda w: trends.class_units_trend(w, FEBRUARY, FEBRUARY),
+    "event review": lambda w: event_review.promo_event_review(w, FEBRUARY.first, TODAY, keep=lazily),
     "dominant store": lambda w: loyalty.dominant_store(w, TODAY),
     "item buyers": lambda w: segments.item_buyers(segments.FeaturedShoppers(w, w.articles, TODAY, lazily)),
     "campaign results": lambda w: measurement.campaign_results(measurement.Measurement(w, w.audience_log)),
