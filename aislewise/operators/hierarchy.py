Count the tickets of promo_hierarchy_report without a copy per level

Symptom: promo_hierarchy_report shuffled 242 MB to report on one month of about 70 MB of input.
Evidence: 132 MB came from one exchange that carried every ticket, with all its sums, once for each of the five levels. The lines were also shuffled to meet a small table of promoted days per subclass and store.
Fix: The category lines are stored once and their amounts are added up per path. Each ticket's paths are sorted to find where it first enters a node, so that ticket counts add up as well and only totals are spread over the levels. The promoted days are stored so that Spark knows their size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 638 -> 340 s, shuffle 2.39 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.38 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 973 -> 271 MB; at 6 GB of input CPU 2966 -> 1474 s, shuffle 13.12 -> 6.40 GB, spill 5.35 -> 0.00 GB, read 1.64 -> 2.29 GB, longest task 62 -> 15 s, peak JVM execution memory of a task 1946 -> 638 MB; with hot keys, at 1 GB of input CPU 546 -> 485 s, shuffle 1.94 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.39 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 856 -> 267 MB.

@@ -1,17 +1,48 @@
 """A month's promoted share and uplift at every level of the product hierarchy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import COST_TOTAL, MONEY_TOTAL, line_margin, share, total
 from aislewise.operators.joins import join_groups, stacked
 from aislewise.operators.promotions import PromoMonth, in_promoted_categories
+from aislewise.sources.scratch import Keep, materialize
 
 PATH = ["group_name", "dept_name", "class_id", "subclass_id"]
-LEVELS = ["subclass", "class", "dept", "group", "total"]
+LEVELS = ["total", "group", "dept", "class", "subclass"]
 
 
-def promo_hierarchy_report(promos: PromoMonth, uplift: DataFrame) -> DataFrame:
+def _first_new_depth(previous: Column) -> Column:
+    """The depth at which a row's path branches off the `previous` one, or 0 if there is none."""
+    depth = F.when(previous.isNull(), 0)
+    for number, part in enumerate(PATH, 1):
+        depth = depth.when(~previous[part].eqNullSafe(F.col(part)), number)
+    return depth
+
+
+def _ticket_counts(lines: DataFrame) -> DataFrame:
+    """Per path, the number of `tickets` that count in its nodes from depth `category_from` and `promo_from` down.
+
+    In the order of a ticket's paths, those of one node follow each other. The ticket counts in a node with the
+    first of them, so these counts add up at every level. A ticket has one row per path here, however long it is.
+    """
+    promoted, path = F.col("promoted"), F.struct(*PATH)
+    earlier = Window.partitionBy("ticket_id").orderBy(*PATH).rowsBetween(Window.unboundedPreceding, -1)
+    previous = {"previous": path, "previous_promoted": F.when(promoted, path)}
+    return (
+        lines.groupBy("ticket_id", *PATH)
+        .agg(F.bool_or(promoted).alias("promoted"))
+        .withColumns({name: F.last(value, ignorenulls=True).over(earlier) for name, value in previous.items()})
+        .groupBy(
+            *PATH,
+            F.when(F.col("ticket_id").isNotNull(), _first_new_depth(F.col("previous"))).alias("category_from"),
+            F.when(promoted, _first_new_depth(F.col("previous_promoted"))).alias("promo_from"),
+        )
+        .agg(F.count("*").alias("tickets"))
+    )
+
+
+def promo_hierarchy_report(promos: PromoMonth, uplift: DataFrame, keep: Keep = materialize) -> DataFrame:
     """One named row per node with sales in a promoted category, from the grand total down to each subclass.
 
     Every line counts once, as in `promo_share_counted_once`, and a ticket counts once in each node that it touches.
@@ -19,29 +50,26 @@ def promo_hierarchy_report(promos: PromoMonth, uplift: DataFrame) -> DataFrame:
     """
     articles = promos.warehouse.articles
     paths = articles.where("subclass_id IS NOT NULL").select("item_id", *PATH)
-    promoted, net = F.col("promoted"), F.col("net_amount")
+    promoted, net, margin, depth = F.col("promoted"), F.col("net_amount"), F.col("margin"), F.col("depth")
+    lines = in_promoted_categories(promos, promos.lines.join(paths, "item_id"), keep)
+    lines = keep(lines.select(*PATH, "ticket_id", promoted, net, line_margin().alias("margin")))
     amounts = {
         "promo_net": (F.when(promoted, net), MONEY_TOTAL),
         "category_net": (net, MONEY_TOTAL),
-        "promo_margin": (F.when(promoted, line_margin()), COST_TOTAL),
-        "category_margin": (line_margin(), COST_TOTAL),
+        "promo_margin": (F.when(promoted, margin), COST_TOTAL),
+        "category_margin": (margin, COST_TOTAL),
     }
-    tickets = (
-        in_promoted_categories(promos, promos.lines.join(paths, "item_id"))
-        .groupBy(*PATH, "ticket_id")
-        .agg(F.bool_or(promoted).alias("promoted"), *(F.sum(value).alias(name) for name, (value, _) in amounts.items()))
-    )
+    sales = lines.groupBy(PATH).agg(*(F.sum(value).alias(name) for name, (value, _) in amounts.items()))
     units = ["units", "baseline_units"]
-    sums = [F.sum(name).alias(name) for name in (*amounts, *units)]
+    node = [F.when(depth >= number, F.col(part)).alias(part) for number, part in enumerate(PATH, 1)]
     nodes = (
-        stacked(tickets, join_groups(uplift.select("item_id", *units), paths, ["item_id"]))
-        .groupingSets([[*PATH[:depth], "ticket_id"] for depth in range(len(LEVELS))], *PATH, "ticket_id")
-        .agg(F.lit(LEVELS)[F.bit_count(F.grouping_id())].alias("level"), F.bool_or(promoted).alias("promoted"), *sums)
-        .groupBy("level", *PATH)
+        stacked(sales, _ticket_counts(lines), join_groups(uplift.select("item_id", *units), paths, ["item_id"]))
+        .select("*", F.posexplode(F.lit(LEVELS)).alias("depth", "level"))
+        .groupBy("level", *node)
         .agg(
             *(total(name).cast(kind).alias(name) for name, (_, kind) in amounts.items()),
-            F.count_if(promoted).alias("promo_tickets"),
-            F.count("ticket_id").alias("category_tickets"),
+            total(F.when(depth >= F.col("promo_from"), F.col("tickets"))).alias("promo_tickets"),
+            total(F.when(depth >= F.col("category_from"), F.col("tickets"))).alias("category_tickets"),
             *(total(name).alias(name) for name in units),
         )
         .where("category_tickets > 0")

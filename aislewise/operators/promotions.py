@@ -245,10 +245,14 @@ def promo_unit_share(promos: PromoMonth) -> DataFrame:
     )
 
 
-def in_promoted_categories(promos: PromoMonth, sales: DataFrame) -> DataFrame:
-    """The sales made while their subclass was promoted in their store, once each, with a `promoted` flag."""
+def in_promoted_categories(promos: PromoMonth, sales: DataFrame, keep: Keep = lazily) -> DataFrame:
+    """The sales made while their subclass was promoted in their store, once each, with a `promoted` flag.
+
+    `keep` holds the promoted days per subclass and store. If it stores them, Spark knows how small they are
+    before it shuffles the sales to meet them.
+    """
     covered_days = F.bit_or(promos.month.days_between())
-    aisles = promos.offers.groupBy(*AISLE).agg(covered_days.alias("aisle_days"))
+    aisles = keep(promos.offers.groupBy(*AISLE).agg(covered_days.alias("aisle_days")))
     shelves = promos.offers.groupBy(*SHELF).agg(covered_days.alias("shelf_days"))
     in_category = join_groups(sales, aisles, AISLE).where(includes_day("aisle_days"))
     return join_groups(in_category, shelves, SHELF, "left").withColumn("promoted", includes_day("shelf_days"))

@@ -101,8 +101,9 @@ def publish_margin_trend(warehouse: Warehouse, first: Month, last: Month, out: s
 def publish_hierarchy_report(warehouse: Warehouse, month: Month, out: str) -> Edition:
     """Publish the month's promoted share and uplift as one named drill-down, from the total to each subclass."""
     daily = uplift.uplift_daily(PromoMonth(warehouse, month))
-    report = promo_hierarchy_report(PromoMonth(warehouse, month, overlap=True), daily)
-    return report_bundle(warehouse.spark, out, {"promo_hierarchy_report": report})
+    with scratch_tables(warehouse.spark) as keep:
+        report = promo_hierarchy_report(PromoMonth(warehouse, month, overlap=True), daily, keep)
+        return report_bundle(warehouse.spark, out, {"promo_hierarchy_report": report})
 
 
 def publish_event_review(warehouse: Warehouse, first_day: date, last_day: date, out: str) -> Edition:

@@ -3,6 +3,7 @@
 import pytest
 
 from aislewise.operators import joins, sales
+from aislewise.operators.hierarchy import PATH
 from aislewise.plans import promo_reports
 from aislewise.sources.scratch import materialize
 from tests.support import TODAY, rows
@@ -78,3 +79,48 @@ def test_the_event_review_on_repeated_rows_null_keys_and_dates_that_differ_by_st
         (1, 1, 0, 2, 3000, -200, 10, 0, 3412),
         (1, 2, 0, 0, 0, 0, 0, 0, 0),
     ]
+
+
+def test_the_hierarchy_report_does_not_shuffle_a_ticket_once_per_level(spark, chain, tmp_path):
+    warehouse = chain(
+        articles=generated(spark, "articles", 10, item_id="id", subclass_id="id"),
+        promotions=generated(spark, "promotions", 10, item_id="id"),
+        ticket_lines=generated(spark, "ticket_lines", ROWS, ticket_id="id", item_id="id % 10"),
+    )
+    with stages_run(spark) as stages:
+        edition = promo_reports.publish_hierarchy_report(warehouse, FEBRUARY, str(tmp_path))
+    report = edition.read("promo_hierarchy_report")
+    assert rows(report, "promo_tickets") == [ROWS / 10] * 10 + [ROWS] * 4
+    assert shuffled(stages) < 4.5 * ROWS
+
+
+def test_a_ticket_counts_once_in_each_node_also_with_null_parts_and_repeated_lines(build, tmp_path):
+    """Subclass 2 lies under two departments, and article 1 shares subclass 1 with a promoted one but isn't promoted."""
+    paths = [("A", "x", 1, 1), ("A", "x", 1, 2), ("A", "y", 1, 2), (None, None, None, 1), (None, None, None, 3)]
+    articles = [dict(zip(["item_id", *PATH], (item, *path))) for item, path in enumerate(paths, 1)]
+    bought = {1: [1, 1, 2, 3, 4, 9, None], 2: [1, 3, 3], 3: [1], None: [2, 2, 5]}
+    warehouse = build(
+        articles=articles,
+        promotions=[dict(item_id=item) for item in (2, 2, 3, 4, 5)],
+        ticket_lines=[
+            *(dict(ticket_id=ticket, item_id=item, net_amount=1) for ticket in bought for item in bought[ticket]),
+            dict(ticket_id=4, item_id=4, net_amount=None),
+            dict(ticket_id=5, store_id=None),
+        ],
+    )
+    report = promo_reports.publish_hierarchy_report(warehouse, FEBRUARY, str(tmp_path)).read("promo_hierarchy_report")
+    assert rows(report, "level", *PATH, "promo_net", "category_net", "promo_tickets", "category_tickets") == [
+        ("class", None, None, None, None, 2, 2, 3, 2),
+        ("class", "A", "x", 1, None, 3, 7, 2, 3),
+        ("class", "A", "y", 1, None, 3, 3, 2, 2),
+        ("dept", None, None, None, None, 2, 2, 3, 2),
+        ("dept", "A", "x", None, None, 3, 7, 2, 3),
+        ("dept", "A", "y", None, None, 3, 3, 2, 2),
+        ("group", None, None, None, None, 2, 2, 3, 2),
+        ("group", "A", None, None, None, 6, 10, 3, 3),
+        ("subclass", None, None, None, 1, 1, 1, 2, 2),
+        ("subclass", "A", "x", 1, 1, 0, 4, 0, 3),
+        ("subclass", "A", "x", 1, 2, 3, 3, 2, 1),
+        ("subclass", "A", "y", 1, 2, 3, 3, 2, 2),
+        ("total", None, None, None, None, 8, 12, 4, 4),
+    ]

@@ -16,6 +16,7 @@ from aislewise.operators import (
     audiences,
     comparison,
     event_review,
+    hierarchy,
     joins,
     loyalty,
     measurement,
@@ -25,6 +26,7 @@ from aislewise.operators import (
     segments,
     stock,
     trends,
+    uplift,
 )
 from aislewise.operators.promotions import PromoMonth
 from aislewise.operators.ranking import exact_median
@@ -156,6 +158,9 @@ OPERATORS = {
     "days on hand": lambda w: stock.days_on_hand_report(w, TODAY),
     "sales share": lambda w: promotions.promo_sales_share(PromoMonth(w, FEBRUARY)),
     "shares counted once": lambda w: promotions.promo_share_counted_once(PromoMonth(w, FEBRUARY)),
+    "hierarchy": lambda w: hierarchy.promo_hierarchy_report(
+        PromoMonth(w, FEBRUARY, overlap=True), uplift.uplift_daily(PromoMonth(w, FEBRUARY)), lazily
+    ),
     "class trend": lambda w: trends.class_units_trend(w, FEBRUARY, FEBRUARY),
     "event review": lambda w: event_review.promo_event_review(w, FEBRUARY.first, TODAY, keep=lazily),
     "dominant store": lambda w: loyalty.dominant_store(w, TODAY),
