Stop stream_promo_sales from rereading its inputs to plan each batch

Symptom: stream_promo_sales read 45.1 million rows for 5.3 million ticket lines and 2.7 million promotions rows.
Evidence: Each batch read its lines four times, twice for the same first and last day and once for a count, and scanned the promotions a second time only to count them.
Fix: One pass finds a batch's days and its number of lines, and both are handed on to the join. The promotions do not change while the stream runs, so they are counted once per start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 909 s, shuffle 4.44 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.87 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 4900 -> 3940 s, shuffle 30.36 -> 30.40 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 11.40 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1062 -> 790 s, shuffle 3.90 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.96 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -24,14 +24,15 @@ MAX_BROADCAST_IDS = 2_000_000
 ROWS_PER_TASK = 500_000
 
 
-def tasks_for(*tables: DataFrame, weight: float = 1) -> int:
+def tasks_for(*tables: DataFrame, weight: float = 1, rows: int | None = None) -> int:
     """How many tasks keep each one's share of the tables to `ROWS_PER_TASK`, where a row counts `weight` times.
 
     Spark sizes tasks by compressed bytes, and well-compressed rows are many times larger in memory. This counts the
-    rows at once, so give it stored tables or filters of them.
+    rows at once, so give it stored tables or filters of them, or the number of `rows` that they have at most.
     """
-    rows = weight * sum(table.count() for table in tables)
-    return max(tables[0].sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    if rows is None:
+        rows = sum(table.count() for table in tables)
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, math.ceil(weight * rows / ROWS_PER_TASK))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

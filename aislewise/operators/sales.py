@@ -54,17 +54,31 @@ def under_offers(
     return dated.join(large(by_month), keys).where(runs_on()).drop("month")
 
 
-def covered_cells(lines: DataFrame, offers: DataFrame, *measures: str, tasks: int) -> DataFrame:
-    """The lines' daily cells with some of their measures, each beside every offer that covers it."""
+def covered_cells(
+    lines: DataFrame, offers: DataFrame, *measures: str, tasks: int, span: tuple[Column, Column] | None = None
+) -> DataFrame:
+    """The lines' daily cells with some of their measures, each beside every offer that covers it.
+
+    `span` is the lines' first and last day. Without it, finding them takes another pass over the lines.
+    """
     cells = daily_cells(lines.repartition(tasks, *CELL)).select(*CELL, *measures)
-    return under_offers(cells, offers, ["item_id", "store_id"], *span_of(lines, "sale_day"), tasks)
+    return under_offers(cells, offers, ["item_id", "store_id"], *(span or span_of(lines, "sale_day")), tasks)
 
 
-def cells_by_event(lines: DataFrame, promotions: DataFrame, *measures: str) -> DataFrame:
-    """Each cell with the `event_id` of each event that covers it: once, however many of the event's rows do."""
-    run, tasks = ["event_id", "item_id", "store_id", "start_date", "end_date"], tasks_for(lines, promotions)
+def cells_by_event(
+    lines: DataFrame,
+    promotions: DataFrame,
+    *measures: str,
+    rows: int | None = None,
+    span: tuple[Column, Column] | None = None,
+) -> DataFrame:
+    """Each cell with the `event_id` of each event that covers it: once, however many of the event's rows do.
+
+    Given the most `rows` that both tables have together and the `span` of the lines' days, it reads each only once.
+    """
+    run, tasks = ["event_id", "item_id", "store_id", "start_date", "end_date"], tasks_for(lines, promotions, rows=rows)
     runs = promotions.select(run).repartition(tasks, *run).distinct()
-    return covered_cells(lines, runs, *measures, tasks=tasks).select("event_id", *CELL, *measures).distinct()
+    return covered_cells(lines, runs, *measures, tasks=tasks, span=span).select("event_id", *CELL, *measures).distinct()
 
 
 def baseline_cells(warehouse: Warehouse, first: date | None, last: date) -> DataFrame:

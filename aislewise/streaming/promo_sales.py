@@ -1,8 +1,9 @@
 """Each event's daily sales and margin, kept current as ticket lines arrive."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,11 +32,18 @@ def event_sales_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, EVENT_SALES, month_number("sale_day"))
 
 
-def event_sales(lines: DataFrame, promotions: DataFrame) -> DataFrame:
-    """The lines' sales per event and day. A line counts once for each event, however many of its rows cover it."""
-    current = promotions.where(overlaps(*span_of(lines, "sale_day")))
-    cells = cells_by_event(lines, current, "line_count", "units", "net", "margin").withColumnRenamed("net", "net_sales")
-    return cells.groupBy(*EVENT_DAY).agg(*(F.sum(name).alias(name) for name in MEASURES))
+def event_sales(lines: DataFrame, promotions: DataFrame, promotion_rows: int | None = None) -> DataFrame:
+    """The lines' sales per event and day. A line counts once for each event, however many of its rows cover it.
+
+    One pass finds the lines' days and their number. `promotion_rows`, if known, spares a count of the promotions.
+    """
+    counter = Observation()
+    span = span_of(lines.observe(counter, F.count("*").alias("rows")), "sale_day")
+    current = promotions.where(overlaps(*span))
+    rows = counter.get["rows"] + (current.count() if promotion_rows is None else promotion_rows)
+    cells = cells_by_event(lines, current, "line_count", "units", "net", "margin", rows=rows, span=span)
+    sums = (F.sum(name).alias(name) for name in MEASURES)
+    return cells.withColumnRenamed("net", "net_sales").groupBy(*EVENT_DAY).agg(*sums)
 
 
 def follow_promo_sales(
@@ -48,10 +56,12 @@ def follow_promo_sales(
     """Add arriving ticket lines, however late, to the daily sales of the events they were sold under."""
     table = event_sales_table(warehouse.spark, table_folder)
     promotions = typed_promotions(warehouse, offer_types)
+    # They stay the same while the stream runs, so the first batch's count serves all the others.
+    promotion_rows = cache(promotions.count)
 
     def apply(lines: DataFrame, batch: int) -> None:
         with scratch_tables(warehouse.spark) as keep:
-            table.accumulate(keep(event_sales(lines, promotions)), EVENT_DAY, position=batch)
+            table.accumulate(keep(event_sales(lines, promotions, promotion_rows())), EVENT_DAY, position=batch)
 
     stream = read_arrivals(warehouse.spark, lines_folder, TICKET_LINES, pace).drop("gross_amount")
     return start_applying(stream, apply, table_folder, pace)

@@ -6,8 +6,10 @@ from aislewise.operators import joins, sales
 from aislewise.operators.hierarchy import PATH
 from aislewise.plans import promo_reports
 from aislewise.sources.scratch import materialize
-from tests.support import TODAY, rows
-from tests.test_scale import FEBRUARY, generated, stages_run
+from aislewise.streaming import promo_sales
+from aislewise.streaming.arrivals import Pace
+from tests.support import TODAY, rows, write_table
+from tests.test_scale import FEBRUARY, generated, stages_run, steps_run
 
 ROWS, STORES = 60_000, 20
 
@@ -124,3 +126,34 @@ def test_a_ticket_counts_once_in_each_node_also_with_null_parts_and_repeated_lin
         ("subclass", "A", "y", 1, 2, 3, 3, 2, 2),
         ("total", None, None, None, None, 8, 12, 4, 4),
     ]
+
+
+def test_the_sales_stream_reads_a_batch_twice_and_counts_the_promotions_once(spark, chain, tmp_path):
+    batches, lines, folder = 3, f"{tmp_path}/lines", f"{tmp_path}/table"
+    warehouse = chain(promotions=generated(spark, "promotions", ROWS, item_id="id"))
+    generated(spark, "ticket_lines", ROWS, item_id="id").repartition(batches).write.parquet(lines)
+    with stages_run(spark) as stages:
+        promo_sales.follow_promo_sales(warehouse, lines, folder, pace=Pace(1)).awaitTermination()
+    assert rows(promo_sales.event_sales_table(spark, folder).read(), "line_count") == [ROWS]
+    assert sum(stage.inputRecords() for stage in stages) // ROWS == 2 + batches + 1
+
+
+@pytest.mark.parametrize("promotion_rows", [None, ROWS])
+def test_a_batch_still_takes_more_tasks_the_more_rows_it_has(spark, chain, monkeypatch, promotion_rows):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2000)
+    warehouse = chain(**{name: generated(spark, name, ROWS, item_id="id") for name in ("ticket_lines", "promotions")})
+    totals = promo_sales.event_sales(warehouse.ticket_lines, warehouse.promotions, promotion_rows)
+    (join,) = (step for step in steps_run(totals) if step.nodeName().endswith("Join"))
+    assert join.outputPartitioning().numPartitions() >= 2 * ROWS / 2000
+
+
+def test_the_sales_stream_on_empty_batches_null_keys_and_repeated_rows(spark, build, tmp_path):
+    warehouse = build(promotions=[{}, {}, dict(event_id=None), dict(item_id=None), dict(event_id=2, end_date=None)])
+    lines, folder = tmp_path / "lines", f"{tmp_path}/table"
+    files = [[], [dict(sale_day=None)], [{}, {}, dict(item_id=None), dict(store_id=None)], [dict(net_amount=None)]]
+    for number, given in enumerate(files):
+        write_table(lines / f"{number}.parquet", "ticket_lines", given)
+    promo_sales.follow_promo_sales(warehouse, str(lines), folder, pace=Pace(1)).awaitTermination()
+    assert rows(promo_sales.event_sales_table(spark, folder).read()) == [
+        (event, "2024-02-25", 3, 3, 200, 80) for event in (None, 1)
+    ]
