@@ -43,15 +43,17 @@ def under_offers(
     An offer enters the join once for each month that it spans, and meets only that month's days. Without that key
     every offer of a shelf would meet every day of its history. The two sides are sorted in `tasks` parts. Leave
     those out for sales that aren't added up by day, so that adaptive execution can split a best seller's month.
+    Such sales aren't sorted at all if the offers, once counted, leave each task few enough to look them up by hash.
     """
     keys = [*by, "month"]
     by_month = offers.withColumn("month", F.explode(months_spanned(first, last)))
     dated = sales.withColumn("month", F.trunc("sale_day", "month"))
+    width = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if tasks:
-        # Spark widens a join that has fewer parts than this setting, which can cost each side a second shuffle.
-        tasks = max(tasks, int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        by_month, dated = by_month.repartition(tasks, *keys), dated.repartition(tasks, *keys)
-    return dated.join(large(by_month), keys).where(runs_on()).drop("month")
+        # Spark widens a join that has fewer parts than that, which can cost each side a second shuffle.
+        by_month, dated = (side.repartition(max(tasks, width), *keys) for side in (by_month, dated))
+    by_month = by_month.hint("shuffle_hash") if not tasks and tasks_for(by_month) <= width else large(by_month)
+    return dated.join(by_month, keys).where(runs_on()).drop("month")
 
 
 def covered_cells(

@@ -51,6 +51,17 @@ def test_sales_in_few_tasks_are_shuffled_only_once_on_their_way_to_the_offers(sp
     assert shuffled(stages) == ROWS + 10
 
 
+@pytest.mark.parametrize("rows_per_task, kind", [(ROWS, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_lines_are_sorted_only_for_offers_too_many_to_hash(spark, chain, settings, monkeypatch, rows_per_task, kind):
+    settings({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
+    warehouse = chain(**{name: generated(spark, name, ROWS, item_id="id") for name in ("ticket_lines", "promotions")})
+    span = joins.span_of(warehouse.ticket_lines, "sale_day")
+    sold = sales.under_offers(warehouse.ticket_lines, warehouse.promotions.drop("store_id"), ["item_id"], *span)
+    assert [step.nodeName() for step in steps_run(sold) if step.nodeName().endswith("Join")] == [kind]
+    assert sold.count() == ROWS
+
+
 def test_the_event_review_on_repeated_rows_null_keys_and_dates_that_differ_by_store(build, tmp_path):
     warehouse = build(
         stores=[dict(store_id=store) for store in (1, 2, 3)],
